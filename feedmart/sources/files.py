@@ -1,0 +1,72 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Access to the file system that holds ``root``: HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in a folder and below."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        entries = self._glob(pattern)
+        count = len(entries)
+        return entries[count - 1].getPath().getName() if count else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a small file appear complete or not at all. Never replaces an existing one."""
+        target = self._path(path)
+        unfinished = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
+        stream = self._system.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(unfinished, target):
+            raise FileExistsError(path)
+
+    def new_temporary_folder(self, parent: str) -> str:
+        """Make a fresh folder inside ``parent`` that lasts until the application ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    def _glob(self, pattern: str):
+        entries = self._system.globStatus(self._path(pattern))
+        return [] if entries is None else entries

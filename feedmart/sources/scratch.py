@@ -1,0 +1,48 @@
+"""Working space in the cluster's shared folder, ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedmart.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """True if all tasks run in this application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not runs_locally(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/feedmart"
+
+
+def output_folder(spark: SparkSession, location: str | None = None) -> str:
+    """Where a job keeps its output: ``location``, or else a new path in the shared folder."""
+    return location or f"{shared_folder(spark)}/output/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet files and read them back.
+
+    Unlike a cache, the result survives the loss of executors, has no lineage, is read column by
+    column, and has a measured size for choosing joins. It lasts until the application ends.
+    """
+    spark = rows.sparkSession
+    parent = f"{shared_folder(spark)}/work"
+    folder = Files(spark, parent).new_temporary_folder(parent)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

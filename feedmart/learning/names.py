@@ -1,0 +1,55 @@
+"""What a host's name gives away: whether it is malware, and which scheme it was made by."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmart.functions.hosts import normal_form
+from feedmart.learning.scoring import score, train
+from feedmart.model import MALWARE
+from feedmart.sources.dataset import read_lake, read_table
+from feedmart.sources.scratch import output_folder
+
+FEATURES = 1 << 15
+HELD_OUT_DIGITS = ("0", "1", "2")
+
+
+def with_name_features(urls: DataFrame) -> DataFrame:
+    """Add ``features``: the hashed words, character trigrams and sound patterns of the ``url``."""
+    name = F.col("name")
+    marked = F.concat(F.lit("^"), F.regexp_replace(normal_form(F.col("url")), "[0-9]", "0"), F.lit("$"))
+    sounds = F.regexp_replace(F.regexp_replace(name, "[aeiou]", "V"), "[a-z]", "C")
+    words = F.regexp_extract_all(name, F.lit("[^a-z]?[a-z]+"), 0)
+    terms = F.concat(words, _grams(name, 3), _grams(sounds, 5))
+    with_terms = urls.withColumn("name", marked).select(*urls.columns, terms.alias("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(with_terms).drop("terms")
+
+
+def classify_held_out(lake: DataFrame, location: str) -> DataFrame:
+    """Train on most of the lake's urls, publish the model, and score the others with it.
+
+    A url's MD5 decides whether it is held out, so the split is the same however the lake grows.
+    """
+    examples = (
+        lake.where(F.col("url") != "")
+        .groupBy("url")
+        .agg(F.bool_or(F.col("table_name") == MALWARE.name).alias("is_malware"))
+    )
+    held_out = F.substring(F.md5("url"), 1, 1).isin(*HELD_OUT_DIGITS)
+    training = with_name_features(examples.where(~held_out))
+    train(training, "is_malware", location, penalty=1.0, iterations=10)
+    return score(with_name_features(examples.where(held_out)), location)
+
+
+def malware_host_classifier(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Learn to tell malware hosts from advertising hosts by name, and score held-out urls."""
+    return classify_held_out(read_lake(spark, data_dir), output_folder(spark, location))
+
+
+def _grams(text: Column, size: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)

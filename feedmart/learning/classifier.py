@@ -1,4 +1,4 @@
-"""What a host's name gives away: whether it is malware, and which scheme it was made by."""
+"""Telling malware hosts from advertising hosts by name, to sort entries of mixed or new feeds."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.hosts import normal_form
 from feedmart.learning.scoring import score, train
 from feedmart.model import MALWARE
-from feedmart.sources.dataset import read_lake, read_table
+from feedmart.sources.dataset import read_lake
 from feedmart.sources.scratch import output_folder
 
 FEATURES = 1 << 15

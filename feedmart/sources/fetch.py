@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -82,27 +83,30 @@ class Fetcher:
             "finished_at": None if status is None else datetime.now(UTC),
         }
 
-    def responses(self, manifest: DataFrame) -> DataFrame:
-        """One response per distinct source. Every action on the result downloads again."""
-        schema = to_arrow_schema(FEED_RESPONSES.struct)
-
-        def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(self.connections) as pool:
-                for batch in batches:
-                    for start in range(0, len(batch), self.connections):
-                        feeds = batch.slice(start, self.connections).to_pylist()
-                        rows = pool.map(lambda feed: feed | self.download(feed["source"]), feeds)
-                        yield pa.RecordBatch.from_pylist(list(rows), schema)
-
-        tasks = manifest.sparkSession.sparkContext.defaultParallelism
-        return (
-            manifest.groupBy("source")
-            .agg(F.min("source_pos").alias("response_id"))
-            .repartition(tasks, "response_id")
-            .mapInArrow(download_all, FEED_RESPONSES.struct)
-        )
-
-    def land(self, store: Store, manifest: DataFrame) -> DataFrame:
-        """Download every feed once into the store's landing tables, and read the responses back."""
-        store.replace({FEED_MANIFEST: manifest, FEED_RESPONSES: self.responses(manifest)})
-        return store.read(FEED_RESPONSES)
+    def download_batches(
+        self, batches: Iterator[pa.RecordBatch], schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
+        """Extend rows that have a ``source`` by its answer."""
+        with ThreadPoolExecutor(self.connections) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), self.connections):
+                    feeds = batch.slice(start, self.connections).to_pylist()
+                    rows = pool.map(lambda feed: feed | self.download(feed["source"]), feeds)
+                    yield pa.RecordBatch.from_pylist(list(rows), schema)
+
+
+def fetch(manifest: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """One response per distinct source. Every action on the result downloads again."""
+    schema = FEED_RESPONSES.struct
+    return (
+        manifest.groupBy("source")
+        .agg(F.min("source_pos").alias("response_id"))
+        .repartition(manifest.sparkSession.sparkContext.defaultParallelism, "response_id")
+        .mapInArrow(partial(fetcher.download_batches, schema=to_arrow_schema(schema)), schema)
+    )
+
+
+def land_feeds(store: Store, manifest: DataFrame, fetcher: Fetcher | None = None) -> DataFrame:
+    """Download every feed once into the store's landing tables, and read the responses back."""
+    store.replace({FEED_MANIFEST: manifest, FEED_RESPONSES: fetch(manifest, fetcher or Fetcher())})
+    return store.read(FEED_RESPONSES)

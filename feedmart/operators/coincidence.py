@@ -9,6 +9,7 @@ earliest and its two latest sources, two because one may be the source that is a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from feedmart.operators.skew import skew_join
 
 
 def coinciding(
-    sightings: DataFrame, others: DataFrame, gap_micros: int, labels: Sequence[str] = ()
+    sightings: DataFrame, others: DataFrame, gap: timedelta, labels: Sequence[str] = ()
 ) -> DataFrame:
     """The ``sightings`` that one of ``others``, from another source, is within the gap of.
 
     Both have ``host``, ``source`` and ``landed_at``. A sighting is returned, perhaps repeatedly,
     with each combination of the ``labels`` columns that its matching ``others`` have.
     """
-    time = F.unix_micros("landed_at")
+    time, gap_micros = F.unix_micros("landed_at"), gap // timedelta(microseconds=1)
     slot = floor_div(time, gap_micros).alias("slot")
     # Spark applies the rank limit before the shuffle, so a crowded slot is cut down where it lies.
     from_edge = Window.partitionBy("host", "slot", *labels, "direction").orderBy("rank", "source")

@@ -69,16 +69,9 @@ def screen_lengths(rows: DataFrame, limits: Mapping[str, Column | int]) -> DataF
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once or have a null part, with ``row_count``, ``has_null``."""
-    return _key_counts(rows, key).where(_is_violation())
-
-
-def require_key(rows: DataFrame, table: Table) -> int:
-    """Raise unless the table's key is unique and never null. Returns the number of rows."""
-    counts = _key_counts(rows, table.key)
-    size, broken = counts.agg(F.sum("row_count"), F.count_if(_is_violation())).first()
-    if broken:
-        raise ConstraintError(f"{table.full_name}: {broken} keys are repeated or null")
-    return size or 0
+    has_null = any_of(F.col(column).isNull() for column in key)
+    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"), has_null.alias("has_null"))
+    return counts.where((F.col("row_count") > 1) | F.col("has_null"))
 
 
 def orphan_keys(tables: Tables, facts: Iterable[Target]) -> DataFrame:
@@ -96,12 +89,3 @@ def orphan_keys(tables: Tables, facts: Iterable[Target]) -> DataFrame:
         for fact in facts
         for column, mapping in fact.foreign_keys
     )
-
-
-def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    has_null = any_of(F.col(column).isNull() for column in key)
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count"), has_null.alias("has_null"))
-
-
-def _is_violation() -> Column:
-    return (F.col("row_count") > 1) | F.col("has_null")

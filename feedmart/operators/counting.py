@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.operators.skew import fits_broadcast
+
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
@@ -49,7 +51,11 @@ def running_total(
 
     A group is ordered by ``blocks`` and then by ``order``. Each block is summed on its own and
     shifted by the totals of earlier blocks, so a task sees one block or one row per block.
+    Only rows that are known to be few take a single window.
     """
+    if fits_broadcast(rows):
+        whole_group = Window.partitionBy(*groups).orderBy(*blocks, order)
+        return rows.withColumn("running_total", F.sum(value).over(whole_group))
     place = [*groups, *blocks]
     earlier = (
         Window.partitionBy(*groups).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)

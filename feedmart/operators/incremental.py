@@ -52,15 +52,26 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return delete_matching(target, batch, key).unionByName(batch.distinct())
 
 
+def upsert_unique(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Upsert into a table that has one row per key, as a single aggregation without a join.
+
+    ``clash`` marks a key whose row had to be chosen: the batch gives it different rows, or the
+    target holds it repeatedly and the batch does not replace it.
+    """
+    others = [column for column in target.columns if column not in key]
+    arrived = F.col("arrived")
+    content = F.when(arrived, F.xxhash64(*others))
+    clash = F.coalesce(F.min(content) != F.max(content), F.count("*") > 1)
+    chosen = (F.max_by(column, arrived).alias(column) for column in others)
+    return _stacked(target, batch).groupBy(*key).agg(*chosen, clash.alias("clash"))
+
+
 def upsert_latest(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert for rows that arrive out of order: each key of the batch keeps its latest stamp.
 
     Applying a batch twice, or batches in any order, gives the same table.
     """
-    both = target.withColumn("arrived", F.lit(False)).unionByName(
-        batch.withColumn("arrived", F.lit(True))
-    )
-    merged = both.groupBy(*key).agg(F.max(STAMP).alias(STAMP), F.max("arrived").alias("arrived"))
+    merged = keep_greatest(_stacked(target, batch), key)
     return delete_matching(target, batch, key).unionByName(merged.where("arrived").drop("arrived"))
 
 
@@ -68,3 +79,8 @@ def keep_greatest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, holding the greatest value of every other column."""
     others = (column for column in rows.columns if column not in key)
     return rows.groupBy(*key).agg(*(F.max(column).alias(column) for column in others))
+
+
+def _stacked(target: DataFrame, batch: DataFrame) -> DataFrame:
+    stored = target.withColumn("arrived", F.lit(False))
+    return stored.unionByName(batch.withColumn("arrived", F.lit(True)))

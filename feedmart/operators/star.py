@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from feedmart.functions.keys import key_name
 from feedmart.model import BLOCKLISTS, STAMP, Model, Target
 from feedmart.operators.frames import Tables, union_all, union_labelled
-from feedmart.operators.incremental import delete_matching, high_watermark, since, stamped, upsert
+from feedmart.operators.incremental import (
+    delete_matching,
+    high_watermark,
+    since,
+    stamped,
+    upsert_unique,
+)
 from feedmart.operators.skew import skew_join
 
 
@@ -25,8 +31,13 @@ def keyed(target: Target, values: DataFrame) -> DataFrame:
 
 
 def delta(target: Target, tables: Tables) -> DataFrame:
-    """What the target's next load takes: the lake rows at or after its own latest stamp."""
-    return keyed(target, since(lake_values(target, tables), high_watermark(tables[target.table])))
+    """What the target's next load takes: the lake rows at or after its own latest stamp, keyed."""
+    watermark = high_watermark(tables[target.table])
+    values = since(lake_values(target, tables), watermark).drop(STAMP)
+    if any(lake.key != target.columns for lake in target.lakes):
+        # A part of a record recurs, an address in most rows, so each value is hashed only once.
+        values = values.distinct()
+    return values.select(*target.derive(*target.columns))
 
 
 def cleared(target: Target, tables: Tables) -> DataFrame:
@@ -35,13 +46,9 @@ def cleared(target: Target, tables: Tables) -> DataFrame:
 
 
 def loaded(target: Target, tables: Tables, run_ts: datetime) -> DataFrame:
-    """The target after an incremental load: its delta restamped, and every other row kept."""
-    return upsert(tables[target.table], stamped(delta(target, tables), run_ts), target.table.key)
-
-
-def rebuilt(target: Target, tables: Tables, run_ts: datetime) -> DataFrame:
-    """The target filled from all stamped lake rows, whatever it held before."""
-    return stamped(keyed(target, since(lake_values(target, tables), None)), run_ts).distinct()
+    """The target after a load, with ``clash``: its delta restamped, and every other row kept."""
+    batch = stamped(delta(target, tables), run_ts)
+    return upsert_unique(tables[target.table], batch, target.table.key)
 
 
 def compare_keys(target: Target, lake_rows: DataFrame, stored: DataFrame) -> DataFrame:

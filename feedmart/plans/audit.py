@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,19 +29,21 @@ from feedmart.model import (
     Model,
     Table,
 )
-from feedmart.operators.counting import count_lines_once, running_total
+from feedmart.operators.counting import line_bits, line_word, running_total, total
 from feedmart.operators.frames import Tables, local_rows, union_all, union_labelled
 from feedmart.operators.incremental import stamped, upsert
+from feedmart.operators.ledger import Ledger, beside_stored
 from feedmart.operators.listings import run_stamps
-from feedmart.operators.records import accepted, archive_records, listed_feeds
-from feedmart.sources.dataset import open_store, read_table
+from feedmart.operators.records import archive_records, listed_feeds
+from feedmart.sources.dataset import open_store, read_tables
 from feedmart.sources.scratch import materialize
 from feedmart.sources.store import Store
 
 TIMING_COLUMNS = ("execution_time_min", "load_timestamp")
 
-# Table sizes are summed in blocks of 2 ** 16 manifest positions.
+# Table sizes are summed in blocks of 2 ** 16 manifest positions. Stored rows come before them all.
 POSITION_BLOCK_BITS = 16
+FIRST_POSITION = -(2**63)
 
 
 class Step(NamedTuple):
@@ -61,57 +64,64 @@ STEP_SCHEMA = (
 )
 
 
-def save(store: Store, audit: Table, rows: DataFrame) -> None:
-    """Upsert audit rows by the table's key, so that a repeated run replaces its own rows."""
-    store.replace({audit: upsert(store.read(audit), rows.select(audit.columns), audit.key)})
+def record(store: Store, journal: Table, rows: DataFrame, runs: Sequence[datetime]) -> None:
+    """Upsert the distinct rows of some runs into a table that is keyed by run, such as an audit.
+
+    The rows of new runs are appended, so a run's cost does not grow with the history. A repeated
+    run replaces its own rows by key.
+    """
+    stored, rows = store.read(journal), rows.select(journal.columns)
+    of_runs = F.coalesce(F.col(STAMP).isin(*runs), F.lit(False))
+    if not stored.where(F.col(STAMP).isin(*runs)).count():
+        store.append(journal, rows)
+    else:
+        merged = upsert(stored.where(of_runs), rows, journal.key)
+        store.replace({journal: stored.where(~of_runs).unionByName(merged)})
 
 
-def save_warehouse_steps(store: Store, steps: Sequence[Step], run_ts: datetime) -> None:
+def record_warehouse_steps(store: Store, steps: Sequence[Step], run_ts: datetime) -> None:
     """Record the size and load time of the warehouse tables that a run completed."""
     rows = _timed(store.spark, steps).withColumnRenamed("table_size", "res_row_count")
-    save(store, WAREHOUSE_AUDIT, _in_stage(stamped(rows, run_ts), WAREHOUSE_STAGE, WAREHOUSE))
+    rows = _in_stage(stamped(rows, run_ts), WAREHOUSE_STAGE, WAREHOUSE)
+    record(store, WAREHOUSE_AUDIT, rows, [run_ts])
 
 
-def save_lake_steps(store: Store, steps: Sequence[Step], counts: DataFrame) -> None:
+def record_lake_steps(
+    store: Store, steps: Sequence[Step], counts: DataFrame, run_ts: datetime
+) -> None:
     """Record the feeds of the lake tables that a run completed. They share their table's time."""
     one_row_per_table = F.broadcast(_timed(store.spark, steps))
-    save(store, LAKE_AUDIT, counts.join(one_row_per_table, "table_name"))
+    record(store, LAKE_AUDIT, counts.join(one_row_per_table, "table_name"), [run_ts])
 
 
-def run_counts(feeds: DataFrame, records: DataFrame, lakes: Tables, run_ts: datetime) -> DataFrame:
-    """The audit counts of one run that upserts ``records`` onto ``lakes``."""
-    parsed = records.where(~F.col("too_long")).groupBy("first_pos").agg(F.count("*").alias("parsed"))
-    growth = _growth(records, lakes, F.col("first_pos")).withColumnRenamed("turn", "position")
-    return _feed_counts(*(stamped(rows, run_ts) for rows in (feeds, parsed, growth)), lakes)
+def run_counts(feeds: DataFrame, ledger: Ledger, run_ts: datetime) -> DataFrame:
+    """Each feed's audit counts in one run."""
+    return _feed_counts(feeds, stamped(ledger.movements(), run_ts), ledger.lakes, [run_ts])
 
 
-def archive_counts(
-    manifest: DataFrame, lines: DataFrame, lakes: Tables, model: Model = BLOCKLISTS
-) -> DataFrame:
-    """The audit counts that all archived runs would have left, without loading any of them."""
+def backfill(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS) -> None:
+    """Record the audit rows that the archived runs would have left, without loading any of them.
+
+    Nothing was timed, so their timing columns are null.
+    """
+    runs = run_stamps(lines)
+    if not runs:
+        return
     feeds = listed_feeds(manifest, model)
-    runs = F.array(*map(F.lit, run_stamps(lines))).cast("array<timestamp>")
-    records = archive_records(lines, feeds, model).withColumnRenamed("run_ts", STAMP)
-    parsed = count_lines_once(records, [STAMP, "first_pos"], parsed=~F.col("too_long"))
-    turn = F.struct(STAMP, F.col("first_pos").alias("position"))
-    growth = _growth(records, lakes, turn).select("table_name", "turn.*", "growth")
-    return _feed_counts(feeds.withColumn(STAMP, F.explode(runs)), parsed, growth, lakes)
+    lakes = {lake: store.read(lake) for lake in model.lakes}
+    movements = materialize(_archive_movements(archive_records(lines, feeds, model), lakes))
+    counts = materialize(_feed_counts(feeds, movements, lakes, runs))
+    untimed = {name: F.lit(None).cast(LAKE_AUDIT.struct[name].dataType) for name in TIMING_COLUMNS}
+    record(store, LAKE_AUDIT, counts.withColumns(untimed), runs)
 
 
 def backfill_lake_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Compute the audit rows of the archived runs and merge them into the audit table.
+    """Compute the audit rows of the archived runs, in place of those of failed tries.
 
-    They replace the rows of failed tries. Nothing was timed, so their timing columns are null.
-    Returns the whole merged table without its timing columns.
+    Returns the whole merged audit table without its timing columns.
     """
     store = open_store(spark, data_dir, (*BLOCKLISTS.lakes, LAKE_AUDIT), location)
-    counts = archive_counts(
-        read_table(spark, data_dir, FEED_MANIFEST),
-        read_table(spark, data_dir, FEED_LINES),
-        {lake: store.read(lake) for lake in BLOCKLISTS.lakes},
-    )
-    untimed = {name: F.lit(None).cast(LAKE_AUDIT.struct[name].dataType) for name in TIMING_COLUMNS}
-    save(store, LAKE_AUDIT, materialize(counts).withColumns(untimed))
+    backfill(store, *read_tables(spark, data_dir, (FEED_MANIFEST, FEED_LINES)).values())
     return store.read(LAKE_AUDIT).drop(*TIMING_COLUMNS)
 
 
@@ -124,54 +134,59 @@ def _in_stage(rows: DataFrame, stage: str, schema: str) -> DataFrame:
     return rows.withColumns({"stage": F.lit(stage), "schema": F.lit(schema)})
 
 
-def _growth(records: DataFrame, lakes: Tables, turn: Column) -> DataFrame:
-    """How much each lake table grows at each ``turn``, were the feeds loaded one after another.
-
-    A record changes the size only at the first turn that brings it: it adds one row and takes
-    away its stored copies.
-    """
-
-    def of_table(lake: Table, stored: DataFrame) -> DataFrame:
-        arriving = accepted(records, lake).select(*lake.key, turn.alias("turn"))
-        return (
-            union_all([arriving, stored.select(*lake.key, F.lit(1).alias("stored"))])
-            .groupBy(*lake.key)
-            .agg(F.min("turn").alias("turn"), F.count("stored").alias("copies"))
-            .where(F.col("turn").isNotNull())
-            .groupBy("turn")
-            .agg(F.sum(1 - F.col("copies")).alias("growth"))
+def _archive_movements(records: DataFrame, lakes: Tables) -> DataFrame:
+    """:meth:`Ledger.movements` for many runs in one pass. A redelivered line counts once."""
+    rows, columns = beside_stored(records.where(~F.col("too_long")).select("*", line_word()), lakes)
+    by_record = ["table_name", *columns]
+    by_lines = ["table_name", "run_ts", "last_pos", "word"]
+    # Run and position as one number: unlike a struct, it lets Spark aggregate without sorting.
+    turn = F.unix_micros("run_ts").cast("decimal(18)") * F.lit(Decimal(2**64)) + F.col("first_pos")
+    is_record = F.grouping("word") == 1
+    return (
+        rows.groupingSets([by_record, by_lines], *dict.fromkeys(by_record + by_lines))
+        .agg(
+            F.min("run_ts").alias("run"),
+            F.min_by("first_pos", turn).alias("first_pos"),
+            F.when(is_record, 1 - F.count("stored")).alias("growth"),
+            F.when(~is_record, F.bit_count(line_bits(F.lit(True)))).alias("accepted"),
         )
-
-    return union_labelled({lake.name: of_table(lake, stored) for lake, stored in lakes.items()})
+        .where(F.col("run").isNotNull())
+        .groupBy(
+            "table_name",
+            F.col("run").alias(STAMP),
+            F.coalesce("last_pos", "first_pos").alias("position"),
+        )
+        .agg(F.sum("growth").alias("growth"), F.sum("accepted").alias("accepted"))
+    )
 
 
-def _feed_counts(feeds: DataFrame, parsed: DataFrame, growth: DataFrame, lakes: Tables) -> DataFrame:
+def _feed_counts(
+    feeds: DataFrame, movements: DataFrame, lakes: Tables, runs: Sequence[datetime]
+) -> DataFrame:
     """Read off each feed's table size at its last position. Without records both counts are 0."""
-    readings = feeds.select(
-        "table_name", STAMP, "source", "first_pos", F.col("last_pos").alias("position")
+    stored = union_labelled({lake.name: rows.select(STAMP) for lake, rows in lakes.items()})
+    opening = stored.withColumns(
+        {STAMP: F.lit(runs[0]), "position": F.lit(FIRST_POSITION), "growth": F.lit(1)}
     )
-    events = union_all([readings, growth]).withColumn(
-        "block", F.shiftright("position", POSITION_BLOCK_BITS)
-    )
-    grown = running_total(
-        events, F.coalesce("growth", F.lit(0)), ["table_name"], [STAMP, "block"], "position"
+    readings = feeds.select(
+        "table_name",
+        "source",
+        F.col("last_pos").alias("position"),
+        F.explode(F.lit(list(runs))).alias(STAMP),
     )
-    stored_size = F.coalesce(
-        *(
-            F.when(F.col("table_name") == lake.name, stored.agg(F.count("*")).scalar())
-            for lake, stored in lakes.items()
-        )
+    positions = (
+        union_all([opening, movements, readings])
+        .groupBy("position", "table_name", STAMP, "source")
+        .agg(total("growth").alias("growth"), total("accepted").alias("accepted"))
+        .withColumn("block", F.shiftright("position", POSITION_BLOCK_BITS))
     )
-    size = F.when(F.col("parsed") > 0, stored_size + F.col("running_total")).otherwise(0)
-    counts = (
-        grown.where(F.col("source").isNotNull())
-        .join(parsed, [STAMP, "first_pos"], "left")
-        .select(
-            STAMP,
-            "table_name",
-            "source",
-            F.coalesce("parsed", F.lit(0)).alias("inserting_row_count"),
-            size.alias("res_row_count"),
-        )
+    sized = running_total(positions, F.col("growth"), ["table_name"], [STAMP, "block"], "position")
+    accepted = F.sum("accepted").over(Window.partitionBy("table_name", STAMP, "block", "position"))
+    counts = sized.select(
+        STAMP,
+        "table_name",
+        "source",
+        accepted.alias("inserting_row_count"),
+        F.when(accepted > 0, F.col("running_total")).otherwise(0).alias("res_row_count"),
     )
-    return _in_stage(counts, LAKE_STAGE, LAKE)
+    return _in_stage(counts.where(F.col("source").isNotNull()), LAKE_STAGE, LAKE)

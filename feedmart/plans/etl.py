@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from feedmart.operators.listings import run_stamps
 from feedmart.operators.records import archive_records, listed_feeds
 from feedmart.operators.star import look_up, spell_out
 from feedmart.plans import lake, warehouse
+from feedmart.session import JobPool
 from feedmart.sources.dataset import DEFAULT_RUN_TS, open_store, read_table, table_path
 from feedmart.sources.scratch import materialize, output_folder
 from feedmart.sources.store import Store
@@ -88,12 +90,21 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
 
     feeds = listed_feeds(manifest, model)
     records = archive_records(lines.where(F.col("run_ts") >= F.lit(pending[0])), feeds, model)
-    needed = ("table_name", "source", "first_pos", *model.value_columns, "too_long")
-    by_run = materialize(records.select(*needed, F.unix_micros("run_ts").alias("run")), "run")
-    for run_ts in pending:
+    records = records.withColumn("run", F.unix_micros("run_ts"))
+    by_run = materialize(records.drop("run_ts", "status", "line_no", "landed_at"), "run")
+
+    def prepare(run_ts: datetime) -> lake.LakeLoad:
         of_run = by_run.where(F.col("run") == F.unix_micros(F.lit(run_ts)))
-        lake.load_records(store, feeds, of_run, run_ts, model.lakes, datetime.now(UTC))
-        warehouse.load_targets(store, run_ts, model.targets)
+        return lake.LakeLoad.prepare(store, feeds, of_run, model)
+
+    # While one run loads the warehouse, the next is tallied; it is published only afterwards.
+    with JobPool(store.spark) as pool:
+        upcoming = pool.submit(prepare, pending[0])
+        for run_ts, following in zip_longest(pending, pending[1:]):
+            upcoming.result().publish(model.lakes, run_ts)
+            if following:
+                upcoming = pool.submit(prepare, following)
+            warehouse.load_targets(store, run_ts, model.targets)
 
 
 def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.model import (
@@ -21,8 +21,8 @@ from feedmart.model import (
     Model,
     Target,
 )
-from feedmart.operators.constraints import ConstraintError, orphan_keys, require_key
-from feedmart.operators.star import cleared, loaded, rebuilt, side_by_side
+from feedmart.operators.constraints import ConstraintError, any_of, orphan_keys
+from feedmart.operators.star import cleared, loaded, side_by_side
 from feedmart.plans import audit
 from feedmart.session import JobPool
 from feedmart.sources.dataset import DEFAULT_RUN_TS, open_store, read_tables
@@ -50,17 +50,12 @@ def load_targets(
     store.create([*(target.table for target in targets), WAREHOUSE_AUDIT])
     inputs = {table for target in targets for table in (target.table, *target.lakes)}
     tables = {table: store.read(table) for table in inputs}
-    build = rebuilt if rebuild else loaded
-
-    def stage(target: Target) -> tuple[Draft, audit.Step]:
-        started_at = datetime.now(UTC)
-        draft = store.stage(target.table, build(target, tables, run_ts))
-        size = require_key(draft.rows, target.table)
-        return draft, audit.Step(target.table.name, started_at, datetime.now(UTC), size)
+    if rebuild:
+        tables |= {target.table: tables[target.table].limit(0) for target in targets}
 
     completed = []
     with JobPool(store.spark) as pool:
-        staged = [pool.submit(stage, target) for target in targets]
+        staged = [pool.submit(_stage, store, target, tables, run_ts) for target in targets]
         orphans = pool.submit(
             lambda: _report_orphans(store, targets, [future.result()[0] for future in staged])
         )
@@ -73,11 +68,26 @@ def load_targets(
                 completed.append(step)
         finally:
             if completed:
-                audit.save_warehouse_steps(store, completed, run_ts)
+                audit.record_warehouse_steps(store, completed, run_ts)
         if count := orphans.result():
             log.warning("%d fact keys have no mapping row; see %s", count, ORPHAN_KEYS.full_name)
 
 
+def _stage(
+    store: Store, target: Target, tables: Tables, run_ts: datetime
+) -> tuple[Draft, audit.Step]:
+    """Write a target's new contents. Rows are counted and keys checked on their way to the files."""
+    started_at, table, seen = datetime.now(UTC), target.table, Observation()
+    is_broken = F.col("clash") | any_of(F.col(column).isNull() for column in table.key)
+    rows = loaded(target, tables, run_ts).observe(
+        seen, F.count("*").alias("size"), F.count_if(is_broken).alias("broken")
+    )
+    draft = store.stage(table, rows.drop("clash"))
+    if broken := seen.get["broken"]:
+        raise ConstraintError(f"{table.full_name}: {broken} keys are repeated or null")
+    return draft, audit.Step(table.name, started_at, datetime.now(UTC), seen.get["size"])
+
+
 def _report_orphans(store: Store, targets: Sequence[Target], drafts: Sequence[Draft]) -> int:
     """Check the new facts against the mappings that will be beside them; count the orphan keys."""
     tables = {draft.table: draft.rows for draft in drafts}
@@ -90,9 +100,9 @@ def _report_orphans(store: Store, targets: Sequence[Target], drafts: Sequence[Dr
     ]
     if not facts:
         return 0
-    report = store.stage(ORPHAN_KEYS, orphan_keys(tables, facts))
-    store.publish(report)
-    return report.rows.count()
+    seen = Observation()
+    store.replace({ORPHAN_KEYS: orphan_keys(tables, facts).observe(seen, F.count("*").alias("keys"))})
+    return seen.get["keys"]
 
 
 def warehouse_rows(store: Store, model: Model = BLOCKLISTS) -> DataFrame:

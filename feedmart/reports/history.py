@@ -45,7 +45,7 @@ def find_intervals(lines: DataFrame, downloads: DataFrame | None = None) -> Data
     stretch = F.session_window(F.timestamp_seconds(number), "1500 milliseconds")
     return (
         skew_join(listings(lines, *place), downloads, place, keys_from=lines)
-        .groupBy("source", "host", stretch)
+        .groupBy("host", "source", stretch)
         .agg(
             F.min("run_ts").alias("valid_from"),
             F.max_by("next_run", number).alias("valid_to"),

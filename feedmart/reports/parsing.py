@@ -29,6 +29,7 @@ from feedmart.operators.records import (
     route,
     split_bodies,
 )
+from feedmart.operators.skew import measured, skew_join
 from feedmart.sources.dataset import read_table, read_tables
 
 LINE_CLASSES = ("blank", "comment", "rule", "plain")
@@ -95,13 +96,18 @@ def feed_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_wrongly_blocked(lines: DataFrame) -> DataFrame:
-    """The hosts of allow rules and commented-out rules, with the sources of each kind of listing."""
+    """The hosts of allow rules and commented-out rules, with the sources of each kind of listing.
+
+    Such hosts are few and cheap to find, so they are found first and no others are shuffled.
+    """
     intent = F.col("intent")
+    marked = lines.withColumn("intent", listing_intent(F.col("source"), F.col("line")))
+    disputed = measured(listings(marked.where(intent != "block")).distinct())
     allowing, disabling, blocking = (
         F.count_if(intent == kind) for kind in ("allow", "disabled", "block")
     )
     return (
-        listings(lines, "source", listing_intent(F.col("source"), F.col("line")).alias("intent"))
+        skew_join(listings(marked, "source", intent), disputed, ["host"], "left_semi")
         .distinct()
         .groupBy("host")
         .agg(

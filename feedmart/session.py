@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps hot partitions visible to the skew join when a shuffle has thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A run has more distinct stages than the default cache holds, and replays repeat them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -57,7 +57,7 @@ def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     version = Store(spark, str(data_dir)).folder(table).current()
     if version is None:
         raise FileNotFoundError(f"{flat} does not exist, and no {table.full_name} is published")
-    return version.path
+    return version.pattern
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

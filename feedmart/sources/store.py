@@ -16,6 +16,9 @@ from feedmart.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
+# After this many appends a table is written anew, so that readers list few folders.
+MAX_APPENDS = 30
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -76,6 +79,16 @@ class Store:
         for draft in drafts:
             self.publish(draft)
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, all or none. Stored rows are written again only now and then, or if adopted."""
+        folder = self.folder(table)
+        version = folder.draft(extend=True)
+        if len(version.paths) > MAX_APPENDS or not version.paths[0].startswith(f"{folder.root}/"):
+            self.replace({table: self.read(table).unionByName(conform(rows, table))})
+        else:
+            conform(rows, table).write.parquet(version.path)
+            self._publish(table, version)
+
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
         return f"{self._catalog_schema(table)}.`{table.name}`"
@@ -86,7 +99,7 @@ class Store:
         return f"`{self._catalog_prefix}{table.schema}`"
 
     def _scan(self, table: Table, version: Version) -> DataFrame:
-        return self.spark.read.schema(table.struct).parquet(version.path)
+        return self.spark.read.schema(table.struct).parquet(version.pattern)
 
     def _create(self, table: Table) -> None:
         folder = self.folder(table)
@@ -105,7 +118,7 @@ class Store:
     def _register(self, table: Table, version: Version) -> None:
         if self._catalog_prefix is None:
             return
-        name, location = self.catalog_name(table), _quoted(version.path)
+        name, location = self.catalog_name(table), _quoted(version.pattern)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return

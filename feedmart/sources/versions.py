@@ -32,6 +32,14 @@ class Version:
         """The newest path; for a draft, the one to write to."""
         return self.paths[-1]
 
+    @property
+    def pattern(self) -> str:
+        """One path or glob pattern for all of the contents."""
+        if len(self.paths) == 1:
+            return self.path
+        names = ",".join(path.rpartition("/")[2] for path in self.paths)
+        return f"{self.path.rpartition('/')[0]}/{{{names}}}"
+
 
 class VersionedFolder:
     """A folder of immutable versions, of which readers see the last one published."""

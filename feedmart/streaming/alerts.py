@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.measures import MICROS_PER_HOUR, instant
 from feedmart.model import (
     ADS,
     BIGINT,
@@ -30,7 +30,7 @@ from feedmart.sources.scratch import output_folder
 from feedmart.sources.store import Store
 from feedmart.streaming.tables import DayLog, LiveTables, StreamJob, merge_greatest
 
-MALVERTISING_GAP = MICROS_PER_HOUR
+MALVERTISING_GAP = timedelta(hours=1)
 
 NEW_HOSTS = Table(
     MONITORING,
@@ -52,7 +52,13 @@ MALVERTISING = Table(
 MATCHES = Table(
     MONITORING,
     "matches",
-    (Field("host"), Field("run_ts", TIMESTAMP), Field("table_name"), Field("source")),
+    (
+        Field("host"),
+        Field("run_ts", TIMESTAMP),
+        Field("table_name"),
+        Field("source"),
+        Field("batch", BIGINT),
+    ),
 )
 SIGHTINGS = Table(MONITORING, "sightings", (*MATCHES.fields, Field("landed_at", TIMESTAMP)))
 
@@ -100,7 +106,7 @@ def malvertising_matches(sightings: DataFrame) -> DataFrame:
     matched = coinciding(malware, ads, MALVERTISING_GAP).unionByName(
         coinciding(ads, malware, MALVERTISING_GAP, ["run_ts"])
     )
-    return matched.select(MATCHES.columns).distinct()
+    return matched.select("host", "run_ts", "table_name", "source").distinct()
 
 
 def malvertising_job(store: Store, manifest: DataFrame, lines: DataFrame) -> StreamJob:
@@ -113,24 +119,28 @@ def malvertising_job(store: Store, manifest: DataFrame, lines: DataFrame) -> Str
     sighted, matched = DayLog(tables, SIGHTINGS), DayLog(tables, MATCHES)
     feeds = listed_feeds(manifest).select("table_name", "source")
 
-    def around(arrived: DataFrame, days: Sequence[int]) -> DataFrame:
-        time = F.unix_micros("landed_at")
-        first, last = arrived.agg(F.min(time), F.max(time)).first()
-        span = instant(first - MALVERTISING_GAP), instant(last + MALVERTISING_GAP)
-        history = sighted.read(day + step for day in days for step in (-1, 0, 1))
-        history = history.where(F.col("landed_at").between(*span))
-        return skew_join(history, arrived.select("host").distinct(), ["host"], "left_semi")
-
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(route(batch, feeds)) as arrived:
-            days = sighted.append(arrived, "landed_at")
-            if not days:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        this_batch = F.lit(batch_id).cast("long")
+        is_new = F.col("batch") == this_batch
+        span = sighted.append(route(batch, feeds).withColumn("batch", this_batch), "landed_at")
+        if not span.days:
+            return
+        nearby = sighted.read(day + step for day in span.days for step in (-1, 0, 1)).where(
+            F.col("landed_at").between(span.first - MALVERTISING_GAP, span.last + MALVERTISING_GAP)
+        )
+        is_malware = F.col("table_name") == MALWARE.name
+        may_match = F.max(is_new) & F.max(is_malware) & ~F.min(is_malware)
+        hosts = nearby.groupBy("host").agg(may_match.alias("may_match")).where("may_match")
+        with cached(hosts) as contested:
+            if not contested.count():
                 return
-            with cached(malvertising_matches(around(arrived, days))) as matches:
-                history = matched.read(matched.append(matches, "run_ts"))
-                hit = matches.select(*MALVERTISING.key).distinct()
-                touched = skew_join(history, hit, MALVERTISING.key, "left_semi")
-                tables.apply({MALVERTISING: _count_sides(touched.distinct())})
+            relevant = skew_join(nearby.drop("batch"), contested, ["host"], "left_semi")
+            with cached(relevant):
+                matches = malvertising_matches(relevant).withColumn("batch", this_batch)
+                history = matched.read(matched.append(matches, "run_ts").days)
+        hit = history.where(is_new).select(*MALVERTISING.key).distinct()
+        touched = skew_join(history, hit, MALVERTISING.key, "left_semi")
+        tables.apply({MALVERTISING: _count_sides(touched.drop("batch").distinct())})
 
     return StreamJob(tables, listings(lines, "source", "run_ts", "landed_at"), handle)
 

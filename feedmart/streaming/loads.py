@@ -10,7 +10,7 @@ from feedmart.operators.frames import Tables, cached, union_labelled
 from feedmart.operators.incremental import keep_greatest, since, upsert_latest
 from feedmart.operators.records import accepted, archive_records, listed_feeds
 from feedmart.operators.star import keyed, lake_values
-from feedmart.plans.lake import add_rejected, lake_rows, rejected
+from feedmart.plans.lake import describe_rejects, lake_rows
 from feedmart.plans.warehouse import warehouse_rows
 from feedmart.sources.dataset import open_store, read_table, stream_table
 from feedmart.sources.scratch import output_folder
@@ -22,7 +22,7 @@ def lake_job(
     store: Store, manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS
 ) -> StreamJob:
     """Upsert the records in a stream of feed lines, each stamped with the latest run to hold it."""
-    merges = {REJECTED_RECORDS: lambda stored, rejects, _: add_rejected(stored, rejects)}
+    merges = {REJECTED_RECORDS: lambda stored, rejects, _: stored.unionByName(rejects).distinct()}
     tables = LiveTables(store, "lake", merges | dict.fromkeys(model.lakes, upsert_latest))
     feeds = listed_feeds(manifest, model).select("table_name", "source")
 
@@ -40,7 +40,8 @@ def lake_job(
         )
         with cached(distinct) as records:
             changes = {lake: accepted(records, lake).select(lake.columns) for lake in model.lakes}
-            tables.apply({REJECTED_RECORDS: rejected(records, model.lakes), **changes})
+            changes[REJECTED_RECORDS] = describe_rejects(records.where(too_long), model.lakes)
+            tables.apply(changes)
 
     return StreamJob(tables, lines.select("source", "run_ts", "status", "line"), handle)
 

@@ -31,12 +31,12 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._glob(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others from the JVM."""
+        """The name of the last of :meth:`paths`, without fetching the others from the JVM."""
         entries = self._glob(pattern)
         count = len(entries)
         return entries[count - 1].getPath().getName() if count else None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Start and length of the five groups of hex digits in a UUID.
 UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+KEY_LENGTH = 36
 
 
 def null_to_blank(value: Column | str) -> Column:
@@ -21,8 +22,10 @@ def blank_to_null(value: Column | str) -> Column:
 
 def hash_key(value: Column | str) -> Column:
     """The MD5 of the UTF-8 value, written as a UUID. Null and ``''`` share one key."""
-    digest = F.md5(null_to_blank(value))
-    return F.concat_ws("-", *(F.substring(digest, start, size) for start, size in UUID_GROUPS))
+    # Cutting bytes is faster than cutting text, which has to be searched for character bounds.
+    digits = F.md5(null_to_blank(value)).cast("binary")
+    groups = (F.substring(digits, start, size).cast("string") for start, size in UUID_GROUPS)
+    return F.concat_ws("-", *groups)
 
 
 def key_name(column: str) -> str:

@@ -12,10 +12,13 @@ ALLOW_PREFIX = "@@"
 ADBLOCK_COMMENT = "!"
 HOSTS_COMMENT = "#"
 SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-TOKEN = rf"[^{SPACE}]+"
-INDENT = rf"^[{SPACE}]*+"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A token is any run without white space. Printable ASCII is tried first because that is faster.
+TOKEN = rf"(?:[!-~]++|[^{SPACE}])++"
+INDENT = rf"^[{SPACE}]*+"
+HOSTS_ENTRY = rf"{INDENT}(?!{HOSTS_COMMENT})"
+
 
 def is_adblock(source: Column) -> Column:
     """The address decides a feed's format, whatever the feed holds. Case matters."""
@@ -32,48 +35,39 @@ def split_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def is_hosts_comment(line: Column) -> Column:
-    """True if the first character that is not white space is ``#``."""
-    return line.rlike(INDENT + HOSTS_COMMENT)
-
-
-def hosts_tokens(line: Column) -> Column:
-    """The first two tokens of a hosts line, or null for a comment line.
-
-    Aliases after the second token are lost, and an inline comment counts as tokens.
-    """
-    return F.when(~is_hosts_comment(line), F.slice(split_tokens(line), 1, 2))
-
-
-def adblock_tokens(line: Column) -> Column:
-    """The first text between ``||`` and ``^``, as an array of at most one token.
+def listed_host(source: Column, line: Column) -> Column:
+    """The host that a line lists, or ``''`` if it lists none.
 
-    The search is not anchored, so allow rules and commented-out rules match as well.
+    In a hosts line that is the second or only token: aliases are lost, and an inline comment
+    counts as tokens. In an adblock line it is the first text between ``||`` and ``^``, wherever
+    that stands, so allow rules and commented-out rules list their host too.
     """
-    return F.slice(F.regexp_extract_all(line, F.lit(RULE), 1), 1, 1)
+    second_or_only = rf"{HOSTS_ENTRY}(?:{TOKEN}[{SPACE}]++)?({TOKEN})"
+    return F.when(is_adblock(source), F.regexp_extract(line, RULE, 1)).otherwise(
+        F.regexp_extract(line, second_or_only, 1)
+    )
 
 
-def line_tokens(source: Column, line: Column) -> Column:
-    """The tokens that a line contributes; null or empty if it holds no record."""
-    return F.when(is_adblock(source), adblock_tokens(line)).otherwise(hosts_tokens(line))
+def listed_address(source: Column, line: Column) -> Column:
+    """The token before the host of a hosts line, or ``''``. Its shape is not checked."""
+    first_of_two = rf"{HOSTS_ENTRY}({TOKEN})[{SPACE}]++[^{SPACE}]"
+    return F.when(is_adblock(source), "").otherwise(F.regexp_extract(line, first_of_two, 1))
 
 
-def bind_field(tokens: Column, position: int, field_count: int) -> Column:
-    """The value of a record's field at ``position``, counted from 0.
+def bind_fields(address: Column, host: Column, field_count: int) -> list[Column]:
+    """The field values of a record, from the one or two tokens of its line.
 
     If token and field counts differ, one ``''`` is put in front before binding by position. That
     gives a bare host an empty address, and a one-field record ``''`` for a two-token line.
     """
-    padded = F.get(tokens, position - 1) if position else F.lit("")
-    return F.when(F.size(tokens) == field_count, F.get(tokens, position)).otherwise(padded)
 
+    def padded(*tokens: Column) -> list[Column | str | None]:
+        front = [] if len(tokens) == field_count else [""]
+        return [*front, *tokens, *[None] * field_count][:field_count]
 
-def listed_host(source: Column, line: Column) -> Column:
-    """The host that a line lists, or ``''``: the last of its tokens, found without an array."""
-    second_or_only = rf"{INDENT}(?!{HOSTS_COMMENT})(?:{TOKEN}+[{SPACE}]++)?({TOKEN})"
-    return F.when(is_adblock(source), F.regexp_extract(line, RULE, 1)).otherwise(
-        F.regexp_extract(line, second_or_only, 1)
-    )
+    is_bare = address == ""
+    cases = zip(padded(host), padded(address, host), strict=True)
+    return [F.when(is_bare, of_one).otherwise(of_two).cast("string") for of_one, of_two in cases]
 
 
 def line_class(line: Column) -> Column:
@@ -94,11 +88,3 @@ def listing_intent(source: Column, line: Column) -> Column:
         .when(is_adblock(source) & start.startswith(ADBLOCK_COMMENT), "disabled")
         .otherwise("block")
     )
-
-
-def once(value: Column) -> Column:
-    """Select ``value`` so that it is computed once, however later filters and columns use it.
-
-    Spark copies a plain projected expression into every filter on it; a generator stays put.
-    """
-    return F.explode(F.array(value))

@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import floor_div
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -25,11 +27,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, without a detour through doubles."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def to_minutes(micros: Column) -> Column:
     """Minutes to two decimals, with exact halves going up."""
     hundredth = MICROS_PER_MINUTE // 100

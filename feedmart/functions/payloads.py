@@ -8,6 +8,8 @@ parser reaches only if nothing else follows the payload.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,33 +20,40 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 
 def parse_marked(payload: Column) -> Column:
-    """Parse a payload for :func:`members`. Select the result first, so that it is parsed once."""
+    """Parse a payload for :class:`JsonObject`. Select the result, so that it is parsed once."""
     marked = F.regexp_replace(payload, STRING_LITERAL, f'"{MARK}$1"')
     wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{END_NAME}":0}}]'))
     return F.from_json(wrapped, "array<map<string,string>>", STANDARD_JSON)
 
 
-def members(parsed: Column) -> Column:
-    """The object's members as ``(name, is_text, text)``, last one first; null if malformed.
+class JsonObject:
+    """Questions about a result of :func:`parse_marked`. Of a repeated name the last counts."""
+
+    def __init__(self, parsed: Column):
+        members, end = F.get(parsed, 0), F.get(parsed, 1)
+        self.is_malformed = members.isNull() | end.isNull() | ~F.map_contains_key(end, END_NAME)
+        self._names = F.reverse(F.map_keys(members))
+        self._values = F.reverse(F.map_values(members))
+
+    def has_other_than(self, names: Iterable[str]) -> Column:
+        """True if it has a member with none of these names."""
+        return F.size(F.array_except(self._names, _marked(names))) > 0
+
+    def lacks_any_of(self, names: Iterable[str]) -> Column:
+        """True if one of these names is missing. A member that holds null is present."""
+        return F.size(F.array_except(_marked(names), self._names)) > 0
 
-    ``is_text`` holds for strings and nulls, and ``text`` is then the decoded value.
-    """
-    first, second = F.get(parsed, 0), F.get(parsed, 1)
-    decoded = F.transform(
-        F.reverse(F.map_entries(first)),
-        lambda entry: F.struct(
-            _unmarked(entry["key"]).alias("name"),
-            F.coalesce(entry["value"].startswith(MARK), F.lit(True)).alias("is_text"),
-            _unmarked(entry["value"]).alias("text"),
-        ),
-    )
-    return F.when((F.size(parsed) == 2) & F.map_contains_key(second, END_NAME), decoded)
+    def holds_non_text(self, name: str) -> Column:
+        """True if the member is a number, boolean, list or object; null if it is null."""
+        return ~self._value(name).startswith(MARK)
 
+    def text(self, name: str) -> Column:
+        """The decoded value of a member that is a string or null."""
+        return F.substr(self._value(name), F.lit(len(MARK) + 1))
 
-def member(all_members: Column, name: Column | str) -> Column:
-    """The last member with that name, or null."""
-    return F.get(F.filter(all_members, lambda candidate: candidate["name"] == name), 0)
+    def _value(self, name: str) -> Column:
+        return F.get(self._values, (F.array_position(self._names, MARK + name) - 1).cast("int"))
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(MARK) + 1))
+def _marked(names: Iterable[str]) -> Column:
+    return F.lit([MARK + name for name in names])

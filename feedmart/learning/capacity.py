@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.measures import MICROS_PER_DAY, is_finite, micros_between
 from feedmart.model import LAKE_AUDIT, STAMP
-from feedmart.reports.runs import FEED, MINUTES, RECORDS, feed_loads
+from feedmart.plans.audit import lake_steps
+from feedmart.reports.runs import FEED, MINUTES, RECORDS
 from feedmart.sources.dataset import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 2, 23, tzinfo=UTC)
@@ -95,4 +96,4 @@ def feed_volume_forecast(
 
 def _successful(audit: DataFrame, cutoff: datetime) -> DataFrame:
     days = micros_between(F.lit(cutoff), STAMP) / MICROS_PER_DAY
-    return feed_loads(audit).where(F.col(RECORDS) > 0).withColumn("day", days)
+    return lake_steps(audit).where(F.col(RECORDS) > 0).withColumn("day", days)

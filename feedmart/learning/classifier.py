@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from feedmart.functions.hosts import normal_form
 from feedmart.learning.scoring import score, train
 from feedmart.model import MALWARE
+from feedmart.scratch import output_folder
 from feedmart.sources.dataset import read_lake
-from feedmart.sources.scratch import output_folder
 
 FEATURES = 1 << 15
 HELD_OUT_DIGITS = ("0", "1", "2")
@@ -19,7 +19,8 @@ HELD_OUT_DIGITS = ("0", "1", "2")
 def with_name_features(urls: DataFrame) -> DataFrame:
     """Add ``features``: the hashed words, character trigrams and sound patterns of the ``url``."""
     name = F.col("name")
-    marked = F.concat(F.lit("^"), F.regexp_replace(normal_form(F.col("url")), "[0-9]", "0"), F.lit("$"))
+    same_digits = F.regexp_replace(normal_form(F.col("url")), "[0-9]", "0")
+    marked = F.concat(F.lit("^"), same_digits, F.lit("$"))
     sounds = F.regexp_replace(F.regexp_replace(name, "[aeiou]", "V"), "[a-z]", "C")
     words = F.regexp_extract_all(name, F.lit("[^a-z]?[a-z]+"), 0)
     terms = F.concat(words, _grams(name, 3), _grams(sounds, 5))

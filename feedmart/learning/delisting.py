@@ -12,13 +12,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import bit
 from feedmart.learning.scoring import score, train
 from feedmart.model import FEED_LINES, FEED_MANIFEST, MALWARE
-from feedmart.operators.counting import bit
 from feedmart.operators.listings import listings, snapshots
 from feedmart.operators.skew import measured, skew_join
+from feedmart.scratch import materialize, output_folder
 from feedmart.sources.dataset import read_tables
-from feedmart.sources.scratch import materialize, output_folder
 
 DEFAULT_CUTOFF = datetime(2024, 3, 5, tzinfo=UTC)
 
@@ -43,7 +43,8 @@ def listing_histories(manifest: DataFrame, lines: DataFrame, cutoff: datetime) -
     )
     downloads = (
         snapshots(lines)
-        .withColumns({"depth": F.count_if(is_past).over(feed), "goes_on": F.max(~is_past).over(feed)})
+        .withColumn("depth", F.count_if(is_past).over(feed))
+        .withColumn("goes_on", F.bool_or(~is_past).over(feed))
         .where(is_past | F.col("next_run").isNull())
         .join(kinds, "source", "left")
         .drop("previous_run", "next_run")
@@ -64,7 +65,12 @@ def listing_histories(manifest: DataFrame, lines: DataFrame, cutoff: datetime) -
 
 
 def with_listing_features(histories: DataFrame, steps_back: int) -> DataFrame:
-    """The listings in force some snapshots before the latest past one, with ``features`` of then."""
+    """The listings in force ``steps_back`` snapshots ago, with the ``features`` known then.
+
+    These say whether the feed, and what share of the host's feeds, list malware; how fast the feed
+    drops hosts; what share of the host's feeds have dropped it; and whether the listing is new or
+    has lapsed before.
+    """
     known = F.shiftright("seen", steps_back)
     is_listed = known.bitwiseAND(1) == 1
     rows = histories.where(known != 0)
@@ -93,7 +99,8 @@ def predict_delisting(
 ) -> DataFrame:
     """Score the hosts of each feed's last snapshot before the cutoff, beside what then happened."""
     histories = materialize(listing_histories(manifest, lines, cutoff))
-    lessons = with_listing_features(histories, 1).withColumn("left", F.col("seen").bitwiseAND(1) == 0)
+    has_left = F.col("seen").bitwiseAND(1) == 0
+    lessons = with_listing_features(histories, 1).withColumn("left", has_left)
     train(lessons, "left", location, penalty=0.01, iterations=8)
     current = with_listing_features(histories, 0).where(F.col("dropped").isNotNull())
     return score(current.select("source", "host", "dropped", "features"), location)

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import once
 from feedmart.functions.hosts import host_fault, last_labels, matches, normal_form
-from feedmart.functions.lines import once
 from feedmart.model import MALWARE
 from feedmart.operators.skew import measured, skew_join
+from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_table
-from feedmart.sources.scratch import materialize
 
 # A domain is a shared platform if it has this many hosts, and this share of all.
 PLATFORM_HOSTS = 20
@@ -35,7 +35,7 @@ UNSPEAKABLE = r"[0-9][a-z]|[b-df-hj-np-tv-xz]{4}|[jqvwxz][b-df-hj-np-tv-xz]{2}|q
 
 
 def find_stems(hosts: DataFrame) -> DataFrame:
-    """Each distinct non-empty ``url`` with its ``stem``, or with the ``fault`` that denies it one."""
+    """Each distinct non-empty ``url`` with its ``stem``, or the ``fault`` that denies it one."""
     name = F.col("name")
     names = measured(
         hosts.where(F.col("url") != "")
@@ -119,7 +119,7 @@ def cluster_names(hosts: DataFrame) -> DataFrame:
 
 
 def malware_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster malware hosts by how their names are built, so that analysts can take whole groups."""
+    """Cluster malware hosts by how their names are built, for analysts to review as groups."""
     return cluster_names(read_table(spark, data_dir, MALWARE.lake))
 
 

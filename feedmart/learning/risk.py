@@ -10,8 +10,8 @@ from feedmart.operators.frames import union_all
 from feedmart.operators.listings import host_sets
 from feedmart.operators.similarity import host_classes
 from feedmart.operators.skew import find_hot_keys, salted_join, skew_join
+from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_tables
-from feedmart.sources.scratch import materialize
 
 
 def spread_risk(lines: DataFrame, malware: DataFrame, passes: int) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from feedmart.functions.keys import fact_columns, key_name, mapping_columns
+from feedmart.functions.keys import KEY_LENGTH, fact_columns, key_name, mapping_columns
 
+# The schemas that tables are grouped in.
 LANDING = "landing"
 LAKE = "datalake"
 WAREHOUSE = "dwh"
@@ -30,6 +31,7 @@ QUALITY = "quality"
 HISTORY = "history"
 MONITORING = "monitoring"
 
+# The column that says which run loaded a row.
 STAMP = "etl_timestamp"
 
 TEXT = StringType()
@@ -41,12 +43,19 @@ TIMESTAMP = TimestampType()
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``limit`` counts characters; a non-empty ``renamed`` is its name once stored."""
+    """A column.
+
+    Attributes:
+        limit: the most characters that a value may have, not counting trailing spaces.
+        renamed: if not empty, the name under which the column is stored.
+        repetitive: a hint that a few values fill most rows. It changes plans, never results.
+    """
 
     name: str
     type: DataType = TEXT
     limit: int | None = None
     renamed: str = ""
+    repetitive: bool = False
 
     @property
     def stored(self) -> Field:
@@ -93,13 +102,19 @@ class Target:
     derive: Callable[..., list[Column]]
     foreign_keys: tuple[tuple[str, Table], ...] = ()
 
+    @property
+    def is_repetitive(self) -> bool:
+        """True if many lake rows give each of its rows."""
+        fields = (field for lake in self.lakes for field in lake.fields)
+        return all(field.repetitive for field in fields if field.name in self.columns)
+
 
 STAMP_FIELD = Field(STAMP, TIMESTAMP)
 
 
 def mapping_table(column: str) -> Table:
     """The dimension that spells out the keys of a lake column."""
-    fields = (Field("hash_key"), Field(column, limit=255), STAMP_FIELD)
+    fields = (Field("hash_key", limit=KEY_LENGTH), Field(column, limit=255), STAMP_FIELD)
     return Table(WAREHOUSE, f"{key_name(column)}_mapping", fields, ("hash_key",))
 
 
@@ -121,7 +136,8 @@ class RecordType:
         """The same records as keys only."""
         columns = self.lake.key
         keys = tuple(map(key_name, columns))
-        table = Table(WAREHOUSE, self.name, (*map(Field, keys), STAMP_FIELD), keys)
+        fields = (Field(key, limit=KEY_LENGTH) for key in keys)
+        table = Table(WAREHOUSE, self.name, (*fields, STAMP_FIELD), keys)
         foreign_keys = tuple((key_name(column), mapping_table(column)) for column in columns)
         return Target(table, (self.lake,), columns, fact_columns, foreign_keys)
 
@@ -134,9 +150,11 @@ class Model:
     custom_targets: tuple[Target, ...] = ()
 
     def with_record_type(self, record_type: RecordType) -> Model:
+        """This model with one more kind of list."""
         return replace(self, record_types=(*self.record_types, record_type))
 
     def with_target(self, target: Target) -> Model:
+        """This model with one more warehouse table, which loads after the others."""
         return replace(self, custom_targets=(*self.custom_targets, target))
 
     @property
@@ -166,6 +184,11 @@ class Model:
         """The warehouse tables in publishing order: a key is mapped before a fact uses it."""
         return (*self.mappings, *self.facts, *self.custom_targets)
 
+    @property
+    def data_tables(self) -> tuple[Table, ...]:
+        """Lake and warehouse without their audit tables."""
+        return (*self.lakes, *self.warehouse)
+
     @property
     def warehouse(self) -> tuple[Table, ...]:
         return tuple(target.table for target in self.targets)
@@ -175,6 +198,7 @@ class Model:
         return (*self.lakes, LAKE_AUDIT, *self.warehouse, WAREHOUSE_AUDIT)
 
 
+# The audit tables. A row describes one step of a run and its outcome.
 _STEP = (
     STAMP_FIELD,
     Field("stage", limit=20),
@@ -198,7 +222,8 @@ LAKE_AUDIT = Table(
 WAREHOUSE_STAGE = "populate_dwh"
 WAREHOUSE_AUDIT = Table(WAREHOUSE, "build_dwh_statistics", (*_STEP, *_OUTCOME), _STEP_KEY)
 
-IP = Field("ip", limit=20)
+# The two built-in kinds of list.
+IP = Field("ip", limit=20, repetitive=True)
 URL = Field("url", limit=255)
 ADS = RecordType("ads_and_trackers", (IP, URL))
 MALWARE = RecordType("malware", (URL,))
@@ -206,6 +231,7 @@ BLOCKLISTS = Model((ADS, MALWARE))
 IP_MAPPING = BLOCKLISTS.mapping("ip")
 URL_MAPPING = BLOCKLISTS.mapping("url")
 
+# What arrives: the list of feeds, their downloads, the archive of these, and single records.
 FEED_MANIFEST = Table(
     LANDING,
     "feed_manifest",
@@ -244,6 +270,7 @@ STAGED_RECORDS = Table(
     ("record_id",),
 )
 
+# What the loads found wrong.
 REJECTED_RECORDS = Table(
     QUALITY,
     "rejected_records",

@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.measures import floor_div
-from feedmart.operators.counting import bit
+from feedmart.functions.columns import bit, floor_div
 
 FILTER_SCHEMA = "shard BIGINT, words BIGINT, bits ARRAY<BIGINT>"
 WORDS_PER_SHARD = 4096

@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.measures import floor_div
+from feedmart.functions.columns import floor_div
 from feedmart.operators.skew import skew_join
 
 
@@ -28,23 +28,24 @@ def coinciding(
     """
     time, gap_micros = F.unix_micros("landed_at"), gap // timedelta(microseconds=1)
     slot = floor_div(time, gap_micros).alias("slot")
+    is_early, witness_time = F.col("edge") == "early", F.col("witness_time")
     # Spark applies the rank limit before the shuffle, so a crowded slot is cut down where it lies.
-    from_edge = Window.partitionBy("host", "slot", *labels, "direction").orderBy("rank", "source")
+    from_edge = Window.partitionBy("host", "slot", *labels, "edge").orderBy(
+        F.when(is_early, witness_time).otherwise(-witness_time), "source"
+    )
+    # Early witnesses answer for their own slot and the one before, late ones for the one after.
+    steps = F.when(is_early, F.lit([-1, 0])).otherwise(F.lit([1]))
     witnesses = (
         others.groupBy("host", slot, *labels, "source")
-        .agg(F.create_map(F.lit(1), F.min(time), F.lit(-1), -F.max(time)).alias("edges"))
-        .select("*", F.explode("edges").alias("direction", "rank"))
+        .agg(F.min(time).alias("early"), F.max(time).alias("late"))
+        .unpivot(["host", "slot", *labels, "source"], ["early", "late"], "edge", "witness_time")
         .withColumn("place", F.row_number().over(from_edge))
         .where(F.col("place") <= 2)
-        .select(
-            "host",
-            F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
-            *labels,
-            F.col("source").alias("witness"),
-            (F.col("rank") * F.col("direction")).alias("witness_time"),
-        )
+        .withColumn("step", F.explode(steps))
+        .withColumn("slot", F.col("slot") + F.col("step"))
+        .select("host", "slot", *labels, F.col("source").alias("witness"), witness_time)
     )
-    close = F.abs(time - F.col("witness_time")) <= gap_micros
+    close = F.abs(time - witness_time) <= gap_micros
     return (
         skew_join(sightings.select("*", slot), witnesses, ["host", "slot"])
         .where(close & (F.col("source") != F.col("witness")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.skew import measured, skew_join
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

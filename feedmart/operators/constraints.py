@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import any_of
 from feedmart.model import Table, Target
 from feedmart.operators.frames import Tables, union_all
 
@@ -21,11 +20,6 @@ class ConstraintError(ValueError):
     """Rows break a rule of their table, so it was not published."""
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions holds; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Put the columns in declared order. Missing, extra and wrongly typed ones are refused."""
     given = {field.name: field.dataType for field in rows.schema}

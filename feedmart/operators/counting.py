@@ -7,17 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.operators.skew import fits_broadcast
-
-
-def total(value: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def bit(position: Column) -> Column:
-    """A 64-bit word with one bit set. Only the lowest six bits of ``position`` count."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+from feedmart.functions.columns import bit
+from feedmart.operators.skew import is_small
+from feedmart.scratch import materialize
 
 
 def line_word() -> Column:
@@ -45,27 +37,36 @@ def count_lines_once(lines: DataFrame, download: Sequence[str], **conditions: Co
 
 
 def running_total(
-    rows: DataFrame, value: Column, groups: Sequence[str], blocks: Sequence[str], order: str
+    rows: DataFrame, value: Column, groups: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add ``running_total``: the sum of ``value`` over each group's rows so far, ties included.
 
-    A group is ordered by ``blocks`` and then by ``order``. Each block is summed on its own and
-    shifted by the totals of earlier blocks, so a task sees one block or one row per block.
-    Only rows that are known to be few take a single window.
+    Unless the rows are known to be few, they are cut into ranges of even size first. These are
+    written out, as Spark may cut them differently each time that it computes them.
     """
-    if fits_broadcast(rows):
-        whole_group = Window.partitionBy(*groups).orderBy(*blocks, order)
-        return rows.withColumn("running_total", F.sum(value).over(whole_group))
-    place = [*groups, *blocks]
-    earlier = (
-        Window.partitionBy(*groups).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    if is_small(rows):
+        so_far = Window.partitionBy(*groups).orderBy(*order)
+        return rows.withColumn("running_total", F.sum(value).over(so_far))
+    ranges = rows.repartitionByRange(*groups, *order).withColumn("block", F.spark_partition_id())
+    return blockwise_total(materialize(ranges), value, groups, "block", order).drop("block")
+
+
+def blockwise_total(
+    rows: DataFrame, value: Column, groups: Sequence[str], block: str, order: Sequence[str]
+) -> DataFrame:
+    """:func:`running_total` for rows that come in consecutive blocks, such as sorted files.
+
+    Each block is summed on its own and shifted by the totals of the blocks before it, so a task
+    sees either one block or one row per block.
+    """
+    place = [*groups, block]
+    earlier = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(*place)
         .agg(F.sum(value).alias("block_total"))
         .select(*place, F.coalesce(F.sum("block_total").over(earlier), F.lit(0)).alias("offset"))
     )
-    inside = F.sum(value).over(Window.partitionBy(*place).orderBy(order))
+    inside = F.sum(value).over(Window.partitionBy(*place).orderBy(*order))
     return (
         rows.withColumn("running_total", inside)
         .join(offsets, place)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.counting import bit
+from feedmart.functions.columns import bit
 from feedmart.operators.incremental import delete_matching
 
 # The sources weighed in one pass. Their overlaps come back as at most 2 ** SHORTLIST counts.
@@ -48,7 +48,7 @@ def greedy_cover(pairs: DataFrame, picks: int) -> list[Pick]:
 
 
 def _overlaps(pairs: DataFrame, shortlist: Sequence[str]) -> dict[int, int]:
-    """For each combination of shortlisted sources, as a bit mask, the hosts that just those list."""
+    """Per combination of shortlisted sources, as a bit mask, the hosts that just those list."""
     place = F.array_position(F.lit(list(shortlist)), F.col("source")) - 1
     listed = pairs.where(F.col("source").isin(*shortlist))
     masks = listed.groupBy("host").agg(F.bit_or(bit(place)).alias("mask"))

@@ -1,34 +1,38 @@
-"""Everything that a lake load has to know, from one pass over the feeds and one shuffle."""
+"""Everything that a lake load has to know, from one pass over the feeds and one shuffle.
+
+The audit reports a table's size after each feed, as if feeds were loaded one after another. No
+loop is needed for that: a record changes the size only at the first manifest position that brings
+it, where it adds one row and takes away its stored copies. These changes are called movements.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.model import STAMP, Table
+from feedmart.operators.counting import line_bits, line_word
 from feedmart.operators.frames import Tables, union_all, union_labelled
 from feedmart.operators.skew import measured, skew_join
-from feedmart.sources.scratch import materialize
-
-
-def beside_stored(records: DataFrame, lakes: Tables) -> tuple[DataFrame, list[str]]:
-    """Stack arriving records and the lake rows, marked ``stored``. Also names the record columns."""
-    stored = union_labelled({lake.name: rows for lake, rows in lakes.items()})
-    columns = list(dict.fromkeys(column for lake in lakes for column in lake.key))
-    return union_all([records, stored.withColumn("stored", F.lit(True))]), columns
+from feedmart.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Ledger:
     """A run's screened records set against the stored ``lakes``.
 
-    ``records`` has one row per distinct record of either side, with the ``first_pos`` at which it
-    arrives, its stored ``copies`` and their stamp. ``feeds`` has the counts of each feed that gave
-    records, and ``rejects`` the distinct over-long records of each source. Copies of a record and
-    the rows of a huge feed are merged before the shuffle, so neither can overload a task.
+    Copies of a record and the rows of a huge feed are merged before the shuffle, so neither can
+    overload a task.
+
+    Attributes:
+        records: one row per distinct record of either side, with the ``first_pos`` at which it
+            arrives, if it does, and with its stored ``copies`` and their stamp.
+        feeds: per ``last_pos`` of a feed that gave records, those ``accepted`` and ``rejected``.
+        rejects: the distinct over-long records of each ``source``.
     """
 
     lakes: Tables
@@ -40,12 +44,15 @@ class Ledger:
     def tally(cls, records: DataFrame, lakes: Tables) -> Ledger:
         """Aggregate by record and by feed at once, and write the result to the shared folder."""
         too_long, source = F.col("too_long"), F.col("source")
-        rows, columns = beside_stored(records.withColumn("source", F.when(too_long, source)), lakes)
-        by_record = ["table_name", *columns, "source"]
+        # Only a rejected record keeps its source; accepted ones merge across feeds.
+        arriving = records.withColumn("source", F.when(too_long, source))
+        by_record = [*_record_columns(lakes), "source"]
         by_feed = ["table_name", "last_pos", "times_listed"]
         entries = materialize(
-            rows.groupingSets([by_record, by_feed], *dict.fromkeys(by_record + by_feed)).agg(
-                (F.grouping("last_pos") == 0).alias("is_feed"),
+            _beside_stored(arriving, lakes)
+            .groupingSets([by_record, by_feed], *dict.fromkeys(by_record + by_feed))
+            .agg(
+                (F.grouping("source") == 0).alias("is_record"),
                 F.min("first_pos").alias("first_pos"),
                 F.count("stored").alias("copies"),
                 F.max(STAMP).alias(STAMP),
@@ -55,13 +62,13 @@ class Ledger:
         )
         return cls(
             lakes,
-            records=entries.where(~F.col("is_feed") & source.isNull()),
+            records=entries.where(F.col("is_record") & source.isNull()),
             feeds=entries.where(F.col("last_pos").isNotNull()),
             rejects=entries.where(source.isNotNull()),
         )
 
     def upserted(self, lake: Table, run_ts: datetime) -> DataFrame:
-        """The lake table after the run: one new row per arriving record, and all others unchanged.
+        """The lake table after the run: one new row per arriving record, all others unchanged.
 
         The ledger itself gives nearly all of it. Only a record that is stored repeatedly and did
         not arrive has to be looked up, so that its copies keep their own stamps.
@@ -78,13 +85,50 @@ class Ledger:
         return singles.unionByName(copies.drop("record"))
 
     def movements(self) -> DataFrame:
-        """What happens at each manifest ``position``, were the feeds loaded one after another.
-
-        A record changes its table's size, by ``growth``, only where it first arrives: it adds one
-        row and takes away its stored copies. A feed's ``accepted`` records count at its last one.
-        """
+        """Per manifest ``position``, its table's ``growth`` and its feed's ``accepted`` records."""
         growth = self.records.where(F.col("first_pos").isNotNull()).select(
-            "table_name", F.col("first_pos").alias("position"), (1 - F.col("copies")).alias("growth")
+            "table_name",
+            F.col("first_pos").alias("position"),
+            (1 - F.col("copies")).alias("growth"),
         )
         intake = self.feeds.select("table_name", F.col("last_pos").alias("position"), "accepted")
         return union_all([growth, intake])
+
+
+def archive_movements(records: DataFrame, lakes: Tables) -> DataFrame:
+    """:meth:`Ledger.movements` of many archived runs at once, each with its run as the stamp.
+
+    A redelivered line counts once.
+    """
+    arriving = records.where(~F.col("too_long")).select("*", line_word())
+    by_record = _record_columns(lakes)
+    by_lines = ["table_name", "run_ts", "last_pos", "word"]
+    # Run and position as one number: unlike a struct, it lets Spark aggregate without sorting.
+    turn = F.unix_micros("run_ts").cast("decimal(18)") * F.lit(Decimal(2**64)) + F.col("first_pos")
+    is_record = F.grouping("word") == 1
+    return (
+        _beside_stored(arriving, lakes)
+        .groupingSets([by_record, by_lines], *dict.fromkeys(by_record + by_lines))
+        .agg(
+            F.min("run_ts").alias("run"),
+            F.min_by("first_pos", turn).alias("first_pos"),
+            F.when(is_record, 1 - F.count("stored")).alias("growth"),
+            F.when(~is_record, F.bit_count(line_bits(F.lit(True)))).alias("accepted"),
+        )
+        .where(F.col("run").isNotNull())
+        .groupBy(
+            "table_name",
+            F.col("run").alias(STAMP),
+            F.coalesce("last_pos", "first_pos").alias("position"),
+        )
+        .agg(F.sum("growth").alias("growth"), F.sum("accepted").alias("accepted"))
+    )
+
+
+def _record_columns(lakes: Tables) -> list[str]:
+    return ["table_name", *dict.fromkeys(column for lake in lakes for column in lake.key)]
+
+
+def _beside_stored(arriving: DataFrame, lakes: Tables) -> DataFrame:
+    stored = union_labelled({lake.name: rows for lake, rows in lakes.items()})
+    return union_all([arriving, stored.withColumn("stored", F.lit(True))])

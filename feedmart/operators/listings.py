@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.lines import listed_host, once
+from feedmart.functions.columns import once
+from feedmart.functions.lines import listed_host
 from feedmart.functions.measures import instant
 from feedmart.operators.records import delivered, is_ok
+from feedmart.operators.skew import measured, skew_join
 
 
 def listings(lines: DataFrame, *keep: Column | str) -> DataFrame:
@@ -43,6 +45,13 @@ def snapshots(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshots(lines: DataFrame) -> DataFrame:
+    """The lines of each source's latest successful download."""
+    successful = lines.where(is_ok())
+    latest = measured(successful.groupBy("source").agg(F.max("run_ts").alias("run_ts")))
+    return skew_join(successful, latest, ["source", "run_ts"], "left_semi")
+
+
 def run_stamps(rows: DataFrame, column: str = "run_ts") -> list[datetime]:
     """The runs in time order. The list grows by one entry per run, not with the feeds."""
     runs = rows.select(F.unix_micros(column)).distinct().collect()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.skew import block_join, measured, skew_join
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 # Sets with a similarity of 0.8 agree in some band with a chance of 99.8 percent, and those with
 # 0.2 with 0.5 percent.

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import once
 from feedmart.functions.hosts import is_resolvable, normal_form, parent_domains
-from feedmart.functions.lines import once
 from feedmart.model import STAMP
 from feedmart.operators.frames import union_all
 from feedmart.operators.incremental import latest_stamp

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.lines import bind_field, line_tokens, once
+from feedmart.functions.columns import choose, once
+from feedmart.functions.lines import bind_fields, listed_address, listed_host
 from feedmart.model import BLOCKLISTS, Model, Table
 from feedmart.operators.constraints import screen_lengths
 from feedmart.operators.skew import skew_join
 
 HTTP_OK = 200
 
+# Bodies are cut into pieces at the first line end after this many characters.
+PIECE_LENGTH = 65_535
+
 
 def is_ok() -> Column:
     """Only status 200 delivers a feed; 206, for one, is an incomplete body."""
@@ -26,13 +30,26 @@ def delivered(downloads: DataFrame, text: str) -> DataFrame:
 
 
 def split_bodies(bodies: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per ``line``. Only LF ends a line; a CR stays in it."""
-    return bodies.withColumn("line", F.explode(F.split("body", "\n"))).drop("body")
+    """Replace ``body`` by one row per non-empty ``line``. Only LF ends a line; a CR stays in it.
+
+    One feed can be a large share of all text. So bodies are dealt out to the tasks in pieces, and
+    no task parses a large one alone. ``line_no`` rises within a body, with gaps between pieces.
+    """
+    kept = [column for column in bodies.columns if column != "body"]
+    pieces = F.regexp_extract_all("body", F.lit(rf"(?s).{{1,{PIECE_LENGTH}}}+[^\n]*+"), 0)
+    line_no = F.col("piece_no").cast("long") * (PIECE_LENGTH + 1) + F.col("place") + 1
+    return (
+        bodies.select(*kept, F.posexplode(pieces).alias("piece_no", "piece"))
+        .hint("rebalance")
+        .select(*kept, "piece_no", F.posexplode(F.split("piece", "\n")).alias("place", "line"))
+        .where(F.col("line") != "")
+        .select(*kept, line_no.alias("line_no"), "line")
+    )
 
 
-def declared(manifest: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
-    """The manifest rows that name one of the model's lake tables."""
-    return manifest.where(F.col("table_name").isin([lake.name for lake in model.lakes]))
+def is_declared(model: Model = BLOCKLISTS) -> Column:
+    """True for a manifest row that names one of the model's lake tables."""
+    return F.col("table_name").isin([lake.name for lake in model.lakes])
 
 
 def listed_feeds(manifest: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
@@ -41,7 +58,7 @@ def listed_feeds(manifest: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     A feed that is listed repeatedly is thus parsed once.
     """
     return (
-        declared(manifest, model)
+        manifest.where(is_declared(model))
         .groupBy("table_name", "source")
         .agg(
             F.min("source_pos").alias("first_pos"),
@@ -61,46 +78,47 @@ def parse_records(lines: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
 
     Lines without a record are dropped. A field that the row's table lacks is null.
     """
-    tokens = F.col("tokens")
-    tokenized = lines.withColumn("tokens", once(line_tokens(F.col("source"), F.col("line"))))
-    values = {
-        column: _by_table(
-            {
-                lake: bind_field(tokens, lake.key.index(column), len(lake.key))
-                for lake in model.lakes
-                if column in lake.key
-            }
-        )
-        for column in model.value_columns
-    }
-    return tokenized.where(F.size(tokens) > 0).withColumns(values).drop("line", "tokens")
+    source, line, address, host = map(F.col, ("source", "line", "_address", "_host"))
+    by_table = defaultdict(dict)
+    for lake in model.lakes:
+        for column, value in zip(lake.key, bind_fields(address, host, len(lake.key)), strict=True):
+            by_table[column][lake.name] = value
+    fields = {column: choose(F.col("table_name"), values) for column, values in by_table.items()}
+    return (
+        lines.withColumn("_host", once(listed_host(source, line)))
+        .where(host != "")
+        .withColumn("_address", once(listed_address(source, line)))
+        .withColumns(fields)
+        .drop("line", "_address", "_host")
+    )
 
 
 def field_limits(model: Model = BLOCKLISTS) -> dict[str, Column]:
     """For each record column, the length limit that the row's table sets; null for none."""
-    return {
-        column: _by_table({lake: F.lit(lake.limits.get(column)).cast("int") for lake in model.lakes})
-        for column in model.value_columns
-    }
 
+    def limit(column: str) -> Column:
+        limits = {lake.name: lake.limits.get(column) for lake in model.lakes if column in lake.key}
+        choices = {name: F.lit(value).cast("int") for name, value in limits.items()}
+        is_shared = len(set(limits.values())) == 1
+        return choices.popitem()[1] if is_shared else choose(F.col("table_name"), choices)
+
+    return {column: limit(column) for column in model.value_columns}
 
-def response_records(responses: DataFrame, feeds: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
+
+def response_records(
+    responses: DataFrame, feeds: DataFrame, model: Model = BLOCKLISTS
+) -> DataFrame:
     """The records in whole downloaded bodies, with the feed's columns and ``too_long``."""
-    bodies = route(delivered(responses, "body").select("source", "body"), feeds)
+    bodies = route(delivered(responses, "body").select("source", "body"), feeds, responses)
     return screen_lengths(parse_records(split_bodies(bodies), model), field_limits(model))
 
 
 def archive_records(lines: DataFrame, feeds: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     """The records in archived lines, with the line's and the feed's columns and ``too_long``."""
-    routed = route(delivered(lines, "line"), feeds)
+    routed = route(delivered(lines, "line"), feeds, lines)
     return screen_lengths(parse_records(routed, model), field_limits(model))
 
 
 def accepted(records: DataFrame, lake: Table) -> DataFrame:
     """The screened records that go into one lake table."""
     return records.where((F.col("table_name") == lake.name) & ~F.col("too_long"))
-
-
-def _by_table(choices: Mapping[Table, Column]) -> Column:
-    table_name = F.col("table_name")
-    return F.coalesce(*(F.when(table_name == lake.name, value) for lake, value in choices.items()))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.components import connected_components
 from feedmart.operators.skew import block_join, measured, skew_join
+from feedmart.scratch import materialize
 from feedmart.session import JobPool
-from feedmart.sources.scratch import materialize
 
 FINGERPRINT = ("members", "digest_1", "digest_2")
 
@@ -53,7 +53,7 @@ def host_classes(pairs: DataFrame) -> DataFrame:
 
 
 def expand_leaders(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Turn pairs of leaders ``source_a``, ``source_b`` into the pairs of the sources that they lead.
+    """Turn pairs of leaders ``source_a``, ``source_b`` into pairs of the sources that they lead.
 
     A leader paired with itself gives the pairs among its own sources. ``sources`` has ``source``,
     ``leader`` and ``copies``. The result adds ``swapped`` where the order of the two was reversed.
@@ -221,7 +221,7 @@ def _leaders(pairs: DataFrame) -> DataFrame:
 
 
 def _strangers(smaller: DataFrame, larger: DataFrame, known: DataFrame) -> DataFrame:
-    """The meetings of sets that are not in one ``known`` family, found without forming the others."""
+    """The meetings of sets from different ``known`` families, found without forming the others."""
 
     def labelled(rows: DataFrame, side: str) -> DataFrame:
         source = f"source_{side}"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.sources.scratch import materialize
+from feedmart.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
@@ -35,7 +35,7 @@ class HotKeys:
         return F.when(F.xxhash64(*on).isin(*self.hashes), self.salts).otherwise(1)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
@@ -47,7 +47,7 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark takes a summary of a large table to be large too. Once written it may turn out to fit a
     broadcast, and looking for its hot keys does not repeat the work that produced it.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows)
 
 
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
@@ -55,7 +55,7 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
 
     The answer only decides how a join is partitioned, never which rows it returns.
     """
-    if fits_broadcast(rows):
+    if is_small(rows):
         return HotKeys()
     per_salt = ROWS_PER_SALT * PROBE_FRACTION
     probe = rows.select(F.xxhash64(*on).alias("key")).sample(PROBE_FRACTION, seed=0)
@@ -96,7 +96,7 @@ def skew_join(
     ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to compute, name a
     table with the same spread of keys in ``keys_from``, and hot keys are looked for there.
     """
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, on)
     return salted_join(rows, lookup, on, how, hot)

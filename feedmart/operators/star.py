@@ -21,7 +21,7 @@ from feedmart.operators.skew import skew_join
 
 
 def lake_values(target: Target, lakes: Tables) -> DataFrame:
-    """The lake columns that feed a target, with their stamp, from all lake tables that have them."""
+    """The lake columns that feed a target, with their stamp, from all of its lake tables."""
     return union_all(lakes[lake].select(*target.columns, STAMP) for lake in target.lakes)
 
 
@@ -31,11 +31,10 @@ def keyed(target: Target, values: DataFrame) -> DataFrame:
 
 
 def delta(target: Target, tables: Tables) -> DataFrame:
-    """What the target's next load takes: the lake rows at or after its own latest stamp, keyed."""
+    """What the target's next load takes: the lake rows since its own latest stamp, keyed."""
     watermark = high_watermark(tables[target.table])
     values = since(lake_values(target, tables), watermark).drop(STAMP)
-    if any(lake.key != target.columns for lake in target.lakes):
-        # A part of a record recurs, an address in most rows, so each value is hashed only once.
+    if target.is_repetitive:
         values = values.distinct()
     return values.select(*target.derive(*target.columns))
 
@@ -90,7 +89,8 @@ def spell_out(tables: Tables, model: Model = BLOCKLISTS) -> DataFrame:
     """The rows of all facts with their keys and values. A key that a fact lacks is ``''``."""
     keys = [key_name(column) for column in model.value_columns]
     rows = union_labelled({fact.table.name: look_up(fact, tables) for fact in model.facts})
-    return rows.fillna("", keys).select("table_name", *keys, *model.value_columns, "resolved", STAMP)
+    columns = ["table_name", *keys, *model.value_columns, "resolved", STAMP]
+    return rows.fillna("", keys).select(columns)
 
 
 def side_by_side(tables: Tables, model: Model = BLOCKLISTS) -> DataFrame:

@@ -1,16 +1,16 @@
-"""The audit trail: one row per run and feed for the lake, one per run and table for the warehouse."""
+"""The audit trail: a row per run and feed for the lake, and per run and table for the warehouse."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmart.functions.columns import total
 from feedmart.functions.measures import elapsed_minutes
 from feedmart.model import (
     BIGINT,
@@ -29,20 +29,19 @@ from feedmart.model import (
     Model,
     Table,
 )
-from feedmart.operators.counting import line_bits, line_word, running_total, total
+from feedmart.operators.counting import running_total
 from feedmart.operators.frames import Tables, local_rows, union_all, union_labelled
 from feedmart.operators.incremental import stamped, upsert
-from feedmart.operators.ledger import Ledger, beside_stored
+from feedmart.operators.ledger import Ledger, archive_movements
 from feedmart.operators.listings import run_stamps
 from feedmart.operators.records import archive_records, listed_feeds
+from feedmart.scratch import materialize
 from feedmart.sources.dataset import open_store, read_tables
-from feedmart.sources.scratch import materialize
 from feedmart.sources.store import Store
 
 TIMING_COLUMNS = ("execution_time_min", "load_timestamp")
 
-# Table sizes are summed in blocks of 2 ** 16 manifest positions. Stored rows come before them all.
-POSITION_BLOCK_BITS = 16
+# The stored rows count as a movement before all manifest positions.
 FIRST_POSITION = -(2**63)
 
 
@@ -71,9 +70,9 @@ def record(store: Store, journal: Table, rows: DataFrame, runs: Sequence[datetim
     run replaces its own rows by key.
     """
     stored, rows = store.read(journal), rows.select(journal.columns)
-    of_runs = F.coalesce(F.col(STAMP).isin(*runs), F.lit(False))
-    if not stored.where(F.col(STAMP).isin(*runs)).count():
-        store.append(journal, rows)
+    of_runs = F.col(STAMP).isNotNull() & F.col(STAMP).isin(*runs)
+    if not stored.where(of_runs).count():
+        store.append({journal: rows})
     else:
         merged = upsert(stored.where(of_runs), rows, journal.key)
         store.replace({journal: stored.where(~of_runs).unionByName(merged)})
@@ -87,19 +86,27 @@ def record_warehouse_steps(store: Store, steps: Sequence[Step], run_ts: datetime
 
 
 def record_lake_steps(
-    store: Store, steps: Sequence[Step], counts: DataFrame, run_ts: datetime
+    store: Store, steps: Sequence[Step], feeds: DataFrame, ledger: Ledger, run_ts: datetime
 ) -> None:
     """Record the feeds of the lake tables that a run completed. They share their table's time."""
+    counts = _feed_counts(feeds, stamped(ledger.movements(), run_ts), ledger.lakes, [run_ts])
     one_row_per_table = F.broadcast(_timed(store.spark, steps))
     record(store, LAKE_AUDIT, counts.join(one_row_per_table, "table_name"), [run_ts])
 
 
-def run_counts(feeds: DataFrame, ledger: Ledger, run_ts: datetime) -> DataFrame:
-    """Each feed's audit counts in one run."""
-    return _feed_counts(feeds, stamped(ledger.movements(), run_ts), ledger.lakes, [run_ts])
+def lake_steps(audit: DataFrame) -> DataFrame:
+    """The audit rows that lake loads wrote."""
+    return audit.where((F.col("stage") == LAKE_STAGE) & (F.col("schema") == LAKE))
 
 
-def backfill(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS) -> None:
+def warehouse_steps(audit: DataFrame) -> DataFrame:
+    """The audit rows that warehouse loads wrote."""
+    return audit.where((F.col("stage") == WAREHOUSE_STAGE) & (F.col("schema") == WAREHOUSE))
+
+
+def backfill(
+    store: Store, manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS
+) -> None:
     """Record the audit rows that the archived runs would have left, without loading any of them.
 
     Nothing was timed, so their timing columns are null.
@@ -108,14 +115,16 @@ def backfill(store: Store, manifest: DataFrame, lines: DataFrame, model: Model =
     if not runs:
         return
     feeds = listed_feeds(manifest, model)
-    lakes = {lake: store.read(lake) for lake in model.lakes}
-    movements = materialize(_archive_movements(archive_records(lines, feeds, model), lakes))
+    lakes = store.read_all(model.lakes)
+    movements = materialize(archive_movements(archive_records(lines, feeds, model), lakes))
     counts = materialize(_feed_counts(feeds, movements, lakes, runs))
     untimed = {name: F.lit(None).cast(LAKE_AUDIT.struct[name].dataType) for name in TIMING_COLUMNS}
     record(store, LAKE_AUDIT, counts.withColumns(untimed), runs)
 
 
-def backfill_lake_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def backfill_lake_audit(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Compute the audit rows of the archived runs, in place of those of failed tries.
 
     Returns the whole merged audit table without its timing columns.
@@ -134,59 +143,35 @@ def _in_stage(rows: DataFrame, stage: str, schema: str) -> DataFrame:
     return rows.withColumns({"stage": F.lit(stage), "schema": F.lit(schema)})
 
 
-def _archive_movements(records: DataFrame, lakes: Tables) -> DataFrame:
-    """:meth:`Ledger.movements` for many runs in one pass. A redelivered line counts once."""
-    rows, columns = beside_stored(records.where(~F.col("too_long")).select("*", line_word()), lakes)
-    by_record = ["table_name", *columns]
-    by_lines = ["table_name", "run_ts", "last_pos", "word"]
-    # Run and position as one number: unlike a struct, it lets Spark aggregate without sorting.
-    turn = F.unix_micros("run_ts").cast("decimal(18)") * F.lit(Decimal(2**64)) + F.col("first_pos")
-    is_record = F.grouping("word") == 1
-    return (
-        rows.groupingSets([by_record, by_lines], *dict.fromkeys(by_record + by_lines))
-        .agg(
-            F.min("run_ts").alias("run"),
-            F.min_by("first_pos", turn).alias("first_pos"),
-            F.when(is_record, 1 - F.count("stored")).alias("growth"),
-            F.when(~is_record, F.bit_count(line_bits(F.lit(True)))).alias("accepted"),
-        )
-        .where(F.col("run").isNotNull())
-        .groupBy(
-            "table_name",
-            F.col("run").alias(STAMP),
-            F.coalesce("last_pos", "first_pos").alias("position"),
-        )
-        .agg(F.sum("growth").alias("growth"), F.sum("accepted").alias("accepted"))
-    )
-
-
 def _feed_counts(
     feeds: DataFrame, movements: DataFrame, lakes: Tables, runs: Sequence[datetime]
 ) -> DataFrame:
     """Read off each feed's table size at its last position. Without records both counts are 0."""
-    stored = union_labelled({lake.name: rows.select(STAMP) for lake, rows in lakes.items()})
-    opening = stored.withColumns(
-        {STAMP: F.lit(runs[0]), "position": F.lit(FIRST_POSITION), "growth": F.lit(1)}
-    )
+    sizes = {lake.name: rows.agg(F.count("*").alias("growth")) for lake, rows in lakes.items()}
+    opening = stamped(union_labelled(sizes), runs[0]).withColumn("position", F.lit(FIRST_POSITION))
     readings = feeds.select(
         "table_name",
         "source",
         F.col("last_pos").alias("position"),
         F.explode(F.lit(list(runs))).alias(STAMP),
     )
+    place = ["table_name", STAMP, "position"]
+    sums = (total("growth").alias("growth"), total("accepted").alias("accepted"))
     positions = (
-        union_all([opening, movements, readings])
-        .groupBy("position", "table_name", STAMP, "source")
-        .agg(total("growth").alias("growth"), total("accepted").alias("accepted"))
-        .withColumn("block", F.shiftright("position", POSITION_BLOCK_BITS))
+        union_all([opening, movements.groupBy(place).agg(*sums), readings])
+        .groupBy(place)
+        .agg(*sums, F.max("source").alias("source"))
     )
-    sized = running_total(positions, F.col("growth"), ["table_name"], [STAMP, "block"], "position")
-    accepted = F.sum("accepted").over(Window.partitionBy("table_name", STAMP, "block", "position"))
-    counts = sized.select(
-        STAMP,
-        "table_name",
-        "source",
-        accepted.alias("inserting_row_count"),
-        F.when(accepted > 0, F.col("running_total")).otherwise(0).alias("res_row_count"),
+    accepted = F.col("accepted")
+    counts = (
+        running_total(positions, F.col("growth"), ["table_name"], [STAMP, "position"])
+        .where(F.col("source").isNotNull())
+        .select(
+            STAMP,
+            "table_name",
+            "source",
+            accepted.alias("inserting_row_count"),
+            F.when(accepted > 0, F.col("running_total")).otherwise(0).alias("res_row_count"),
+        )
     )
-    return _in_stage(counts.where(F.col("source").isNotNull()), LAKE_STAGE, LAKE)
+    return _in_stage(counts, LAKE_STAGE, LAKE)

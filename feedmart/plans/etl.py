@@ -11,7 +11,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.keys import fact_columns, null_to_blank
+from feedmart.functions.keys import fact_columns
 from feedmart.model import (
     BLOCKLISTS,
     FEED_LINES,
@@ -29,12 +29,13 @@ from feedmart.model import (
 from feedmart.operators.constraints import ConstraintError
 from feedmart.operators.frames import union_labelled
 from feedmart.operators.listings import run_stamps
-from feedmart.operators.records import archive_records, listed_feeds
+from feedmart.operators.records import archive_records, is_declared, listed_feeds
 from feedmart.operators.star import look_up, spell_out
 from feedmart.plans import lake, warehouse
+from feedmart.plans.warehouse import Orphans
+from feedmart.scratch import materialize, output_folder
 from feedmart.session import JobPool
-from feedmart.sources.dataset import DEFAULT_RUN_TS, open_store, read_table, table_path
-from feedmart.sources.scratch import materialize, output_folder
+from feedmart.sources.dataset import DEFAULT_RUN_TS, open_store, read_table, table_paths
 from feedmart.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -50,26 +51,27 @@ def run(
     model: Model = BLOCKLISTS,
     targets: Sequence[Target] | None = None,
     strict_feeds: bool = False,
-    strict_keys: bool = False,
+    orphans: Orphans = Orphans.REPORT,
 ) -> None:
     """Create what is missing, load the lake, then load the warehouse from it.
 
     ``targets`` picks and orders the warehouse tables; by default all are loaded. With
-    ``strict_feeds`` an over-long value or a server that did not answer ends the run before the
-    warehouse, and with ``strict_keys`` so does a fact key without a mapping row. Running again
-    with the same stamp changes nothing, and completes a run that stopped.
+    ``strict_feeds`` an unknown table, an over-long value or a server that did not answer ends the
+    run before the warehouse. Running again with the same stamp changes no record, and completes a
+    run that stopped.
     """
     log.info("run %s starts in %s", run_ts.isoformat(), store.root)
     store.create(model.tables)
     if strict_feeds:
+        if stray := manifest.where(~is_declared(model)).first():
+            raise ConstraintError(f"{stray.source} is listed under no known table")
         inspections = lake.load_responses_strictly(store, manifest, responses, run_ts, model)
-        faults = [f"{t.full_name}: {found}" for t, found in inspections.items() if not found.passed]
-        if faults:
-            raise ConstraintError("; ".join(faults))
+        if faults := {t.full_name: found for t, found in inspections.items() if not found.passed}:
+            raise ConstraintError(f"some feeds are faulty: {faults}")
     else:
         lake.load_responses(store, manifest, responses, run_ts, model)
     targets = model.targets if targets is None else targets
-    warehouse.load_targets(store, run_ts, targets, strict=strict_keys)
+    warehouse.load_targets(store, run_ts, targets, orphans)
     log.info("run %s is complete", run_ts.isoformat())
 
 
@@ -77,7 +79,7 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
     """Load and publish the archived runs in time order, from the first that is not finished.
 
     The archive is parsed once, into one folder per run. A run is finished when the audit, which
-    is written last, lists all of its warehouse tables.
+    is written last, lists all of its warehouse tables. References are checked after the last run.
     """
     store.create(model.tables)
     steps = store.read(WAREHOUSE_AUDIT).groupBy(STAMP).count()
@@ -104,7 +106,8 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
             upcoming.result().publish(model.lakes, run_ts)
             if following:
                 upcoming = pool.submit(prepare, following)
-            warehouse.load_targets(store, run_ts, model.targets)
+            orphans = Orphans.IGNORE if following else Orphans.REPORT
+            warehouse.load_targets(store, run_ts, model.targets, orphans)
 
 
 def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -115,7 +118,7 @@ def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def record_stamps(store: Store, model: Model = BLOCKLISTS) -> DataFrame:
     """Every lake record with its stamp in the lake, in its fact and in each of its mappings."""
-    tables = {table: store.read(table) for table in model.warehouse}
+    tables = store.read_all(model.warehouse)
 
     def trace(kind: RecordType) -> DataFrame:
         records = store.read(kind.lake).select("*", *fact_columns(*kind.lake.key))
@@ -146,8 +149,8 @@ def etl_first_run(
 ) -> DataFrame:
     """Set up a new installation from the downloaded feeds, and list every entry under its keys."""
     store = Store(spark, output_folder(spark, location))
-    run(store, *_downloads(spark, data_dir), run_ts, strict_keys=True)
-    return spell_out({table: store.read(table) for table in BLOCKLISTS.warehouse}).drop("resolved")
+    run(store, *_downloads(spark, data_dir), run_ts, orphans=Orphans.REFUSE)
+    return spell_out(store.read_all(BLOCKLISTS.warehouse)).drop("resolved")
 
 
 def replay_archived_runs(
@@ -161,9 +164,8 @@ def replay_archived_runs(
     store = Store(spark, output_folder(spark, location))
     manifest = read_table(spark, data_dir, FEED_MANIFEST)
     replay(store, manifest, read_table(spark, data_dir, FEED_LINES))
-    return record_stamps(store).select(
-        "table_name", null_to_blank("ip").alias("ip"), "url", "lake_ts", "fact_ts", "url_ts", "ip_ts"
-    )
+    stamps = record_stamps(store).fillna("", "ip")
+    return stamps.select("table_name", "ip", "url", "lake_ts", "fact_ts", "url_ts", "ip_ts")
 
 
 def add_record_type(
@@ -184,7 +186,7 @@ def add_record_type(
     # The load moves the mapping's watermark, so it must take from every lake table in the store.
     present = [kind for kind in BLOCKLISTS.record_types if store.has(kind.lake)]
     url_mapping = Model((*present, PHISHING)).mapping("url")
-    warehouse.load_targets(store, run_ts, [url_mapping, PHISHING.fact], strict=True)
+    warehouse.load_targets(store, run_ts, [url_mapping, PHISHING.fact], Orphans.REFUSE)
 
     urls = store.read(URL_MAPPING.table).select(F.col("hash_key").alias("hash_key_url"), "url")
     return (
@@ -205,14 +207,14 @@ def create_tables(
 
     Only empty tables are filled, and only from data with exactly the declared columns, so running
     it again never changes a row. Returns the row and null counts of every column, read through
-    the catalog. Without ``catalog_prefix`` the schemas get a new one, so as not to claim any others.
+    the catalog. Without ``catalog_prefix`` the schemas get a new prefix, so as to claim no others.
     """
     prefix = f"feedmart_{uuid.uuid4().hex[:8]}_" if catalog_prefix is None else catalog_prefix
     store = Store(spark, output_folder(spark, location), prefix)
     tables = BLOCKLISTS.tables
     empty = [table for table in tables if not store.has(table) or store.read(table).isEmpty()]
     store.create(tables)
-    store.replace({table: spark.read.parquet(table_path(spark, data_dir, table)) for table in empty})
+    store.replace({t: spark.read.parquet(*table_paths(spark, data_dir, t)) for t in empty})
     store.create(tables)
     return union_labelled(
         {t.full_name: _column_counts(spark.table(store.catalog_name(t)), t) for t in tables}

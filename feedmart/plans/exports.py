@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from feedmart.model import BLOCKLISTS, FEED_LINES, QUALITY, STAMP, Table
 from feedmart.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
 from feedmart.operators.constraints import screen_lengths
-from feedmart.operators.counting import running_total
+from feedmart.operators.counting import blockwise_total
 from feedmart.operators.frames import Tables, union_all, union_labelled
 from feedmart.operators.listings import listings
 from feedmart.operators.names import live_names, outermost_names
-from feedmart.session import JobPool
+from feedmart.scratch import materialize, output_folder
 from feedmart.sources.database import Database
 from feedmart.sources.dataset import read_table, read_tables
-from feedmart.sources.scratch import materialize, output_folder
 from feedmart.sources.store import Store
 from feedmart.sources.text import publish_lines, read_lines
 from feedmart.sources.versions import VersionedFolder
@@ -31,22 +30,20 @@ HOSTS_PREFIX = "0.0.0.0 "
 RULE_PREFIX, RULE_SUFFIX = "||", "^"
 
 
-def unexported(lake: Table) -> Table:
-    """Where the rows of a lake table go that are too long for the database."""
-    return Table(QUALITY, f"unexported_{lake.name}", lake.fields)
+def unexported(table: Table) -> Table:
+    """Where the rows of a table go that are too long for the database."""
+    return Table(QUALITY, f"unexported_{table.schema}_{table.name}", table.fields)
 
 
-def export_tables(lakes: Tables, database: Database, rejects: Store) -> None:
-    """Replace the database's copy of each lake table, and set aside the rows that do not fit."""
-    screened = {lake: screen_lengths(rows, lake.limits) for lake, rows in lakes.items()}
+def export_tables(tables: Tables, database: Database, rejects: Store) -> None:
+    """Replace the database's copy of the tables, and set aside the rows that do not fit."""
+    screened = {table: screen_lengths(rows, table.limits) for table, rows in tables.items()}
 
-    def part(lake: Table, too_long: bool) -> DataFrame:
-        return screened[lake].where(F.col("too_long") == too_long).drop("too_long")
+    def part(table: Table, too_long: bool) -> DataFrame:
+        return screened[table].where(F.col("too_long") == too_long).drop("too_long")
 
-    with JobPool(database.spark) as pool:
-        exports = pool.map(lambda lake: database.replace(lake, part(lake, False)), lakes)
-        rejects.replace({unexported(lake): part(lake, True) for lake in lakes})
-        list(exports)
+    rejects.replace({unexported(table): part(table, too_long=True) for table in tables})
+    database.replace({table: part(table, too_long=False) for table in tables})
 
 
 def export_lake_to_database(
@@ -75,7 +72,7 @@ def export_hosts_file(spark: SparkSession, data_dir: str, location: str | None =
     names = live_names(read_tables(spark, data_dir, BLOCKLISTS.lakes).values())
     lines = names.orderBy("name").select(F.concat(F.lit(HOSTS_PREFIX), "name"))
     published = read_lines(spark, publish_lines(lines, output_folder(spark, location)))
-    numbered = running_total(published, F.lit(1), [], ["file_name"], "line")
+    numbered = blockwise_total(published, F.lit(1), [], "file_name", ["line"])
     return numbered.select(F.col("running_total").alias("line_no"), "line")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from feedmart.functions.keys import fact_columns, null_to_blank
 from feedmart.functions.lines import ALLOW_PREFIX, RULE, is_adblock
 from feedmart.functions.measures import MICROS_PER_HOUR, micros_between
-from feedmart.model import ADS, BLOCKLISTS, FEED_LINES, STAMP, Model, Table, Target
+from feedmart.model import ADS, BLOCKLISTS, FEED_LINES, STAMP, Model, RecordType, Table, Target
 from feedmart.operators.frames import Tables, union_all, union_labelled
 from feedmart.operators.incremental import delete_matching, high_watermark, latest_stamp, stamped
 from feedmart.operators.records import delivered
+from feedmart.operators.skew import skew_join
 from feedmart.operators.star import keyed, lake_values, side_by_side
+from feedmart.scratch import materialize
 from feedmart.session import JobPool
 from feedmart.sources.dataset import flat_name, open_store, read_table
-from feedmart.sources.scratch import materialize
-from feedmart.sources.store import Store
+from feedmart.sources.store import Draft, Store
 
 RETENTION_HOURS = 30 * 24
 
@@ -41,20 +42,22 @@ def late_rows(target: Target, tables: Tables) -> DataFrame:
 
 def add_late_rows(store: Store, model: Model = BLOCKLISTS) -> dict[Table, DataFrame]:
     """Add every warehouse table's late rows, mappings first, and return them by table."""
-    tables = {table: store.read(table) for table in (*model.lakes, *model.warehouse)}
+    tables = store.read_all(model.data_tables)
     with JobPool(store.spark) as pool:
         found = pool.map(lambda target: materialize(late_rows(target, tables)), model.targets)
         added = dict(zip(model.warehouse, found, strict=True))
-    store.replace({table: tables[table].unionByName(rows) for table, rows in added.items()})
+    store.append(added)
     return added
 
 
-def backfill_late_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def backfill_late_rows(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Repair the warehouse with the lake rows that came late or lack a stamp, and return them.
 
     No watermark moves, so the next load skips nothing, and a second repair adds nothing.
     """
-    store = open_store(spark, data_dir, (*BLOCKLISTS.lakes, *BLOCKLISTS.warehouse), location)
+    store = open_store(spark, data_dir, BLOCKLISTS.data_tables, location)
     return side_by_side(add_late_rows(store))
 
 
@@ -82,7 +85,9 @@ def purge_hosts(store: Store, hosts: DataFrame) -> None:
     )
 
 
-def purge_allowed_hosts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def purge_allowed_hosts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Delete the hosts that feeds expressly allow, which the load takes for blocked ones.
 
     Returns what remains of the ads lake and the ads fact.
@@ -107,38 +112,46 @@ def expire(store: Store, retention_hours: int = RETENTION_HOURS, model: Model =
     Facts are published before mappings, so no key is ever without its row. The lake comes last:
     until then a repeated pass still finds the same entries.
     """
-    tables = {table: store.read(table) for table in (*model.lakes, *model.warehouse)}
+    tables = store.read_all(model.data_tables)
+
+    def find_expired(kind: RecordType) -> DataFrame:
+        entries = expired_entries(tables[kind.lake], kind.lake, retention_hours)
+        return materialize(entries.select("*", *fact_columns(*kind.lake.key)))
+
+    def stage_lake(kind: RecordType) -> Draft:
+        entry = F.array(*map(null_to_blank, kind.lake.key)).alias("entry")
+        rows, entries = tables[kind.lake].select("*", entry), expired[kind].select(entry)
+        return store.stage(kind.lake, delete_matching(rows, entries, ["entry"]).drop("entry"))
+
+    def stage_fact(kind: RecordType) -> tuple[Draft, DataFrame]:
+        fact, key = kind.fact.table, list(kind.fact.table.key)
+        removed = materialize(tables[fact].join(expired[kind], key, "left_semi"))
+        return store.stage(fact, tables[fact].join(removed, key, "left_anti")), removed
+
+    def stage_mapping(mapping: Target) -> Draft:
+        released = _keys_used(mapping.table, model.facts, removed).distinct()
+        in_use = _keys_used(mapping.table, model.facts, [draft.rows for draft in facts])
+        kept = skew_join(in_use, released, ["hash_key"], "left_semi")
+        unused = delete_matching(released, kept, ["hash_key"])
+        return store.stage(mapping.table, tables[mapping.table].join(unused, "hash_key", "anti"))
+
     with JobPool(store.spark) as pool:
-        expired = pool.map(
-            lambda lake: materialize(expired_entries(tables[lake], lake, retention_hours)),
-            model.lakes,
-        )
-    lakes, facts, removed = {}, {}, {}
-    for kind, entries in zip(model.record_types, expired, strict=True):
-        lake, fact = kind.lake, kind.fact
-        entry = {f"entry_{column}": null_to_blank(column) for column in lake.key}
-        marked = tables[lake].withColumns(entry)
-        lakes[lake] = delete_matching(marked, entries.toDF(*entry), list(entry)).drop(*entry)
-        keys = entries.select(*fact_columns(*lake.key))
-        facts[fact] = tables[fact.table].join(keys, keys.columns, "left_anti")
-        removed[fact] = tables[fact.table].join(keys, keys.columns, "left_semi")
-
-    mappings = {}
-    for table in (mapping.table for mapping in model.mappings):
-        released = _keys_used(removed, table)
-        still_used = _keys_used(facts, table).join(released, "hash_key", "left_semi")
-        unused = released.join(still_used, "hash_key", "left_anti")
-        mappings[table] = tables[table].join(unused, "hash_key", "left_anti")
-    store.replace({**{fact.table: rows for fact, rows in facts.items()}, **mappings, **lakes})
-
-
-def _keys_used(facts: Mapping[Target, DataFrame], mapping: Table) -> DataFrame:
+        kinds = model.record_types
+        expired = dict(zip(kinds, pool.map(find_expired, kinds), strict=True))
+        lakes = pool.map(stage_lake, kinds)
+        facts, removed = zip(*pool.map(stage_fact, kinds), strict=True)
+        drafts = [*facts, *pool.map(stage_mapping, model.mappings), *lakes]
+    for draft in drafts:
+        store.publish(draft)
+
+
+def _keys_used(mapping: Table, facts: Sequence[Target], contents: Sequence[DataFrame]) -> DataFrame:
     return union_all(
         rows.select(F.col(column).alias("hash_key"))
-        for fact, rows in facts.items()
+        for fact, rows in zip(facts, contents, strict=True)
         for column, table in fact.foreign_keys
         if table == mapping
-    ).distinct()
+    )
 
 
 def expire_delisted_entries(
@@ -151,22 +164,19 @@ def expire_delisted_entries(
 
     Returns each table's size before and after.
     """
-    tables = (*BLOCKLISTS.lakes, *BLOCKLISTS.warehouse)
-    store = open_store(spark, data_dir, tables, location)
+    store = open_store(spark, data_dir, BLOCKLISTS.data_tables, location)
+    before = store.read_all(BLOCKLISTS.data_tables)
+    expire(store, retention_hours)
+    return union_labelled(
+        {flat_name(table): _size_change(rows, store.read(table)) for table, rows in before.items()}
+    )
 
-    def published_rows() -> DataFrame:
-        return union_labelled({flat_name(table): store.read(table) for table in tables})
 
-    before = published_rows()
-    expire(store, retention_hours)
+def _size_change(before: DataFrame, after: DataFrame) -> DataFrame:
     rows_before = F.count_if(F.col("moment") == "before")
     rows_after = F.count_if(F.col("moment") == "after")
-    return (
-        union_labelled({"before": before, "after": published_rows()}, "moment")
-        .groupBy("table_name")
-        .agg(
-            rows_before.alias("rows_before"),
-            (rows_before - rows_after).alias("rows_removed"),
-            rows_after.alias("rows_after"),
-        )
+    return union_labelled({"before": before, "after": after}, "moment").agg(
+        rows_before.alias("rows_before"),
+        (rows_before - rows_after).alias("rows_removed"),
+        rows_after.alias("rows_after"),
     )

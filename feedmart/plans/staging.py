@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.lines import once
-from feedmart.functions.payloads import member, members, parse_marked
+from feedmart.functions.columns import any_of, choose, once
+from feedmart.functions.payloads import JsonObject, parse_marked
 from feedmart.model import ADS, BLOCKLISTS, IP, STAGED_RECORDS, URL, Model, RecordType
 from feedmart.operators.incremental import stamped
+from feedmart.scratch import output_folder
 from feedmart.sources.dataset import DEFAULT_RUN_TS, read_table
-from feedmart.sources.scratch import output_folder
 from feedmart.sources.store import Store
 
 VALIDATED = "validated"
@@ -28,25 +29,23 @@ def validate(staged: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     ``unknown_table``, ``malformed``, ``extra_field``, ``missing_field`` and ``wrong_type``.
     """
     declared = {kind.name: [field.name for field in kind.fields] for kind in model.record_types}
-    expected = F.coalesce(
-        *(F.when(F.col("table_name") == name, F.lit(names)) for name, names in declared.items())
-    )
-    found = F.col("members")
+    all_names = dict.fromkeys(name for names in declared.values() for name in names)
+    table_name, found = F.col("table_name"), JsonObject(F.col("parsed"))
+
+    def for_table(test: Callable[[list[str]], Column]) -> Column:
+        return choose(table_name, {table: test(names) for table, names in declared.items()})
+
     verdict = (
-        F.when(expected.isNull(), "unknown_table")
-        .when(found.isNull(), "malformed")
-        .when(F.size(F.array_except(found["name"], expected)) > 0, "extra_field")
-        .when(F.size(F.array_except(expected, found["name"])) > 0, "missing_field")
-        .when(F.exists(expected, lambda name: ~member(found, name)["is_text"]), "wrong_type")
+        F.when(table_name.isNull() | ~table_name.isin(*declared), "unknown_table")
+        .when(found.is_malformed, "malformed")
+        .when(for_table(found.has_other_than), "extra_field")
+        .when(for_table(found.lacks_any_of), "missing_field")
+        .when(any_of(map(found.holds_non_text, all_names)), "wrong_type")
         .otherwise("ok")
     )
-    values = (
-        F.when(F.col("verdict") == "ok", member(found, name)["text"]).alias(name)
-        for name in dict.fromkeys(name for names in declared.values() for name in names)
-    )
+    values = (F.when(F.col("verdict") == "ok", found.text(name)).alias(name) for name in all_names)
     return (
         staged.withColumn("parsed", once(parse_marked(F.col("payload"))))
-        .withColumn("members", once(members(F.col("parsed"))))
         .withColumn("verdict", once(verdict))
         .select("record_id", "verdict", *values)
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from enum import Enum
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import any_of
 from feedmart.model import (
     ADS,
     BLOCKLISTS,
@@ -21,7 +23,8 @@ from feedmart.model import (
     Model,
     Target,
 )
-from feedmart.operators.constraints import ConstraintError, any_of, orphan_keys
+from feedmart.operators.constraints import ConstraintError, orphan_keys
+from feedmart.operators.frames import Tables
 from feedmart.operators.star import cleared, loaded, side_by_side
 from feedmart.plans import audit
 from feedmart.session import JobPool
@@ -31,52 +34,52 @@ from feedmart.sources.store import Draft, Store
 log = logging.getLogger(__name__)
 
 
+class Orphans(Enum):
+    """What a load does about fact keys that have no mapping row."""
+
+    REPORT = "list them in quality.orphan_keys and go on"
+    REFUSE = "list them, publish nothing and fail"
+    IGNORE = "do not look for them"
+
+
 def load_targets(
     store: Store,
     run_ts: datetime,
     targets: Sequence[Target] = BLOCKLISTS.targets,
+    orphans: Orphans = Orphans.REPORT,
     rebuild: bool = False,
-    strict: bool = False,
 ) -> None:
     """Bring warehouse tables up to date from the store's lake, and audit each.
 
     Keys are computed, not looked up, so all tables are written side by side. Each is checked for
     a sound key and then published, in the order given. If one fails, those before it stay
     published and audited; the next run catches up, as every table keeps its own watermark.
-
-    Fact keys without a mapping row are reported in ``quality.orphan_keys``. With ``strict`` they
-    are an error, and nothing is published unless all tables are sound.
+    With ``rebuild`` the stored rows are disregarded, so the tables fill from the whole lake.
     """
     store.create([*(target.table for target in targets), WAREHOUSE_AUDIT])
-    inputs = {table for target in targets for table in (target.table, *target.lakes)}
-    tables = {table: store.read(table) for table in inputs}
+    tables = store.read_all({table for t in targets for table in (t.table, *t.lakes)})
     if rebuild:
         tables |= {target.table: tables[target.table].limit(0) for target in targets}
 
     completed = []
     with JobPool(store.spark) as pool:
         staged = [pool.submit(_stage, store, target, tables, run_ts) for target in targets]
-        orphans = pool.submit(
-            lambda: _report_orphans(store, targets, [future.result()[0] for future in staged])
-        )
-        if strict and orphans.result():
-            raise ConstraintError(f"facts use keys without a mapping; see {ORPHAN_KEYS.full_name}")
-        try:
-            for future in staged:
-                draft, step = future.result()
-                store.publish(draft)
-                completed.append(step)
-        finally:
-            if completed:
-                audit.record_warehouse_steps(store, completed, run_ts)
-        if count := orphans.result():
-            log.warning("%d fact keys have no mapping row; see %s", count, ORPHAN_KEYS.full_name)
+    if orphans is Orphans.REFUSE or not any(future.exception() for future in staged):
+        _check_references(store, targets, [future.result()[0] for future in staged], orphans)
+    try:
+        for future in staged:
+            draft, step = future.result()
+            store.publish(draft)
+            completed.append(step)
+    finally:
+        if completed:
+            audit.record_warehouse_steps(store, completed, run_ts)
 
 
 def _stage(
     store: Store, target: Target, tables: Tables, run_ts: datetime
 ) -> tuple[Draft, audit.Step]:
-    """Write a target's new contents. Rows are counted and keys checked on their way to the files."""
+    """Write a target's new contents. Rows are counted and keys checked as they are written."""
     started_at, table, seen = datetime.now(UTC), target.table, Observation()
     is_broken = F.col("clash") | any_of(F.col(column).isNull() for column in table.key)
     rows = loaded(target, tables, run_ts).observe(
@@ -88,26 +91,33 @@ def _stage(
     return draft, audit.Step(table.name, started_at, datetime.now(UTC), seen.get["size"])
 
 
-def _report_orphans(store: Store, targets: Sequence[Target], drafts: Sequence[Draft]) -> int:
-    """Check the new facts against the mappings that will be beside them; count the orphan keys."""
+def _check_references(
+    store: Store, targets: Sequence[Target], drafts: Sequence[Draft], orphans: Orphans
+) -> None:
+    """Check the new facts against the mappings that will be beside them, where there are any."""
+    if orphans is Orphans.IGNORE:
+        return
     tables = {draft.table: draft.rows for draft in drafts}
     mappings = {mapping for target in targets for _, mapping in target.foreign_keys}
-    tables |= {table: store.read(table) for table in mappings - set(tables) if store.has(table)}
+    tables |= store.read_all(filter(store.has, mappings - set(tables)))
     facts = [
         target
         for target in targets
         if target.foreign_keys and all(mapping in tables for _, mapping in target.foreign_keys)
     ]
     if not facts:
-        return 0
-    seen = Observation()
-    store.replace({ORPHAN_KEYS: orphan_keys(tables, facts).observe(seen, F.count("*").alias("keys"))})
-    return seen.get["keys"]
+        return
+    store.replace({ORPHAN_KEYS: orphan_keys(tables, facts)})
+    if count := store.read(ORPHAN_KEYS).count():
+        finding = f"{count} fact keys have no mapping row; see {ORPHAN_KEYS.full_name}"
+        if orphans is Orphans.REFUSE:
+            raise ConstraintError(finding)
+        log.warning(finding)
 
 
 def warehouse_rows(store: Store, model: Model = BLOCKLISTS) -> DataFrame:
     """Every published mapping and fact row, in one listing."""
-    return side_by_side({table: store.read(table) for table in model.warehouse}, model)
+    return side_by_side(store.read_all(model.warehouse), model)
 
 
 def load_warehouse(
@@ -139,7 +149,7 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Refresh the warehouse in full from the whole lake, replacing whatever it held."""
     store = open_store(spark, data_dir, BLOCKLISTS.lakes, location)
-    load_targets(store, run_ts, rebuild=True, strict=True)
+    load_targets(store, run_ts, orphans=Orphans.REFUSE, rebuild=True)
     return warehouse_rows(store)
 
 
@@ -190,9 +200,10 @@ def clear_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(remaining).drop("value")
 
 
-def _load_folder(spark: SparkSession, data_dir: str, location: str | None, run_ts: datetime) -> Store:
-    tables = (*BLOCKLISTS.lakes, *BLOCKLISTS.warehouse, WAREHOUSE_AUDIT)
-    store = open_store(spark, data_dir, tables, location)
+def _load_folder(
+    spark: SparkSession, data_dir: str, location: str | None, run_ts: datetime
+) -> Store:
+    store = open_store(spark, data_dir, (*BLOCKLISTS.data_tables, WAREHOUSE_AUDIT), location)
     load_targets(store, run_ts)
     return store
 

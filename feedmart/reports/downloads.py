@@ -1,4 +1,4 @@
-"""How the downloads went, and whether they fit the manifest."""
+"""How the downloads went, and whether they fit the manifest and the archive."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from feedmart.functions.keys import null_to_blank
 from feedmart.functions.lines import feed_format
 from feedmart.functions.measures import micros_between, to_minutes
-from feedmart.model import BLOCKLISTS, FEED_MANIFEST, FEED_RESPONSES, Model
-from feedmart.operators.records import is_ok
+from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, FEED_RESPONSES, Model
+from feedmart.operators.frames import union_labelled
+from feedmart.operators.listings import latest_snapshots, listings
+from feedmart.operators.records import is_declared, is_ok, split_bodies
 from feedmart.operators.skew import skew_join
 from feedmart.sources.dataset import read_table, read_tables
 
 
 def describe_downloads(manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    """For each manifest row, the outcome of its one landed response, and its body's size and MD5."""
+    """For each manifest row, the outcome of its landed response, and its body's size and MD5."""
     body = F.when(is_ok(), null_to_blank("body"))
     facts = landed.select(
         "source",
@@ -35,9 +37,10 @@ def describe_downloads(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def check_manifest(manifest: DataFrame, responses: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
+def check_manifest(
+    manifest: DataFrame, responses: DataFrame, model: Model = BLOCKLISTS
+) -> DataFrame:
     """One row per source and problem, with the source's row counts in both tables."""
-    is_known = F.col("table_name").isin([lake.name for lake in model.lakes])
     listed = (
         manifest.groupBy("source", "table_name")
         .count()
@@ -45,7 +48,7 @@ def check_manifest(manifest: DataFrame, responses: DataFrame, model: Model = BLO
         .agg(
             F.sum("count").alias("manifest_rows"),
             F.count("*").alias("tables"),
-            F.bool_and(is_known).alias("all_known"),
+            F.bool_and(is_declared(model)).alias("all_known"),
         )
     )
     answered = responses.groupBy("source").agg(
@@ -92,3 +95,46 @@ def time_servers(responses: DataFrame) -> DataFrame:
 def server_download_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per feed server how many downloads failed and how many minutes they took."""
     return time_servers(read_table(spark, data_dir, FEED_RESPONSES))
+
+
+def compare_with_archive(responses: DataFrame, lines: DataFrame, factor: float) -> DataFrame:
+    """The sources whose successful download is unlike their latest archived one.
+
+    The ``finding`` is ``emptied``, or ``shrunk`` or ``swollen`` by more than ``factor``, or
+    ``replaced`` if the size is plausible but the hosts that it kept are too few by that factor.
+    """
+    successes = responses.where(is_ok()).select("source", "status", "body")
+    sides = {
+        "archive": listings(latest_snapshots(lines), "source"),
+        "download": listings(split_bodies(successes), "source"),
+        "answer": successes.select("source"),
+    }
+    per_host = (
+        union_labelled(sides, "side")
+        .groupBy("source", "host")
+        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
+    )
+    previous, hosts, kept = map(F.col, ("previous_hosts", "hosts", "kept_hosts"))
+    finding = (
+        F.when(hosts == 0, "emptied")
+        .when(hosts * factor < previous, "shrunk")
+        .when(hosts > previous * factor, "swollen")
+        .when(kept * factor < previous, "replaced")
+    )
+    return (
+        per_host.groupBy("source")
+        .agg(
+            F.count_if("archive").alias("previous_hosts"),
+            F.count_if("download").alias("hosts"),
+            F.count_if(F.col("archive") & F.col("download")).alias("kept_hosts"),
+            F.bool_or("answer").alias("answered"),
+        )
+        .where(F.col("answered") & (previous > 0) & finding.isNotNull())
+        .select("source", previous, hosts, kept, finding.alias("finding"))
+    )
+
+
+def suspect_downloads(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Catch error pages and cut-off bodies that came with status 200, before they are loaded."""
+    responses, lines = read_tables(spark, data_dir, (FEED_RESPONSES, FEED_LINES)).values()
+    return compare_with_archive(responses, lines, factor)

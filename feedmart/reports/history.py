@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from feedmart.functions.measures import MICROS_PER_HOUR, micros_between
 from feedmart.model import BIGINT, FEED_LINES, HISTORY, TIMESTAMP, Field, Table
 from feedmart.operators.frames import union_all
-from feedmart.operators.listings import listings, snapshots
-from feedmart.operators.records import is_ok
+from feedmart.operators.listings import latest_snapshots, listings, snapshots
 from feedmart.operators.skew import measured, skew_join
+from feedmart.scratch import output_folder
 from feedmart.sources.dataset import read_table
-from feedmart.sources.scratch import output_folder
 from feedmart.sources.store import Store
 
 DEFAULT_INSTANT = datetime(2024, 3, 5, 3, 30, tzinfo=UTC)
@@ -63,14 +62,11 @@ def listing_intervals(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def measure_churn(lines: DataFrame) -> DataFrame:
-    """Per snapshot, its hosts and those added and removed: the intervals that begin and end there."""
+    """Per snapshot, its hosts and those added and removed: the intervals that begin and end."""
     downloads = measured(snapshots(lines))
-    edges = find_intervals(lines, downloads).unpivot(
-        "source", ["valid_from", "valid_to"], "edge", "run_ts"
-    )
     so_far = Window.partitionBy("source").orderBy("run_ts")
     return (
-        union_all([downloads, edges.where(F.col("run_ts").isNotNull())])
+        union_all([downloads, _edges(find_intervals(lines, downloads), "source")])
         .groupBy("source", "run_ts")
         .agg(
             F.count_if(F.col("edge") == "valid_from").alias("added"),
@@ -92,13 +88,36 @@ def feed_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_churn(read_table(spark, data_dir, FEED_LINES))
 
 
+def find_changes(lines: DataFrame) -> DataFrame:
+    """Per run, the hosts that gained their first listing source or lost their last.
+
+    ``source_count`` counts the sources that list an ``added`` host, or had listed a ``removed``
+    one. A failed download leaves the source's earlier snapshot in force.
+    """
+    step = F.when(F.col("edge") == "valid_from", 1).otherwise(-1)
+    gained, sources = F.col("gained"), F.col("sources")
+    change = F.when(sources == 0, "removed").when(sources == gained, "added")
+    return (
+        _edges(find_intervals(lines), "host")
+        .groupBy("host", "run_ts")
+        .agg(F.sum(step).alias("gained"))
+        .withColumn("sources", F.sum(gained).over(Window.partitionBy("host").orderBy("run_ts")))
+        .where(change.isNotNull())
+        .select("run_ts", "host", change.alias("change"), F.abs(gained).alias("source_count"))
+    )
+
+
+def blocklist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what each run changed in the merged blocklist, so that resolvers need only that."""
+    return find_changes(read_table(spark, data_dir, FEED_LINES))
+
+
 def listed_at(lines: DataFrame, instant: datetime) -> DataFrame:
     """The hosts in each source's latest successful download, as far as it had landed by then."""
     moment = F.lit(instant)
-    known = lines.where(is_ok() & (F.col("run_ts") <= moment) & (F.col("landed_at") <= moment))
-    in_force = measured(known.groupBy("source").agg(F.max("run_ts").alias("run_ts")))
+    known = lines.where((F.col("run_ts") <= moment) & (F.col("landed_at") <= moment))
     return (
-        listings(skew_join(known, in_force, ["source", "run_ts"], "left_semi"), "source", "run_ts")
+        listings(latest_snapshots(known), "source", "run_ts")
         .distinct()
         .groupBy("host")
         .agg(
@@ -179,3 +198,9 @@ def measure_lead(lines: DataFrame) -> DataFrame:
 def feed_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which feeds report new hosts first and which only follow."""
     return measure_lead(read_table(spark, data_dir, FEED_LINES))
+
+
+def _edges(intervals: DataFrame, owner: str) -> DataFrame:
+    """One row for the run at which an interval begins, and one for that at which it ends."""
+    edges = intervals.unpivot(owner, ["valid_from", "valid_to"], "edge", "run_ts")
+    return edges.where(F.col("run_ts").isNotNull())

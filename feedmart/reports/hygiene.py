@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import once
 from feedmart.functions.hosts import (
     ADDRESS,
     BLOCKING_ADDRESSES,
@@ -18,7 +19,6 @@ from feedmart.functions.hosts import (
     normal_form,
 )
 from feedmart.functions.keys import null_to_blank
-from feedmart.functions.lines import once
 from feedmart.model import ADS, MALWARE, STAMP
 from feedmart.operators.skew import measured, skew_join
 from feedmart.sources.dataset import read_lake, read_table

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import total
 from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, Model, Target
 from feedmart.operators.constraints import is_too_long, key_violations, orphan_keys, value_length
-from feedmart.operators.counting import total
 from feedmart.operators.frames import Tables, union_labelled
 from feedmart.operators.incremental import high_watermark, is_pending, latest_stamp, since
 from feedmart.operators.records import archive_records, field_limits, listed_feeds
@@ -78,7 +78,7 @@ def measure_lag(target: Target, tables: Tables) -> DataFrame:
 
 def pending_warehouse_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each warehouse table lags behind the lake."""
-    tables = read_tables(spark, data_dir, (*BLOCKLISTS.lakes, *BLOCKLISTS.warehouse))
+    tables = read_tables(spark, data_dir, BLOCKLISTS.data_tables)
     with JobPool(spark) as pool:
         lags = {t.table.name: pool.submit(measure_lag, t, tables) for t in BLOCKLISTS.targets}
     return union_labelled({name: lag.result() for name, lag in lags.items()})

@@ -16,11 +16,11 @@ from feedmart.operators.cover import greedy_cover
 from feedmart.operators.frames import local_rows, union_labelled
 from feedmart.operators.listings import host_sets, listings
 from feedmart.operators.minhash import estimate_similar_pairs
-from feedmart.operators.records import split_bodies
+from feedmart.operators.records import delivered, split_bodies
 from feedmart.operators.similarity import SetIndex
 from feedmart.operators.skew import measured, skew_join
+from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_table
-from feedmart.sources.scratch import materialize
 
 PICK_SCHEMA = (
     StructType()
@@ -54,7 +54,7 @@ def feed_unique_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_overlaps(lines: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of sources whose shared hosts are at least ``threshold`` of their combined ones."""
+    """Every pair of sources that share at least ``threshold`` of their combined hosts."""
     shared = F.col("shared_hosts")
     pairs = SetIndex.build(host_sets(lines), threshold).similar_pairs()
     return pairs.withColumn("similarity", shared / (F.col("hosts_a") + F.col("hosts_b") - shared))
@@ -96,7 +96,8 @@ def greedy_feed_cover(spark: SparkSession, data_dir: str, picks: int = 10) -> Da
 
 def find_mirrors(responses: DataFrame, threshold: float, min_hosts: int) -> DataFrame:
     """Pairs of downloaded sources that look alike. Tiny sets, such as error pages, are left out."""
-    return estimate_similar_pairs(listings(split_bodies(responses), "source"), threshold, min_hosts)
+    lines = split_bodies(delivered(responses, "body").select("source", "status", "body"))
+    return estimate_similar_pairs(listings(lines, "source"), threshold, min_hosts)
 
 
 def approx_mirror_feeds(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import once
 from feedmart.functions.hosts import ADDRESS, matches
 from feedmart.functions.lines import (
     BYTE_ORDER_MARK,
@@ -15,15 +16,14 @@ from feedmart.functions.lines import (
     is_adblock,
     line_class,
     listing_intent,
-    once,
     split_tokens,
 )
 from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, FEED_RESPONSES, Model
 from feedmart.operators.counting import count_lines_once
 from feedmart.operators.listings import listings
 from feedmart.operators.records import (
-    declared,
     delivered,
+    is_declared,
     is_ok,
     parse_records,
     route,
@@ -38,8 +38,8 @@ LINE_CLASSES = ("blank", "comment", "rule", "plain")
 def trace_records(manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     """One record per manifest row and archived line; a redelivered line counts once."""
     distinct = delivered(lines, "line").select("source", "run_ts", "line_no", "line").distinct()
-    records = parse_records(route(distinct, declared(manifest, model), keys_from=lines), model)
-    return records.select(
+    routed = route(distinct, manifest.where(is_declared(model)), keys_from=lines)
+    return parse_records(routed, model).select(
         "source_pos", "run_ts", "line_no", "table_name", "source", *model.value_columns
     )
 
@@ -61,13 +61,13 @@ def parse_carefully(responses: DataFrame) -> DataFrame:
         is_adblock(F.col("source")), F.regexp_extract_all(line, F.lit(INDENT + RULE), 1)
     ).otherwise(split_tokens(F.substring_index(line, HOSTS_COMMENT, 1)))
     is_bare, first = F.size(tokens) == 1, F.get(tokens, 0)
-    hosts = F.when(is_bare, tokens).when(matches(first, ADDRESS), F.slice(tokens, 2, F.size(tokens)))
+    rest = F.slice(tokens, 2, F.size(tokens))
+    ip = F.when(is_bare, "").otherwise(first)
+    hosts = F.when(is_bare, tokens).when(matches(first, ADDRESS), rest)
     return (
         split_bodies(delivered(responses, "body").select("source", unmarked.alias("body")))
         .select("source", once(found).alias("tokens"))
-        .select(
-            "source", F.when(is_bare, "").otherwise(first).alias("ip"), F.explode(hosts).alias("url")
-        )
+        .select("source", ip.alias("ip"), F.explode(hosts).alias("url"))
         .distinct()
     )
 
@@ -84,8 +84,8 @@ def profile_formats(lines: DataFrame) -> DataFrame:
     source, rules, plain = F.col("source"), F.col("rule_lines"), F.col("plain_lines")
     return (
         count_lines_once(classed, ["source", "run_ts"], **counts)
-        .groupBy(source)
-        .agg(feed_format(source).alias("feed_format"), *(F.sum(name).alias(name) for name in counts))
+        .groupBy(source, feed_format(source).alias("feed_format"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("mismatch", F.when(is_adblock(source), plain > rules).otherwise(rules > plain))
     )
 

@@ -9,20 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import total
 from feedmart.functions.measures import is_finite
-from feedmart.model import (
-    BLOCKLISTS,
-    LAKE,
-    LAKE_AUDIT,
-    LAKE_STAGE,
-    STAMP,
-    WAREHOUSE,
-    WAREHOUSE_AUDIT,
-    WAREHOUSE_STAGE,
-    Model,
-)
-from feedmart.operators.counting import total
+from feedmart.model import BLOCKLISTS, LAKE, LAKE_AUDIT, STAMP, WAREHOUSE, WAREHOUSE_AUDIT, Model
 from feedmart.operators.frames import union_all
+from feedmart.plans.audit import lake_steps, warehouse_steps
 from feedmart.sources.dataset import read_table, read_tables
 
 FEED = ("table_name", "source")
@@ -34,11 +25,6 @@ PERCENTILES = (50, 90, 99)
 QUANTILE_ACCURACY = 2000
 
 
-def feed_loads(audit: DataFrame) -> DataFrame:
-    """The audit rows that lake loads wrote."""
-    return audit.where((F.col("stage") == LAKE_STAGE) & (F.col("schema") == LAKE))
-
-
 def find_volume_alerts(
     audit: DataFrame, history: int = 7, min_history: int = 3, factor: float = 2.0
 ) -> DataFrame:
@@ -51,7 +37,7 @@ def find_volume_alerts(
     mean = F.when(F.count("*").over(before) >= min_history, F.avg(records).over(before))
     alert = F.when(records * factor < baseline, "drop").when(records > baseline * factor, "jump")
     return (
-        feed_loads(audit)
+        lake_steps(audit)
         .where(records > 0)
         .select(*FEED, STAMP, records, mean.alias("baseline"))
         .withColumn("alert", alert)
@@ -70,12 +56,14 @@ def find_outages(audit: DataFrame) -> DataFrame:
     backwards = Window.partitionBy(*FEED).orderBy(F.desc(STAMP))
     next_success = F.min(F.when(records != 0, F.col(STAMP))).over(backwards)
     return (
-        feed_loads(audit)
+        lake_steps(audit)
         .withColumn("recovered_at", next_success)
         .where(records == 0)
         .groupBy(*FEED, "recovered_at")
         .agg(
-            F.min(STAMP).alias("first_run"), F.max(STAMP).alias("last_run"), F.count("*").alias("runs")
+            F.min(STAMP).alias("first_run"),
+            F.max(STAMP).alias("last_run"),
+            F.count("*").alias("runs"),
         )
         .select(*FEED, "first_run", "last_run", "runs", "recovered_at")
     )
@@ -94,9 +82,7 @@ def summarize_runs(
     earlier = (
         Window.partitionBy("table_name").orderBy(STAMP).rowsBetween(Window.unboundedPreceding, -1)
     )
-    steps = warehouse_audit.where(
-        (F.col("stage") == WAREHOUSE_STAGE) & (F.col("schema") == WAREHOUSE)
-    ).withColumns(
+    steps = warehouse_steps(warehouse_audit).withColumns(
         {
             "shrank": size < F.last(size, ignorenulls=True).over(earlier),
             "expected": F.col("table_name").isin([table.name for table in model.warehouse]),
@@ -104,7 +90,7 @@ def summarize_runs(
     )
     feeds = F.count_if(F.col("schema") == LAKE)
     return (
-        union_all([feed_loads(lake_audit), steps])
+        union_all([lake_steps(lake_audit), steps])
         .groupBy(STAMP)
         .agg(
             feeds.alias("feeds"),
@@ -124,7 +110,7 @@ def run_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_quantiles(audit: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
-    """Percentiles of the record counts and minutes of successful loads, from mergeable summaries."""
+    """Percentiles of the record counts and minutes of successful loads, from small summaries."""
     fractions = [percentile / 100 for percentile in percentiles]
     return (
         audit.where(F.col(RECORDS) > 0)

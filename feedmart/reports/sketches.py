@@ -11,8 +11,8 @@ from pyspark.sql.types import BinaryType
 from feedmart.functions.hosts import last_labels
 from feedmart.model import FEED_LINES, HISTORY, TIMESTAMP, Field, Table
 from feedmart.operators.listings import listings
+from feedmart.scratch import materialize, output_folder
 from feedmart.sources.dataset import read_table
-from feedmart.sources.scratch import materialize, output_folder
 from feedmart.sources.store import Store
 
 # 2 ** 14 registers: at most 16 KiB per run, with a standard error of 0.8 percent.

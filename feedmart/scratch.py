@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.sources.files import Files
+from feedmart.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.files import Files
 from feedmart.model import (
     ADS,
     BLOCKLISTS,
@@ -22,9 +23,8 @@ from feedmart.model import (
     Table,
 )
 from feedmart.operators.frames import union_labelled
+from feedmart.scratch import output_folder
 from feedmart.session import JobPool
-from feedmart.sources.files import Files
-from feedmart.sources.scratch import output_folder
 from feedmart.sources.store import Store
 
 # The stamp of a load from a data folder when none is given. It is fixed, not the present time,
@@ -49,20 +49,25 @@ def flat_name(table: Table) -> str:
     return FLAT_NAMES.get(table, table.name)
 
 
-def table_path(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """The Parquet file or folder that holds a table of a data folder."""
-    flat = f"{data_dir}/{flat_name(table)}.parquet"
+def flat_path(data_dir: str, table: Table) -> str:
+    """Where a flat data folder keeps a table."""
+    return f"{data_dir}/{flat_name(table)}.parquet"
+
+
+def table_paths(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, ...]:
+    """The Parquet files or folders that hold a table of a data folder."""
+    flat = flat_path(data_dir, table)
     if Files(spark, flat).exists(flat):
-        return flat
+        return (flat,)
     version = Store(spark, str(data_dir)).folder(table).current()
     if version is None:
         raise FileNotFoundError(f"{flat} does not exist, and no {table.full_name} is published")
-    return version.pattern
+    return version.paths
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(table.struct).parquet(table_path(spark, data_dir, table))
+    return spark.read.schema(table.struct).parquet(*table_paths(spark, data_dir, table))
 
 
 def read_tables(
@@ -81,9 +86,12 @@ def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Follow a table's files as a stream, with its declared schema."""
-    path = table_path(spark, data_dir, table)
-    if not Files(spark, path).is_folder(path):
+    """Follow a table of a flat data folder as a stream: files added to it are picked up."""
+    path = flat_path(data_dir, table)
+    files = Files(spark, path)
+    if not files.exists(path):
+        raise FileNotFoundError(f"{path} does not exist; streams read from flat data folders")
+    if not files.is_folder(path):
         # A file stream needs a folder or a pattern; this pattern matches just the one file.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
@@ -106,7 +114,7 @@ def open_store(
 
     def adopt(table: Table) -> None:
         if not store.has(table):
-            store.adopt(table, table_path(spark, data_dir, table))
+            store.adopt(table, *table_paths(spark, data_dir, table))
 
     with JobPool(spark) as pool:
         list(pool.map(adopt, tables))

@@ -7,9 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.files import Files
 from feedmart.model import BLOCKLISTS, FEED_MANIFEST, Model, Target
 from feedmart.operators.constraints import conform
-from feedmart.sources.files import Files
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.files import Files
 from feedmart.model import Table
 from feedmart.operators.constraints import conform
+from feedmart.operators.frames import Tables
 from feedmart.session import JobPool
-from feedmart.sources.files import Files
-from feedmart.sources.versions import Version, VersionedFolder
+from feedmart.sources.versions import POINTERS, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +44,11 @@ class Store:
         self._catalog_prefix = catalog_prefix
 
     def folder(self, table: Table) -> VersionedFolder:
+        """The folder that holds all versions of a table."""
         return VersionedFolder(self.spark, f"{self.root}/{table.schema}/{table.name}", self.files)
 
     def has(self, table: Table) -> bool:
+        """True if the table has been created."""
         return self.folder(table).current() is not None
 
     def create(self, tables: Iterable[Table]) -> None:
@@ -53,45 +56,63 @@ class Store:
         with JobPool(self.spark) as pool:
             list(pool.map(self._create, tables))
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        conform(self.spark.read.parquet(path), table)
-        self._publish(table, Version(1, (Files(self.spark, path).absolute(path),)))
+        conform(self.spark.read.parquet(*paths), table)
+        files = Files(self.spark, paths[0])
+        self._publish(table, Version(1, tuple(map(files.absolute, paths))))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is published now. Later loads do not change the result."""
         return self._scan(table, self.folder(table).published())
 
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        """Several tables as they are published now."""
+        return {table: self.read(table) for table in tables}
+
     def stage(self, table: Table, rows: DataFrame) -> Draft:
         """Write the table's next contents without showing them to readers."""
-        version = self.folder(table).draft()
-        conform(rows, table).write.parquet(version.path)
-        return Draft(table, version, self._scan(table, version))
+        return self._write(table, self.folder(table).draft(), rows)
 
     def publish(self, draft: Draft) -> None:
         """Switch readers over to a draft."""
         self._publish(draft.table, draft.version)
 
-    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Write several tables side by side and, if all succeed, publish them in the given order."""
+    def replace(self, contents: Tables) -> None:
+        """Write several tables side by side and, if all succeed, publish them in that order."""
+        self._stage_and_publish(self.stage, contents)
+
+    def append(self, additions: Tables) -> None:
+        """Like :meth:`replace`, but the stored rows stay."""
+        self._stage_and_publish(self._stage_addition, additions)
+
+    def unused(self) -> list[str]:
+        """The folders of all tables' superseded versions, for the operator's retention job."""
+        pointers = self.files.paths(f"{self.root}/*/*/{POINTERS}")
+        tables = (VersionedFolder(self.spark, path.removesuffix(POINTERS)) for path in pointers)
+        return [path for table in tables for path in table.unused()]
+
+    def catalog_name(self, table: Table) -> str:
+        """The name under which SQL finds the table."""
+        return f"{self._catalog_schema(table)}.`{table.name}`"
+
+    def _stage_and_publish(self, stage: Callable[..., Draft], contents: Tables) -> None:
         with JobPool(self.spark) as pool:
-            drafts = list(pool.map(self.stage, contents.keys(), contents.values()))
+            drafts = list(pool.map(stage, contents.keys(), contents.values()))
         for draft in drafts:
             self.publish(draft)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, all or none. Stored rows are written again only now and then, or if adopted."""
+    def _stage_addition(self, table: Table, rows: DataFrame) -> Draft:
+        """Stored rows are written again only now and then, or if they lie outside the store."""
         folder = self.folder(table)
         version = folder.draft(extend=True)
         if len(version.paths) > MAX_APPENDS or not version.paths[0].startswith(f"{folder.root}/"):
-            self.replace({table: self.read(table).unionByName(conform(rows, table))})
-        else:
-            conform(rows, table).write.parquet(version.path)
-            self._publish(table, version)
+            return self.stage(table, self.read(table).unionByName(conform(rows, table)))
+        return self._write(table, version, rows)
 
-    def catalog_name(self, table: Table) -> str:
-        """The name under which SQL finds the table."""
-        return f"{self._catalog_schema(table)}.`{table.name}`"
+    def _write(self, table: Table, version: Version, rows: DataFrame) -> Draft:
+        conform(rows, table).write.parquet(version.path)
+        return Draft(table, version, self._scan(table, version))
 
     def _catalog_schema(self, table: Table) -> str:
         if self._catalog_prefix is None:
@@ -99,7 +120,7 @@ class Store:
         return f"`{self._catalog_prefix}{table.schema}`"
 
     def _scan(self, table: Table, version: Version) -> DataFrame:
-        return self.spark.read.schema(table.struct).parquet(version.pattern)
+        return self.spark.read.schema(table.struct).parquet(*version.paths)
 
     def _create(self, table: Table) -> None:
         folder = self.folder(table)

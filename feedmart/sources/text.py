@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.skew import skew_join
+from feedmart.operators.skew import measured, skew_join
 from feedmart.sources.versions import VersionedFolder
 
 
@@ -25,7 +25,8 @@ def read_feed_folder(folder: str, index: DataFrame) -> DataFrame:
     of the path in the result.
     """
     lines = read_lines(index.sparkSession, folder).where(F.col("line") != "")
-    return skew_join(lines, index, ["file_name"]).select(*index.drop("file_name").columns, "line")
+    traced = skew_join(lines, measured(index), ["file_name"])
+    return traced.select(*index.drop("file_name").columns, "line")
 
 
 def publish_lines(lines: DataFrame, location: str) -> str:

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from feedmart.sources.files import Files
+from feedmart.files import Files
+
+POINTERS = "_published"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,7 +49,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str, files: Files | None = None):
         self.root = root.rstrip("/")
         self._files = files or Files(spark, root)
-        self._pointers = f"{self.root}/_published"
+        self._pointers = f"{self.root}/{POINTERS}"
 
     def current(self) -> Version | None:
         """The published version, or None if there is none yet."""
@@ -83,9 +85,7 @@ class VersionedFolder:
     def unused(self) -> list[str]:
         """Subfolders of earlier versions and of their failed writes, for a retention job."""
         current = self.published()
-        older = (
-            f"{self.root}/{name}"
-            for name in self._files.names(f"{self.root}/v[0-9]*")
-            if int(name[1:].partition("-")[0]) <= current.number
-        )
+        in_progress = f"v{current.number + 1:08d}"
+        names = (path.rpartition("/")[2] for path in self._files.paths(f"{self.root}/v[0-9]*"))
+        older = (f"{self.root}/{name}" for name in names if name < in_progress)
         return [path for path in older if path not in current.paths]

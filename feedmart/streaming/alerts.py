@@ -25,8 +25,8 @@ from feedmart.operators.frames import cached
 from feedmart.operators.listings import listings
 from feedmart.operators.records import listed_feeds, route
 from feedmart.operators.skew import skew_join
+from feedmart.scratch import output_folder
 from feedmart.sources.dataset import read_table, stream_table
-from feedmart.sources.scratch import output_folder
 from feedmart.sources.store import Store
 from feedmart.streaming.tables import DayLog, LiveTables, StreamJob, merge_greatest
 

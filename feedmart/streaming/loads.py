@@ -12,8 +12,8 @@ from feedmart.operators.records import accepted, archive_records, listed_feeds
 from feedmart.operators.star import keyed, lake_values
 from feedmart.plans.lake import describe_rejects, lake_rows
 from feedmart.plans.warehouse import warehouse_rows
+from feedmart.scratch import output_folder
 from feedmart.sources.dataset import open_store, read_table, stream_table
-from feedmart.sources.scratch import output_folder
 from feedmart.sources.store import Store
 from feedmart.streaming.tables import LiveTables, StreamJob, merge_greatest
 
@@ -46,7 +46,9 @@ def lake_job(
     return StreamJob(tables, lines.select("source", "run_ts", "status", "line"), handle)
 
 
-def stream_lake_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_lake_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Stream the feed lines into the stored lake tables, and return these once it has caught up."""
     store = open_store(spark, data_dir, BLOCKLISTS.lakes, location)
     manifest = read_table(spark, data_dir, FEED_MANIFEST)

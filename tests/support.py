@@ -6,15 +6,18 @@ import hashlib
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from feedmart.model import (
     BLOCKLISTS,
@@ -24,11 +27,48 @@ from feedmart.model import (
     STAGED_RECORDS,
     Table,
 )
+from feedmart.operators.frames import local_rows
+from feedmart.session import build_session
 from feedmart.sources.dataset import flat_name
+from feedmart.sources.store import Store
 
 INPUT_TABLES = (FEED_MANIFEST, FEED_RESPONSES, FEED_LINES, STAGED_RECORDS, *BLOCKLISTS.tables)
 
 
+def local_session(folder: Path) -> SparkSession:
+    """A session that keeps all of its files under ``folder``."""
+    settings = {
+        "spark.driver.memory": "6g",
+        # On tiny inputs the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("local[*]", settings)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(folder / "shared"))
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Let nothing count as small, and let a handful of rows count as a hot key or a huge body."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("feedmart.operators.skew.ROWS_PER_SALT", 3)
+        patch.setattr("feedmart.operators.skew.PROBE_FRACTION", 1.0)
+        patch.setattr("feedmart.operators.skew.ROWS_PER_BLOCK", 2)
+        patch.setattr("feedmart.operators.similarity.CROWD", 2)
+        patch.setattr("feedmart.operators.records.PIECE_LENGTH", 40)
+        spark.conf.set(setting, "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset(setting)
+
+
 def day(number: float) -> datetime:
     """02:00 UTC on that day of March 2024; smaller numbers reach back into earlier months."""
     return datetime(2024, 3, 1, 2, tzinfo=UTC) + timedelta(days=number - 1)
@@ -44,6 +84,35 @@ def arrow_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(table.struct))
 
 
+def frame(spark: SparkSession, shape: Table | str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows with the columns of a table, or of a schema in DDL."""
+    schema = shape.struct if isinstance(shape, Table) else DataType.fromDDL(shape)
+    return local_rows(spark, rows, schema)
+
+
+def fill(store: Store, contents: Mapping[Table, Iterable[Sequence]]) -> None:
+    """Publish these rows. The other tables of an installation are created empty."""
+    store.replace({table: frame(store.spark, table, rows) for table, rows in contents.items()})
+    store.create(BLOCKLISTS.tables)
+
+
+def downloads(spark: SparkSession, *feeds: tuple) -> tuple[DataFrame, DataFrame]:
+    """A manifest and its responses from ``(table_name, source, status, body)`` in load order."""
+    manifest = [(position, *feed[:2]) for position, feed in enumerate(feeds)]
+    answers = dict.fromkeys(feed[1:] for feed in feeds)
+    responses = [(number, *answer, day(1), day(1)) for number, answer in enumerate(answers)]
+    return frame(spark, FEED_MANIFEST, manifest), frame(spark, FEED_RESPONSES, responses)
+
+
+def archived(source: str, run: float, lines: Iterable, status: int = 200) -> list[tuple]:
+    """The archive rows of one download that landed at its run's time."""
+    return [(source, day(run), status, n, line, day(run)) for n, line in enumerate(lines, start=1)]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def write_folder(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) -> str:
     """Write a flat data folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -79,12 +148,18 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(result))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """Exactly these rows with their repeats, in any order."""
+    ours, theirs = bag(actual), Counter(expected)
+    assert ours == theirs, f"extra {ours - theirs}, missing {theirs - ours}"
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows; doubles may differ in their last digits."""
-    found = actual.toArrow()
-    assert _columns(found) == _columns(expected)
-    ours, theirs = bag(found), bag(expected)
-    extra, missing = (sorted(rows.elements(), key=_exact) for rows in (ours - theirs, theirs - ours))
+    assert _columns(actual) == _columns(expected), f"{actual.schema} is not {expected.schema}"
+    ours, theirs = bag(actual), bag(expected)
+    extra = sorted((ours - theirs).elements(), key=_exact)
+    missing = sorted((theirs - ours).elements(), key=_exact)
     assert len(extra) == len(missing), f"extra {extra[:3]}, missing {missing[:3]}"
     for row, other in zip(extra, missing, strict=True):
         assert all(map(_close, row, other)), f"{row} is not {other}"

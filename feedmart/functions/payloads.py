@@ -8,17 +8,29 @@ parser reaches only if nothing else follows the payload.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+UNESCAPED_STRING = r'"([^"\\\x00-\x1f]*+)"'
 MARK = "s"
 END_NAME = "end"
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def plain_form(names: Iterable[str]) -> str:
+    """A pattern for the usual way to write a valid object, with one group for each value.
+
+    The names are in this order and hold strings without escapes. Such a payload needs no parser.
+    """
+    members = ", ?".join(f"{re.escape(json.dumps(name))}: ?{UNESCAPED_STRING}" for name in names)
+    return rf"\A\{{{members}\}}\z"
+
+
 def parse_marked(payload: Column) -> Column:
     """Parse a payload for :class:`JsonObject`. Select the result, so that it is parsed once."""
     marked = F.regexp_replace(payload, STRING_LITERAL, f'"{MARK}$1"')

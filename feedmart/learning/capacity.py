@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.measures import MICROS_PER_DAY, is_finite, micros_between
 from feedmart.model import LAKE_AUDIT, STAMP
+from feedmart.operators.skew import skew_join
 from feedmart.plans.audit import lake_steps
 from feedmart.reports.runs import FEED, MINUTES, RECORDS
 from feedmart.sources.dataset import read_table
@@ -74,16 +75,12 @@ def fit_volume_trends(audit: DataFrame, cutoff: datetime) -> DataFrame:
 def forecast_volumes(audit: DataFrame, cutoff: datetime) -> DataFrame:
     """The successful loads from the cutoff on, each beside what earlier loads led one to expect."""
     expected = F.col("level") + F.col("slope") * F.least("day", F.lit(TREND_DAYS))
-    return (
-        _successful(audit, cutoff)
-        .where(F.col(STAMP) >= F.lit(cutoff))
-        .join(fit_volume_trends(audit, cutoff), list(FEED))
-        .select(
-            *FEED,
-            STAMP,
-            F.col(RECORDS).alias("actual"),
-            F.greatest(expected, F.lit(0.0)).alias("forecast"),
-        )
+    held_out = _successful(audit, cutoff).where(F.col(STAMP) >= F.lit(cutoff))
+    return skew_join(held_out, fit_volume_trends(audit, cutoff), FEED).select(
+        *FEED,
+        STAMP,
+        F.col(RECORDS).alias("actual"),
+        F.greatest(expected, F.lit(0.0)).alias("forecast"),
     )
 
 

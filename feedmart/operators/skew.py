@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from feedmart.scratch import materialize
 
+# A key with more rows than one salt should take is hot. Keys beyond the busiest MAX_HOT_KEYS hold
+# a tiny share of the rows each, and are left to Spark's adaptive skew join.
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 500
 PROBE_FRACTION = 0.01
 
+# Where both sides of a join have many rows for a key, one side is cut into blocks of this size.
 ROWS_PER_BLOCK = 500
 MAX_BLOCKS = 256
 
@@ -31,8 +34,9 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
     salts: int = 1
 
-    def parts(self, on: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*on).isin(*self.hashes), self.salts).otherwise(1)
+    def contains(self, on: Sequence[str]) -> Column:
+        """True for the rows whose key is hot."""
+        return F.xxhash64(*on).isin(*self.hashes)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -53,7 +57,7 @@ def measured(rows: DataFrame) -> DataFrame:
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """Probe the key columns for keys that are too large for one task.
 
-    The answer only decides how a join is partitioned, never which rows it returns.
+    The answer only decides how work is partitioned, never which rows it returns.
     """
     if is_small(rows):
         return HotKeys()
@@ -77,7 +81,7 @@ def salted_join(
     """
     if not hot.hashes:
         return rows.join(lookup, list(on), how)
-    parts = hot.parts(on)
+    parts = F.when(hot.contains(on), hot.salts).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

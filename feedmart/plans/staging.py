@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import any_of, choose, once
-from feedmart.functions.payloads import JsonObject, parse_marked
+from feedmart.functions.payloads import JsonObject, parse_marked, plain_form
 from feedmart.model import ADS, BLOCKLISTS, IP, STAGED_RECORDS, URL, Model, RecordType
 from feedmart.operators.incremental import stamped
 from feedmart.scratch import output_folder
@@ -30,24 +30,36 @@ def validate(staged: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     """
     declared = {kind.name: [field.name for field in kind.fields] for kind in model.record_types}
     all_names = dict.fromkeys(name for names in declared.values() for name in names)
-    table_name, found = F.col("table_name"), JsonObject(F.col("parsed"))
+    table_name, payload, is_plain = F.col("table_name"), F.col("payload"), F.col("is_plain")
+    found = JsonObject(F.col("parsed"))
 
     def for_table(test: Callable[[list[str]], Column]) -> Column:
         return choose(table_name, {table: test(names) for table, names in declared.items()})
 
+    def value(name: str) -> Column:
+        captures = {
+            table: F.regexp_extract(payload, plain_form(names), names.index(name) + 1)
+            for table, names in declared.items()
+            if name in names
+        }
+        plain_value = F.when(is_plain, choose(table_name, captures))
+        return plain_value.when(F.col("verdict") == "ok", found.text(name)).alias(name)
+
     verdict = (
         F.when(table_name.isNull() | ~table_name.isin(*declared), "unknown_table")
+        .when(is_plain, "ok")
         .when(found.is_malformed, "malformed")
         .when(for_table(found.has_other_than), "extra_field")
         .when(for_table(found.lacks_any_of), "missing_field")
         .when(any_of(map(found.holds_non_text, all_names)), "wrong_type")
         .otherwise("ok")
     )
-    values = (F.when(F.col("verdict") == "ok", found.text(name)).alias(name) for name in all_names)
+    matches_plain_form = for_table(lambda names: payload.rlike(plain_form(names)))
     return (
-        staged.withColumn("parsed", once(parse_marked(F.col("payload"))))
+        staged.withColumn("is_plain", once(matches_plain_form))
+        .withColumn("parsed", once(parse_marked(F.when(~is_plain, payload))))
         .withColumn("verdict", once(verdict))
-        .select("record_id", "verdict", *values)
+        .select("record_id", "verdict", *map(value, all_names))
     )
 
 

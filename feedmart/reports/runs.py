@@ -1,18 +1,15 @@
-"""Alerts and summaries from the audit history.
-
-The audit's key allows a feed one row per run, so a window over one feed is as long as the
-calendar, however large the feed is.
-"""
+"""Alerts and summaries from the audit history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import total
 from feedmart.functions.measures import is_finite
 from feedmart.model import BLOCKLISTS, LAKE, LAKE_AUDIT, STAMP, WAREHOUSE, WAREHOUSE_AUDIT, Model
 from feedmart.operators.frames import union_all
+from feedmart.operators.windows import look_back
 from feedmart.plans.audit import lake_steps, warehouse_steps
 from feedmart.sources.dataset import read_table, read_tables
 
@@ -33,15 +30,18 @@ def find_volume_alerts(
     Failed loads neither alert nor count as history.
     """
     records, baseline = F.col(RECORDS), F.col("baseline")
-    before = Window.partitionBy(*FEED).orderBy(STAMP).rowsBetween(-history, -1)
-    mean = F.when(F.count("*").over(before) >= min_history, F.avg(records).over(before))
     alert = F.when(records * factor < baseline, "drop").when(records > baseline * factor, "jump")
+
+    def recent_mean(in_order: WindowSpec) -> Column:
+        before = in_order.rowsBetween(-history, -1)
+        is_judged = F.count("*").over(before) >= min_history
+        return F.when(is_judged, F.avg(records).over(before)).alias("baseline")
+
+    loads = lake_steps(audit).where(records > 0)
     return (
-        lake_steps(audit)
-        .where(records > 0)
-        .select(*FEED, STAMP, records, mean.alias("baseline"))
-        .withColumn("alert", alert)
-        .where(F.col("alert").isNotNull())
+        look_back(loads, FEED, F.unix_micros(STAMP), recent_mean, reach=history)
+        .where(alert.isNotNull())
+        .select(*FEED, STAMP, records, baseline, alert.alias("alert"))
     )
 
 
@@ -53,11 +53,14 @@ def audit_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_outages(audit: DataFrame) -> DataFrame:
     """Each feed's stretches of loads without records. They share the load that ends them."""
     records = F.col(RECORDS)
-    backwards = Window.partitionBy(*FEED).orderBy(F.desc(STAMP))
-    next_success = F.min(F.when(records != 0, F.col(STAMP))).over(backwards)
+    succeeded = records != 0
+
+    def next_success(newest_first: WindowSpec) -> Column:
+        return F.min(F.when(succeeded, F.col(STAMP))).over(newest_first).alias("recovered_at")
+
+    loads = lake_steps(audit)
     return (
-        lake_steps(audit)
-        .withColumn("recovered_at", next_success)
+        look_back(loads, FEED, -F.unix_micros(STAMP), next_success, reach=1, among=succeeded)
         .where(records == 0)
         .groupBy(*FEED, "recovered_at")
         .agg(

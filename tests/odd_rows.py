@@ -43,8 +43,8 @@ ADDRESSES = (
 )
 HOSTS_LINES = (
     *("{ip} {host}", "0.0.0.0 {host}", "0.0.0.0 {host}", "{host}", "{host}", " {ip}\t{host}\r"),
-    *("{ip}\xa0{host}\x1f", "　{host} ", "{ip} {host} alias.test", "{host} # note"),
-    *("{ip} {host}#note", "\t# {host}", "﻿# title", "||{host}^", "", " \r"),
+    *("{ip}\xa0{host}\x1f", "\u3000{host}\u2028", "{ip} {host} alias.test", "{host} # note"),
+    *("{ip} {host}#note", "\t# {host}", "\ufeff# title", "||{host}^", "", " \r"),
 )
 ADBLOCK_LINES = (
     *("||{host}^", "||{host}^", "||{host}^", "||{host}^$third-party\r", "@@||{host}^"),
@@ -114,7 +114,7 @@ def _lines(random: Random, source: str) -> list[str]:
 def _responses(random: Random) -> list[tuple]:
     answers = [(source, 200, "\n".join(_lines(random, source))) for source in SOURCES[:-2]]
     answers += [answers[0], (MIRROR, 200, answers[0][2]), (SOURCES[1], 206, "||partial.test^")]
-    answers += [(SOURCES[-2], 200, "﻿0.0.0.0 marked.test\n"), (SOURCES[-1], 200, None)]
+    answers += [(SOURCES[-2], 200, "\ufeff0.0.0.0 marked.test\n"), (SOURCES[-1], 200, None)]
     answers += [(SOURCES[-1], 200, ""), (FAILING, 404, "not found"), (SILENT, None, None)]
     ends = (None, *(day(8) + timedelta(seconds=seconds) for seconds in (-1, 0, 0.3, 160.5)))
     return [(n, *answer, day(8), random.choice(ends)) for n, answer in enumerate(answers)]

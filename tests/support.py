@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from feedmart.jobs import with_fragments
 from feedmart.model import (
     BLOCKLISTS,
     FEED_LINES,
@@ -52,21 +53,28 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a Spark setting for a block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 @contextmanager
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Let nothing count as small, and let a handful of rows count as a hot key or a huge body."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("feedmart.operators.skew.ROWS_PER_SALT", 3)
         patch.setattr("feedmart.operators.skew.PROBE_FRACTION", 1.0)
         patch.setattr("feedmart.operators.skew.ROWS_PER_BLOCK", 2)
         patch.setattr("feedmart.operators.similarity.CROWD", 2)
         patch.setattr("feedmart.operators.records.PIECE_LENGTH", 40)
-        spark.conf.set(setting, "-1")
-        try:
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
             yield
-        finally:
-            spark.conf.unset(setting)
 
 
 def day(number: float) -> datetime:
@@ -133,6 +141,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, fragment: str, select: str) -> list[tuple]:
+    """The rows of a statement over one of the library's shared table expressions."""
+    return tuples(run_sql(with_fragments("WITH {{" + fragment + "}} " + select), data_dir))
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, with timestamps as UTC instants."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -148,7 +161,7 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(result))
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Exactly these rows with their repeats, in any order."""
     ours, theirs = bag(actual), Counter(expected)
     assert ours == theirs, f"extra {ours - theirs}, missing {theirs - ours}"

@@ -6,15 +6,17 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.jobs import Job, all_jobs
-from feedmart.model import BLOCKLISTS, ORPHAN_KEYS, REJECTED_RECORDS, Target
+from feedmart.model import BLOCKLISTS, FEED_MANIFEST, ORPHAN_KEYS, REJECTED_RECORDS, Target
 from feedmart.operators.constraints import ConstraintError, SchemaError
+from feedmart.operators.records import is_ok
 from feedmart.plans import etl, warehouse
 from feedmart.plans.archive import add_to_archive
 from feedmart.plans.exports import export_tables
@@ -25,6 +27,8 @@ from feedmart.sources.fetch import land_feeds
 from feedmart.sources.manifest import read_manifest, read_targets
 from feedmart.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # The environment variables that hold the database login, so that it shows in no process list.
 LOGIN_VARIABLES = {"user": "FEEDMART_DB_USER", "password": "FEEDMART_DB_PASSWORD"}
 
@@ -46,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that is configured")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def on_store(name: str, command) -> argparse.ArgumentParser:
+    def on_store(name: str, command: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.add_argument("store", help="root folder of the installation")
         subparser.set_defaults(command=command)
@@ -114,14 +118,16 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download the feeds, then load the lake and the warehouse."""
-    store, manifest = Store(spark, options.store), read_manifest(spark, options.feeds)
+    store = Store(spark, options.store)
     targets = [] if options.lake_only else _targets(spark, options)
-    responses = land_feeds(store, manifest)
+    responses = land_feeds(store, read_manifest(spark, options.feeds))
+    total, succeeded = responses.agg(F.count("*"), F.count_if(is_ok())).first()
+    log.info("downloaded %d of %d feeds", succeeded, total)
     if options.archive:
         add_to_archive(responses, options.run_ts, store.root)
     etl.run(
         store,
-        manifest,
+        store.read(FEED_MANIFEST),
         responses,
         options.run_ts,
         targets=targets,
@@ -151,7 +157,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the folders of superseded table versions. Nothing is deleted."""
+    """Print the paths of superseded table versions. Nothing is deleted."""
     for path in Store(spark, options.store).unused():
         print(path)
 

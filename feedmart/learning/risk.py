@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import total
 from feedmart.model import FEED_LINES, MALWARE
 from feedmart.operators.frames import union_all
 from feedmart.operators.listings import host_sets
-from feedmart.operators.similarity import host_classes
-from feedmart.operators.skew import find_hot_keys, salted_join, skew_join
+from feedmart.operators.skew import find_hot_keys, measured, salted_join, skew_join
+from feedmart.operators.twins import FINGERPRINT, fingerprints, representatives
 from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_tables
 
@@ -18,38 +19,44 @@ def spread_risk(lines: DataFrame, malware: DataFrame, passes: int) -> DataFrame:
     """The ``risk`` of each listed host that is not known malware, and its ``source_count``.
 
     Known hosts have risk 1 throughout and the others start at 0. In each pass a source takes the
-    mean risk of its hosts, and then each unknown host the mean of its sources. Unknown hosts with
-    the same sources always agree, so all passes but the last follow one of them, with a weight.
+    mean risk of its hosts, and then each unknown host the mean of its sources. Twin hosts always
+    agree, so the passes follow just one of them, with their number as its weight.
     """
     if passes < 1:
         raise ValueError("risk needs at least one pass to spread")
-    known = malware.select(F.col("url").alias("host"), F.lit(1.0).alias("risk")).distinct()
-    pairs = materialize(skew_join(host_sets(lines), known, ["host"], "left"))
-    unknown = pairs.where(F.col("risk").isNull()).select("source", "host")
-    feeds = pairs.groupBy("source").agg(F.count("*").alias("hosts"), F.count("risk").alias("mass"))
-    edges = materialize(skew_join(unknown, host_classes(unknown), ["host"]))
-    hot = {key: find_hot_keys(unknown, [key]) for key in ("source", "host")}
-
-    def attach(rows: DataFrame, risks: DataFrame, key: str) -> DataFrame:
-        return salted_join(rows, risks, [key], "inner", hot[key])
-
-    def of_sources(*masses: DataFrame) -> DataFrame:
-        mean = F.sum("mass") / F.sum("hosts")
-        return union_all([feeds, *masses]).groupBy("source").agg(mean.alias("risk"))
-
-    def of_hosts(rows: DataFrame, sources: DataFrame) -> DataFrame:
-        return (
-            attach(rows, sources, "source")
-            .groupBy("host")
-            .agg(F.count("*").alias("source_count"), F.avg("risk").alias("risk"))
-        )
-
-    sources = of_sources()
-    for _ in range(passes - 1):
-        carried = attach(edges, of_hosts(edges, sources), "host")
-        mass = F.col("weight") * F.col("risk")
-        sources = of_sources(carried.select("source", mass.alias("mass")))
-    return of_hosts(unknown, sources)
+    pairs = materialize(host_sets(lines))
+    known = malware.select(F.col("url").alias("host"), F.lit(True).alias("known")).distinct()
+    hosts = materialize(fingerprints(pairs, "host", "source").join(known, "host", "left"))
+    followed = measured(representatives(hosts, "host"))
+    edges = materialize(skew_join(pairs, followed.drop(*FINGERPRINT), ["host"]))
+
+    is_unknown = F.col("known").isNull()
+    feeds = edges.groupBy("source").agg(
+        F.sum("twins").alias("hosts"), total(F.when(~is_unknown, F.col("twins"))).alias("mass")
+    )
+    risks = _pass_back_and_forth(edges.where(is_unknown), feeds, passes)
+    by_fingerprint = materialize(followed.join(risks, "host").select(*FINGERPRINT, "risk"))
+    scored = skew_join(hosts.where(is_unknown), by_fingerprint, FINGERPRINT)
+    return scored.select("host", F.col("members").alias("source_count"), "risk")
+
+
+def _pass_back_and_forth(edges: DataFrame, feeds: DataFrame, passes: int) -> DataFrame:
+    """The risk of the hosts in ``edges``. ``feeds`` has each source's size and its known risk.
+
+    All passes form one plan, so Spark shuffles the edges once for each key and reuses them.
+    """
+    hot = {key: find_hot_keys(edges, [key]) for key in ("source", "host")}
+
+    def along_edges(risks: DataFrame, key: str) -> DataFrame:
+        return salted_join(edges, risks, [key], "inner", hot[key], F.xxhash64("source", "host"))
+
+    masses = feeds
+    for _ in range(passes):
+        sources = masses.groupBy("source").agg((F.sum("mass") / F.sum("hosts")).alias("risk"))
+        hosts = along_edges(sources, "source").groupBy("host").agg(F.avg("risk").alias("risk"))
+        carried = (F.col("twins") * F.col("risk")).alias("mass")
+        masses = union_all([feeds, along_edges(hosts, "host").select("source", carried)])
+    return hosts
 
 
 def malware_risk_spread(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:

@@ -94,6 +94,7 @@ class Target:
 
     ``derive(*columns)`` turns those columns of a row of any of ``lakes`` into the table's columns
     other than the stamp. ``foreign_keys`` pairs key columns with the mappings that they point to.
+    A load of a target that is not ``incremental`` takes all lake rows, whatever its watermark.
     """
 
     table: Table
@@ -101,6 +102,7 @@ class Target:
     columns: tuple[str, ...]
     derive: Callable[..., list[Column]]
     foreign_keys: tuple[tuple[str, Table], ...] = ()
+    incremental: bool = True
 
     @property
     def is_repetitive(self) -> bool:

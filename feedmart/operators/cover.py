@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import bit
-from feedmart.operators.incremental import delete_matching
+from feedmart.operators.skew import measured, skew_join
 
 # The sources weighed in one pass. Their overlaps come back as at most 2 ** SHORTLIST counts.
 SHORTLIST = 16
@@ -33,8 +33,8 @@ def greedy_cover(pairs: DataFrame, picks: int) -> list[Pick]:
     true next choice. When none does, the gains of all sources are counted again.
     """
     chosen: list[Pick] = []
-    uncovered = pairs
     while len(chosen) < picks:
+        uncovered = _uncovered(pairs, chosen)
         gains = uncovered.groupBy("source").count().orderBy(F.desc("count"), "source")
         best = [Pick(*row) for row in gains.take(SHORTLIST + 1)]
         if not best:
@@ -42,11 +42,16 @@ def greedy_cover(pairs: DataFrame, picks: int) -> list[Pick]:
         shortlist = [pick.source for pick in best[:SHORTLIST]]
         rival = best[SHORTLIST] if len(best) > SHORTLIST else None
         chosen += _certain_picks(shortlist, _overlaps(uncovered, shortlist), rival)
-        covered = pairs.where(F.col("source").isin([pick.source for pick in chosen]))
-        uncovered = delete_matching(pairs, covered, ["host"])
     return chosen[:picks]
 
 
+def _uncovered(pairs: DataFrame, chosen: Sequence[Pick]) -> DataFrame:
+    if not chosen:
+        return pairs
+    covered = pairs.where(F.col("source").isin([pick.source for pick in chosen])).select("host")
+    return measured(skew_join(pairs, measured(covered.distinct()), ["host"], "left_anti"))
+
+
 def _overlaps(pairs: DataFrame, shortlist: Sequence[str]) -> dict[int, int]:
     """Per combination of shortlisted sources, as a bit mask, the hosts that just those list."""
     place = F.array_position(F.lit(list(shortlist)), F.col("source")) - 1

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmart.model import STAMP, Table
 from feedmart.operators.counting import line_bits, line_word
 from feedmart.operators.frames import Tables, union_all, union_labelled
+from feedmart.operators.incremental import stamped
 from feedmart.operators.skew import measured, skew_join
 from feedmart.scratch import materialize
 
@@ -71,18 +72,18 @@ class Ledger:
         """The lake table after the run: one new row per arriving record, all others unchanged.
 
         The ledger itself gives nearly all of it. Only a record that is stored repeatedly and did
-        not arrive has to be looked up, so that its copies keep their own stamps.
+        not arrive has to be looked up, so that its copies keep their own stamps. New and old rows
+        get separate tasks and so separate files, which lets a watermark filter skip the old ones.
         """
         records = self.records.where(F.col("table_name") == lake.name)
         arrived = F.col("first_pos").isNotNull()
-        one_row = arrived | (F.col("copies") == 1)
-        stamp = F.when(arrived, F.lit(run_ts)).otherwise(F.col(STAMP))
+        fresh = stamped(records.where(arrived), run_ts)
+        single = records.where(~arrived & (F.col("copies") == 1))
         # Structs, unlike their fields, are equal when the same parts are null.
         record = F.struct(*lake.key).alias("record")
-        repeated = measured(records.where(~one_row).select(record))
+        repeated = measured(records.where(~arrived & (F.col("copies") > 1)).select(record))
         copies = skew_join(self.lakes[lake].select("*", record), repeated, ["record"], "left_semi")
-        singles = records.where(one_row).select(*lake.key, stamp.alias(STAMP))
-        return singles.unionByName(copies.drop("record"))
+        return union_all(rows.select(lake.columns) for rows in (fresh, single, copies))
 
     def movements(self) -> DataFrame:
         """Per manifest ``position``, its table's ``growth`` and its feed's ``accepted`` records."""

@@ -73,24 +73,34 @@ def route(downloads: DataFrame, feeds: DataFrame, keys_from: DataFrame | None =
     return skew_join(downloads, feeds, ["source"], keys_from=keys_from)
 
 
-def parse_records(lines: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
-    """Replace the ``line`` of routed rows by the fields of their table, in one pass for all tables.
+def tokenize(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by the tokens ``_address`` and ``_host``; drop lines without a record."""
+    source, line = F.col("source"), F.col("line")
+    return (
+        lines.withColumn("_host", once(listed_host(source, line)))
+        .where(F.col("_host") != "")
+        .withColumn("_address", once(listed_address(source, line)))
+        .drop("line")
+    )
+
+
+def fields_of(lake: Table) -> dict[str, Column]:
+    """The record that a tokenized line gives to a lake table."""
+    values = bind_fields(F.col("_address"), F.col("_host"), len(lake.key))
+    return dict(zip(lake.key, values, strict=True))
 
-    Lines without a record are dropped. A field that the row's table lacks is null.
+
+def bind_records(routed: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
+    """Replace the tokens of routed rows by the fields of their table, for all tables at once.
+
+    A field that the row's table lacks is null.
     """
-    source, line, address, host = map(F.col, ("source", "line", "_address", "_host"))
     by_table = defaultdict(dict)
     for lake in model.lakes:
-        for column, value in zip(lake.key, bind_fields(address, host, len(lake.key)), strict=True):
+        for column, value in fields_of(lake).items():
             by_table[column][lake.name] = value
     fields = {column: choose(F.col("table_name"), values) for column, values in by_table.items()}
-    return (
-        lines.withColumn("_host", once(listed_host(source, line)))
-        .where(host != "")
-        .withColumn("_address", once(listed_address(source, line)))
-        .withColumns(fields)
-        .drop("line", "_address", "_host")
-    )
+    return routed.withColumns(fields).drop("_address", "_host")
 
 
 def field_limits(model: Model = BLOCKLISTS) -> dict[str, Column]:
@@ -110,13 +120,13 @@ def response_records(
 ) -> DataFrame:
     """The records in whole downloaded bodies, with the feed's columns and ``too_long``."""
     bodies = route(delivered(responses, "body").select("source", "body"), feeds, responses)
-    return screen_lengths(parse_records(split_bodies(bodies), model), field_limits(model))
+    return screen_lengths(bind_records(tokenize(split_bodies(bodies)), model), field_limits(model))
 
 
 def archive_records(lines: DataFrame, feeds: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     """The records in archived lines, with the line's and the feed's columns and ``too_long``."""
-    routed = route(delivered(lines, "line"), feeds, lines)
-    return screen_lengths(parse_records(routed, model), field_limits(model))
+    routed = route(tokenize(delivered(lines, "line")), feeds, lines)
+    return screen_lengths(bind_records(routed, model), field_limits(model))
 
 
 def accepted(records: DataFrame, lake: Table) -> DataFrame:

@@ -1,14 +1,14 @@
 """Finding exactly those sources whose sets of hosts are similar, without comparing them all.
 
-Similarity is the hosts in both sets divided by the hosts in either. Four things keep the work
-close to the size of the input plus the answer:
-
-* sources with equal sets are compared once, through their smallest member, the leader;
-* hosts that exactly the same sources list are handled as one host with a weight;
-* two sets meet only at a host that is rare in both (prefix and position filtering, after Xiao
-  et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so that a host like
-  ``localhost`` counts in every similarity but hardly ever proposes a pair;
-* a host at which many sets do meet is spread over many tasks.
+Similarity is the hosts in both sets divided by the hosts in either. Put all hosts in order, the
+rare ones first. Two similar sets must then share a host early on, since too few would remain
+otherwise. So sets *meet* only at their first hosts, and only sets that meet are compared. This is
+prefix and position filtering, after Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection" (2008). A host like ``localhost`` counts in every similarity, but hardly ever causes a
+meeting.
+
+Twins cut the work further. Sources with equal sets are compared through one *leader*, and hosts
+with equal sources stand in as one host with a *weight*.
 """
 
 from __future__ import annotations
@@ -21,63 +21,30 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.components import connected_components
 from feedmart.operators.skew import block_join, measured, skew_join
+from feedmart.operators.twins import FINGERPRINT, fingerprints, representatives
 from feedmart.scratch import materialize
 from feedmart.session import JobPool
 
-FINGERPRINT = ("members", "digest_1", "digest_2")
-
-# Hosts of one frequency are split into this many tiers, which sharpens the position filter.
+# Hosts are ordered by tier. Those of one frequency are spread over this many tiers.
 TIERS_PER_FREQUENCY = 16
 
 # Where more sets than this meet at a host, families are linked through one of them first.
 CROWD = 64
 
-
-def fingerprints(pairs: DataFrame, owner: str, member: str) -> DataFrame:
-    """Per ``owner``, the count and a 128-bit digest of its distinct members, in any order."""
-    digests = (F.bit_xor(F.xxhash64(F.lit(name), member)).alias(name) for name in FINGERPRINT[1:])
-    return pairs.groupBy(owner).agg(F.count("*").alias("members"), *digests)
-
-
-def host_classes(pairs: DataFrame) -> DataFrame:
-    """One ``host`` for each group of hosts that the same sources list.
-
-    ``weight`` is the size of the group and ``frequency`` the number of those sources.
-    """
-    return (
-        fingerprints(pairs, "host", "source")
-        .groupBy(*FINGERPRINT)
-        .agg(F.min("host").alias("host"), F.count("*").alias("weight"))
-        .select("host", "weight", F.col("members").alias("frequency"))
-    )
-
-
-def expand_leaders(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Turn pairs of leaders ``source_a``, ``source_b`` into pairs of the sources that they lead.
-
-    A leader paired with itself gives the pairs among its own sources. ``sources`` has ``source``,
-    ``leader`` and ``copies``. The result adds ``swapped`` where the order of the two was reversed.
-    """
-    first = sources.select(F.col("leader").alias("source_a"), F.col("source").alias("a"), "copies")
-    second = sources.select(F.col("leader").alias("source_b"), F.col("source").alias("b"), "copies")
-    for side, members in (("source_a", first), ("source_b", second)):
-        sized = pairs.withColumn("copies", F.col(side.replace("source", "copies")))
-        pairs = block_join(members, sized, [side], "copies").drop("copies")
-    a, b = F.col("a"), F.col("b")
-    return (
-        pairs.where((F.col("source_a") != F.col("source_b")) | (a < b))
-        .withColumns({"source_a": F.least(a, b), "source_b": F.greatest(a, b), "swapped": a > b})
-        .drop("a", "b", "copies_a", "copies_b")
-    )
+# What describes a set in a pair. Size comes first, so that the smaller of two sets sorts first.
+_SET = ("hosts", "source", "twins")
+_MEMBER = (*_SET, "remaining")
 
 
 @dataclass(frozen=True)
 class SetIndex:
     """Host sets prepared for comparison at one threshold.
 
-    ``sources`` has each ``source`` with its ``leader``, the ``copies`` of its set and its number
-    of ``hosts``. ``members`` has the weighted hosts that each leader shares with another source;
-    ``remaining`` is the weight of those that are at least as common as the row's own.
+    Attributes:
+        sources: each ``source`` with its number of ``hosts``, its ``leader``, and the number of
+            ``twins`` that the leader stands for.
+        members: for each leader, the weighted hosts that it shares with any other source, with
+            their ``frequency``. ``remaining`` is the weight in this tier and all later ones.
     """
 
     sources: DataFrame
@@ -90,45 +57,19 @@ class SetIndex:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
         pairs = materialize(pairs)
-        shared = host_classes(pairs).where(F.col("frequency") > 1)
-        tier = F.col("frequency") * TIERS_PER_FREQUENCY + F.pmod(
-            F.xxhash64("host"), F.lit(TIERS_PER_FREQUENCY)
-        )
         with JobPool(pairs.sparkSession) as pool:
-            sources, weighted = pool.map(
-                materialize,
-                [_leaders(pairs), skew_join(pairs, shared, ["host"]).withColumn("tier", tier)],
-            )
-
-        # The window runs over a source's tiers, not its hosts, so it is short even for a huge feed.
-        common_first = Window.partitionBy("source").orderBy(F.desc("tier"))
-        leaders = sources.where(F.col("source") == F.col("leader")).drop("leader")
-        tiers = (
-            weighted.groupBy("source", "tier")
-            .agg(F.sum("weight").alias("weight"))
-            .select("source", "tier", F.sum("weight").over(common_first).alias("remaining"))
-            .join(leaders, "source")
-        )
-        members = materialize(skew_join(weighted, tiers, ["source", "tier"]).drop("tier"))
-        return cls(sources, members, Fraction(threshold).limit_denominator(1_000_000))
+            sources, weighted = pool.submit(_with_leaders, pairs), pool.submit(_weighted, pairs)
+        members = _with_remaining(weighted.result(), sources.result())
+        return cls(sources.result(), members, Fraction(threshold).limit_denominator(1_000_000))
 
     def similar_pairs(self) -> DataFrame:
         """All pairs of sources at or above the threshold, with their sizes and ``shared_hosts``."""
-        smaller, larger = self._prefixes()
-        between = materialize(self._verify(block_join(smaller, larger, ["host"], "frequency")))
-        mirrored = self.sources.where((F.col("source") == F.col("leader")) & (F.col("copies") > 1))
+        between = materialize(self._compare(_meetings(*self._prefixes())))
+        mirrored = self.sources.where(_is_leader() & (F.col("twins") > 1))
         within = mirrored.select(
-            *(F.col(name).alias(f"{name}_{side}") for name in _SET_COLUMNS for side in "ab"),
-            F.col("hosts").alias("shared_hosts"),
-        )
-        swapped, hosts_a, hosts_b = F.col("swapped"), F.col("hosts_a"), F.col("hosts_b")
-        return expand_leaders(between.unionByName(within), self.sources).select(
-            "source_a",
-            "source_b",
-            F.when(swapped, hosts_b).otherwise(hosts_a).alias("hosts_a"),
-            F.when(swapped, hosts_a).otherwise(hosts_b).alias("hosts_b"),
-            "shared_hosts",
+            *_as_side("a", _SET), *_as_side("b", _SET), F.col("hosts").alias("shared_hosts")
         )
+        return _expand_leaders(between.unionByName(within), self.sources)
 
     def families(self) -> DataFrame:
         """Each ``source`` with its ``family``: the smallest source that a chain of pairs leads to.
@@ -138,18 +79,15 @@ class SetIndex:
         great many near copies cost about one comparison each.
         """
         smaller, larger = self._prefixes()
-        anchors = measured(
-            larger.groupBy("host")
-            .agg(F.count("*").alias("sets"), F.min(F.struct(*_side("b"))).alias("anchor"))
-            .where(F.col("sets") > CROWD)
-            .select("host", "anchor.*")
-        )
+        anchor = F.min(F.struct(*_names("b", _MEMBER))).alias("anchor")
+        crowds = larger.groupBy("host").agg(F.count("*").alias("sets"), anchor)
+        anchors = measured(crowds.where(F.col("sets") > CROWD).select("host", "anchor.*"))
         if anchors.isEmpty():
-            links = self._links(block_join(smaller, larger, ["host"], "frequency"))
+            links = self._links(_meetings(smaller, larger))
         else:
-            everyone = larger.withColumnsRenamed(dict(zip(_side("b"), _side("a"), strict=True)))
+            everyone = larger.toDF(*smaller.columns)
             known = connected_components(self._links(skew_join(everyone, anchors, ["host"])))
-            links = known.union(self._links(_strangers(smaller, larger, known)))
+            links = known.union(self._links(_meetings_of_strangers(smaller, larger, known)))
         roots = connected_components(links).withColumnRenamed("node", "leader")
         joined = skew_join(self.sources, roots, ["leader"], "left")
         return joined.select("source", F.coalesce("root", "leader").alias("family"))
@@ -160,67 +98,76 @@ class SetIndex:
         return shared * self.threshold.denominator >= either * self.threshold.numerator
 
     def _prefixes(self) -> tuple[DataFrame, DataFrame]:
-        """The members that can be the rarest host shared with a larger set, and with any set."""
+        """The members that can be a pair's first shared host, in its smaller and its larger set."""
         remaining, hosts = F.col("remaining"), F.col("hosts")
 
-        def prefix(side: str, partner_size: Column) -> DataFrame:
-            rows = self.members.where(self._reaches(remaining, hosts, partner_size))
-            names = dict(zip(_MEMBER_COLUMNS, _side(side), strict=True))
-            return rows.select("host", "frequency", *names).withColumnsRenamed(names)
+        def prefix(side: str, least_partner_size: Column) -> DataFrame:
+            rows = self.members.where(self._reaches(remaining, hosts, least_partner_size))
+            return rows.select("host", "frequency", *_as_side(side, _MEMBER))
 
         return prefix("a", hosts), prefix("b", remaining)
 
-    def _verify(self, meetings: DataFrame) -> DataFrame:
-        """Count what the sets of each promising meeting share, and keep the similar pairs."""
+    def _compare(self, meetings: DataFrame) -> DataFrame:
+        """Count what the sets of each promising meeting share, and keep the similar pairs.
+
+        The hosts of the smaller set are looked up in the larger one.
+        """
         hosts_a, hosts_b = F.col("hosts_a"), F.col("hosts_b")
-        a, b = (
-            F.struct(*(F.col(f"{name}_{side}").alias(name) for name in _SET_COLUMNS))
-            for side in "ab"
-        )
-        pair = [f"{name}_{side}" for side in "ab" for name in _SET_COLUMNS]
         candidates = materialize(
             meetings.where(F.col("source_a") != F.col("source_b"))
             .where(self._reaches(F.least("remaining_a", "remaining_b"), hosts_a, hosts_b))
-            .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-            .select("a.*", "b.*")
-            .toDF(*pair)
+            .select(*_sorted_sides(_SET))
             .distinct()
         )
-        of_a = self.members.select(
-            F.col("source").alias("source_a"), F.col("hosts").alias("hosts_a"), "host", "weight"
-        )
-        of_b = self.members.select(F.col("source").alias("source_b"), "host")
+        of_a = self.members.select(*_as_side("a", ("source", "hosts")), "host", "weight")
+        of_b = self.members.select(*_as_side("b", ("source",)), "host")
         return (
             block_join(of_a, candidates, ["source_a"], "hosts_a")
             .join(of_b, ["source_b", "host"], "left_semi")
-            .groupBy(*pair)
+            .groupBy(candidates.columns)
             .agg(F.sum("weight").alias("shared_hosts"))
             .where(self._reaches(F.col("shared_hosts"), hosts_a, hosts_b))
         )
 
     def _links(self, meetings: DataFrame) -> DataFrame:
-        return self._verify(meetings).select("source_a", "source_b")
+        return self._compare(meetings).select("source_a", "source_b")
 
 
-# Size comes first, so that of two sets the smaller one sorts first and is the one looked up.
-_SET_COLUMNS = ("hosts", "source", "copies")
-_MEMBER_COLUMNS = (*_SET_COLUMNS, "remaining")
+def _with_leaders(pairs: DataFrame) -> DataFrame:
+    sets = measured(fingerprints(pairs, "source", "host"))
+    leaders = representatives(sets, "source").withColumnRenamed("source", "leader")
+    joined = skew_join(sets, leaders, FINGERPRINT)
+    return materialize(joined.select("source", "leader", "twins", F.col("members").alias("hosts")))
+
+
+def _weighted(pairs: DataFrame) -> DataFrame:
+    """The pairs of one host for each group of twins. A host in one set only can never be shared."""
+    frequency = F.col("members")
+    tier = frequency * TIERS_PER_FREQUENCY + F.pmod(F.xxhash64("host"), F.lit(TIERS_PER_FREQUENCY))
+    shared = fingerprints(pairs, "host", "source").where(frequency > 1)
+    hosts = representatives(shared, "host").select(
+        "host", F.col("twins").alias("weight"), frequency.alias("frequency"), tier.alias("tier")
+    )
+    return materialize(skew_join(pairs, measured(hosts), ["host"]))
 
 
-def _side(side: str) -> list[str]:
-    return [f"{name}_{side}" for name in _MEMBER_COLUMNS]
+def _with_remaining(weighted: DataFrame, sources: DataFrame) -> DataFrame:
+    # The window runs over a source's tiers, not its hosts, so it is short even for a huge feed.
+    last_first = Window.partitionBy("source").orderBy(F.desc("tier"))
+    tiers = (
+        weighted.groupBy("source", "tier")
+        .agg(F.sum("weight").alias("weight"))
+        .select("source", "tier", F.sum("weight").over(last_first).alias("remaining"))
+        .join(sources.where(_is_leader()).drop("leader"), "source")
+    )
+    return materialize(skew_join(weighted, tiers, ["source", "tier"]).drop("tier"))
 
 
-def _leaders(pairs: DataFrame) -> DataFrame:
-    sets = measured(fingerprints(pairs, "source", "host"))
-    groups = sets.groupBy(*FINGERPRINT).agg(
-        F.min("source").alias("leader"), F.count("*").alias("copies")
-    )
-    joined = skew_join(sets, groups, FINGERPRINT)
-    return joined.select("source", "leader", "copies", F.col("members").alias("hosts"))
+def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    return block_join(smaller, larger, ["host"], "frequency")
 
 
-def _strangers(smaller: DataFrame, larger: DataFrame, known: DataFrame) -> DataFrame:
+def _meetings_of_strangers(smaller: DataFrame, larger: DataFrame, known: DataFrame) -> DataFrame:
     """The meetings of sets from different ``known`` families, found without forming the others."""
 
     def labelled(rows: DataFrame, side: str) -> DataFrame:
@@ -229,7 +176,37 @@ def _strangers(smaller: DataFrame, larger: DataFrame, known: DataFrame) -> DataF
         return joined.withColumn(f"family_{side}", F.coalesce("root", source)).drop("root")
 
     larger = materialize(labelled(larger, "b"))
-    present = larger.select("host", "frequency", "family_b").distinct()
-    visits = block_join(labelled(smaller, "a"), present, ["host"], "frequency")
+    families_present = larger.select("host", "frequency", "family_b").distinct()
+    visits = _meetings(labelled(smaller, "a"), families_present)
     visits = visits.where(F.col("family_a") != F.col("family_b"))
     return block_join(visits, larger, ["host", "family_b"], "frequency")
+
+
+def _expand_leaders(pairs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into pairs of their twins. A leader may be paired with itself."""
+    pairs = pairs.withColumnsRenamed({"source_a": "leader_a", "source_b": "leader_b"})
+    for side in "ab":
+        twins = sources.select(*_as_side(side, ("leader", "source", "twins")))
+        pairs = block_join(twins, pairs, [f"leader_{side}"], f"twins_{side}")
+    is_once = (F.col("leader_a") != F.col("leader_b")) | (F.col("source_a") < F.col("source_b"))
+    ordered = pairs.where(is_once).select(*_sorted_sides(("source", "hosts")), "shared_hosts")
+    return ordered.select("source_a", "source_b", "hosts_a", "hosts_b", "shared_hosts")
+
+
+def _is_leader() -> Column:
+    return F.col("source") == F.col("leader")
+
+
+def _names(side: str, columns: tuple[str, ...]) -> list[str]:
+    return [f"{column}_{side}" for column in columns]
+
+
+def _as_side(side: str, columns: tuple[str, ...]) -> list[Column]:
+    return [F.col(column).alias(f"{column}_{side}") for column in columns]
+
+
+def _sorted_sides(columns: tuple[str, ...]) -> list[Column]:
+    """These columns of both sides, swapped where needed so that side ``a`` sorts first by them."""
+    a, b = (F.struct(*(F.col(f"{name}_{side}").alias(name) for name in columns)) for side in "ab")
+    sides = {"a": F.least(a, b), "b": F.greatest(a, b)}
+    return [sides[side][name].alias(f"{name}_{side}") for side in sides for name in columns]

@@ -72,17 +72,23 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: HotKeys,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Shuffle join that spreads the rows of each hot key and copies its ``lookup`` rows to match.
 
-    A row's salt is the number of its input partition. That also separates identical rows and,
-    unlike a random salt, comes out the same when a lost task runs again.
+    By default a row's ``salt`` is the number of its input partition. That also separates identical
+    rows and, unlike a random salt, comes out the same when a lost task runs again.
     """
     if not hot.hashes:
         return rows.join(lookup, list(on), how)
     parts = F.when(hot.contains(on), hot.salts).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), parts))
+    salt = F.spark_partition_id() if salt is None else salt
+    spread = rows.withColumn("_salt", F.pmod(salt, parts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
@@ -106,6 +112,14 @@ def skew_join(
     return salted_join(rows, lookup, on, how, hot)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not ``wanted``, if that takes no shuffle; otherwise keep all.
+
+    It is a shortcut ahead of an aggregation whose unwanted groups are dropped later anyway.
+    """
+    return rows.join(F.broadcast(wanted), list(on), "left_semi") if is_small(wanted) else rows
+
+
 def block_join(split: DataFrame, copied: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     """Inner join of keys that may have many rows on both sides, so that the output dwarfs them.
 

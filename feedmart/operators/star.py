@@ -32,7 +32,7 @@ def keyed(target: Target, values: DataFrame) -> DataFrame:
 
 def delta(target: Target, tables: Tables) -> DataFrame:
     """What the target's next load takes: the lake rows since its own latest stamp, keyed."""
-    watermark = high_watermark(tables[target.table])
+    watermark = high_watermark(tables[target.table]) if target.incremental else None
     values = since(lake_values(target, tables), watermark).drop(STAMP)
     if target.is_repetitive:
         values = values.distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from itertools import zip_longest
 
@@ -112,6 +113,25 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
             warehouse.load_targets(store, run_ts, model.targets, orphans)
 
 
+def introduce(
+    store: Store,
+    kind: RecordType,
+    manifest: DataFrame,
+    responses: DataFrame,
+    run_ts: datetime,
+    model: Model = BLOCKLISTS,
+) -> None:
+    """Load the feeds of one more kind of list into an installation of ``model``, and no others."""
+    addition = Model((kind,))
+    lake.load_responses(store, manifest, responses, run_ts, addition)
+    # The load moves the watermark of a shared mapping, which must therefore be up to date first.
+    for shared in model.mappings:
+        if shared.table in addition.warehouse and all(map(store.has, shared.lakes)):
+            warehouse.load_targets(store, run_ts, [shared])
+    whole = [replace(target, incremental=False) for target in addition.targets]
+    warehouse.load_targets(store, run_ts, whole, Orphans.REFUSE)
+
+
 def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each named table, the number of rows that carry each stamp."""
     stamps = union_labelled({name: rows.select(STAMP) for name, rows in tables.items()})
@@ -184,11 +204,7 @@ def add_record_type(
     known = store.read(URL_MAPPING.table).select(
         F.col("hash_key").alias("hash_key_url"), F.lit(True).alias("was_known")
     )
-    lake.load_responses(store, *_downloads(spark, data_dir), run_ts, Model((PHISHING,)))
-    # The load moves the mapping's watermark, so it must take from every lake table in the store.
-    present = [kind for kind in BLOCKLISTS.record_types if store.has(kind.lake)]
-    url_mapping = Model((*present, PHISHING)).mapping("url")
-    warehouse.load_targets(store, run_ts, [url_mapping, PHISHING.fact], Orphans.REFUSE)
+    introduce(store, PHISHING, *_downloads(spark, data_dir), run_ts)
 
     urls = store.read(URL_MAPPING.table).select(F.col("hash_key").alias("hash_key_url"), "url")
     return (

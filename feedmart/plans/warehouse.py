@@ -138,7 +138,8 @@ def warehouse_load_audit(
 ) -> DataFrame:
     """Load the warehouse and return each table's resulting size and the time that it took."""
     store = _load_folder(spark, data_dir, location, run_ts)
-    return store.read(WAREHOUSE_AUDIT).where(F.col(STAMP) == F.lit(run_ts))
+    steps = audit.warehouse_steps(store.read(WAREHOUSE_AUDIT)).where(F.col(STAMP) == F.lit(run_ts))
+    return steps.where(F.col("table_name").isin([table.name for table in BLOCKLISTS.warehouse]))
 
 
 def rebuild_warehouse(

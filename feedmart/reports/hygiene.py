@@ -20,7 +20,7 @@ from feedmart.functions.hosts import (
 )
 from feedmart.functions.keys import null_to_blank
 from feedmart.model import ADS, MALWARE, STAMP
-from feedmart.operators.skew import measured, skew_join
+from feedmart.operators.skew import measured, narrowed
 from feedmart.sources.dataset import read_lake, read_table
 
 
@@ -56,7 +56,7 @@ def find_redirects(lake: DataFrame) -> DataFrame:
         .agg(F.count_distinct("ip").alias("redirect_count"), F.min("ip").alias("first_redirect"))
     )
     listed = (
-        skew_join(named, redirects, ["url"], "left_semi")
+        narrowed(named, redirects, ["url"])
         .groupBy("url")
         .agg(
             F.bool_or(blocks & (F.col("table_name") == ADS.name)).alias("also_blocked"),

@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import total
-from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, Model, Target
+from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, Model, Table, Target
 from feedmart.operators.constraints import is_too_long, key_violations, orphan_keys, value_length
 from feedmart.operators.frames import Tables, union_labelled
 from feedmart.operators.incremental import high_watermark, is_pending, latest_stamp, since
-from feedmart.operators.records import archive_records, field_limits, listed_feeds
+from feedmart.operators.records import delivered, fields_of, listed_feeds, tokenize
+from feedmart.operators.skew import measured, skew_join
 from feedmart.operators.star import compare_keys, keyed, lake_values
 from feedmart.session import JobPool
 from feedmart.sources.dataset import read_table, read_tables
 
 
 def find_long_values(manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
-    """Each feed's distinct over-long values, with the lines that give them and their first run."""
-    records = archive_records(lines, listed_feeds(manifest, model), model).where("too_long")
-    fields = F.array(
-        *(
-            F.struct(
-                F.lit(column).alias("field"),
-                F.col(column).alias("value"),
-                is_too_long(column, limit).alias("violates"),
-            )
-            for column, limit in field_limits(model).items()
-        )
-    )
-    return (
-        records.select("table_name", "source", "run_ts", "line_no", F.inline(fields))
-        .where("violates")
-        .groupBy("table_name", "source", "field", "value")
+    """Each feed's distinct over-long values, with the lines that give them and their first run.
+
+    Every line is tried against every table first, so that only the few misfits meet the manifest.
+    """
+
+    def misfit(lake: Table, field: str) -> Column:
+        value = fields_of(lake)[field]
+        described = F.struct(F.lit(lake.name), F.lit(field), value)
+        return F.when(is_too_long(value, F.lit(lake.limits[field])), described)
+
+    misfits = [misfit(lake, field) for lake in model.lakes for field in lake.limits]
+    place = ["table_name", "source"]
+    long_values = measured(
+        tokenize(delivered(lines, "line"))
+        .where(F.coalesce(*misfits).isNotNull())
+        .select("*", F.inline(F.array(*misfits)).alias("table_name", "field", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*place, "field", "value")
         .agg(
             value_length("value").alias("value_length"),
             F.count_distinct("run_ts", "line_no").alias("line_count"),
             F.min("run_ts").alias("first_run"),
         )
     )
+    return skew_join(long_values, listed_feeds(manifest, model), place, "left_semi")
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:

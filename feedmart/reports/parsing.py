@@ -22,14 +22,15 @@ from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, FEED_RESPONSES
 from feedmart.operators.counting import count_lines_once
 from feedmart.operators.listings import listings
 from feedmart.operators.records import (
+    bind_records,
     delivered,
     is_declared,
     is_ok,
-    parse_records,
     route,
     split_bodies,
+    tokenize,
 )
-from feedmart.operators.skew import measured, skew_join
+from feedmart.operators.skew import measured, narrowed
 from feedmart.sources.dataset import read_table, read_tables
 
 LINE_CLASSES = ("blank", "comment", "rule", "plain")
@@ -38,8 +39,8 @@ LINE_CLASSES = ("blank", "comment", "rule", "plain")
 def trace_records(manifest: DataFrame, lines: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     """One record per manifest row and archived line; a redelivered line counts once."""
     distinct = delivered(lines, "line").select("source", "run_ts", "line_no", "line").distinct()
-    routed = route(distinct, manifest.where(is_declared(model)), keys_from=lines)
-    return parse_records(routed, model).select(
+    routed = route(tokenize(distinct), manifest.where(is_declared(model)), keys_from=lines)
+    return bind_records(routed, model).select(
         "source_pos", "run_ts", "line_no", "table_name", "source", *model.value_columns
     )
 
@@ -98,7 +99,7 @@ def feed_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_wrongly_blocked(lines: DataFrame) -> DataFrame:
     """The hosts of allow rules and commented-out rules, with the sources of each kind of listing.
 
-    Such hosts are few and cheap to find, so they are found first and no others are shuffled.
+    Such hosts are cheap to find. If they are few, no others are shuffled.
     """
     intent = F.col("intent")
     marked = lines.withColumn("intent", listing_intent(F.col("source"), F.col("line")))
@@ -107,7 +108,7 @@ def find_wrongly_blocked(lines: DataFrame) -> DataFrame:
         F.count_if(intent == kind) for kind in ("allow", "disabled", "block")
     )
     return (
-        skew_join(listings(marked, "source", intent), disputed, ["host"], "left_semi")
+        narrowed(listings(marked, "source", intent), disputed, ["host"])
         .distinct()
         .groupBy("host")
         .agg(

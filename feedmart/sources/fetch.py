@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -26,6 +27,8 @@ from feedmart.sources.store import Store
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A lost task downloads all of its feeds again, so it gets no more than about this many.
+FEEDS_PER_TASK = 2000
 TIMEOUT_SECONDS = 60
 TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
 
@@ -97,11 +100,12 @@ class Fetcher:
 
 def fetch(manifest: DataFrame, fetcher: Fetcher) -> DataFrame:
     """One response per distinct source. Every action on the result downloads again."""
-    schema = FEED_RESPONSES.struct
+    schema, cores = FEED_RESPONSES.struct, manifest.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(manifest.count() / FEEDS_PER_TASK))
     return (
         manifest.groupBy("source")
         .agg(F.min("source_pos").alias("response_id"))
-        .repartition(manifest.sparkSession.sparkContext.defaultParallelism, "response_id")
+        .repartition(tasks, "response_id")
         .mapInArrow(partial(fetcher.download_batches, schema=to_arrow_schema(schema)), schema)
     )
 

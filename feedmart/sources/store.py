@@ -87,7 +87,7 @@ class Store:
         self._stage_and_publish(self._stage_addition, additions)
 
     def unused(self) -> list[str]:
-        """The folders of all tables' superseded versions, for the operator's retention job."""
+        """The paths of all tables' superseded versions, for the operator's retention job."""
         pointers = self.files.paths(f"{self.root}/*/*/{POINTERS}")
         tables = (VersionedFolder(self.spark, path.removesuffix(POINTERS)) for path in pointers)
         return [path for table in tables for path in table.unused()]

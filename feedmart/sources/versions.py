@@ -71,21 +71,32 @@ class VersionedFolder:
         """The next version, with a new path to write to. ``extend`` keeps the present contents."""
         current = self.current() or Version(0, ())
         number = current.number + 1
-        path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/v{_numbered(number)}-{uuid.uuid4().hex[:12]}"
         return Version(number, (*current.paths, path) if extend else (path,))
 
     def publish(self, version: Version) -> None:
         """Make a draft the version that readers see."""
         entries = [path.removeprefix(f"{self.root}/") for path in version.paths]
+        pointer = f"{self._pointers}/{_numbered(version.number)}"
         try:
-            self._files.create_text(f"{self._pointers}/{version.number:012d}", json.dumps(entries))
+            self._files.create_text(pointer, json.dumps(entries))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while it was being written") from error
 
     def unused(self) -> list[str]:
-        """Subfolders of earlier versions and of their failed writes, for a retention job."""
+        """What earlier versions and their failed writes left behind, for a retention job."""
         current = self.published()
-        in_progress = f"v{current.number + 1:08d}"
-        names = (path.rpartition("/")[2] for path in self._files.paths(f"{self.root}/v[0-9]*"))
-        older = (f"{self.root}/{name}" for name in names if name < in_progress)
-        return [path for path in older if path not in current.paths]
+
+        def before(pattern: str, first_kept: str) -> list[str]:
+            folder = pattern.rpartition("/")[0]
+            names = (path.rpartition("/")[2] for path in self._files.paths(pattern))
+            return [f"{folder}/{name}" for name in names if name < first_kept]
+
+        contents = before(f"{self.root}/v[0-9]*", f"v{_numbered(current.number + 1)}")
+        pointers = before(f"{self._pointers}/[0-9]*", _numbered(current.number))
+        return [path for path in (*contents, *pointers) if path not in current.paths]
+
+
+def _numbered(number: int) -> str:
+    """A name that sorts like the number."""
+    return f"{number:010d}"

@@ -225,6 +225,14 @@ def test_a_new_record_type_and_warehouse_table_need_only_a_declaration(spark, st
     assert_rows(store.read(domains.table), [("spam.example", day(1))])
 
 
+@pytest.mark.parametrize("mapped_in", [day(1), day(9)])
+def test_a_new_kind_of_list_is_mapped_whole_and_makes_no_other_rows_late(spark, store, mapped_in):
+    mapped, waiting = (key("old"), "old", mapped_in), ("waiting", mapped_in)
+    fill(store, {URL_MAPPING.table: [mapped], MALWARE.lake: [waiting]})
+    etl.introduce(store, etl.PHISHING, *downloads(spark, ("phishing", "list", 200, "new")), day(5))
+    assert_rows(store.read(URL_MAPPING.table).select("url"), zip(["old", "waiting", "new"]))
+
+
 def test_creating_tables_again_never_replaces_their_rows(spark, tmp_path):
     location = str(tmp_path / "store")
     for url in ("first", "second"):

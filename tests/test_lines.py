@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.lines import listed_host
 from feedmart.model import ADS, BLOCKLISTS, MALWARE, Field, Model, RecordType
-from feedmart.operators.records import listed_feeds, parse_records, response_records, split_bodies
+from feedmart.operators.records import (
+    bind_records,
+    listed_feeds,
+    response_records,
+    split_bodies,
+    tokenize,
+)
 from tests.support import assert_rows, downloads, frame, key, tuples
 
 HOSTS, ADBLOCK = "https://lists.example/hosts", "https://lists.example/rules.txt"
@@ -49,7 +55,7 @@ CASES = [
 def parse(spark, kind, lines, model=BLOCKLISTS):
     """The record of each ``(source, line)`` that gives one."""
     rows = frame(spark, ROUTED, [(kind.name, source, line, line) for source, line in lines])
-    records = parse_records(rows, model).select("source", "text", *kind.lake.key)
+    records = bind_records(tokenize(rows), model).select("source", "text", *kind.lake.key)
     return {row[:2]: row[2:] for row in tuples(records)}
 
 

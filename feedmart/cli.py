@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     _add_output_options(sql)
     on_store("export", _export).add_argument("url", help="JDBC address")
+    on_store("import", _import).add_argument("url", help="JDBC address")
     on_store("unused", _list_unused)
 
     job = commands.add_parser("job", help="Run a single load, report, model, export or stream.")
@@ -151,9 +152,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy lake, warehouse and audit tables into a relational database."""
-    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     store = Store(spark, options.store)
-    export_tables(store.read_all(BLOCKLISTS.tables), Database(spark, options.url, login), store)
+    export_tables(store.read_all(BLOCKLISTS.tables), _database(spark, options), store)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the empty tables of an installation from those in a relational database."""
+    database = _database(spark, options)
+    etl.take_over(Store(spark, options.store), {t: database.read(t) for t in BLOCKLISTS.tables})
 
 
 def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -167,6 +173,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(options.job(spark, options.data_dir, **keywords), options)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+    return Database(spark, options.url, login)
+
+
 def _targets(spark: SparkSession, options: argparse.Namespace) -> Sequence[Target]:
     return read_targets(spark, options.tables) if options.tables else BLOCKLISTS.targets
 

@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     while True:
-        links = materialize(links.mapInArrow(_merge_batches, links.schema).distinct())
+        # Merging depends on the order of rows, so a task that runs again may give other links.
+        # They are written before any shuffle, which could mix the output of both attempts.
+        links = materialize(links.distinct().mapInArrow(_merge_batches, links.schema)).distinct()
         if _is_settled(links):
             return links
         links = _small_star(measured(_large_star(links)))

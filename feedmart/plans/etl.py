@@ -28,7 +28,7 @@ from feedmart.model import (
     Target,
 )
 from feedmart.operators.constraints import ConstraintError
-from feedmart.operators.frames import union_labelled
+from feedmart.operators.frames import Tables, union_labelled
 from feedmart.operators.listings import run_stamps
 from feedmart.operators.records import archive_records, is_declared, listed_feeds
 from feedmart.operators.star import look_up, spell_out
@@ -132,6 +132,15 @@ def introduce(
     warehouse.load_targets(store, run_ts, whole, Orphans.REFUSE)
 
 
+def take_over(store: Store, existing: Tables) -> None:
+    """Create the tables that are missing, and copy existing data into those that are empty."""
+    filled = {table for table in existing if store.has(table) and not store.read(table).isEmpty()}
+    for table in filled:
+        log.info("%s keeps the rows that it has", table.full_name)
+    store.create(existing)
+    store.replace({table: rows for table, rows in existing.items() if table not in filled})
+
+
 def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each named table, the number of rows that carry each stamp."""
     stamps = union_labelled({name: rows.select(STAMP) for name, rows in tables.items()})
@@ -230,9 +239,7 @@ def create_tables(
     prefix = f"feedmart_{uuid.uuid4().hex[:8]}_" if catalog_prefix is None else catalog_prefix
     store = Store(spark, output_folder(spark, location), prefix)
     tables = BLOCKLISTS.tables
-    empty = [table for table in tables if not store.has(table) or store.read(table).isEmpty()]
-    store.create(tables)
-    store.replace({t: spark.read.parquet(*table_paths(spark, data_dir, t)) for t in empty})
+    take_over(store, {t: spark.read.parquet(*table_paths(spark, data_dir, t)) for t in tables})
     store.create(tables)
     return union_labelled(
         {t.full_name: _column_counts(spark.table(store.catalog_name(t)), t) for t in tables}

@@ -59,13 +59,14 @@ def test_a_job_runs_on_the_store_with_its_own_options(root, capsys):
     assert capsys.readouterr().out.count(".example") == 2
 
 
-def test_all_tables_are_exported_to_a_database(spark, root):
+def test_all_tables_survive_the_way_through_a_database(spark, root, store):
     database = Database.embedded(spark)
     main(["export", root, database.url])
+    main(["import", store.root, database.url])
     for table in BLOCKLISTS.tables:
         stored = tuples(Store(spark, root).read(table))
         assert stored
-        assert_rows(database.read(table), stored)
+        assert_rows(store.read(table), stored)
 
 
 def test_unused_folders_hold_nothing_that_readers_see(spark, root, capsys):

@@ -145,6 +145,8 @@ def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the schemas datalake, dwh and quality."""
+    # No stream writes these folders directly, and Spark warns when it looks in several at once.
+    spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
     store = Store(spark, options.store, catalog_prefix="")
     store.create(filter(store.has, (*BLOCKLISTS.tables, REJECTED_RECORDS, ORPHAN_KEYS)))
     _deliver(spark.sql(options.statement), options)

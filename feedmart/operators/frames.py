@@ -35,9 +35,13 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors' cache for a block. A lost executor's share is computed again."""
+    """Keep rows in the executors' cache for a block. A lost executor's share is computed again.
+
+    They are computed at once, so that joins within the block know their true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

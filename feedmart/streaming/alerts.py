@@ -28,7 +28,8 @@ from feedmart.operators.skew import skew_join
 from feedmart.scratch import output_folder
 from feedmart.sources.dataset import read_table, stream_table
 from feedmart.sources.store import Store
-from feedmart.streaming.tables import DayLog, LiveTables, StreamJob, merge_greatest
+from feedmart.streaming.memory import Arrival, DayLog
+from feedmart.streaming.tables import LiveTables, StreamJob, merge_greatest
 
 MALVERTISING_GAP = timedelta(hours=1)
 
@@ -52,13 +53,7 @@ MALVERTISING = Table(
 MATCHES = Table(
     MONITORING,
     "matches",
-    (
-        Field("host"),
-        Field("run_ts", TIMESTAMP),
-        Field("table_name"),
-        Field("source"),
-        Field("batch", BIGINT),
-    ),
+    (Field("host"), Field("run_ts", TIMESTAMP), Field("table_name"), Field("source")),
 )
 SIGHTINGS = Table(MONITORING, "sightings", (*MATCHES.fields, Field("landed_at", TIMESTAMP)))
 
@@ -70,16 +65,16 @@ def new_hosts_job(store: Store, lines: DataFrame, url_mapping: DataFrame) -> Str
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(_earliest(batch)) as hosts:
-            # Once counted, a small batch is broadcast, and the mapping is scanned but not shuffled.
-            if hosts.count():
-                known = mapped.join(hosts, "host", "left_semi")
-                tables.apply({NEW_HOSTS: hosts.join(known, "host", "left_anti")})
+            # This way round, a small batch is broadcast and the large mapping is only scanned.
+            known = skew_join(mapped, hosts.select("host"), ["host"], "left_semi").distinct()
+            tables.apply({NEW_HOSTS: hosts.join(known, "host", "left_anti")})
 
     first = (F.col("run_ts").alias("first_run"), F.col("source").alias("first_source"))
     return StreamJob(tables, listings(lines, *first), handle)
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
+    # The second step has to sort. The first does not, and merges a feed's daily repeats.
     per_source = rows.groupBy("host", "first_source").agg(F.min("first_run").alias("first_run"))
     first = F.min(F.struct("first_run", "first_source")).alias("first")
     return per_source.groupBy("host").agg(first).select("host", "first.*")
@@ -116,35 +111,32 @@ def malvertising_job(store: Store, manifest: DataFrame, lines: DataFrame) -> Str
     its own landing times, however long ago those were, and recounts only the alerts that it hit.
     """
     tables = LiveTables(store, MALVERTISING.name, {MALVERTISING: merge_greatest})
-    sighted, matched = DayLog(tables, SIGHTINGS), DayLog(tables, MATCHES)
+    sighted, matched = DayLog(tables, SIGHTINGS, "landed_at"), DayLog(tables, MATCHES, "run_ts")
     feeds = listed_feeds(manifest).select("table_name", "source")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("long")
-        is_new = F.col("batch") == this_batch
-        span = sighted.append(route(batch, feeds).withColumn("batch", this_batch), "landed_at")
-        if not span.days:
+        arrival = sighted.append(route(batch, feeds), batch_id)
+        if not arrival.days:
             return
-        nearby = sighted.read(day + step for day in span.days for step in (-1, 0, 1)).where(
-            F.col("landed_at").between(span.first - MALVERTISING_GAP, span.last + MALVERTISING_GAP)
-        )
-        is_malware = F.col("table_name") == MALWARE.name
-        may_match = F.max(is_new) & F.max(is_malware) & ~F.min(is_malware)
-        hosts = nearby.groupBy("host").agg(may_match.alias("may_match")).where("may_match")
-        with cached(hosts) as contested:
-            if not contested.count():
-                return
-            relevant = skew_join(nearby.drop("batch"), contested, ["host"], "left_semi")
-            with cached(relevant):
-                matches = malvertising_matches(relevant).withColumn("batch", this_batch)
-                history = matched.read(matched.append(matches, "run_ts").days)
-        hit = history.where(is_new).select(*MALVERTISING.key).distinct()
-        touched = skew_join(history, hit, MALVERTISING.key, "left_semi")
-        tables.apply({MALVERTISING: _count_sides(touched.drop("batch").distinct())})
+        nearby = sighted.around(arrival, MALVERTISING_GAP)
+        with (
+            cached(_contested_hosts(nearby, arrival)) as hosts,
+            cached(skew_join(nearby.drop("batch"), hosts, ["host"], "left_semi")) as relevant,
+        ):
+            found = matched.append(malvertising_matches(relevant), batch_id)
+        with matched.groups_of(found, MALVERTISING.key) as touched:
+            tables.apply({MALVERTISING: _count_sides(touched.drop("batch").distinct())})
 
     return StreamJob(tables, listings(lines, "source", "run_ts", "landed_at"), handle)
 
 
+def _contested_hosts(sightings: DataFrame, arrival: Arrival) -> DataFrame:
+    """The hosts that have sightings on both sides, at least one of them new."""
+    is_malware = F.col("table_name") == MALWARE.name
+    contested = F.bool_or(arrival.is_new) & F.bool_or(is_malware) & F.bool_or(~is_malware)
+    return sightings.groupBy("host").agg(contested.alias("contested")).where("contested")
+
+
 def _count_sides(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*MALVERTISING.key).agg(
         F.count_if(F.col("table_name") == MALWARE.name).alias("malware_sources"),

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, REJECTED_RECORDS, STAMP, Model
+from feedmart.model import (
+    BLOCKLISTS,
+    FEED_LINES,
+    FEED_MANIFEST,
+    REJECTED_RECORDS,
+    STAMP,
+    Model,
+    Target,
+)
 from feedmart.operators.frames import Tables, cached, union_labelled
 from feedmart.operators.incremental import keep_greatest, since, upsert_latest
 from feedmart.operators.records import accepted, archive_records, listed_feeds
@@ -63,15 +71,16 @@ def warehouse_job(store: Store, lakes: Tables, model: Model = BLOCKLISTS) -> Str
     """
     tables = LiveTables(store, "warehouse", dict.fromkeys(model.warehouse, merge_greatest))
 
+    def changes(target: Target, arrived: Tables) -> DataFrame:
+        values = lake_values(target, arrived)
+        if target.is_repetitive:
+            values = keep_greatest(values, target.columns)
+        return keyed(target, values)
+
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch):
             arrived = {lake: batch.where(F.col("table_name") == lake.name) for lake in model.lakes}
-            tables.apply(
-                {
-                    t.table: keyed(t, keep_greatest(lake_values(t, arrived), t.columns))
-                    for t in model.targets
-                }
-            )
+            tables.apply({target.table: changes(target, arrived) for target in model.targets})
 
     stream = union_labelled({lake.name: since(lakes[lake], None) for lake in model.lakes})
     return StreamJob(tables, stream, handle)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
 from urllib.error import HTTPError
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import cloudpickle
 
 from feedmart.model import ADS, FEED_MANIFEST, MALWARE, URL_MAPPING
 from feedmart.reports.downloads import describe_downloads
@@ -89,6 +92,18 @@ def test_only_passing_failures_are_tried_again(statuses, tries, outcome):
     assert (len(requests), (answer["status"], answer["body"])) == (tries, outcome)
 
 
+def test_download_tasks_run_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).download('data:,text'))"
+    worker = subprocess.run(
+        [sys.executable, "-I", "-c", script],
+        input=cloudpickle.dumps(Fetcher()),
+        capture_output=True,
+        check=True,
+        cwd=tmp_path,
+    )
+    assert b"'status': 200, 'body': 'text'" in worker.stdout
+
+
 def test_a_refusal_is_an_answer_with_its_status(monkeypatch):
     def refuse(request, timeout):
         raise HTTPError(request.full_url, 403, "Forbidden", {}, None)

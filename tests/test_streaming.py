@@ -10,7 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmart.jobs import plain_sql
-from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, MALWARE, REJECTED_RECORDS, STAMP
+from feedmart.model import (
+    ADS,
+    BLOCKLISTS,
+    FEED_LINES,
+    FEED_MANIFEST,
+    MALWARE,
+    REJECTED_RECORDS,
+    STAMP,
+)
 from feedmart.operators.incremental import upsert_latest
 from feedmart.sources.dataset import flat_path, stream_table
 from feedmart.streaming import alerts, intake, loads
@@ -26,6 +34,7 @@ from tests.support import (
     fill,
     frame,
     run_sql,
+    write_folder,
 )
 
 STREAMED_TABLES = {
@@ -74,6 +83,12 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, tmp_path, monkeyp
     assert_same_rows(result.toArrow(), expected)
 
 
+@pytest.mark.parametrize("lines", [[None, "# nothing"], ["only.advertising.example"]])
+def test_a_batch_without_matches_raises_no_alert(spark, tmp_path, lines):
+    contents = {FEED_MANIFEST: [(0, ADS.name, "hosts")], FEED_LINES: archived("hosts", 1, lines)}
+    assert alerts.stream_malvertising_alerts(spark, write_folder(tmp_path, contents)).isEmpty()
+
+
 def test_changes_to_a_large_table_wait_beside_it_until_a_rewrite_pays(spark, store, monkeypatch):
     monkeypatch.setattr("feedmart.streaming.tables.FOLD_SHARE", 1e9)
     monkeypatch.setattr("feedmart.streaming.tables.MAX_WAITING_BATCHES", 2)

@@ -3,6 +3,7 @@
 The audit reports a table's size after each feed, as if feeds were loaded one after another. No
 loop is needed for that: a record changes the size only at the first manifest position that brings
 it, where it adds one row and takes away its stored copies. These changes are called movements.
+The stored rows make an opening movement, whose position is null and so sorts first.
 """
 
 from __future__ import annotations
@@ -29,17 +30,12 @@ class Ledger:
     Copies of a record and the rows of a huge feed are merged before the shuffle, so neither can
     overload a task.
 
-    Attributes:
-        records: one row per distinct record of either side, with the ``first_pos`` at which it
-            arrives, if it does, and with its stored ``copies`` and their stamp.
-        feeds: per ``last_pos`` of a feed that gave records, those ``accepted`` and ``rejected``.
-        rejects: the distinct over-long records of each ``source``.
+    ``entries`` has a row per distinct record of either side, a row per feed that gave records, and
+    a row per table for all of its stored rows.
     """
 
     lakes: Tables
-    records: DataFrame
-    feeds: DataFrame
-    rejects: DataFrame
+    entries: DataFrame
 
     @classmethod
     def tally(cls, records: DataFrame, lakes: Tables) -> Ledger:
@@ -61,12 +57,22 @@ class Ledger:
                 F.count_if(too_long).alias("rejected"),
             )
         )
-        return cls(
-            lakes,
-            records=entries.where(F.col("is_record") & source.isNull()),
-            feeds=entries.where(F.col("last_pos").isNotNull()),
-            rejects=entries.where(source.isNotNull()),
-        )
+        return cls(lakes, entries)
+
+    @property
+    def records(self) -> DataFrame:
+        """Each sound record, the ``first_pos`` at which it arrives, and its stored ``copies``."""
+        return self.entries.where(F.col("is_record") & F.col("source").isNull())
+
+    @property
+    def rejects(self) -> DataFrame:
+        """The distinct over-long records of each ``source``."""
+        return self.entries.where(F.col("source").isNotNull())
+
+    @property
+    def feeds(self) -> DataFrame:
+        """Per ``last_pos`` of a feed that gave records, those ``accepted`` and ``rejected``."""
+        return self.entries.where(F.col("last_pos").isNotNull())
 
     def upserted(self, lake: Table, run_ts: datetime) -> DataFrame:
         """The lake table after the run: one new row per arriving record, all others unchanged.
@@ -87,13 +93,13 @@ class Ledger:
 
     def movements(self) -> DataFrame:
         """Per manifest ``position``, its table's ``growth`` and its feed's ``accepted`` records."""
-        growth = self.records.where(F.col("first_pos").isNotNull()).select(
+        is_record, copies = F.col("is_record"), F.col("copies")
+        return self.entries.where(~is_record | (F.col("accepted") > 0)).select(
             "table_name",
-            F.col("first_pos").alias("position"),
-            (1 - F.col("copies")).alias("growth"),
+            F.coalesce("last_pos", "first_pos").alias("position"),
+            F.when(is_record, 1 - copies).otherwise(copies).alias("growth"),
+            F.when(~is_record, F.col("accepted")).alias("accepted"),
         )
-        intake = self.feeds.select("table_name", F.col("last_pos").alias("position"), "accepted")
-        return union_all([growth, intake])
 
 
 def archive_movements(records: DataFrame, lakes: Tables) -> DataFrame:
@@ -106,23 +112,20 @@ def archive_movements(records: DataFrame, lakes: Tables) -> DataFrame:
     by_lines = ["table_name", "run_ts", "last_pos", "word"]
     # Run and position as one number: unlike a struct, it lets Spark aggregate without sorting.
     turn = F.unix_micros("run_ts").cast("decimal(18)") * F.lit(Decimal(2**64)) + F.col("first_pos")
-    is_record = F.grouping("word") == 1
+    is_record, copies = F.grouping("word") == 1, F.count("stored")
     return (
         _beside_stored(arriving, lakes)
         .groupingSets([by_record, by_lines], *dict.fromkeys(by_record + by_lines))
         .agg(
-            F.min("run_ts").alias("run"),
+            is_record.alias("is_record"),
+            F.min("run_ts").alias(STAMP),
             F.min_by("first_pos", turn).alias("first_pos"),
-            F.when(is_record, 1 - F.count("stored")).alias("growth"),
+            F.when(is_record, 1 - copies).otherwise(copies).alias("growth"),
             F.when(~is_record, F.bit_count(line_bits(F.lit(True)))).alias("accepted"),
         )
-        .where(F.col("run").isNotNull())
-        .groupBy(
-            "table_name",
-            F.col("run").alias(STAMP),
-            F.coalesce("last_pos", "first_pos").alias("position"),
-        )
-        .agg(F.sum("growth").alias("growth"), F.sum("accepted").alias("accepted"))
+        .where(~F.col("is_record") | F.col(STAMP).isNotNull())
+        .withColumn("position", F.coalesce("last_pos", "first_pos"))
+        .select("table_name", STAMP, "position", "growth", "accepted")
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.functions.columns import total
 from feedmart.functions.measures import elapsed_minutes
 from feedmart.model import (
     BIGINT,
@@ -30,7 +29,7 @@ from feedmart.model import (
     Table,
 )
 from feedmart.operators.counting import running_total
-from feedmart.operators.frames import Tables, local_rows, union_all, union_labelled
+from feedmart.operators.frames import local_rows
 from feedmart.operators.incremental import stamped, upsert
 from feedmart.operators.ledger import Ledger, archive_movements
 from feedmart.operators.listings import run_stamps
@@ -41,9 +40,6 @@ from feedmart.sources.store import Store
 
 TIMING_COLUMNS = ("execution_time_min", "load_timestamp")
 
-# The stored rows count as a movement before all manifest positions.
-FIRST_POSITION = -(2**63)
-
 
 class Step(NamedTuple):
     """The completed load of one table."""
@@ -89,7 +85,7 @@ def record_lake_steps(
     store: Store, steps: Sequence[Step], feeds: DataFrame, ledger: Ledger, run_ts: datetime
 ) -> None:
     """Record the feeds of the lake tables that a run completed. They share their table's time."""
-    counts = _feed_counts(feeds, stamped(ledger.movements(), run_ts), ledger.lakes, [run_ts])
+    counts = _feed_counts(feeds, stamped(ledger.movements(), run_ts), [run_ts])
     one_row_per_table = F.broadcast(_timed(store.spark, steps))
     record(store, LAKE_AUDIT, counts.join(one_row_per_table, "table_name"), [run_ts])
 
@@ -115,9 +111,8 @@ def backfill(
     if not runs:
         return
     feeds = listed_feeds(manifest, model)
-    lakes = store.read_all(model.lakes)
-    movements = materialize(archive_movements(archive_records(lines, feeds, model), lakes))
-    counts = materialize(_feed_counts(feeds, movements, lakes, runs))
+    movements = archive_movements(archive_records(lines, feeds, model), store.read_all(model.lakes))
+    counts = materialize(_feed_counts(feeds, movements, runs))
     untimed = {name: F.lit(None).cast(LAKE_AUDIT.struct[name].dataType) for name in TIMING_COLUMNS}
     record(store, LAKE_AUDIT, counts.withColumns(untimed), runs)
 
@@ -143,35 +138,21 @@ def _in_stage(rows: DataFrame, stage: str, schema: str) -> DataFrame:
     return rows.withColumns({"stage": F.lit(stage), "schema": F.lit(schema)})
 
 
-def _feed_counts(
-    feeds: DataFrame, movements: DataFrame, lakes: Tables, runs: Sequence[datetime]
-) -> DataFrame:
+def _feed_counts(feeds: DataFrame, movements: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """Read off each feed's table size at its last position. Without records both counts are 0."""
-    sizes = {lake.name: rows.agg(F.count("*").alias("growth")) for lake, rows in lakes.items()}
-    opening = stamped(union_labelled(sizes), runs[0]).withColumn("position", F.lit(FIRST_POSITION))
+    place = ["table_name", STAMP, "position"]
+    positions = movements.groupBy(place).agg(
+        F.sum("growth").alias("growth"), F.sum("accepted").alias("inserting_row_count")
+    )
+    sizes = (
+        running_total(positions, F.col("growth"), ["table_name"], [STAMP, "position"])
+        .where(F.col("inserting_row_count") > 0)
+        .withColumnRenamed("running_total", "res_row_count")
+    )
     readings = feeds.select(
         "table_name",
         "source",
         F.col("last_pos").alias("position"),
         F.explode(F.lit(list(runs))).alias(STAMP),
     )
-    place = ["table_name", STAMP, "position"]
-    sums = (total("growth").alias("growth"), total("accepted").alias("accepted"))
-    positions = (
-        union_all([opening, movements.groupBy(place).agg(*sums), readings])
-        .groupBy(place)
-        .agg(*sums, F.max("source").alias("source"))
-    )
-    accepted = F.col("accepted")
-    counts = (
-        running_total(positions, F.col("growth"), ["table_name"], [STAMP, "position"])
-        .where(F.col("source").isNotNull())
-        .select(
-            STAMP,
-            "table_name",
-            "source",
-            accepted.alias("inserting_row_count"),
-            F.when(accepted > 0, F.col("running_total")).otherwise(0).alias("res_row_count"),
-        )
-    )
-    return _in_stage(counts, LAKE_STAGE, LAKE)
+    return _in_stage(readings.join(sizes, place, "left").fillna(0), LAKE_STAGE, LAKE)

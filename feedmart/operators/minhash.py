@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import once
+from feedmart.operators.pairs import as_side, is_leader, pair_twins, with_leaders
 from feedmart.operators.skew import block_join, measured, skew_join
 from feedmart.scratch import materialize
 
@@ -40,30 +42,40 @@ def summarize_sets(listings: DataFrame) -> DataFrame:
 def estimate_similar_pairs(listings: DataFrame, threshold: float, min_hosts: int) -> DataFrame:
     """The pairs of sources with ``min_hosts`` or more whose estimated similarity is high enough.
 
-    Only sources that agree in a band are compared, and each pair in its first such band alone.
+    Sources that agree in their whole signature are taken to be equal. Of the others, only those
+    that agree in a band are compared.
     """
-    sets = materialize(
-        summarize_sets(listings).where(F.theta_sketch_estimate("sketch") >= min_hosts)
+    large_enough = F.theta_sketch_estimate("sketch") >= min_hosts
+    summaries = materialize(summarize_sets(listings).where(large_enough))
+    sources = materialize(with_leaders(summaries, ["bands"]))
+    leaders = sources.where(is_leader())
+    pairs = _candidates(leaders)
+    for side in "ab":
+        sketches = leaders.select(as_side(side, ("source", "twins", "sketch")))
+        pairs = pairs.join(sketches, f"source_{side}")
+
+    # Both counts are taken from the union's sample of hosts, so its error cancels out.
+    either = F.theta_union("sketch_a", "sketch_b", SKETCH_PRECISION + 1)
+    both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), "either")
+    similarity = F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")
+    similar = (
+        pairs.withColumn("either", once(either))
+        .select("source_a", "source_b", "twins_a", "twins_b", once(similarity).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    entries = sets.select("source", "bands", F.posexplode("bands").alias("band_no", "band"))
-    bucket = ["band_no", "band"]
-    shared = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    entries = measured(skew_join(entries, shared, bucket))
+    return pair_twins(similar, sources, similarity=F.lit(1.0))
 
-    def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.withColumnsRenamed({column: f"{column}_{name}" for column in columns})
 
+def _candidates(summaries: DataFrame) -> DataFrame:
+    """The pairs of sources that agree in a band, each found in its first such band alone."""
+    bucket = ["band_no", "band"]
+    entries = summaries.select("source", "bands", F.posexplode("bands").alias(*bucket))
+    shared = entries.groupBy(bucket).count().where(F.col("count") > 1)
+    entries = measured(skew_join(entries, shared, bucket))
+    a, b = (entries.select(*bucket, "count", *as_side(side, ("source", "bands"))) for side in "ab")
     met_before = F.arrays_overlap(F.slice("bands_a", 1, F.col("band_no")), F.col("bands_b"))
-    a, b = (side(entries, name, "source", "bands") for name in "ab")
-    pairs = block_join(a, b, bucket, "count")
-    pairs = pairs.where((F.col("source_a") < F.col("source_b")) & ~met_before)
-    pairs = pairs.select("source_a", "source_b")
-    for name in "ab":
-        pairs = pairs.join(side(sets.drop("bands"), name, "source", "sketch"), f"source_{name}")
-
-    # Both counts are taken from the union's sample of hosts, so its error cancels out.
-    either = F.theta_union("sketch_a", "sketch_b", SKETCH_PRECISION + 1)
-    both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
-    similarity = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
-    estimated = pairs.select("source_a", "source_b", similarity.alias("similarity"))
-    return estimated.where(F.col("similarity") >= threshold)
+    return (
+        block_join(a, b, bucket, "count")
+        .where((F.col("source_a") < F.col("source_b")) & ~met_before)
+        .select("source_a", "source_b")
+    )

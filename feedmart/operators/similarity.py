@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.components import connected_components
+from feedmart.operators.pairs import as_side, is_leader, pair_twins, sorted_sides, with_leaders
 from feedmart.operators.skew import block_join, measured, skew_join
 from feedmart.operators.twins import FINGERPRINT, fingerprints, representatives
 from feedmart.scratch import materialize
@@ -58,18 +59,14 @@ class SetIndex:
             raise ValueError("the threshold must be above 0 and at most 1")
         pairs = materialize(pairs)
         with JobPool(pairs.sparkSession) as pool:
-            sources, weighted = pool.submit(_with_leaders, pairs), pool.submit(_weighted, pairs)
+            sources, weighted = pool.submit(_describe_sources, pairs), pool.submit(_weighted, pairs)
         members = _with_remaining(weighted.result(), sources.result())
         return cls(sources.result(), members, Fraction(threshold).limit_denominator(1_000_000))
 
     def similar_pairs(self) -> DataFrame:
         """All pairs of sources at or above the threshold, with their sizes and ``shared_hosts``."""
         between = materialize(self._compare(_meetings(*self._prefixes())))
-        mirrored = self.sources.where(_is_leader() & (F.col("twins") > 1))
-        within = mirrored.select(
-            *_as_side("a", _SET), *_as_side("b", _SET), F.col("hosts").alias("shared_hosts")
-        )
-        return _expand_leaders(between.unionByName(within), self.sources)
+        return pair_twins(between, self.sources, ["hosts"], shared_hosts=F.col("hosts"))
 
     def families(self) -> DataFrame:
         """Each ``source`` with its ``family``: the smallest source that a chain of pairs leads to.
@@ -79,7 +76,7 @@ class SetIndex:
         great many near copies cost about one comparison each.
         """
         smaller, larger = self._prefixes()
-        anchor = F.min(F.struct(*_names("b", _MEMBER))).alias("anchor")
+        anchor = F.min(F.struct(*(f"{name}_b" for name in _MEMBER))).alias("anchor")
         crowds = larger.groupBy("host").agg(F.count("*").alias("sets"), anchor)
         anchors = measured(crowds.where(F.col("sets") > CROWD).select("host", "anchor.*"))
         if anchors.isEmpty():
@@ -103,7 +100,7 @@ class SetIndex:
 
         def prefix(side: str, least_partner_size: Column) -> DataFrame:
             rows = self.members.where(self._reaches(remaining, hosts, least_partner_size))
-            return rows.select("host", "frequency", *_as_side(side, _MEMBER))
+            return rows.select("host", "frequency", *as_side(side, _MEMBER))
 
         return prefix("a", hosts), prefix("b", remaining)
 
@@ -116,11 +113,11 @@ class SetIndex:
         candidates = materialize(
             meetings.where(F.col("source_a") != F.col("source_b"))
             .where(self._reaches(F.least("remaining_a", "remaining_b"), hosts_a, hosts_b))
-            .select(*_sorted_sides(_SET))
+            .select(*(column.alias(name) for name, column in sorted_sides(_SET).items()))
             .distinct()
         )
-        of_a = self.members.select(*_as_side("a", ("source", "hosts")), "host", "weight")
-        of_b = self.members.select(*_as_side("b", ("source",)), "host")
+        of_a = self.members.select(*as_side("a", ("source", "hosts")), "host", "weight")
+        of_b = self.members.select(*as_side("b", ("source",)), "host")
         return (
             block_join(of_a, candidates, ["source_a"], "hosts_a")
             .join(of_b, ["source_b", "host"], "left_semi")
@@ -133,11 +130,9 @@ class SetIndex:
         return self._compare(meetings).select("source_a", "source_b")
 
 
-def _with_leaders(pairs: DataFrame) -> DataFrame:
-    sets = measured(fingerprints(pairs, "source", "host"))
-    leaders = representatives(sets, "source").withColumnRenamed("source", "leader")
-    joined = skew_join(sets, leaders, FINGERPRINT)
-    return materialize(joined.select("source", "leader", "twins", F.col("members").alias("hosts")))
+def _describe_sources(pairs: DataFrame) -> DataFrame:
+    sets = with_leaders(measured(fingerprints(pairs, "source", "host")), FINGERPRINT)
+    return materialize(sets.select("source", "leader", "twins", F.col("members").alias("hosts")))
 
 
 def _weighted(pairs: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def _with_remaining(weighted: DataFrame, sources: DataFrame) -> DataFrame:
         weighted.groupBy("source", "tier")
         .agg(F.sum("weight").alias("weight"))
         .select("source", "tier", F.sum("weight").over(last_first).alias("remaining"))
-        .join(sources.where(_is_leader()).drop("leader"), "source")
+        .join(sources.where(is_leader()).drop("leader"), "source")
     )
     return materialize(skew_join(weighted, tiers, ["source", "tier"]).drop("tier"))
 
@@ -180,33 +175,3 @@ def _meetings_of_strangers(smaller: DataFrame, larger: DataFrame, known: DataFra
     visits = _meetings(labelled(smaller, "a"), families_present)
     visits = visits.where(F.col("family_a") != F.col("family_b"))
     return block_join(visits, larger, ["host", "family_b"], "frequency")
-
-
-def _expand_leaders(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Turn pairs of leaders into pairs of their twins. A leader may be paired with itself."""
-    pairs = pairs.withColumnsRenamed({"source_a": "leader_a", "source_b": "leader_b"})
-    for side in "ab":
-        twins = sources.select(*_as_side(side, ("leader", "source", "twins")))
-        pairs = block_join(twins, pairs, [f"leader_{side}"], f"twins_{side}")
-    is_once = (F.col("leader_a") != F.col("leader_b")) | (F.col("source_a") < F.col("source_b"))
-    ordered = pairs.where(is_once).select(*_sorted_sides(("source", "hosts")), "shared_hosts")
-    return ordered.select("source_a", "source_b", "hosts_a", "hosts_b", "shared_hosts")
-
-
-def _is_leader() -> Column:
-    return F.col("source") == F.col("leader")
-
-
-def _names(side: str, columns: tuple[str, ...]) -> list[str]:
-    return [f"{column}_{side}" for column in columns]
-
-
-def _as_side(side: str, columns: tuple[str, ...]) -> list[Column]:
-    return [F.col(column).alias(f"{column}_{side}") for column in columns]
-
-
-def _sorted_sides(columns: tuple[str, ...]) -> list[Column]:
-    """These columns of both sides, swapped where needed so that side ``a`` sorts first by them."""
-    a, b = (F.struct(*(F.col(f"{name}_{side}").alias(name) for name in columns)) for side in "ab")
-    sides = {"a": F.least(a, b), "b": F.greatest(a, b)}
-    return [sides[side][name].alias(f"{name}_{side}") for side in sides for name in columns]

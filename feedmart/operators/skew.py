@@ -129,4 +129,5 @@ def block_join(split: DataFrame, copied: DataFrame, on: Sequence[str], size: str
     blocks = F.least(F.ceil(F.col(size) / ROWS_PER_BLOCK), F.lit(MAX_BLOCKS))
     dealt = split.withColumn("_block", F.pmod(F.xxhash64(*split.columns), blocks))
     repeated = copied.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.join(repeated, [*on, size, "_block"]).drop("_block")
+    # A broadcast join would leave all blocks in the few tasks that read such a small input.
+    return dealt.join(repeated.hint("merge"), [*on, size, "_block"]).drop("_block")

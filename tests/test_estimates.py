@@ -111,6 +111,14 @@ def test_mirrors_are_found_and_distant_feeds_are_not(spark, data_dir):
     assert_mirrors(found, sets_by_first_column(listed))
 
 
+def test_thousands_of_mirrors_are_all_paired(spark):
+    hosts = "\n".join("abcdefghijklmnopqrs")
+    feeds = [(ADS.name, f"mirror{number}", 200, hosts) for number in range(2000)]
+    _, responses = downloads(spark, *feeds, (ADS.name, "fork", 200, hosts + "\nt"))
+    pairs = overlap.find_mirrors(responses, threshold=0.7, min_hosts=10)
+    assert_rows(pairs.groupBy("similarity").count(), [(1.0, 2000 * 1999 // 2), (0.95, 2000)])
+
+
 def test_mirrors_are_found_among_feeds_larger_than_a_sketch(spark):
     sets = {f"s{n:02}": set(map(str, range(250 * n, 250 * n + 10_000))) for n in range(20)}
     feeds = [(ADS.name, source, 200, "\n".join(sorted(hosts))) for source, hosts in sets.items()]

@@ -70,6 +70,12 @@ def test_thousands_of_near_copies_form_one_family(spark):
     assert_rows(families.groupBy("family").count(), [("s0000", 5000)])
 
 
+def test_thousands_of_mirrors_give_all_their_pairs(spark):
+    sets = {f"mirror{number}": {"a", "b"} for number in range(2000)} | {"fork": {"a", "b", "c"}}
+    pairs = SetIndex.build(pairs_of(spark, sets), 0.5).similar_pairs()
+    assert_rows(pairs.groupBy("hosts_a").count(), [(2, 2000 * 1999 // 2), (3, 2000)])
+
+
 @pytest.mark.parametrize("threshold", [0, 1.5])
 def test_a_threshold_must_be_a_share(spark, threshold):
     with pytest.raises(ValueError, match="threshold"):

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_type_hints
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.jobs import Job, all_jobs
-from feedmart.model import BLOCKLISTS, FEED_MANIFEST, ORPHAN_KEYS, REJECTED_RECORDS, Target
+from feedmart.model import FEED_MANIFEST, ORPHAN_KEYS, REJECTED_RECORDS, Target
 from feedmart.operators.constraints import ConstraintError, SchemaError
 from feedmart.operators.records import is_ok
 from feedmart.plans import etl, warehouse
@@ -53,6 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
     def on_store(name: str, command: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.add_argument("store", help="root folder of the installation")
+        subparser.add_argument(
+            "--model",
+            type=pkgutil.resolve_name,
+            default="feedmart.model:BLOCKLISTS",
+            help="the installation's declaration; default: %(default)s",
+        )
         subparser.set_defaults(command=command)
         return subparser
 
@@ -131,7 +138,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         store.read(FEED_MANIFEST),
         responses,
         options.run_ts,
-        targets=targets,
+        options.model,
+        targets,
         strict_feeds=options.strict,
         orphans=_orphans(options),
     )
@@ -148,20 +156,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     # No stream writes these folders directly, and Spark warns when it looks in several at once.
     spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
     store = Store(spark, options.store, catalog_prefix="")
-    store.create(filter(store.has, (*BLOCKLISTS.tables, REJECTED_RECORDS, ORPHAN_KEYS)))
+    store.create(filter(store.has, (*options.model.tables, REJECTED_RECORDS, ORPHAN_KEYS)))
     _deliver(spark.sql(options.statement), options)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy lake, warehouse and audit tables into a relational database."""
     store = Store(spark, options.store)
-    export_tables(store.read_all(BLOCKLISTS.tables), _database(spark, options), store)
+    export_tables(store.read_all(options.model.tables), _database(spark, options), store)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill the empty tables of an installation from those in a relational database."""
     database = _database(spark, options)
-    etl.take_over(Store(spark, options.store), {t: database.read(t) for t in BLOCKLISTS.tables})
+    etl.take_over(Store(spark, options.store), {t: database.read(t) for t in options.model.tables})
 
 
 def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -181,7 +189,8 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
 
 
 def _targets(spark: SparkSession, options: argparse.Namespace) -> Sequence[Target]:
-    return read_targets(spark, options.tables) if options.tables else BLOCKLISTS.targets
+    model = options.model
+    return read_targets(spark, options.tables, model) if options.tables else model.targets
 
 
 def _orphans(options: argparse.Namespace) -> Orphans:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.hosts import normal_form
 from feedmart.learning.scoring import score, train
 from feedmart.model import MALWARE
-from feedmart.scratch import output_folder
+from feedmart.scratch import materialize, output_folder
 from feedmart.sources.dataset import read_lake
 
 FEATURES = 1 << 15
@@ -34,7 +34,7 @@ def classify_held_out(lake: DataFrame, location: str) -> DataFrame:
 
     A url's MD5 decides whether it is held out, so the split is the same however the lake grows.
     """
-    examples = (
+    examples = materialize(
         lake.where(F.col("url") != "")
         .groupBy("url")
         .agg(F.bool_or(F.col("table_name") == MALWARE.name).alias("is_malware"))

@@ -34,8 +34,8 @@ def find_volume_alerts(
 
     def recent_mean(in_order: WindowSpec) -> Column:
         before = in_order.rowsBetween(-history, -1)
-        is_judged = F.count("*").over(before) >= min_history
-        return F.when(is_judged, F.avg(records).over(before)).alias("baseline")
+        has_history = F.count("*").over(before) >= min_history
+        return F.when(has_history, F.avg(records).over(before)).alias("baseline")
 
     loads = lake_steps(audit).where(records > 0)
     return (

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT table_name, source, etl_timestamp, inserting_row_count,
            avg(inserting_row_count) OVER recent AS baseline
     FROM lake_audit
@@ -8,4 +8,4 @@ WITH judged AS (
     QUALIFY count(*) OVER recent >= 3
 )
 SELECT *, if(inserting_row_count < baseline, 'drop', 'jump') AS alert
-FROM judged WHERE inserting_row_count < baseline / 2 OR inserting_row_count > baseline * 2
+FROM assessed WHERE inserting_row_count < baseline / 2 OR inserting_row_count > baseline * 2

@@ -3,7 +3,7 @@ urls AS (
     SELECT table_name, coalesce(s.url, '') AS url, count(*) AS row_count
     FROM stored_lake s GROUP BY 1, 2
 ),
-judged AS (
+assessed AS (
     SELECT table_name, url,
            CASE WHEN name = '' THEN 'empty'
                 WHEN regexp_full_match(name, '[0-9]+(\.[0-9]+){3}') THEN 'address'
@@ -20,4 +20,4 @@ judged AS (
            row_count
     FROM (SELECT *, regexp_replace(url, '\.$', '') AS name FROM urls)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM assessed WHERE reason IS NOT NULL

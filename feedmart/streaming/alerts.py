@@ -65,7 +65,7 @@ def new_hosts_job(store: Store, lines: DataFrame, url_mapping: DataFrame) -> Str
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(_earliest(batch)) as hosts:
-            # This way round, a small batch is broadcast and the large mapping is only scanned.
+            # In this order, a small batch is broadcast and the large mapping is only scanned.
             known = skew_join(mapped, hosts.select("host"), ["host"], "left_semi").distinct()
             tables.apply({NEW_HOSTS: hosts.join(known, "host", "left_anti")})
 

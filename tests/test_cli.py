@@ -9,10 +9,13 @@ import pytest
 
 from feedmart.cli import build_parser, main
 from feedmart.jobs import all_jobs
-from feedmart.model import ADS, BLOCKLISTS, MALWARE
+from feedmart.model import ADS, BLOCKLISTS, MALWARE, STAMP, Model
+from feedmart.plans.etl import PHISHING
 from feedmart.sources.database import Database
 from feedmart.sources.store import Store
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, key, tuples
+
+PHISHING_ONLY = Model((PHISHING,))
 
 BLOCKED = """
     SELECT ip, url FROM dwh.ads_and_trackers
@@ -79,6 +82,13 @@ def test_unused_folders_hold_nothing_that_readers_see(spark, root, capsys):
     assert not any(file.startswith(unused) for file in in_use)
 
 
+def test_a_model_of_ones_own_is_loaded_by_name(store, tmp_path):
+    (tmp_path / "feeds.json").write_text(json.dumps({"phishing": ["data:,login.example"]}))
+    model = f"{__name__}:PHISHING_ONLY"
+    main(["run", store.root, "--feeds", str(tmp_path / "feeds.json"), "--model", model])
+    assert_rows(store.read(PHISHING.fact.table).drop(STAMP), [(key("login.example"),)])
+
+
 def test_faulty_input_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="feed_lines.parquet does not exist"):
         main(["job", "feed_churn", str(tmp_path)])

@@ -52,7 +52,7 @@ def test_keys_must_be_unique_and_complete(spark):
     )
 
 
-def test_orphans_are_counted_for_each_reference(spark):
+def test_orphans_are_counted_for_each_foreign_key(spark):
     contents = {
         IP_MAPPING.table: [("i", None, None)],
         URL_MAPPING.table: [("u", "a.example", day(1))],

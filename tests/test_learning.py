@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, which must not reach their training."""
+"""Models are scored on held-out rows, which must not reach their training."""
 
 from __future__ import annotations
 

@@ -34,14 +34,14 @@ CASES = [
 ]
 
 
-def judge(spark, records):
+def verdicts(spark, records):
     staged = frame(spark, STAGED_RECORDS, [(n, *record) for n, record in enumerate(records)])
     return {records[row[0]]: row[1:] for row in tuples(validate(staged))}
 
 
 @pytest.fixture(scope="module")
 def outcomes(spark):
-    return judge(spark, [case[:2] for case in CASES])
+    return verdicts(spark, [case[:2] for case in CASES])
 
 
 @pytest.mark.parametrize(("table_name", "payload", "expected"), CASES)
@@ -49,7 +49,7 @@ def test_record_gets_its_verdict_and_values(outcomes, table_name, payload, expec
     assert outcomes[table_name, payload] == expected
 
 
-def judge_with_python(payload):
+def verdict_in_python(payload):
     try:
         record = json.loads(payload)
     except ValueError:
@@ -74,7 +74,7 @@ def test_randomly_damaged_payloads_agree_with_a_standard_parser(spark):
 
     once_damaged = [damage(random.choice(originals)) for _ in range(5000)]
     records = [(ADS.name, payload) for payload in [*once_damaged, *map(damage, once_damaged)]]
-    assert judge(spark, records) == {record: judge_with_python(record[1]) for record in records}
+    assert verdicts(spark, records) == {record: verdict_in_python(record[1]) for record in records}
 
 
 def test_valid_records_are_checked_under_old_names_and_stored_under_new_ones(spark):

@@ -45,6 +45,7 @@ def extend_host_sketches(store: Store, lines: DataFrame) -> None:
 
 def estimate_hosts(sketches: DataFrame) -> DataFrame:
     """From one sketch per run, the distinct hosts of each run and of all runs up to it."""
+    # One window suffices: it sees a few kilobytes per run, however large the runs are.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("run_ts"))
     return sketches.select(
         "run_ts",

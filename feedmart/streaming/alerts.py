@@ -64,20 +64,20 @@ def new_hosts_job(store: Store, lines: DataFrame, url_mapping: DataFrame) -> Str
     mapped = url_mapping.select(F.col("url").alias("host"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(_earliest(batch)) as hosts:
+        # Choosing among sources takes a sort, so a feed's daily repeats are merged before it.
+        per_source = batch.groupBy("host", "first_source").agg(F.min("run_ts").alias("first_run"))
+        with cached(_earliest(per_source)) as hosts:
             # In this order, a small batch is broadcast and the large mapping is only scanned.
             known = skew_join(mapped, hosts.select("host"), ["host"], "left_semi").distinct()
             tables.apply({NEW_HOSTS: hosts.join(known, "host", "left_anti")})
 
-    first = (F.col("run_ts").alias("first_run"), F.col("source").alias("first_source"))
-    return StreamJob(tables, listings(lines, *first), handle)
+    stream = listings(lines, "run_ts", F.col("source").alias("first_source"))
+    return StreamJob(tables, stream, handle)
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
-    # The second step has to sort. The first does not, and merges a feed's daily repeats.
-    per_source = rows.groupBy("host", "first_source").agg(F.min("first_run").alias("first_run"))
     first = F.min(F.struct("first_run", "first_source")).alias("first")
-    return per_source.groupBy("host").agg(first).select("host", "first.*")
+    return rows.groupBy("host").agg(first).select("host", "first.*")
 
 
 def _merge_earliest(stored: DataFrame, changes: DataFrame, _: Sequence[str]) -> DataFrame:

@@ -27,16 +27,18 @@ def drop_trailing_dot(url: Column) -> Column:
     return F.when(url.endswith("."), F.left(url, F.length(url) - 1)).otherwise(url)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case ASCII letters only. Pure ASCII text takes Spark's much faster ``lower``."""
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+def is_ascii(text: Column) -> Column:
+    """True if every character takes one byte."""
+    return F.length(text) == F.octet_length(text)
 
 
 def normal_form(url: Column) -> Column:
-    """The spelling under which DNS compares names."""
-    return ascii_lower(drop_trailing_dot(url))
+    """The spelling under which DNS compares names: no final dot, ASCII letters in lower case."""
+    name = drop_trailing_dot(url)
+    # Spark's own lower is much faster, but would change other letters too.
+    return F.when(is_ascii(url), F.lower(name)).otherwise(
+        F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    )
 
 
 def is_resolvable(name: Column) -> Column:
@@ -72,7 +74,7 @@ def host_fault(name: Column) -> Column:
         .when(matches(name, DOTTED_NUMBERS), "address")
         .when(name.contains("*"), "wildcard")
         .when(name.contains("/"), "path")
-        .when(F.length(name) != F.octet_length(name), "non_ascii")
+        .when(~is_ascii(name), "non_ascii")
         .when(~matches(name, r"[\w.-]*+"), "bad_character")
         .when(F.length(name) > MAX_NAME_LENGTH, "too_long")
         .when(~name.contains("."), "single_label")

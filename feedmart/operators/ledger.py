@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.model import STAMP, Table
@@ -38,13 +38,23 @@ class Ledger:
     entries: DataFrame
 
     @classmethod
-    def tally(cls, records: DataFrame, lakes: Tables) -> Ledger:
-        """Aggregate by record and by feed at once, and write the result to the shared folder."""
+    def tally(cls, records: DataFrame, lakes: Tables, archived: bool = False) -> Ledger:
+        """Aggregate by record and by feed at once, and write the result to the shared folder.
+
+        An ``archived`` line may have been delivered twice, and must count once. A feed is then
+        counted by its distinct line numbers, in one row for every 64 of them.
+        """
+
+        def count(condition: Column) -> Column:
+            return F.bit_count(line_bits(condition)) if archived else F.count_if(condition)
+
         too_long, source = F.col("too_long"), F.col("source")
         # Only a rejected record keeps its source; accepted ones merge across feeds.
         arriving = records.withColumn("source", F.when(too_long, source))
         by_record = [*_record_columns(lakes), "source"]
         by_feed = ["table_name", "last_pos", "times_listed"]
+        if archived:
+            arriving, by_feed = arriving.select("*", line_word()), [*by_feed, "word"]
         entries = materialize(
             _beside_stored(arriving, lakes)
             .groupingSets([by_record, by_feed], *dict.fromkeys(by_record + by_feed))
@@ -53,8 +63,8 @@ class Ledger:
                 F.min("first_pos").alias("first_pos"),
                 F.count("stored").alias("copies"),
                 F.max(STAMP).alias(STAMP),
-                F.count_if(~too_long).alias("accepted"),
-                F.count_if(too_long).alias("rejected"),
+                count(~too_long).alias("accepted"),
+                count(too_long).alias("rejected"),
             )
         )
         return cls(lakes, entries)

@@ -94,13 +94,11 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
     feeds = listed_feeds(manifest, model)
     records = archive_records(lines.where(F.col("run_ts") >= F.lit(pending[0])), feeds, model)
     records = records.withColumn("run", F.unix_micros("run_ts"))
-    # A redelivered line is an exact copy, and must not count twice in the audit.
-    delivered_once = records.drop("run_ts", "status", "landed_at").distinct()
-    by_run = materialize(delivered_once.drop("line_no"), "run")
+    by_run = materialize(records.drop("run_ts", "status", "landed_at"), "run")
 
     def prepare(run_ts: datetime) -> lake.LakeLoad:
         of_run = by_run.where(F.col("run") == F.unix_micros(F.lit(run_ts)))
-        return lake.LakeLoad.prepare(store, feeds, of_run, model)
+        return lake.LakeLoad.prepare(store, feeds, of_run, model, archived=True)
 
     # While one run loads the warehouse, the next is tallied; it is published only afterwards.
     with JobPool(store.spark) as pool:

@@ -49,6 +49,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     return with_fields(docs, _rewritten(F.col("text"), Feistel(key)))
 
 
+def pseudonymized(text: Column, key: str) -> Column:
+    """The text that :func:`pseudonymize` gives, as a column function."""
+    return _rewritten(text, Feistel(key))["text"]
+
+
 def restore(docs: DataFrame, key: str) -> DataFrame:
     """Undo :func:`pseudonymize`, given its key. All else is as described there."""
     return with_fields(docs, _rewritten(F.col("text"), Feistel(key, inverse=True)))

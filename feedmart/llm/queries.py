@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import warnings
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ TRIAL_KEY = "for trial runs only"
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+# The result of benchmark_overlap as plain DuckDB SQL, which the tests hold it to.
+BENCHMARK_OVERLAP_SQL = (resources.files(__package__) / "sql/benchmark_overlap.sql").read_text()
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""

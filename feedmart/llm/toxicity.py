@@ -153,8 +153,9 @@ def _fold(text: str) -> str:
 
 
 def _evidence(text: str, clauses: list[Clause]) -> list[float]:
-    """How often each weight counts for a text, in the order of ``PRIOR_WEIGHTS``."""
-    amounts = Counter(name for _, _, patterns in clauses for name in patterns)
+    """How often each weight counts, in the order of ``PRIOR_WEIGHTS``. Repeated clauses count once."""
+    distinct = {(text[start:end], patterns) for start, end, patterns in clauses}
+    amounts = Counter(name for _, patterns in distinct for name in patterns)
     amounts["bias"] = 1
     amounts["dilution"] = math.log1p(len(text) / 1000) if clauses else 0
     return [float(amounts[name]) for name in PRIOR_WEIGHTS]
@@ -226,5 +227,5 @@ def _is_telling(toxic_share: float, tried: int) -> Column:
     def term(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / ((toxic + clean) * share))).otherwise(0)
 
-    beyond_chance = term(toxic, toxic_share) + term(clean, 1 - toxic_share) >= math.log(10 * tried)
+    beyond_chance = term(toxic, toxic_share) + term(clean, 1 - toxic_share) >= math.log(tried)
     return beyond_chance & (toxic * (1 - toxic_share) >= MIN_LIFT * toxic_share * clean)

@@ -11,7 +11,7 @@ from feedmart.llm.decontamination import drop_contaminated
 from feedmart.llm.language import fit_languages, keep_identified
 from feedmart.llm.mixing import mix_sources, repeat_copies
 from feedmart.llm.near_duplicates import drop_near_duplicates
-from feedmart.llm.pseudonyms import pseudonymize
+from feedmart.llm.pseudonyms import pseudonymized
 from feedmart.llm.queries import MIX, pseudonym_key, read
 from feedmart.llm.training import is_held_out
 from feedmart.scratch import materialize
@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms into the texts. Every row stays, and so does its ``n_chars``."""
-    return pseudonymize(docs, pseudonym_key(spark)).drop("pii_kinds")
+    return docs.withColumn("text", pseudonymized(docs["text"], pseudonym_key(spark)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

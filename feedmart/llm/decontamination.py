@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import once, total
-from feedmart.llm.rows import broadcast_if_few, let, unused_name
+from feedmart.llm.rows import let, lookup_join, unused_name
 from feedmart.operators.frames import union_all
 from feedmart.operators.skew import skew_join
 from feedmart.scratch import materialize
@@ -81,9 +81,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all columns and repeats."""
     key = unused_name(docs, "_key")
-    hit = materialize(_hit_documents(docs, benchmark, window).select(F.col("key").alias(key)))
+    hit = _hit_documents(docs, benchmark, window).select(F.col("key").alias(key))
     keyed = docs.withColumn(key, _document_key(F.xxhash64("text")))
-    return keyed.join(broadcast_if_few(hit), key, "left_anti").drop(key)
+    return lookup_join(keyed, hit, key, "left_anti").drop(key)
 
 
 def cut_contaminated_spans(

@@ -14,9 +14,8 @@ from pyspark.sql.types import DataType
 
 from feedmart.functions.columns import once
 from feedmart.llm.license_texts import ALL_RIGHTS_RESERVED, TERMS, known_licenses
-from feedmart.llm.rows import broadcast_if_few
+from feedmart.llm.rows import lookup_join
 from feedmart.operators.frames import local_rows
-from feedmart.scratch import materialize
 
 # At the start of a line, after any comment marks: a copyright statement, or a list number.
 PREAMBLE = (
@@ -76,16 +75,16 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
     lines, whole = F.col("lines"), F.col("unit") == 0
     units = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n")))
-    matches = (
+    digests = (
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
         .select("doc_id", "text_key", once(canonical_lines(F.col("text"))).alias("lines"))
         .select("doc_id", "text_key", F.posexplode_outer(units).alias("unit", "wording"))
         .select("doc_id", "text_key", "unit", _digest(F.col("wording")).alias("digest"))
-        .join(broadcast_if_few(materialize(known)), "digest", "left")
-        .where(whole | F.col("license_id").isNotNull())
     )
+    is_known = F.col("license_id").isNotNull()
+    matches = lookup_join(digests, known, "digest", "left").where(whole | is_known)
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
-    found = F.when(F.col("license_id").isNotNull(), F.struct(strictness, "terms", "license_id"))
+    found = F.when(is_known, F.struct(strictness, "terms", "license_id"))
     by_document = matches.groupBy("doc_id", "text_key").agg(
         F.collect_set(found).alias("found"),
         F.bool_or(whole & (F.col("license_id") != ALL_RIGHTS_RESERVED)).alias("whole_text"),

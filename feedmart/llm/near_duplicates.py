@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.columns import total
 from feedmart.llm.bags import band_keys, elements_of, linked_groups, shingle_bag
-from feedmart.llm.rows import broadcast_if_few, text_function, unused_name
+from feedmart.llm.rows import broadcast_if_few, lookup_join, text_function, unused_name
 from feedmart.operators.components import connected_components
-from feedmart.operators.skew import skew_join
 from feedmart.scratch import materialize
 
 # A block holds about this many documents or shingles, whichever is reached first.
@@ -78,7 +77,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         .withColumn("shingles", F.size("elements"))
     )
     classes = connected_components(_verified_links(bags, likeness.threshold))
-    classed = skew_join(documents, materialize(classes), ["node"], "left")
+    classed = lookup_join(documents, classes, "node", "left")
     return classed.select("doc_id", F.coalesce("root", "node").alias("class_id"))
 
 
@@ -117,10 +116,14 @@ def _elements(likeness: Likeness, texts: list[str]) -> list[np.ndarray]:
 def _with_representatives(sketches: DataFrame) -> DataFrame:
     """Per id: its ``digest``, and in ``node`` the smallest id with the same text."""
     documents = materialize(sketches.groupBy("doc_id").agg(F.min("digest").alias("digest")))
-    copied = documents.dropna().groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*"))
-    firsts = materialize(copied.where(F.col("count(1)") > 1).select("digest", "node"))
-    joined = skew_join(documents, firsts, ["digest"], "left")
-    return materialize(joined.withColumn("node", F.coalesce("node", "doc_id")))
+    joined = lookup_join(documents, _firsts(documents.dropna(), "digest", "doc_id"), "digest", "left")
+    return joined.select("doc_id", "digest", F.coalesce("first", "doc_id").alias("node"))
+
+
+def _firsts(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """Each key that has several members, with the ``first`` of them."""
+    ends = rows.groupBy(key).agg(F.min(member).alias("first"), F.max(member).alias("last"))
+    return ends.where(F.col("first") < F.col("last")).drop("last")
 
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:
@@ -128,9 +131,8 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
 
     The anchor is the node that leads the most others in buckets, so it lies in the densest part.
     """
-    leaders = buckets.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = materialize(leaders.where(F.col("leader") < F.col("last")).drop("last"))
-    followers = buckets.join(broadcast_if_few(shared), "key").where("node != leader")
+    leaders = _firsts(buckets, "key", "node").toDF("key", "leader")
+    followers = lookup_join(buckets, leaders, "key").where("node != leader")
     stars = materialize(followers.select("node", "leader").distinct())
     roots = connected_components(stars).toDF("node", "hood")
     led = stars.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("led"))
@@ -148,7 +150,7 @@ def _blocks(among: Column) -> Column:
 
 def _verified_links(bags: DataFrame, threshold: float) -> DataFrame:
     """Links that connect exactly what the similar pairs within each neighbourhood connect."""
-    layout = materialize(bags.groupBy("hood").agg(_blocks(F.lit(True)).alias("blocks")))
+    layout = bags.groupBy("hood").agg(_blocks(F.lit(True)).alias("blocks"))
     large = materialize(layout.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
     own, every = F.pmod(F.xxhash64("doc_id"), blocks), F.sequence(F.lit(0), blocks - 1)
@@ -173,13 +175,13 @@ def _across_blocks(bags: DataFrame, core: DataFrame) -> DataFrame:
         _blocks(~in_core).alias("outer"), _blocks(in_core).alias("inner")
     )
     spread = F.xxhash64("doc_id")
-    seats = members.join(broadcast_if_few(materialize(layout.where(outer > 0))), "hood").select(
+    seats = lookup_join(members, layout.where(outer > 0), "hood").select(
         "doc_id",
         F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("own"),
         F.when(in_core, outer).otherwise(outer + inner).alias("partners"),
     )
     return (
-        bags.join(broadcast_if_few(materialize(seats)), "doc_id")
+        lookup_join(bags, seats, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .where("own != other")
         .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})

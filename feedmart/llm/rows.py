@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from feedmart.operators.skew import skew_join
+from feedmart.scratch import materialize
+
 # Python code sees about this much text at once. A longer text is handed over whole.
 SLICE_CHARACTERS = 250_000
 SLICE_ROWS = 256
 
-# Rows of a few numbers each, so about 100 MB.
-BROADCAST_ROWS = 2_000_000
+# Rows of a few numbers each, so under 100 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -58,6 +61,14 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Store a lookup of fixed width and join it: by broadcast if it is few, else with hot keys split."""
+    lookup = materialize(lookup)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return skew_join(rows, lookup, [key], how)
+
+
 def _slices(texts: pa.Array) -> Iterator[list[str]]:
     part, characters = [], 0
     for value in texts:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.rows import broadcast_if_few
+from feedmart.llm.rows import lookup_join
 from feedmart.operators.skew import skew_join
 from feedmart.scratch import materialize
 
@@ -48,7 +48,7 @@ def labelled_sample(
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text").dropna()
-    sample = texts.join(broadcast_if_few(materialize(chosen)), "doc_id")
+    sample = lookup_join(texts, chosen, "doc_id")
     return sample.groupBy("doc_id", "priority", "label").agg(F.max("text").alias("text"))
 
 

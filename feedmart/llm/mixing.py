@@ -28,8 +28,9 @@ from feedmart.scratch import materialize
 TOLERANCE = 1e-3
 MAX_STEPS = 100
 
-# Documents are ordered in bands of priority, and only one band per source is sorted.
-BANDS = 4096
+# A source's documents are never sorted. Their cutoff priority is found a few bits at a time.
+PRIORITY_BITS = 56
+BITS_PER_PASS = 8
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -64,7 +65,8 @@ def mix_sources(
     sizes = materialize(sized.select(F.col(key).alias("key"), F.col(draw).alias("draw"), "size"))
     histogram = materialize(sizes.groupBy("key", "size").agg(F.sum("size").alias("words")))
     sources = _with_targets(_weighed_sources(histogram, weights), budget, max_copies)
-    sources = _with_cutoffs(_with_tilts(sources, histogram, max_copies), sizes, max_copies)
+    sources = _with_tilts(sources, histogram, max_copies)
+    sources = materialize(sources.join(_cutoffs(sources, sizes, max_copies), "key", "left"))
 
     fields = F.struct("source_size", "target", "tilt", "cutoff")
     planned = skew_join(sized, sources.select(F.col("key").alias(key), fields.alias(plan)), [key])
@@ -95,10 +97,11 @@ def _rate(tilt: Column, max_copies: int) -> Column:
 
 
 def _priority(rate: Column, draw: Column) -> Column:
-    """Under 1/2 with the chance that ``rate`` should be rounded up; null for a whole rate."""
+    """In the lower half of its range as often as ``rate`` should round up; null if it is whole."""
     fraction = rate - F.floor(rate)
     against = draw * (1 - fraction)
-    return F.when(fraction > 0, against / (against + (1 - draw) * fraction))
+    share = against / (against + (1 - draw) * fraction)
+    return F.when(fraction > 0, F.floor(share * float(1 << PRIORITY_BITS - 1)))
 
 
 def _weighed_sources(histogram: DataFrame, weights: Weights) -> DataFrame:
@@ -135,8 +138,10 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
 
 
 def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int) -> DataFrame:
-    """Newton's method on the dual. Its gradient is the words taken less the target, and its Hessian
-    is diagonal, so a step is one aggregation. A step that leaves the bracket bisects it instead.
+    """Add each source's ``tilt``, and the words still ``wanted`` if all rates are rounded down.
+
+    The gradient of the dual is the words taken less the target, and its Hessian is diagonal, so a
+    Newton step is one aggregation. A step that leaves the bracket bisects it instead.
     """
     tilt, target, size = F.col("tilt"), F.col("target"), F.col("source_size")
     # Even a document of one word has rate 0 at the lowest tilt, and is capped at the highest.
@@ -152,23 +157,25 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int) -> Da
     rate, gap = _rate(tilt, max_copies), F.col("taken") - target
     sums = (
         F.sum(F.col("words") * rate).alias("taken"),
+        (target - F.sum(F.col("words") * F.floor(rate))).alias("wanted"),
         total(F.when(rate < max_copies, rate * F.col("words") * F.col("size"))).alias("curvature"),
     )
     solved = F.abs(gap) <= TOLERANCE * target
-    low, high = F.when(gap < 0, tilt).otherwise(F.col("low")), F.when(gap > 0, tilt)
-    high = high.otherwise(F.col("high"))
+    low = F.when(gap < 0, tilt).otherwise(F.col("low"))
+    high = F.when(gap > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(gap, "curvature")
-    stepped = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+    is_inside = (newton > low) & (newton < high)
+    stepped = F.when(solved, tilt).when(is_inside, newton).otherwise((low + high) / 2)
     for _ in range(MAX_STEPS):
         # Single precision hides the last digits of the sums, which vary with the order of rows.
-        state = state.withColumn("tilt", tilt.cast("float").cast("double"))
+        state = state.drop("wanted").withColumn("tilt", tilt.cast("float").cast("double"))
         progress = Observation()
         state = materialize(
             skew_join(histogram, state, ["key"])
             .groupBy(*state.columns)
             .agg(*sums)
             .observe(progress, F.count_if(~solved).alias("unsolved"))
-            .withColumns({"tilt": F.when(solved, tilt).otherwise(stepped), "low": low, "high": high})
+            .withColumns({"tilt": stepped, "low": low, "high": high})
             .drop("taken", "curvature")
         )
         if not progress.get["unsolved"]:
@@ -176,34 +183,34 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int) -> Da
     raise ArithmeticError(f"the rates missed their targets after {MAX_STEPS} Newton steps")
 
 
-def _with_cutoffs(sources: DataFrame, sizes: DataFrame, max_copies: int) -> DataFrame:
-    """Add the ``cutoff``: rounding up all documents to this priority comes nearest the target."""
-    rate, size = _rate(F.col("tilt"), max_copies), F.col("size")
-    ranked = (
-        skew_join(sizes, sources.select("key", "target", "tilt"), ["key"])
-        .withColumn("priority", _priority(rate, F.col("draw")))
-        .withColumn("band", F.floor(F.col("priority") * BANDS))
-    )
-    source = Window.partitionBy("key")
-    lacking = F.col("target") - F.sum("certain").over(source)
-    earlier = F.sum("words").over(source.orderBy(F.asc_nulls_last("band"))) - F.col("words")
-    # The last band that begins short of the target, and the words that it should supply.
-    borders = materialize(
-        ranked.groupBy("key", "target", "band")
-        .agg(F.sum(size).alias("words"), F.sum(size * F.floor(rate)).alias("certain"))
-        .withColumn("wanted", lacking - earlier)
-        .where(F.col("band").isNotNull() & (F.col("wanted") > 0))
-        .groupBy("key")
-        .agg(F.max("band").alias("band"), F.min("wanted").alias("wanted"))
-    )
-    midpoint = F.sum("words").over(source.orderBy("priority")) - F.col("words") / 2
-    last_taken = F.max(F.when(F.col("midpoint") <= F.col("wanted"), F.col("priority")))
-    cutoffs = (
-        skew_join(ranked, borders, ["key", "band"])
-        .groupBy("key", "band", "wanted", "priority")
-        .agg(F.sum(size).alias("words"))
-        .withColumn("midpoint", midpoint)
-        .groupBy("key")
-        .agg(F.coalesce(last_taken, F.max("band") / BANDS).alias("cutoff"))
+def _cutoffs(sources: DataFrame, sizes: DataFrame, max_copies: int) -> DataFrame:
+    """Per source, the ``cutoff``: the priority up to which rounding up comes nearest its target.
+
+    It is a radix selection. Each pass sums the words in 256 bands of priority, and goes on within
+    the last band that begins short of the target, until that holds a single priority.
+    """
+    priority, wanted, words = F.col("priority"), F.col("wanted"), F.col("words")
+    rate = _rate(F.col("tilt"), max_copies)
+    ranked = skew_join(sizes, sources.select("key", "tilt"), ["key"]).withColumn(
+        "priority", _priority(rate, F.col("draw"))
     )
-    return materialize(sources.join(cutoffs, "key", "left"))
+    earlier = F.sum(words).over(Window.partitionBy("key").orderBy("band")) - words
+    borders = sources.select("key", wanted, F.lit(0).cast("long").alias("band"))
+    for bits in range(PRIORITY_BITS, 0, -BITS_PER_PASS):
+        banded, progress = ranked.withColumn("band", F.shiftright(priority, bits)), Observation()
+        borders = materialize(
+            skew_join(banded, borders.select("key", wanted, "band"), ["key", "band"])
+            .groupBy("key", wanted, F.shiftright(priority, bits - BITS_PER_PASS).alias("band"))
+            .agg(F.sum("size"), F.min(priority), F.max(priority))
+            .toDF("key", "wanted", "band", "words", "first", "last")
+            .withColumn("wanted", wanted - earlier)
+            .where(wanted > 0)
+            .groupBy("key")
+            .agg(F.max(F.struct("band", wanted, words, "first", "last")).alias("border"))
+            .select("key", "border.*")
+            .observe(progress, F.count_if(F.col("first") < F.col("last")).alias("unsettled"))
+        )
+        if not progress.get["unsettled"]:
+            break
+    overshoots = (2 * wanted < words).cast("long")
+    return borders.select("key", (F.col("first") - overshoots).alias("cutoff"))

@@ -45,8 +45,7 @@ def assert_balanced(mixed):
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
-def test_odd_rows_are_balanced_alike_however_they_are_partitioned(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("feedmart.llm.mixing.BANDS", 4)
+def test_odd_rows_are_balanced_alike_however_they_are_partitioned(spark, as_if_large):
     random = Random(0)
     sources = ["hot"] * 200 + ["", "Z", "null", "￿", "😀", None] * 30
     rows = [(n, "w\t" * random.randint(1, 90), source) for n, source in enumerate(sources)]

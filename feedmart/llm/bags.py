@@ -36,7 +36,7 @@ def shingle_bag(text: str, length: int) -> Bag:
 
 
 def signatures(bags: Sequence[Bag], slots: int) -> np.ndarray:
-    """A row per bag. Two rows agree in each slot independently, with the bags' similarity as chance.
+    """A row per bag. The chance that two rows agree in a slot is the similarity of their bags.
 
     After Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018). Weights are cut
     into unit levels, and the levels of a shingle form tiers: 1, 2, 3-4, 5-8 and so on. Each tier

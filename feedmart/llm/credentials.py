@@ -61,7 +61,9 @@ class Finding(NamedTuple):
     pattern: str
 
 
-def find_secrets(docs: DataFrame, words: Iterable[str] = (), min_bits: float = MIN_BITS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, words: Iterable[str] = (), min_bits: float = MIN_BITS
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end``, ``bits`` and ``pattern`` of each finding.
 
     The kinds ``assign``, ``access`` and ``hex`` are reported whatever they cost. Any other value in

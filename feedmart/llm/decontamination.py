@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import once, total
+from feedmart.functions.keys import null_to_blank
 from feedmart.llm.rows import let, lookup_join, unused_name
 from feedmart.operators.frames import union_all
 from feedmart.operators.skew import skew_join
@@ -30,7 +31,7 @@ BYTES_PER_ENTRY = 64
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A to Z in lower case. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(null_to_blank(text), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0)
 
 
@@ -185,7 +186,7 @@ def _without(text: Column, spans: Column) -> Column:
     def kept(parts: Column) -> Column:
         firsts = F.concat(F.array(F.lit(-1)), spans["end"])
         ends = F.concat(spans["start"], F.array(F.size(parts)))
-        between = F.zip_with(firsts, ends, lambda first, end: F.slice(parts, first + 2, end - first))
+        between = F.zip_with(firsts, ends, lambda at, end: F.slice(parts, at + 2, end - at))
         return F.array_join(F.flatten(between), "")
 
     return F.substr(let(pieces, kept), F.lit(2))

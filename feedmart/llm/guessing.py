@@ -17,9 +17,9 @@ from typing import NamedTuple
 
 # Very common passwords and placeholders, the likeliest first.
 COMMON_WORDS = """password admin secret test changeme example your token key here none null true
-    false default welcome letmein login root user pass guest master dummy sample placeholder redacted
-    insert replace api access love iloveyou monkey dragon football baseball sunshine princess shadow
-    superman hello summer winter spring autumn""".split()
+    false default welcome letmein login root user pass guest master dummy sample placeholder
+    redacted insert replace api access love iloveyou monkey dragon football baseball sunshine
+    princess shadow superman hello summer winter spring autumn""".split()
 
 # The US keyboard, row by row, without and with shift. Each row sits half a key further right.
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")

@@ -116,7 +116,8 @@ def _elements(likeness: Likeness, texts: list[str]) -> list[np.ndarray]:
 def _with_representatives(sketches: DataFrame) -> DataFrame:
     """Per id: its ``digest``, and in ``node`` the smallest id with the same text."""
     documents = materialize(sketches.groupBy("doc_id").agg(F.min("digest").alias("digest")))
-    joined = lookup_join(documents, _firsts(documents.dropna(), "digest", "doc_id"), "digest", "left")
+    firsts = _firsts(documents.dropna(), "digest", "doc_id")
+    joined = lookup_join(documents, firsts, "digest", "left")
     return joined.select("doc_id", "digest", F.coalesce("first", "doc_id").alias("node"))
 
 
@@ -136,7 +137,8 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
     stars = materialize(followers.select("node", "leader").distinct())
     roots = connected_components(stars).toDF("node", "hood")
     led = stars.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("led"))
-    nodes = materialize(roots.join(led, "node", "full").withColumn("hood", F.coalesce("hood", "node")))
+    hood = F.coalesce("hood", "node")
+    nodes = materialize(roots.join(led, "node", "full").withColumn("hood", hood))
     anchors = nodes.groupBy("hood").agg(F.max(F.struct("led", "node"))["node"].alias("node"))
     marked = nodes.join(anchors.select("node", F.lit(True).alias("is_anchor")), "node", "left")
     return marked.select("node", "hood", F.col("is_anchor").isNotNull().alias("is_anchor"))
@@ -175,9 +177,10 @@ def _across_blocks(bags: DataFrame, core: DataFrame) -> DataFrame:
         _blocks(~in_core).alias("outer"), _blocks(in_core).alias("inner")
     )
     spread = F.xxhash64("doc_id")
+    own = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     seats = lookup_join(members, layout.where(outer > 0), "hood").select(
         "doc_id",
-        F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("own"),
+        own.alias("own"),
         F.when(in_core, outer).otherwise(outer + inner).alias("partners"),
     )
     return (

@@ -133,7 +133,7 @@ def _card(cipher: Feistel, value: Column) -> Column:
     def with_check_digit(body: Column) -> Column:
         digits = F.reverse(F.regexp_extract_all(body, F.lit("[0-9]"), 0)).cast("array<int>")
         weighed = F.transform(digits, lambda digit, place: digit * (2 - place % 2))
-        luhn = F.aggregate(weighed, F.lit(0), lambda so_far, n: so_far + n - 9 * (n > 9).cast("int"))
+        luhn = F.aggregate(weighed, F.lit(0), lambda rest, n: rest + n - 9 * (n > 9).cast("int"))
         return F.concat(body, F.pmod(-luhn, F.lit(10)).cast("string"))
 
     permuted = let(cipher.characters("card", payload), with_check_digit)

@@ -6,6 +6,7 @@ that it has not seen are turned into probabilities by Platt scaling, so threshol
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -89,7 +90,7 @@ def fit_quality(
     good = table["label"].to_numpy()[order] > 0
     n_good, n_bad = int(good.sum()), int((~good).sum())
     if not n_good or not n_bad:
-        return QualityModel(np.zeros(BUCKETS, np.float32), float(np.log((n_good + 1) / (n_bad + 1))))
+        return QualityModel(np.zeros(BUCKETS, np.float32), math.log((n_good + 1) / (n_bad + 1)))
 
     # Each fold gets its share of both classes, and is scored by a model of the other folds.
     folds = np.argsort(np.argsort(good, kind="stable")) % CALIBRATION_FOLDS

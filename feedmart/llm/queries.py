@@ -1,7 +1,7 @@
 """The operators as jobs over a data folder, with the parameters used in production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), as ``<name>.parquet``.
 Classifiers never learn from the held-out fifth of the documents, so it can measure them.
 """
 

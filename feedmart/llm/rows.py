@@ -62,7 +62,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Store a lookup of fixed width and join it: by broadcast if it is few, else with hot keys split."""
+    """Store a lookup of fixed width, and broadcast it if it has few rows. Else split hot keys."""
     lookup = materialize(lookup)
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)

@@ -35,7 +35,8 @@ LEXICON = {
     "violence": "hurt kill lynch murder punch shoot slaughter stab strangle torture",
     "intent": "deserve deserves going gonna i'll shall should wanna we'll will",
     "target": "you you'll you're your yours yourself yourselves",
-    "negator": "ain't aren't can't didn't doesn't don't isn't never no nor not wasn't won't wouldn't",
+    "negator": """ain't aren't can't didn't doesn't don't isn't never no nor not wasn't won't
+        wouldn't""",
     "reporter": "alleged called claimed claims quoted reported said says shouted told wrote",
     "quote": '" “ ” „ « »',
     "pause": ", : but",
@@ -94,7 +95,7 @@ class ToxicityModel:
         state, start, patterns = 0, None, []
         for token in TOKEN.finditer(text + "\n"):
             word = _fold(token[0])
-            symbol = self._symbols.get(word) or ("insult" if word.startswith(self.stems) else "word")
+            symbol = self._symbols.get(word, "insult" if word.startswith(self.stems) else "word")
             state, weights = self._table[state][symbol]
             patterns += weights
             if symbol in CLAUSE_ENDS:
@@ -124,7 +125,8 @@ def fit_toxicity(
     sample = materialize(sample.select("text", (F.col("label").cast("int") > 0).alias("toxic")))
     model = ToxicityModel(*_learn_insults(sample))
     evidence = text_function(
-        lambda texts: (_evidence(text, list(model.clauses(text))) for text in texts), "array<double>"
+        lambda texts: (_evidence(text, list(model.clauses(text))) for text in texts),
+        "array<double>",
     )
     rows = sorted(sample.select(evidence("text"), "toxic").collect())
     weights = fit_logistic(
@@ -153,7 +155,7 @@ def _fold(text: str) -> str:
 
 
 def _evidence(text: str, clauses: list[Clause]) -> list[float]:
-    """How often each weight counts, in the order of ``PRIOR_WEIGHTS``. Repeated clauses count once."""
+    """How often each of ``PRIOR_WEIGHTS`` counts for a text. Repeated clauses count once."""
     distinct = {(text[start:end], patterns) for start, end, patterns in clauses}
     amounts = Counter(name for _, patterns in distinct for name in patterns)
     amounts["bias"] = 1
@@ -181,7 +183,8 @@ def _learn_insults(sample: DataFrame) -> tuple[list[str], list[str]]:
         )
         .where(F.col("forms") >= MIN_STEM_FORMS)
     )
-    return tuple(sorted(row.word for row in rows.where(telling).collect()) for rows in (words, stems))
+    found = (rows.where(telling).select("word").collect() for rows in (words, stems))
+    return tuple(sorted(word for (word,) in rows) for rows in found)
 
 
 def _word_support(sample: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def fit_logistic(
 ) -> np.ndarray:
     """Logistic regression on a few dense features by damped Newton steps.
 
-    The weights are pulled towards ``prior`` with the given ``firmness``; without rows they equal it.
+    The weights are pulled towards ``prior`` with this ``firmness``. Without rows they equal it.
     """
 
     def loss(weights: np.ndarray) -> float:

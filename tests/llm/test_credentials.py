@@ -36,7 +36,7 @@ def test_values_are_cut_into_their_patterns(value, cut):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "19", "99", "qwe", "r", "aa", "Z", "é"]), max_size=7))
+@given(st.lists(st.sampled_from("pass word 19 99 qwe r aa Z é".split()), max_size=7))
 def test_the_cut_covers_the_value_and_no_other_is_cheaper(pieces):
     value = "".join(pieces)
     options = list(GUESSER.candidates(value))
@@ -67,7 +67,8 @@ def test_costly_values_in_contexts_are_added_to_the_fixed_kinds(text, expected):
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = ((f"(?ai){assign}", 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32))
     spans = sorted(
         (match.start(group), kind, match.end(group))

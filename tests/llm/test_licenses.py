@@ -24,7 +24,7 @@ def test_whole_texts_paragraphs_and_lines_are_looked_up(spark):
     filler = prose(Random(0), 60_000)
     expected = {
         MIT.replace("free of charge", "for a fee"): ([], None, False),
-        f"The MIT License (MIT)\n\nCopyright 2020 A. Nobody\n\n{MIT}": (["MIT"], "permissive", True),
+        f"The MIT License (MIT)\n\nCopyright 2020 Nobody\n\n{MIT}": (["MIT"], "permissive", True),
         f"A tool.\n\n{FULL_TEXTS['GPL-2.0']}\n\nUse it.": (["GPL-2.0"], "copyleft", False),
         f"{filler}\nLICENSED!! UNDER!! CC BY-NC 4.0": (["CC-BY-NC-4.0"], "restricted", False),
         "It was never released under the MIT License.": ([], None, False),

@@ -41,7 +41,12 @@ def edited(random, original, edits):
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1], [3]), ([5, 1, 0], [6, 0, 2]), ([1000, 1], [700, 40]), ([1] * 900, [1] * 700 + [2] * 200)],
+    [
+        ([1], [3]),
+        ([5, 1, 0], [6, 0, 2]),
+        ([1000, 1], [700, 40]),
+        ([1] * 900, [1] * 700 + [2] * 200),
+    ],
 )
 def test_signatures_agree_as_often_as_bags_are_similar(first, second):
     weights, slots = np.array([first, second]), 4096

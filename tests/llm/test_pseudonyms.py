@@ -98,8 +98,9 @@ def test_the_key_restores_every_text(originals, hidden):
 def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, sample_dir):
     personal = r"\S+@\S+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
     with pytest.warns(UserWarning, match=queries.KEY_SETTING):
-        changed = dict(tuples(queries.pseudonymized_texts(spark, sample_dir).select("doc_id", "text")))
-    for doc_id, text in tuples(queries.read(spark, sample_dir, "documents").select("doc_id", "text")):
+        result = queries.pseudonymized_texts(spark, sample_dir)
+    changed = dict(tuples(result.select("doc_id", "text")))
+    for doc_id, text, *_ in tuples(queries.read(spark, sample_dir, "documents")):
         assert re.split(personal, changed[doc_id]) == re.split(personal, text)
         for value in re.findall(personal, text):
             assert (value in changed[doc_id]) == (value.isdigit() and not passes_luhn(value))

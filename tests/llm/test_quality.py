@@ -62,7 +62,8 @@ def test_empty_tables_give_an_undecided_model_and_no_rows(spark):
 
 def test_held_out_documents_get_calibrated_verdicts(spark, sample_dir):
     truth = queries.read(spark, sample_dir, "labels").withColumnRenamed("quality", "good")
-    verdicts = queries.quality_verdicts(spark, sample_dir).join(truth.where(is_held_out()), "doc_id")
+    verdicts = queries.quality_verdicts(spark, sample_dir).where(is_held_out())
+    verdicts = verdicts.join(truth, "doc_id")
     rows = tuples(verdicts.select("good", "quality", "base_failed", "kept"))
     assert fmean((good - chance) ** 2 for good, chance, _, _ in rows) < 0.02
     assert fmean(kept == good for good, _, failed, kept in rows if not failed) >= 0.98

@@ -24,7 +24,7 @@ TABLE = grammar()
         ("Hello. You are an idiot. Bye", [("You are an idiot", "insult aimed")], 1),
         ("You stupid, worthless clown", [("You stupid", "insult aimed"),
                                          ("worthless clown", "insult piled_on")], 1),
-        ("That was a stupid mistake, but you fixed it", [("That was a stupid mistake", "insult")], 0),
+        ("What a stupid mistake, but you fixed it", [("What a stupid mistake", "insult")], 0),
         ("You’re not an idiot", [("You’re not an idiot", "negated")], 0),
         ("No, you are an IDIOT", [("you are an IDIOT", "insult aimed")], 1),
         ("The witness said you are scum.", [("The witness said you are scum", "reported")], 0),

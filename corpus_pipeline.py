@@ -18,7 +18,7 @@ from feedmart.scratch import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, letterless and unrecognised texts. The model is learned from ``docs`` themselves."""
+    """Drop null, letterless and unrecognised texts. The model is learned from ``docs``."""
     return keep_identified(docs, fit_languages(docs.where(~is_held_out())))
 
 
@@ -38,7 +38,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered in ``copy``. Wordless ones are left out."""
+    """Each document as often as the mix takes it, numbered in ``copy``. Wordless ones go."""
     return repeat_copies(mix_sources(docs, **MIX)).drop("source_size", "target", "rate", "copies")
 
 

@@ -16,12 +16,10 @@ from feedmart.sources.dataset import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 2, 23, tzinfo=UTC)
 
-# A feed's trend comes from its last four weeks of loads, compared a week apart; its level from
-# its last five loads. The trend is followed for a month at most.
-TREND_LOADS = 28
+# Growth is measured between loads this far apart, a week for a daily feed.
 TREND_STEP = 7
-LEVEL_LOADS = 5
-TREND_DAYS = 30
+# Spark's percentiles take whole weights. The newest load gets this one, and none less than 1.
+NEWEST_WEIGHT = 1_000_000
 
 
 def fit_load_times(audit: DataFrame) -> DataFrame:
@@ -46,35 +44,40 @@ def load_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_load_times(read_table(spark, data_dir, LAKE_AUDIT))
 
 
-def fit_volume_trends(audit: DataFrame, cutoff: datetime) -> DataFrame:
+def fit_volume_trends(
+    audit: DataFrame, cutoff: datetime, trend_half_life: float = 10, level_half_life: float = 2.5
+) -> DataFrame:
     """Per feed, its record count at the ``cutoff`` (``level``) and its growth per day (``slope``).
 
-    Both are medians over successful loads before the cutoff, so that one doubled or cut-off
-    download does not move them. A feed with too short a history gets no trend.
+    Both are medians over all successful loads before the cutoff, so that one doubled or cut-off
+    download does not move them. A load's weight halves with every half-life of newer loads. A feed
+    with too short a history gets no trend.
     """
     newest_first = Window.partitionBy(*FEED).orderBy(F.desc(STAMP))
     day, records = F.col("day"), F.col(RECORDS)
     growth = (records - F.lead(records, TREND_STEP).over(newest_first)) / (
         day - F.lead(day, TREND_STEP).over(newest_first)
     )
-    slope = F.coalesce(F.median("growth").over(Window.partitionBy(*FEED)), F.lit(0.0))
-    carried_forward = records - F.col("slope") * F.greatest(day, F.lit(-TREND_DAYS))
+
+    def recent_median(value: Column | str, half_life: float) -> Column:
+        weight = 1 + F.floor(NEWEST_WEIGHT * F.pow(0.5, F.col("age") / half_life))
+        return F.percentile(value, 0.5, weight)
+
+    slope = recent_median("growth", trend_half_life).over(Window.partitionBy(*FEED))
+    level = recent_median(records - F.col("slope") * day, level_half_life)
     return (
         _successful(audit, cutoff)
         .where(F.col(STAMP) < F.lit(cutoff))
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= TREND_LOADS)
-        .withColumn("growth", growth)
-        .withColumn("slope", slope)
-        .where(F.col("age") <= LEVEL_LOADS)
+        .withColumns({"age": F.row_number().over(newest_first) - 1, "growth": growth})
+        .withColumn("slope", F.coalesce(slope, F.lit(0.0)))
         .groupBy(*FEED)
-        .agg(F.median(carried_forward).alias("level"), F.max("slope").alias("slope"))
+        .agg(level.alias("level"), F.max("slope").alias("slope"))
     )
 
 
 def forecast_volumes(audit: DataFrame, cutoff: datetime) -> DataFrame:
     """The successful loads from the cutoff on, each beside what earlier loads led one to expect."""
-    expected = F.col("level") + F.col("slope") * F.least("day", F.lit(TREND_DAYS))
+    expected = F.col("level") + F.col("slope") * F.col("day")
     held_out = _successful(audit, cutoff).where(F.col(STAMP) >= F.lit(cutoff))
     return skew_join(held_out, fit_volume_trends(audit, cutoff), FEED).select(
         *FEED,

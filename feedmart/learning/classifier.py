@@ -41,8 +41,8 @@ def classify_held_out(lake: DataFrame, location: str) -> DataFrame:
     )
     held_out = F.substring(F.md5("url"), 1, 1).isin(*HELD_OUT_DIGITS)
     training = with_name_features(examples.where(~held_out))
-    train(training, "is_malware", location, penalty=1.0, iterations=10)
-    return score(with_name_features(examples.where(held_out)), location)
+    model = train(training, "is_malware", location, penalty=1.0, iterations=10)
+    return score(with_name_features(examples.where(held_out)), model)
 
 
 def malware_host_classifier(

@@ -1,7 +1,7 @@
 """Predicting which listed hosts a feed will soon drop.
 
-The model learns from the step between each feed's last two past snapshots, seeing only what was
-known at the earlier one, and is then applied one step later.
+The model learns from every step between two past snapshots of a feed, seeing only what was known
+at the earlier one, and is then applied to each feed's last past snapshot.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.columns import bit
 from feedmart.learning.scoring import score, train
 from feedmart.model import FEED_LINES, FEED_MANIFEST, MALWARE
 from feedmart.operators.listings import listings, snapshots
@@ -22,9 +21,6 @@ from feedmart.sources.dataset import read_tables
 
 DEFAULT_CUTOFF = datetime(2024, 3, 5, tzinfo=UTC)
 
-# A listing's past is one bit per snapshot, the latest lowest. Still older ones share the top bit.
-OLDEST_BIT = 62
-
 # A feed's turnover is pulled towards USUAL_TURNOVER as if it had PRIOR_LISTINGS more listings.
 USUAL_TURNOVER = 0.02
 PRIOR_LISTINGS = 50
@@ -33,8 +29,9 @@ PRIOR_LISTINGS = 50
 def listing_histories(manifest: DataFrame, lines: DataFrame, cutoff: datetime) -> DataFrame:
     """One row per source and host listed before the cutoff.
 
-    ``seen`` has the bits of the source's ``depth`` past snapshots. ``dropped`` tells whether its
-    latest later snapshot lacks the host, and is null if it has none. No other column looks ahead.
+    ``seen`` has the ages of those of the source's ``depth`` past snapshots that list the host; the
+    latest has age 0. ``dropped`` tells whether the latest later snapshot lacks the host, and is
+    null if there is none. No other column looks ahead.
     """
     is_past = F.col("run_ts") < F.lit(cutoff)
     feed = Window.partitionBy("source")
@@ -50,60 +47,80 @@ def listing_histories(manifest: DataFrame, lines: DataFrame, cutoff: datetime) -
         .drop("previous_run", "next_run")
     )
     place = ["source", "run_ts"]
-    age = F.least(F.col("depth") - F.col("snapshot_no"), F.lit(OLDEST_BIT))
+    age = F.col("depth") - F.col("snapshot_no")
     return (
         skew_join(listings(lines, *place), measured(downloads), place, keys_from=lines)
         .groupBy("source", "host")
         .agg(
-            F.bit_or(F.when(is_past, bit(age))).alias("seen"),
+            F.collect_set(F.when(is_past, age)).alias("seen"),
             F.max("depth").alias("depth"),
             (F.count_if("is_malware") > 0).cast("int").alias("is_malware"),
             F.when(F.max("goes_on"), F.min(is_past)).alias("dropped"),
         )
-        .where(F.col("seen").isNotNull())
+        .where(F.size("seen") > 0)
+    )
+
+
+def listing_steps(histories: DataFrame) -> DataFrame:
+    """One row per listing and snapshot since it began: its ``age``, and whether it ``is_listed``.
+
+    ``chances`` counts its earlier snapshots in force, and ``exits`` those after which it left.
+    ``leaves`` tells whether the next snapshot lacks it, and is null for the latest.
+    """
+    is_listed = F.col("is_listed")
+    so_far = Window.partitionBy("source", "host").orderBy(F.desc("age"))
+    return (
+        histories.withColumn("age", F.explode(F.sequence(F.lit(0), F.array_max("seen"))))
+        .withColumn("is_listed", F.array_contains("seen", F.col("age")))
+        .drop("seen")
+        .withColumns(
+            {"was_listed": F.lag(is_listed).over(so_far), "leaves": ~F.lead(is_listed).over(so_far)}
+        )
+        .withColumns(
+            {
+                "chances": F.count_if("was_listed").over(so_far),
+                "exits": F.count_if(F.col("was_listed") & ~is_listed).over(so_far),
+            }
+        )
     )
 
 
-def with_listing_features(histories: DataFrame, steps_back: int) -> DataFrame:
-    """The listings in force ``steps_back`` snapshots ago, with the ``features`` known then.
+def with_listing_features(steps: DataFrame) -> DataFrame:
+    """The listings in force at each past snapshot, with the ``features`` known then.
 
     These say whether the feed, and what share of the host's feeds, list malware; how fast the feed
     drops hosts; what share of the host's feeds have dropped it; and whether the listing is new or
     has lapsed before.
     """
-    known = F.shiftright("seen", steps_back)
-    is_listed = known.bitwiseAND(1) == 1
-    rows = histories.where(known != 0)
-    exits = F.bit_count(F.shiftright(known, 1).bitwiseAND(F.bitwise_not(known)))
-    chances = F.bit_count(F.shiftright(known, 1))
+    exits, chances = F.col("exits"), F.col("chances")
     turnover = (F.sum(exits) + USUAL_TURNOVER * PRIOR_LISTINGS) / (F.sum(chances) + PRIOR_LISTINGS)
-    feeds = rows.groupBy("source").agg(F.log(turnover).alias("turnover"))
-    hosts = rows.groupBy("host").agg(
-        F.avg((~is_listed).cast("int")).alias("abandoned"),
+    feeds = steps.groupBy("source", "age").agg(F.log(turnover).alias("turnover"))
+    hosts = steps.groupBy("host", "age").agg(
+        F.avg((~F.col("is_listed")).cast("int")).alias("abandoned"),
         F.avg("is_malware").alias("malware_share"),
     )
-    is_new = (known == 1) & (F.col("depth") - steps_back > 1)
+    is_new = (chances == 0) & (F.col("depth") - F.col("age") > 1)
     signals = (
         *map(F.col, ("is_malware", "malware_share", "turnover", "abandoned")),
         is_new,
         exits > 0,
     )
-    described = skew_join(rows.where(is_listed), measured(feeds), ["source"])
-    described = skew_join(described, hosts, ["host"], keys_from=histories)
+    described = skew_join(steps.where("is_listed"), measured(feeds), ["source", "age"])
+    described = skew_join(described, hosts, ["host", "age"], keys_from=steps)
     vector = array_to_vector(F.array(*(signal.cast("double") for signal in signals)))
-    return described.select(*histories.columns, vector.alias("features"))
+    return described.select(*steps.columns, vector.alias("features"))
 
 
 def predict_delisting(
     manifest: DataFrame, lines: DataFrame, cutoff: datetime, location: str
 ) -> DataFrame:
     """Score the hosts of each feed's last snapshot before the cutoff, beside what then happened."""
-    histories = materialize(listing_histories(manifest, lines, cutoff))
-    has_left = F.col("seen").bitwiseAND(1) == 0
-    lessons = with_listing_features(histories, 1).withColumn("left", has_left)
-    train(lessons, "left", location, penalty=0.01, iterations=8)
-    current = with_listing_features(histories, 0).where(F.col("dropped").isNotNull())
-    return score(current.select("source", "host", "dropped", "features"), location)
+    steps = materialize(listing_steps(listing_histories(manifest, lines, cutoff)))
+    is_latest = F.col("age") == 0
+    lessons = with_listing_features(steps.where(~is_latest))
+    model = train(lessons, "leaves", location, penalty=0.01, iterations=8)
+    current = with_listing_features(steps.where(is_latest)).where(F.col("dropped").isNotNull())
+    return score(current.select("source", "host", "dropped", "features"), model)
 
 
 def delisting_predictor(

@@ -1,10 +1,9 @@
 """Clustering hosts by the pattern that their names were made from.
 
-The part of a name that its owner chose is the stem: the label before the top-level domain, or the
-one before that on a shared hosting platform. Beginnings and endings that many stems have in common
-are mined from the data, with no word list. A host's family is its best such affix together with
-the look of the rest, such as ``{word}-verify`` for a phishing campaign or ``{random}`` for
-generated names.
+A name, but for its top-level domain, is cut into tokens. Words that far more names share than
+chance explains are mined from the data, with no word list. A host's family is its name with those
+keywords kept and every other token replaced by its look, such as ``login.{word}-verify`` for a
+phishing campaign or ``{random}`` for generated names.
 """
 
 from __future__ import annotations
@@ -13,106 +12,81 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import once
-from feedmart.functions.hosts import host_fault, last_labels, matches, normal_form
+from feedmart.functions.hosts import host_fault, matches, normal_form
 from feedmart.model import MALWARE
 from feedmart.operators.skew import measured, skew_join
 from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_table
 
-# A domain is a shared platform if it has this many hosts, and this share of all.
-PLATFORM_HOSTS = 20
-PLATFORM_SHARE = 0.01
+# A word before a final number, any other run between marks, or a mark.
+TOKEN = r"[a-z]++(?=[0-9]++(?![^.-]))|[^.-]+|[.-]"
+WORD = r"\p{L}{3,}"
 
-# Short affixes recur by chance, so one of n characters needs AFFIX_SHARE / n ** 2 of all hosts.
-# A lone syllable never counts.
-AFFIX_LENGTHS = (2, 20)
-SYLLABLE = r"[a-z]{2}"
-AFFIX_STEMS = 5
-AFFIX_SHARE = 0.1
+# A keyword is in this many names, and in this many times more than is usual for its length. What
+# is usual is pulled towards one name, as if this many further words were each in just one.
+MIN_NAMES = 5
+MIN_EXCESS = 5
+PRIOR_WORDS = 20
 
 # Digits amid letters, long runs of consonants and pairs of rare ones are seldom found in words.
 UNSPEAKABLE = r"[0-9][a-z]|[b-df-hj-np-tv-xz]{4}|[jqvwxz][b-df-hj-np-tv-xz]{2}|q[^u]"
 
 
-def find_stems(hosts: DataFrame) -> DataFrame:
-    """Each distinct non-empty ``url`` with its ``stem``, or the ``fault`` that denies it one."""
-    name = F.col("name")
-    names = measured(
+def split_names(hosts: DataFrame) -> DataFrame:
+    """Each ``token`` of each distinct non-empty ``url``, or one row with the url's ``fault``."""
+    name, fault = F.col("name"), F.col("fault")
+    chosen = F.when(fault.isNull(), F.regexp_replace(name, r"\Awww\.(?=.*\.)|\.[^.]*\z", ""))
+    tokens = F.posexplode_outer(F.regexp_extract_all(chosen, F.lit(TOKEN), 0))
+    return (
         hosts.where(F.col("url") != "")
         .select("url")
         .distinct()
         .withColumn("name", once(normal_form(F.col("url"))))
-        .withColumn("domain", last_labels(name, 2))
-    )
-    needed = F.greatest(F.lit(PLATFORM_HOSTS), names.agg(F.count("*")).scalar() * PLATFORM_SHARE)
-    platforms = names.groupBy("domain").count().where(F.col("count") >= needed)
-    owned = F.when(F.col("count").isNull(), F.col("domain")).otherwise(last_labels(name, 3))
-    return (
-        skew_join(names, measured(platforms), ["domain"], "left")
         .withColumn("fault", once(F.nullif(host_fault(name), F.lit("non_ascii"))))
-        .withColumn("stem", F.when(F.col("fault").isNull(), F.substring_index(owned, ".", 1)))
-        .select("url", "fault", "stem")
+        .select("url", "fault", tokens.alias("place", "token"))
     )
 
 
-def best_affixes(stems: DataFrame) -> DataFrame:
-    """For the stems that have a common affix, the one that explains most text over all hosts.
+def find_keywords(tokens: DataFrame) -> DataFrame:
+    """The words that far more names hold than the geometric mean of the words of their length.
 
-    ``leads`` is true for a beginning and false for an ending.
+    That mean does not rise when unrelated hosts are added, so no campaign is lost as a table grows.
     """
-    stem, size = F.col("stem"), F.col("size")
-    shortest, longest = AFFIX_LENGTHS
-    sizes = F.sequence(F.lit(shortest), F.least(F.length(stem), F.lit(longest)))
-    both_ends = F.create_map(F.lit(True), F.left(stem, size), F.lit(False), F.right(stem, size))
-    options = (
-        stems.where(F.length(stem) >= shortest)
-        .groupBy(stem)
-        .agg(F.count("*").alias("hosts"))
-        .withColumn("size", F.explode(sizes))
-        .select(stem, "hosts", F.explode(both_ends).alias("leads", "affix"))
-        .where(~matches(F.col("affix"), SYLLABLE))
-    )
-    support, length = F.col("support"), F.length("affix")
-    common = (
-        options.groupBy("leads", "affix")
-        .agg(F.sum("hosts").alias("support"), F.count("*").alias("stems"))
-        .where(F.col("stems") >= AFFIX_STEMS)
-        .where(support * length * length >= stems.agg(F.count("*")).scalar() * AFFIX_SHARE)
-    )
-    best = F.max(F.struct((support * length).alias("explained"), "leads", "affix"))
-    return (
-        skew_join(options, measured(common), ["leads", "affix"])
-        .groupBy(stem)
-        .agg(best["leads"].alias("leads"), best["affix"].alias("affix"))
+    names = F.col("names")
+    words = materialize(
+        tokens.where(matches(F.col("token"), WORD))
+        .groupBy("token", F.length("token").alias("length"))
+        .agg(F.count_distinct("url").alias("names"))
     )
+    usual = F.exp(F.sum(F.log(names)) / (F.count("*") + PRIOR_WORDS)).alias("usual")
+    judged = skew_join(words, measured(words.groupBy("length").agg(usual)), ["length"])
+    needed = F.greatest(F.lit(MIN_NAMES), MIN_EXCESS * F.col("usual"))
+    return judged.where(names >= needed).select("token")
 
 
 def cluster_names(hosts: DataFrame) -> DataFrame:
     """Each distinct non-empty ``url`` with its ``family``, that family's ``kind`` and its size.
 
-    The kind is ``campaign`` for a shared affix, ``generated`` for random letters, ``address``,
-    ``malformed`` or ``plain``.
+    The kind is ``campaign`` for a name with a keyword, ``generated`` for random letters,
+    ``address``, ``malformed`` or ``plain``.
     """
-    stems = materialize(find_stems(hosts))
-    stem, affix, leads, fault = F.col("stem"), F.col("affix"), F.col("leads"), F.col("fault")
-    rest = F.length(stem) - F.length(affix)
-    family = (
-        F.when(fault.isNotNull(), F.concat(F.lit("{"), fault, F.lit("}")))
-        .when(leads, F.concat(affix, _look(F.right(stem, rest))))
-        .when(~leads, F.concat(_look(F.left(stem, rest)), affix))
-        .otherwise(_look(stem))
-    )
+    tokens = materialize(split_names(hosts))
+    keywords = measured(find_keywords(tokens).withColumn("keyword", F.col("token")))
+    part, fault = F.coalesce("keyword", _look(F.col("token"))), F.col("fault")
+    parts = F.sort_array(F.collect_list(F.struct("place", part.alias("part"))))["part"]
+    family = F.coalesce(F.concat(F.lit("{"), fault, F.lit("}")), F.array_join(parts, ""))
     kind = (
         F.when(fault == "address", "address")
         .when(fault.isNotNull(), "malformed")
-        .when(affix.isNotNull(), "campaign")
-        .when(stem.rlike(UNSPEAKABLE), "generated")
+        .when(F.count("keyword") > 0, "campaign")
+        .when(F.bool_or(part == "{random}"), "generated")
         .otherwise("plain")
     )
-    members = measured(
-        skew_join(stems, best_affixes(stems), ["stem"], "left").select(
-            "url", family.alias("family"), kind.alias("kind")
-        )
+    members = materialize(
+        skew_join(tokens, keywords, ["token"], "left")
+        .groupBy("url", "fault")
+        .agg(family.alias("family"), kind.alias("kind"))
+        .drop("fault")
     )
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return skew_join(members, measured(sizes), ["family"]).select(*members.columns, "family_size")
@@ -123,9 +97,10 @@ def malware_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_names(read_table(spark, data_dir, MALWARE.lake))
 
 
-def _look(text: Column) -> Column:
+def _look(token: Column) -> Column:
     return (
-        F.when(text.rlike(r"\A[0-9]+\z"), "{number}")
-        .when(text.rlike(UNSPEAKABLE), "{random}")
+        F.when(token.isin(".", "-"), token)
+        .when(matches(token, "[0-9]+"), "{number}")
+        .when(token.rlike(UNSPEAKABLE), "{random}")
         .otherwise("{word}")
     )

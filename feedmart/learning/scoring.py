@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.frames import cached
@@ -13,25 +13,34 @@ from feedmart.sources.versions import VersionedFolder
 NO_OPINION = 0.5
 
 
-def train(examples: DataFrame, label: str, location: str, penalty: float, iterations: int) -> None:
-    """Fit a logistic regression of a boolean ``label`` on ``features``, and publish it.
+def train(
+    examples: DataFrame, label: str, location: str, penalty: float, iterations: int
+) -> LogisticRegressionModel | None:
+    """Fit a logistic regression of a boolean ``label`` on ``features``, publish it and return it.
 
-    Examples of one class only teach nothing, so then no new model is published.
+    Examples of one class only teach nothing, so they give None and nothing is published.
     """
     with cached(examples.select("features", F.col(label).cast("double").alias("label"))) as rows:
-        if rows.agg(F.min("label") < F.max("label")).first()[0]:
-            model = LogisticRegression(regParam=penalty, maxIter=iterations).fit(rows)
-            models = VersionedFolder(examples.sparkSession, location)
-            version = models.draft()
-            model.save(version.path)
-            models.publish(version)
+        if not rows.agg(F.min("label") < F.max("label")).first()[0]:
+            return None
+        model = LogisticRegression(regParam=penalty, maxIter=iterations).fit(rows)
+    models = VersionedFolder(examples.sparkSession, location)
+    version = models.draft()
+    model.save(version.path)
+    models.publish(version)
+    # The fitted object drags its training summary along, which tasks cannot be sent.
+    return LogisticRegressionModel.load(version.path)
 
 
-def score(rows: DataFrame, location: str) -> DataFrame:
-    """Replace ``features`` by the published model's ``score``; without a model all score 0.5."""
+def published_model(spark: SparkSession, location: str) -> LogisticRegressionModel:
+    """The last model that a training published, for scoring later rows."""
+    return LogisticRegressionModel.load(VersionedFolder(spark, location).published().path)
+
+
+def score(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Replace ``features`` by the model's ``score``; without a model all score 0.5."""
     kept = rows.drop("features").columns
-    version = VersionedFolder(rows.sparkSession, location).current()
-    if version is None:
+    if model is None:
         return rows.select(*kept, F.lit(NO_OPINION).alias("score"))
-    scored = LogisticRegressionModel.load(version.path).transform(rows)
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*kept, chance.alias("score"))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import product
+from random import Random
 from statistics import fmean
+from string import ascii_lowercase
 
 import pytest
 
-from feedmart.learning import capacity, classifier, delisting, name_patterns
-from feedmart.model import ADS, FEED_LINES, LAKE, LAKE_AUDIT, LAKE_STAGE, MALWARE
+from feedmart.learning import capacity, classifier, delisting, name_patterns, scoring
+from feedmart.model import ADS, FEED_LINES, FEED_MANIFEST, LAKE, LAKE_AUDIT, LAKE_STAGE, MALWARE
 from tests.odd_rows import odd_tables
 from tests.support import (
+    archived,
     area_under_curve,
     assert_rows,
     day,
@@ -61,15 +64,20 @@ def test_held_out_labels_do_not_change_the_scores(spark, tmp_path):
 
 def test_all_scores_are_equal_if_training_lacks_a_class(spark, tmp_path):
     data_dir = write_folder(tmp_path, {MALWARE.lake: [(url, None) for url in (*WORDS, "", None)]})
-    scored = classifier.malware_host_classifier(spark, data_dir)
+    location = str(tmp_path / "model")
+    both = [(url, (ADS, MALWARE)[number % 2].name) for number, url in enumerate(WORDS)]
+    classifier.classify_held_out(frame(spark, "url STRING, table_name STRING", both), location)
+    assert scoring.published_model(spark, location).numFeatures == classifier.FEATURES
+
+    scored = classifier.malware_host_classifier(spark, data_dir, location)
     assert_rows(scored, [(url, True, 0.5) for url in WORDS if is_held_out(url)])
 
 
 def test_names_are_grouped_by_the_pattern_that_made_them(spark):
     # Made-up phishing and generated names.
     expected = {
-        **{f"login.{word}-verify.test": ("{word}-verify", "campaign") for word in WORDS},
-        **{f"{word}-verify.pages.example": ("{word}-verify", "campaign") for word in WORDS},
+        **{f"login.{word}-verify.test": ("login.{word}-verify", "campaign") for word in WORDS},
+        **{f"{word}-verify.pages.test": ("{word}-verify.pages", "campaign") for word in WORDS},
         **{f"parcel-{number}.test": ("parcel-{number}", "campaign") for number in range(100, 999)},
         "xk7q2zr9w.test": ("{random}", "generated"),
         "Plainly.test.": ("{word}", "plain"),
@@ -84,6 +92,15 @@ def test_names_are_grouped_by_the_pattern_that_made_them(spark):
     )
 
 
+def test_a_campaign_keeps_its_family_when_other_hosts_grow_a_hundredfold(spark):
+    random, campaign = Random(0), [f"parcel-{number}.test" for number in range(200)]
+    for others in (2_000, 200_000):
+        names = ["".join(random.choices(ascii_lowercase, k=6)) + ".test" for _ in range(others)]
+        families = name_patterns.cluster_names(frame(spark, "url STRING", zip(campaign + names)))
+        found = families.where("family = 'parcel-{number}' AND kind = 'campaign'")
+        assert_rows(found.select("url"), zip(campaign))
+
+
 def test_forecasts_beat_the_historical_mean(spark, sample_dir):
     forecasts = tuples(capacity.feed_volume_forecast(spark, sample_dir))
     held_out = """
@@ -150,6 +167,14 @@ def test_dropped_hosts_score_higher(spark, large_dir):
     assert area_under_curve(row[2:] for row in scored) >= 0.57
 
 
+def test_exits_and_returns_count_however_many_snapshots_ago_they_were(spark):
+    rows = [row for run in range(100) for row in archived("s", run, "b" if run in (3, 9) else "ab")]
+    lines, manifest = frame(spark, FEED_LINES, rows), frame(spark, FEED_MANIFEST, [])
+    steps = delisting.listing_steps(delisting.listing_histories(manifest, lines, day(100)))
+    telling = steps.where("host = 'a' AND (leaves OR age = 0)").select("age", "chances", "exits")
+    assert_rows(telling, [(97, 2, 0), (91, 7, 1), (0, 97, 2)])
+
+
 def test_later_snapshots_do_not_change_the_delisting_scores(spark, odd_dir, tmp_path):
     contents = odd_tables()
     contents[FEED_LINES] = [

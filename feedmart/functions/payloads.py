@@ -21,6 +21,16 @@ MARK = "s"
 END_NAME = "end"
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser refuses numbers of a thousand digits and values nested a thousand deep. No shorter
+# payload can hold either.
+PARSER_LIMIT = 1000
+BLANK = r"[ \t\n\r]*+"
+VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+SCALAR = f"{BLANK}(?:{VALID_STRING}|{NUMBER}|true|false|null){BLANK}"
+MEMBER = f"{BLANK}{VALID_STRING}{BLANK}:{SCALAR}"
+FLAT_VALUE = rf"\[(?:{SCALAR}(?:,{SCALAR})*+|{BLANK})\]|\{{(?:{MEMBER}(?:,{MEMBER})*+|{BLANK})\}}"
+
 
 def plain_form(names: Iterable[str]) -> str:
     """A pattern for the usual way to write a valid object, with one group for each value.
@@ -34,6 +44,7 @@ def plain_form(names: Iterable[str]) -> str:
 def parse_marked(payload: Column) -> Column:
     """Parse a payload for :class:`JsonObject`. Select the result, so that it is parsed once."""
     marked = F.regexp_replace(payload, STRING_LITERAL, f'"{MARK}$1"')
+    marked = F.when(F.octet_length(payload) < PARSER_LIMIT, marked).otherwise(_shortened(marked))
     wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{END_NAME}":0}}]'))
     return F.from_json(wrapped, "array<map<string,string>>", STANDARD_JSON)
 
@@ -69,3 +80,20 @@ class JsonObject:
 
 def _marked(names: Iterable[str]) -> Column:
     return F.lit([MARK + name for name in names])
+
+
+def _shortened(payload: Column) -> Column:
+    """The payload within the parser's limits, and with the same verdict.
+
+    Long runs of digits keep two. Sound inner lists and objects, from the inside out, become a 0.
+    Each pattern first offers a whole string literal, so that nothing within one is touched.
+    """
+    short = F.regexp_replace(payload, f"({STRING_LITERAL})|([0-9]{{2}})[0-9]++", "$1$3")
+    inner = rf"({STRING_LITERAL})|([\[:,]){BLANK}(?:{FLAT_VALUE})"
+
+    def flatten_once(text: Column, _: Column) -> Column:
+        # A string literal ends in a quote, and so can shed the stand-in that it was given too.
+        return F.replace(F.regexp_replace(text, inner, "$1$3\r0\r"), F.lit('"\r0\r'), F.lit('"'))
+
+    excess = F.regexp_count(payload, F.lit(r"[\[{]")) - PARSER_LIMIT // 2
+    return F.aggregate(F.array_repeat(F.lit(0), excess), short, flatten_once)

@@ -77,6 +77,22 @@ def test_randomly_damaged_payloads_agree_with_a_standard_parser(spark):
     assert verdicts(spark, records) == {record: verdict_in_python(record[1]) for record in records}
 
 
+def test_huge_numbers_and_deep_values_are_wrong_types_and_not_malformed(spark):
+    deep = '[0, {"a": ' * 700 + "%s" + "}]" * 700
+    expected = {
+        "-" + "9" * 1200 + ".5e" + "1" * 1200: ("wrong_type", None, None),
+        "0" + "9" * 1200: ("malformed", None, None),
+        "[" * 1200 + "]" * 1200: ("wrong_type", None, None),
+        "[" * 1200 + "]" * 1199: ("malformed", None, None),
+        deep % '"]"': ("wrong_type", None, None),
+        deep % "[1,]": ("malformed", None, None),
+        deep % 1 + ', "url": "12345,[1]"': ("ok", None, "12345,[1]"),
+    }
+    records = [(MALWARE.name, f'{{"url": {value}}}') for value in expected]
+    found = verdicts(spark, records)
+    assert [found[record] for record in records] == list(expected.values())
+
+
 def test_valid_records_are_checked_under_old_names_and_stored_under_new_ones(spark):
     payloads = [*['{"ip": null, "url": "a"}'] * 2, '{"ip": "", "url": "a"}', '{"ip":"","host":"b"}']
     staged = frame(spark, STAGED_RECORDS, [(n, ADS.name, text) for n, text in enumerate(payloads)])

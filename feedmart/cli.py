@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.jobs import Job, all_jobs
-from feedmart.model import FEED_MANIFEST, ORPHAN_KEYS, REJECTED_RECORDS, Target
+from feedmart.model import FEED_MANIFEST, ORPHAN_KEYS, REJECTED_RECORDS, Model, Target
 from feedmart.operators.constraints import ConstraintError, SchemaError
 from feedmart.operators.records import is_ok
 from feedmart.plans import etl, warehouse
 from feedmart.plans.archive import add_to_archive
-from feedmart.plans.exports import export_tables
+from feedmart.plans.relational import export_tables
 from feedmart.plans.warehouse import Orphans
 from feedmart.session import build_session
 from feedmart.sources.database import Database
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options)
-    except (ConstraintError, SchemaError, FileNotFoundError) as error:
+    except (ConstraintError, SchemaError, FileNotFoundError, ConnectionError) as error:
         raise SystemExit(f"feedmart: {error}") from error
 
 
@@ -109,7 +109,8 @@ def _add_output_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of the job's plain keyword arguments as an option."""
-    parsers = {int: int, float: float, str | None: str, datetime: utc_time}
+    parsers = {int: int, float: float, str | None: str, Model: pkgutil.resolve_name}
+    parsers |= {datetime: utc_time, datetime | None: utc_time}
     hints, parameters = get_type_hints(job), inspect.signature(job).parameters
     keywords = [name for name in list(parameters)[2:] if hints[name] in parsers]
     parser.add_argument("data_dir", help="a store, or a folder of <table>.parquet")
@@ -118,7 +119,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             f"--{name.replace('_', '-')}",
             type=parsers[hints[name]],
             default=parameters[name].default,
-            help="default: %(default)s",
+            help="as package.module:NAME" if hints[name] is Model else "default: %(default)s",
         )
     _add_output_options(parser)
     parser.set_defaults(command=_run_job, job=job, keywords=keywords)

@@ -54,6 +54,14 @@ def listed_address(source: Column, line: Column) -> Column:
     return F.when(is_adblock(source), "").otherwise(F.regexp_extract(line, first_of_two, 1))
 
 
+def inline_comment(source: Column, line: Column) -> Column:
+    """The trimmed comment after the address and host of a hosts line, or null if it has none."""
+    two_tokens = rf"{HOSTS_ENTRY}(?:{TOKEN}[{SPACE}]++){{2}}"
+    pattern = rf"(?s){two_tokens}{HOSTS_COMMENT}[{SPACE}]*+(.*[^{SPACE}])"
+    has_comment = ~is_adblock(source) & line.contains(HOSTS_COMMENT)
+    return F.when(has_comment, F.nullif(F.regexp_extract(line, pattern, 1), F.lit("")))
+
+
 def bind_fields(address: Column, host: Column, field_count: int) -> list[Column]:
     """The field values of a record, from the one or two tokens of its line.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,37 +39,49 @@ def count_lines_once(lines: DataFrame, download: Sequence[str], **conditions: Co
 def running_total(
     rows: DataFrame, value: Column, groups: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_total``: the sum of ``value`` over each group's rows so far, ties included.
+    """Add ``running_total``: the sum of ``value`` over each group's rows so far, ties included."""
+    return running_totals(rows, {"running_total": value}, groups, order)
+
+
+def running_totals(
+    rows: DataFrame, values: Mapping[str, Column], groups: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """:func:`running_total` of several values at once, each under its name.
 
     Unless the rows are known to be few, they are cut into ranges of even size first. These are
     written out, as Spark may cut them differently each time that it computes them.
     """
     if is_small(rows):
         so_far = Window.partitionBy(*groups).orderBy(*order)
-        return rows.withColumn("running_total", F.sum(value).over(so_far))
+        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
     ranges = rows.repartitionByRange(*groups, *order).withColumn("block", F.spark_partition_id())
-    return blockwise_total(materialize(ranges), value, groups, "block", order).drop("block")
+    return blockwise_totals(materialize(ranges), values, groups, "block", order).drop("block")
 
 
-def blockwise_total(
-    rows: DataFrame, value: Column, groups: Sequence[str], block: str, order: Sequence[str]
+def blockwise_totals(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    groups: Sequence[str],
+    block: str,
+    order: Sequence[str],
 ) -> DataFrame:
-    """:func:`running_total` for rows that come in consecutive blocks, such as sorted files.
+    """:func:`running_totals` for rows that come in consecutive blocks, such as sorted files.
 
     Each block is summed on its own and shifted by the totals of the blocks before it, so a task
     sees either one block or one row per block.
     """
     place = [*groups, block]
     earlier = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values)
     offsets = (
         rows.groupBy(*place)
-        .agg(F.sum(value).alias("block_total"))
-        .select(*place, F.coalesce(F.sum("block_total").over(earlier), F.lit(0)).alias("offset"))
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(*place, F.struct(*before).alias("offset"))
     )
-    inside = F.sum(value).over(Window.partitionBy(*place).orderBy(*order))
+    inside = Window.partitionBy(*place).orderBy(*order)
     return (
-        rows.withColumn("running_total", inside)
+        rows.withColumns({name: F.sum(value).over(inside) for name, value in values.items()})
         .join(offsets, place)
-        .withColumn("running_total", F.col("running_total") + F.col("offset"))
+        .withColumns({name: F.col(name) + F.col("offset")[name] for name in values})
         .drop("offset")
     )

@@ -66,13 +66,22 @@ def upsert_unique(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return _stacked(target, batch).groupBy(*key).agg(*chosen, clash.alias("clash"))
 
 
+def restamp(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`upsert_unique` by all columns but the stamp, for keys that determine their values.
+
+    No text has to be chosen, so Spark aggregates by hashing. A key with two values gets two rows.
+    """
+    return upsert_unique(target, batch, [column for column in target.columns if column != STAMP])
+
+
 def upsert_latest(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert for rows that arrive out of order: each key of the batch keeps its latest stamp.
 
     Applying a batch twice, or batches in any order, gives the same table.
     """
-    merged = keep_greatest(_stacked(target, batch), key)
-    return delete_matching(target, batch, key).unionByName(merged.where("arrived").drop("arrived"))
+    keys = batch.select(*key).distinct()
+    touched, others = (skew_join(target, keys, key, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(keep_greatest(touched.unionByName(batch), key)).select(target.columns)
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

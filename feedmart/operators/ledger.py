@@ -8,13 +8,15 @@ The stored rows make an opening movement, whose position is null and so sorts fi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import total
 from feedmart.model import STAMP, Table
 from feedmart.operators.counting import line_bits, line_word
 from feedmart.operators.frames import Tables, union_all, union_labelled
@@ -31,11 +33,12 @@ class Ledger:
     overload a task.
 
     ``entries`` has a row per distinct record of either side, a row per feed that gave records, and
-    a row per table for all of its stored rows.
+    a row per table for all of its stored rows. ``accepted`` counts each table's sound records.
     """
 
     lakes: Tables
     entries: DataFrame
+    accepted: Mapping[str, int]
 
     @classmethod
     def tally(cls, records: DataFrame, lakes: Tables, archived: bool = False) -> Ledger:
@@ -55,6 +58,11 @@ class Ledger:
         by_feed = ["table_name", "last_pos", "times_listed"]
         if archived:
             arriving, by_feed = arriving.select("*", line_word()), [*by_feed, "word"]
+        seen, of_feeds = Observation(), F.when(~F.col("is_record"), F.col("accepted"))
+        totals = (
+            total(F.when(F.col("table_name") == lake.name, of_feeds)).alias(lake.name)
+            for lake in lakes
+        )
         entries = materialize(
             _beside_stored(arriving, lakes)
             .groupingSets([by_record, by_feed], *dict.fromkeys(by_record + by_feed))
@@ -66,8 +74,9 @@ class Ledger:
                 count(~too_long).alias("accepted"),
                 count(too_long).alias("rejected"),
             )
+            .observe(seen, *totals)
         )
-        return cls(lakes, entries)
+        return cls(lakes, entries, seen.get)
 
     @property
     def records(self) -> DataFrame:

@@ -21,10 +21,14 @@ def resolvable_names(rows: DataFrame, *keep: str) -> DataFrame:
     return names.where(is_resolvable(F.col("name")))
 
 
+def live_urls(lake: DataFrame) -> DataFrame:
+    """The ``url`` of every row that a lake table's latest load saw."""
+    return lake.where(F.col(STAMP) == latest_stamp(lake)).select("url")
+
+
 def live_names(lakes: Iterable[DataFrame]) -> DataFrame:
     """The distinct resolvable names that each lake table's latest load saw."""
-    live = (rows.where(F.col(STAMP) == latest_stamp(rows)).select("url") for rows in lakes)
-    return resolvable_names(union_all(live)).distinct()
+    return resolvable_names(union_all(map(live_urls, lakes))).distinct()
 
 
 def outermost_names(names: DataFrame) -> DataFrame:

@@ -29,20 +29,27 @@ def delivered(downloads: DataFrame, text: str) -> DataFrame:
     return downloads.where(is_ok() & F.col(text).isNotNull())
 
 
-def split_bodies(bodies: DataFrame) -> DataFrame:
+def split_bodies(bodies: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace ``body`` by one row per non-empty ``line``. Only LF ends a line; a CR stays in it.
 
     One feed can be a large share of all text. So bodies are dealt out to the tasks in pieces, and
     no task parses a large one alone. ``line_no`` rises within a body, with gaps between pieces.
+    With ``keep_empty`` the lines joined by LF are the body again, and null gives a null line.
     """
     kept = [column for column in bodies.columns if column != "body"]
     pieces = F.regexp_extract_all("body", F.lit(rf"(?s).{{1,{PIECE_LENGTH}}}+[^\n]*+"), 0)
     line_no = F.col("piece_no").cast("long") * (PIECE_LENGTH + 1) + F.col("place") + 1
+    lines, wanted = F.split("piece", "\n"), F.col("line") != ""
+    if keep_empty:
+        pieces = F.when(F.col("body") != "", pieces).otherwise(F.array("body"))
+        lines = F.coalesce(lines, F.array("piece"))
+        # Every piece but the first begins with the LF that ended the line before it.
+        wanted = (F.col("piece_no") == 0) | (F.col("place") > 0)
     return (
-        bodies.select(*kept, F.posexplode(pieces).alias("piece_no", "piece"))
+        bodies.select(*kept, F.posexplode_outer(pieces).alias("piece_no", "piece"))
         .hint("rebalance")
-        .select(*kept, "piece_no", F.posexplode(F.split("piece", "\n")).alias("place", "line"))
-        .where(F.col("line") != "")
+        .select(*kept, "piece_no", F.posexplode(lines).alias("place", "line"))
+        .where(wanted)
         .select(*kept, line_no.alias("line_no"), "line")
     )
 

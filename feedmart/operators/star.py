@@ -13,6 +13,7 @@ from feedmart.operators.frames import Tables, union_all, union_labelled
 from feedmart.operators.incremental import (
     delete_matching,
     high_watermark,
+    restamp,
     since,
     stamped,
     upsert_unique,
@@ -44,10 +45,13 @@ def cleared(target: Target, tables: Tables) -> DataFrame:
     return delete_matching(tables[target.table], delta(target, tables), target.table.key)
 
 
-def loaded(target: Target, tables: Tables, run_ts: datetime) -> DataFrame:
-    """The target after a load, with ``clash``: its delta restamped, and every other row kept."""
-    batch = stamped(delta(target, tables), run_ts)
-    return upsert_unique(tables[target.table], batch, target.table.key)
+def loaded(target: Target, tables: Tables, run_ts: datetime, by_key: bool = False) -> DataFrame:
+    """The target after a load, with ``clash``: its delta restamped, and every other row kept.
+
+    Rows are matched whole, which needs no sort. Only ``by_key`` also replaces a differing value.
+    """
+    stored, batch = tables[target.table], stamped(delta(target, tables), run_ts)
+    return upsert_unique(stored, batch, target.table.key) if by_key else restamp(stored, batch)
 
 
 def compare_keys(target: Target, lake_rows: DataFrame, stored: DataFrame) -> DataFrame:

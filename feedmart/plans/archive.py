@@ -8,53 +8,73 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.files import Files
 from feedmart.model import FEED_LINES, FEED_RESPONSES
+from feedmart.operators.counting import running_total
+from feedmart.operators.frames import local_rows
 from feedmart.operators.records import is_ok, split_bodies
-from feedmart.operators.skew import measured, skew_join
-from feedmart.scratch import output_folder
-from feedmart.sources.dataset import DEFAULT_RUN_TS, flat_path, read_table
+from feedmart.operators.skew import skew_join
+from feedmart.scratch import materialize, output_folder
+from feedmart.sources.dataset import flat_path, read_table, run_stamp
 
+# The upper half of a line number counts a source's tries within a run, the lower half its lines.
+LINE_BITS = 32
 
-def download_lines(responses: DataFrame, run_ts: datetime) -> DataFrame:
-    """The archive rows of one run: each source's last successful try, or else its last answer.
+# What tells one try from another, also when the responses have been numbered anew.
+TRY = ["source", "status", "landed_at"]
 
-    A failed or empty download leaves one blank line, so that it is on record too.
+
+def download_lines(responses: DataFrame, run_ts: datetime, archived: DataFrame) -> DataFrame:
+    """The archive rows of every answered try that the run's ``archived`` rows do not hold yet.
+
+    A successful body is kept in full, with its empty lines, so a replay loads what the run loaded.
+    Any other try leaves one null line. Later tries get higher line numbers.
     """
-    answered, try_no = responses.where(F.col("status").isNotNull()), F.col("response_id")
-    best_try = F.coalesce(F.max(F.when(is_ok(), try_no)), F.max(try_no))
-    chosen = measured(answered.groupBy("source").agg(best_try.alias("response_id")))
-    has_lines = is_ok() & F.col("body").rlike(r"[^\n]")
-    downloads = answered.join(chosen, "response_id", "left_semi").select(
-        "source",
-        F.lit(run_ts).alias("run_ts"),
-        "status",
-        F.when(has_lines, F.col("body")).otherwise(" ").alias("body"),
-        F.greatest("started_at", "finished_at").alias("landed_at"),
+    answered = responses.where(F.col("status").isNotNull()).withColumn(
+        "landed_at", F.greatest("started_at", "finished_at")
+    )
+    tries = archived.select(*TRY, F.shiftright("line_no", LINE_BITS).alias("n"))
+    tries = materialize(tries.distinct())
+    known = tries.groupBy(TRY).agg(F.count("*").alias("known"))
+    taken = tries.groupBy("source").agg((F.max("n") + 1).alias("taken"))
+    new = (
+        answered.select("response_id", *TRY)
+        .withColumn("alike", F.row_number().over(Window.partitionBy(TRY).orderBy("response_id")))
+        .join(known, TRY, "left")
+        .where(F.col("alike") > F.coalesce("known", F.lit(0)))
+    )
+    counted = running_total(materialize(new), F.lit(1), ["source"], ["response_id"])
+    try_no = F.coalesce("taken", F.lit(0)) + F.col("running_total") - 1
+    numbered = skew_join(counted, materialize(taken), ["source"], "left", keys_from=responses)
+    numbers = materialize(numbered.select("response_id", try_no.alias("try_no")))
+    downloads = answered.join(numbers, "response_id").withColumns(
+        {"run_ts": F.lit(run_ts), "body": F.when(is_ok(), F.col("body"))}
     )
-    return split_bodies(downloads).select(FEED_LINES.columns)
+    line_no = F.shiftleft("try_no", LINE_BITS) + F.col("line_no")
+    lines = split_bodies(downloads, keep_empty=True).withColumn("line_no", line_no)
+    return lines.select(FEED_LINES.columns)
 
 
 def add_to_archive(responses: DataFrame, run_ts: datetime, data_dir: str) -> None:
     """Add a run's downloads to a data folder's archive, except those that it already has."""
     spark, path = responses.sparkSession, flat_path(data_dir, FEED_LINES)
     if Files(spark, path).exists(path):
-        of_run = read_table(spark, data_dir, FEED_LINES).where(F.col("run_ts") == F.lit(run_ts))
-        archived = measured(of_run.select("source").distinct())
-        responses = skew_join(responses, archived, ["source"], "left_anti")
-    download_lines(responses, run_ts).write.mode("append").parquet(path)
+        archived = read_table(spark, data_dir, FEED_LINES).where(F.col("run_ts") == F.lit(run_ts))
+    else:
+        archived = local_rows(spark, [], FEED_LINES.struct)
+    download_lines(responses, run_ts, archived).write.mode("append").parquet(path)
 
 
 def archive_downloads(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Add the latest downloads to the archive at ``location``, and return the run's lines."""
-    location = output_folder(spark, location)
+    run_ts, location = run_stamp(run_ts, location), output_folder(spark, location)
     add_to_archive(read_table(spark, data_dir, FEED_RESPONSES), run_ts, location)
     return read_table(spark, location, FEED_LINES).where(F.col("run_ts") == F.lit(run_ts))

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmart.functions.columns import choose
 from feedmart.functions.measures import elapsed_minutes
 from feedmart.model import (
     BIGINT,
@@ -28,7 +29,7 @@ from feedmart.model import (
     Model,
     Table,
 )
-from feedmart.operators.counting import running_total
+from feedmart.operators.counting import running_totals
 from feedmart.operators.frames import local_rows
 from feedmart.operators.incremental import stamped, upsert
 from feedmart.operators.ledger import Ledger, archive_movements
@@ -84,10 +85,23 @@ def record_warehouse_steps(store: Store, steps: Sequence[Step], run_ts: datetime
 def record_lake_steps(
     store: Store, steps: Sequence[Step], feeds: DataFrame, ledger: Ledger, run_ts: datetime
 ) -> None:
-    """Record the feeds of the lake tables that a run completed. They share their table's time."""
+    """Record the feeds of the lake tables that a run completed.
+
+    A table's feeds load together, so its time is shared out by their record counts. Rounding the
+    running total, not each share, makes the minutes of any number of feeds add up to the table's.
+    """
     counts = _feed_counts(feeds, stamped(ledger.movements(), run_ts), [run_ts])
     one_row_per_table = F.broadcast(_timed(store.spark, steps))
-    record(store, LAKE_AUDIT, counts.join(one_row_per_table, "table_name"), [run_ts])
+    totals = {name: F.lit(max(count, 1)) for name, count in ledger.accepted.items()}
+
+    def minutes_until(records: Column) -> Column:
+        share = records / choose(F.col("table_name"), totals)
+        return F.round(F.col("execution_time_min") * share, 2)
+
+    so_far, own = F.col("records_so_far"), F.col("inserting_row_count")
+    minutes = F.round(minutes_until(so_far) - minutes_until(so_far - own), 2)
+    rows = counts.join(one_row_per_table, "table_name").withColumn("execution_time_min", minutes)
+    record(store, LAKE_AUDIT, rows, [run_ts])
 
 
 def lake_steps(audit: DataFrame) -> DataFrame:
@@ -144,11 +158,10 @@ def _feed_counts(feeds: DataFrame, movements: DataFrame, runs: Sequence[datetime
     positions = movements.groupBy(place).agg(
         F.sum("growth").alias("growth"), F.sum("accepted").alias("inserting_row_count")
     )
-    sizes = (
-        running_total(positions, F.col("growth"), ["table_name"], [STAMP, "position"])
-        .where(F.col("inserting_row_count") > 0)
-        .withColumnRenamed("running_total", "res_row_count")
-    )
+    records = F.col("inserting_row_count")
+    totals = {"res_row_count": F.col("growth"), "records_so_far": records}
+    sums = running_totals(positions, totals, ["table_name"], [STAMP, "position"])
+    sizes = sums.where(records > 0)
     readings = feeds.select(
         "table_name",
         "source",

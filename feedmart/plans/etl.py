@@ -36,7 +36,7 @@ from feedmart.plans import lake, warehouse
 from feedmart.plans.warehouse import Orphans
 from feedmart.scratch import materialize, output_folder
 from feedmart.session import JobPool
-from feedmart.sources.dataset import DEFAULT_RUN_TS, open_store, read_table, table_paths
+from feedmart.sources.dataset import open_run, read_table, refuse_backdating, table_paths
 from feedmart.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -53,14 +53,17 @@ def run(
     targets: Sequence[Target] | None = None,
     strict_feeds: bool = False,
     orphans: Orphans = Orphans.REPORT,
+    check_stamp: bool = True,
 ) -> None:
     """Create what is missing, load the lake, then load the warehouse from it.
 
     ``targets`` picks and orders the warehouse tables; by default all are loaded. With
     ``strict_feeds`` an unknown table, an over-long value or a server that did not answer ends the
     run before the warehouse. Running again with the same stamp changes no record, and completes a
-    run that stopped.
+    run that stopped. A stamp older than the store's is refused, unless ``check_stamp`` is off.
     """
+    if check_stamp:
+        refuse_backdating(store, run_ts, model.data_tables)
     log.info("run %s starts in %s", run_ts.isoformat(), store.root)
     store.create(model.tables)
     if strict_feeds:
@@ -162,11 +165,11 @@ def etl_run(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Do one whole run on top of the stored tables, and count every table's rows by stamp."""
-    store = open_store(spark, data_dir, BLOCKLISTS.tables, location)
-    run(store, *_downloads(spark, data_dir), run_ts)
+    store, run_ts = open_run(spark, data_dir, BLOCKLISTS.tables, location, run_ts)
+    run(store, *_downloads(spark, data_dir), run_ts, check_stamp=False)
     return rows_per_run({table.full_name: store.read(table) for table in BLOCKLISTS.tables})
 
 
@@ -174,11 +177,11 @@ def etl_first_run(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Set up a new installation from the downloaded feeds, and list every entry under its keys."""
-    store = Store(spark, output_folder(spark, location))
-    run(store, *_downloads(spark, data_dir), run_ts, orphans=Orphans.REFUSE)
+    store, run_ts = open_run(spark, data_dir, (), location, run_ts)
+    run(store, *_downloads(spark, data_dir), run_ts, orphans=Orphans.REFUSE, check_stamp=False)
     return spell_out(store.read_all(BLOCKLISTS.warehouse)).drop("resolved")
 
 
@@ -201,13 +204,13 @@ def add_record_type(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Add phishing lists, with a lake table and fact of their own and the shared url mapping.
 
     Returns the new fact in plain text; ``was_known`` marks the hosts that were mapped before.
     """
-    store = open_store(spark, data_dir, [URL_MAPPING.table], location)
+    store, run_ts = open_run(spark, data_dir, [URL_MAPPING.table], location, run_ts)
     known = store.read(URL_MAPPING.table).select(
         F.col("hash_key").alias("hash_key_url"), F.lit(True).alias("was_known")
     )

@@ -1,4 +1,4 @@
-"""Handing the blocklist to others: text lists and a filter for resolvers, tables for a database.
+"""Handing the blocklist to others: text lists and a filter for resolvers, ranges for firewalls.
 
 Each export is published under its ``location`` as a new version, which takes the place of the
 earlier one whole.
@@ -6,22 +6,19 @@ earlier one whole.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.model import BLOCKLISTS, FEED_LINES, QUALITY, STAMP, Table
+from feedmart.functions.columns import once
+from feedmart.model import BLOCKLISTS, FEED_LINES, MALWARE
 from feedmart.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
-from feedmart.operators.constraints import screen_lengths
-from feedmart.operators.counting import blockwise_total
-from feedmart.operators.frames import Tables, union_all, union_labelled
+from feedmart.operators.counting import blockwise_totals
+from feedmart.operators.frames import union_all, union_labelled
 from feedmart.operators.listings import listings
-from feedmart.operators.names import live_names, outermost_names
+from feedmart.operators.names import live_names, live_urls, outermost_names
+from feedmart.operators.ranges import address_number, cidr_text, fewest_blocks
 from feedmart.scratch import materialize, output_folder
-from feedmart.sources.database import Database
 from feedmart.sources.dataset import read_table, read_tables
-from feedmart.sources.store import Store
 from feedmart.sources.text import publish_lines, read_lines
 from feedmart.sources.versions import VersionedFolder
 
@@ -30,40 +27,6 @@ HOSTS_PREFIX = "0.0.0.0 "
 RULE_PREFIX, RULE_SUFFIX = "||", "^"
 
 
-def unexported(table: Table) -> Table:
-    """Where the rows of a table go that are too long for the database."""
-    return Table(QUALITY, f"unexported_{table.schema}_{table.name}", table.fields)
-
-
-def export_tables(tables: Tables, database: Database, rejects: Store) -> None:
-    """Replace the database's copy of the tables, and set aside the rows that do not fit."""
-    screened = {table: screen_lengths(rows, table.limits) for table, rows in tables.items()}
-
-    def part(table: Table, too_long: bool) -> DataFrame:
-        return screened[table].where(F.col("too_long") == too_long).drop("too_long")
-
-    rejects.replace({unexported(table): part(table, too_long=True) for table in tables})
-    database.replace({table: part(table, too_long=False) for table in tables})
-
-
-def export_lake_to_database(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None = None,
-    url: str | None = None,
-    properties: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Load both lake tables into the database at the JDBC ``url``, and return what it then holds.
-
-    Without a ``url`` the database is an embedded one that only this process sees.
-    """
-    database = Database(spark, url, properties or {}) if url else Database.embedded(spark)
-    rejects = Store(spark, output_folder(spark, location))
-    export_tables(read_tables(spark, data_dir, BLOCKLISTS.lakes), database, rejects)
-    rows = union_labelled({lake.name: database.read(lake) for lake in BLOCKLISTS.lakes})
-    return rows.select("table_name", *BLOCKLISTS.value_columns, STAMP)
-
-
 def export_hosts_file(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish all live entries as one sorted hosts-format list, split over files in name order.
 
@@ -72,8 +35,8 @@ def export_hosts_file(spark: SparkSession, data_dir: str, location: str | None =
     names = live_names(read_tables(spark, data_dir, BLOCKLISTS.lakes).values())
     lines = names.orderBy("name").select(F.concat(F.lit(HOSTS_PREFIX), "name"))
     published = read_lines(spark, publish_lines(lines, output_folder(spark, location)))
-    numbered = blockwise_total(published, F.lit(1), [], "file_name", ["line"])
-    return numbered.select(F.col("running_total").alias("line_no"), "line")
+    numbered = blockwise_totals(published, {"line_no": F.lit(1)}, [], "file_name", ["line"])
+    return numbered.select("line_no", "line")
 
 
 def export_minimal_rules(
@@ -90,6 +53,33 @@ def export_minimal_rules(
     return rules
 
 
+def export_firewall_ranges(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Publish the live entries that are IPv4 addresses as the fewest CIDR blocks, one per line.
+
+    No resolver can block these. Returns each block with its size and its malware addresses.
+    """
+    lakes = read_tables(spark, data_dir, BLOCKLISTS.lakes)
+    addresses = materialize(
+        union_labelled({lake.name: live_urls(rows) for lake, rows in lakes.items()})
+        .withColumn("first", once(address_number(F.col("url"))))
+        .dropna(subset="first")
+        .groupBy("first")
+        .agg(F.bool_or(F.col("table_name") == MALWARE.name).cast("long").alias("weight"))
+    )
+    blocks = materialize(
+        fewest_blocks(addresses).select(
+            cidr_text(F.col("first"), F.col("size")).alias("cidr"),
+            F.col("first").alias("first_address"),
+            F.col("size").alias("addresses"),
+            F.col("weight").alias("malware_addresses"),
+        )
+    )
+    publish_lines(blocks.orderBy("first_address").select("cidr"), output_folder(spark, location))
+    return blocks
+
+
 def blocklist_membership_filter(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from feedmart.operators.incremental import delete_matching, high_watermark, late
 from feedmart.operators.records import delivered
 from feedmart.operators.skew import skew_join
 from feedmart.operators.star import keyed, lake_values, side_by_side
+from feedmart.plans.warehouse import refuse_undeclared
 from feedmart.scratch import materialize
 from feedmart.session import JobPool
 from feedmart.sources.dataset import flat_name, open_store, read_table
@@ -112,6 +113,7 @@ def expire(store: Store, retention_hours: int = RETENTION_HOURS, model: Model =
     Facts are published before mappings, so no key is ever without its row. The lake comes last:
     until then a repeated pass still finds the same entries.
     """
+    refuse_undeclared(store, model)
     tables = store.read_all(model.data_tables)
 
     def find_expired(kind: RecordType) -> DataFrame:
@@ -159,14 +161,15 @@ def expire_delisted_entries(
     data_dir: str,
     location: str | None = None,
     retention_hours: int = RETENTION_HOURS,
+    model: Model = BLOCKLISTS,
 ) -> DataFrame:
     """Apply a retention to lake and warehouse, which otherwise never forget a host.
 
     Returns each table's size before and after.
     """
-    store = open_store(spark, data_dir, BLOCKLISTS.data_tables, location)
-    before = store.read_all(BLOCKLISTS.data_tables)
-    expire(store, retention_hours)
+    store = open_store(spark, data_dir, model.data_tables, location)
+    before = store.read_all(model.data_tables)
+    expire(store, retention_hours, model)
     return union_labelled(
         {flat_name(table): _size_change(rows, store.read(table)) for table, rows in before.items()}
     )

@@ -14,7 +14,7 @@ from feedmart.functions.payloads import JsonObject, parse_marked, plain_form
 from feedmart.model import ADS, BLOCKLISTS, IP, STAGED_RECORDS, URL, Model, RecordType
 from feedmart.operators.incremental import stamped
 from feedmart.scratch import output_folder
-from feedmart.sources.dataset import DEFAULT_RUN_TS, read_table
+from feedmart.sources.dataset import read_table, run_stamp
 from feedmart.sources.store import Store
 
 VALIDATED = "validated"
@@ -79,7 +79,7 @@ def load_renamed_records(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
     kind: RecordType = ADS_BY_HOST,
 ) -> DataFrame:
     """Store the valid staged records of one type under the names that it asks for.
@@ -89,5 +89,5 @@ def load_renamed_records(
     store = Store(spark, output_folder(spark, location))
     table = replace(kind.lake, schema=VALIDATED)
     records = valid_records(read_table(spark, data_dir, STAGED_RECORDS), kind)
-    store.replace({table: stamped(records, run_ts)})
+    store.replace({table: stamped(records, run_stamp(run_ts, location))})
     return store.read(table)

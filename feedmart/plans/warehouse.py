@@ -19,6 +19,7 @@ from feedmart.model import (
     ORPHAN_KEYS,
     STAMP,
     URL_MAPPING,
+    WAREHOUSE,
     WAREHOUSE_AUDIT,
     Model,
     Target,
@@ -28,7 +29,7 @@ from feedmart.operators.frames import Tables
 from feedmart.operators.star import cleared, loaded, side_by_side
 from feedmart.plans import audit
 from feedmart.session import JobPool
-from feedmart.sources.dataset import DEFAULT_RUN_TS, open_store, read_tables
+from feedmart.sources.dataset import open_run, read_tables, run_stamp
 from feedmart.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
@@ -79,18 +80,31 @@ def load_targets(
 def _stage(
     store: Store, target: Target, tables: Tables, run_ts: datetime
 ) -> tuple[Draft, audit.Step]:
-    """Write a target's new contents. Rows are counted and keys checked as they are written."""
-    started_at, table, seen = datetime.now(UTC), target.table, Observation()
+    """Write a target's new contents. Rows are counted and keys checked as they are written.
+
+    In the rare case that a key turns out to have two values, the table is merged again by key.
+    """
+    started_at, table = datetime.now(UTC), target.table
     is_broken = F.col("clash") | any_of(F.col(column).isNull() for column in table.key)
-    rows = loaded(target, tables, run_ts).observe(
-        seen, F.count("*").alias("size"), F.count_if(is_broken).alias("broken")
-    )
-    draft = store.stage(table, rows.drop("clash"))
+    for by_key in (False, True):
+        seen = Observation()
+        rows = loaded(target, tables, run_ts, by_key).observe(
+            seen, F.count("*").alias("size"), F.count_if(is_broken).alias("broken")
+        )
+        draft = store.stage(table, rows.drop("clash"))
+        if by_key or not _repeats_keys(draft, seen.get["size"]):
+            break
     if broken := seen.get["broken"]:
         raise ConstraintError(f"{table.full_name}: {broken} keys are repeated or null")
     return draft, audit.Step(table.name, started_at, datetime.now(UTC), seen.get["size"])
 
 
+def _repeats_keys(draft: Draft, size: int) -> bool:
+    key = draft.table.key
+    has_values = set(draft.table.columns) != {*key, STAMP}
+    return has_values and draft.rows.select(*key).distinct().count() < size
+
+
 def _check_references(
     store: Store, targets: Sequence[Target], drafts: Sequence[Draft], orphans: Orphans
 ) -> None:
@@ -115,6 +129,13 @@ def _check_references(
         log.warning(finding)
 
 
+def refuse_undeclared(store: Store, model: Model) -> None:
+    """Fail if the warehouse has a table that the model lacks. It may need the shared mappings."""
+    declared = {table.name for table in (*model.warehouse, WAREHOUSE_AUDIT)}
+    if unknown := sorted(store.names(WAREHOUSE) - declared):
+        raise ConstraintError(f"{store.root} also holds {', '.join(unknown)}; pass its whole model")
+
+
 def warehouse_rows(store: Store, model: Model = BLOCKLISTS) -> DataFrame:
     """Every published mapping and fact row, in one listing."""
     return side_by_side(store.read_all(model.warehouse), model)
@@ -124,7 +145,7 @@ def load_warehouse(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Bring both mappings and both facts up to date from the lake, and return all their rows."""
     return warehouse_rows(_load_folder(spark, data_dir, location, run_ts))
@@ -134,9 +155,10 @@ def warehouse_load_audit(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Load the warehouse and return each table's resulting size and the time that it took."""
+    run_ts = run_stamp(run_ts, location)
     store = _load_folder(spark, data_dir, location, run_ts)
     steps = audit.warehouse_steps(store.read(WAREHOUSE_AUDIT)).where(F.col(STAMP) == F.lit(run_ts))
     return steps.where(F.col("table_name").isin([table.name for table in BLOCKLISTS.warehouse]))
@@ -146,19 +168,21 @@ def rebuild_warehouse(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
+    model: Model = BLOCKLISTS,
 ) -> DataFrame:
     """Refresh the warehouse in full from the whole lake, replacing whatever it held."""
-    store = open_store(spark, data_dir, BLOCKLISTS.lakes, location)
-    load_targets(store, run_ts, orphans=Orphans.REFUSE, rebuild=True)
-    return warehouse_rows(store)
+    store, run_ts = open_run(spark, data_dir, model.lakes, location, run_ts)
+    refuse_undeclared(store, model)
+    load_targets(store, run_ts, model.targets, Orphans.REFUSE, rebuild=True)
+    return warehouse_rows(store, model)
 
 
 def load_ip_mapping(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Upsert the addresses of recent lake rows into the ip mapping, and return it."""
     return _load_one(spark, data_dir, location, run_ts, IP_MAPPING)
@@ -168,7 +192,7 @@ def load_url_mapping(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Upsert the hosts of recent rows of both lake tables into the url mapping, and return it."""
     return _load_one(spark, data_dir, location, run_ts, URL_MAPPING)
@@ -178,7 +202,7 @@ def load_ads_fact(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Upsert recent address and host pairs into the ads fact as pairs of keys, and return it."""
     return _load_one(spark, data_dir, location, run_ts, ADS.fact)
@@ -188,7 +212,7 @@ def load_malware_fact(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Upsert recent malware hosts into the malware fact as keys, and return it."""
     return _load_one(spark, data_dir, location, run_ts, MALWARE.fact)
@@ -204,7 +228,8 @@ def clear_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_folder(
     spark: SparkSession, data_dir: str, location: str | None, run_ts: datetime
 ) -> Store:
-    store = open_store(spark, data_dir, (*BLOCKLISTS.data_tables, WAREHOUSE_AUDIT), location)
+    tables = (*BLOCKLISTS.data_tables, WAREHOUSE_AUDIT)
+    store, run_ts = open_run(spark, data_dir, tables, location, run_ts)
     load_targets(store, run_ts)
     return store
 
@@ -212,6 +237,6 @@ def _load_folder(
 def _load_one(
     spark: SparkSession, data_dir: str, location: str | None, run_ts: datetime, target: Target
 ) -> DataFrame:
-    store = open_store(spark, data_dir, (*target.lakes, target.table), location)
+    store, run_ts = open_run(spark, data_dir, (*target.lakes, target.table), location, run_ts)
     load_targets(store, run_ts, [target])
     return store.read(target.table)

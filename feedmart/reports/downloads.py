@@ -9,10 +9,11 @@ from feedmart.functions.keys import null_to_blank
 from feedmart.functions.lines import feed_format
 from feedmart.functions.measures import micros_between, to_minutes
 from feedmart.model import BLOCKLISTS, FEED_LINES, FEED_MANIFEST, FEED_RESPONSES, Model
-from feedmart.operators.frames import union_labelled
+from feedmart.operators.frames import union_all
 from feedmart.operators.listings import latest_snapshots, listings
 from feedmart.operators.records import is_declared, is_ok, split_bodies
-from feedmart.operators.skew import skew_join
+from feedmart.operators.skew import measured, skew_join
+from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_table, read_tables
 
 
@@ -98,21 +99,23 @@ def server_download_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_archive(responses: DataFrame, lines: DataFrame, factor: float) -> DataFrame:
-    """The sources whose successful download is unlike their latest archived one.
+    """The successful responses that are unlike their source's latest archived download.
 
-    The ``finding`` is ``emptied``, or ``shrunk`` or ``swollen`` by more than ``factor``, or
-    ``replaced`` if the size is plausible but the hosts that it kept are too few by that factor.
+    Each is judged alone, since a load takes them all. The ``finding`` is ``emptied``, or ``shrunk``
+    or ``swollen`` by more than ``factor``, or ``replaced`` if the size is plausible but the hosts
+    that it kept are too few by that factor.
     """
-    successes = responses.where(is_ok()).select("source", "status", "body")
-    sides = {
-        "archive": listings(latest_snapshots(lines), "source"),
-        "download": listings(split_bodies(successes), "source"),
-        "answer": successes.select("source"),
-    }
-    per_host = (
-        union_labelled(sides, "side")
-        .groupBy("source", "host")
-        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
+    response = ["response_id", "source"]
+    successes = responses.where(is_ok()).select(*response, "status", "body")
+    archived = materialize(listings(latest_snapshots(lines), "source").distinct())
+    sizes = measured(archived.groupBy("source").agg(F.count("*").alias("previous_hosts")))
+    downloaded = materialize(listings(split_bodies(successes), *response).distinct())
+    marked = archived.withColumn("kept", F.lit(True))
+    compared = skew_join(downloaded, marked, ["source", "host"], "left")
+    counts = (
+        union_all([successes.select(response), compared])
+        .groupBy(response)
+        .agg(F.count("host").alias("hosts"), F.count("kept").alias("kept_hosts"))
     )
     previous, hosts, kept = map(F.col, ("previous_hosts", "hosts", "kept_hosts"))
     finding = (
@@ -122,15 +125,9 @@ def compare_with_archive(responses: DataFrame, lines: DataFrame, factor: float)
         .when(kept * factor < previous, "replaced")
     )
     return (
-        per_host.groupBy("source")
-        .agg(
-            F.count_if("archive").alias("previous_hosts"),
-            F.count_if("download").alias("hosts"),
-            F.count_if(F.col("archive") & F.col("download")).alias("kept_hosts"),
-            F.bool_or("answer").alias("answered"),
-        )
-        .where(F.col("answered") & (previous > 0) & finding.isNotNull())
-        .select("source", previous, hosts, kept, finding.alias("finding"))
+        skew_join(counts, sizes, ["source"], keys_from=responses)
+        .where(finding.isNotNull())
+        .select(*response, previous, hosts, kept, finding.alias("finding"))
     )
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import bit
 from feedmart.functions.measures import MICROS_PER_HOUR, micros_between
 from feedmart.model import BIGINT, FEED_LINES, HISTORY, TIMESTAMP, Field, Table
 from feedmart.operators.frames import union_all
@@ -18,6 +19,9 @@ from feedmart.sources.store import Store
 
 DEFAULT_INSTANT = datetime(2024, 3, 5, 3, 30, tzinfo=UTC)
 
+RANKING_SHARES = 256
+SNAPSHOT = ["source", "snapshot_no"]
+
 LISTING_INTERVALS = Table(
     HISTORY,
     "listing_intervals",
@@ -32,26 +36,24 @@ LISTING_INTERVALS = Table(
 )
 
 
-def find_intervals(lines: DataFrame, downloads: DataFrame | None = None) -> DataFrame:
+def find_intervals(lines: DataFrame) -> DataFrame:
     """For each source and host, its stretches of consecutive snapshots that list the host.
 
-    ``valid_to`` is the first snapshot without the host, or null. Snapshot numbers are read as
-    seconds, so that a session window merges consecutive ones, and repeats, in a single shuffle.
+    ``valid_to`` is the first snapshot without the host, or null.
     """
-    downloads = measured(snapshots(lines)) if downloads is None else downloads
-    place = ["source", "run_ts"]
-    number = F.col("snapshot_no")
-    stretch = F.session_window(F.timestamp_seconds(number), "1500 milliseconds")
-    return (
-        skew_join(listings(lines, *place), downloads, place, keys_from=lines)
-        .groupBy("host", "source", stretch)
-        .agg(
-            F.min("run_ts").alias("valid_from"),
-            F.max_by("next_run", number).alias("valid_to"),
-            (F.max(number) - F.min(number) + 1).cast("long").alias("snapshots"),
-        )
-        .select(LISTING_INTERVALS.columns)
+    downloads = measured(snapshots(lines))
+    is_start, number = F.col("is_start"), F.col("snapshot_no")
+    in_order = Window.partitionBy("source", "host").orderBy(number)
+    edges = skew_join(measured(_edges(lines, downloads)), downloads, SNAPSHOT, "left")
+    spans = edges.select(
+        "source",
+        "host",
+        F.col("run_ts").alias("valid_from"),
+        F.lead("run_ts").over(in_order).alias("valid_to"),
+        (F.lead(number).over(in_order) - number).cast("long").alias("snapshots"),
+        is_start,
     )
+    return spans.where(is_start).drop("is_start")
 
 
 def listing_intervals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -66,12 +68,14 @@ def measure_churn(lines: DataFrame) -> DataFrame:
     downloads = measured(snapshots(lines))
     so_far = Window.partitionBy("source").orderBy("run_ts")
     return (
-        union_all([downloads, _edges(find_intervals(lines, downloads), "source")])
-        .groupBy("source", "run_ts")
+        union_all([downloads, _edges(lines, downloads)])
+        .groupBy(SNAPSHOT)
         .agg(
-            F.count_if(F.col("edge") == "valid_from").alias("added"),
-            F.count_if(F.col("edge") == "valid_to").alias("removed"),
+            F.max("run_ts").alias("run_ts"),
+            F.count_if("is_start").alias("added"),
+            F.count_if(~F.col("is_start")).alias("removed"),
         )
+        .dropna(subset="run_ts")
         .select(
             "source",
             "run_ts",
@@ -98,7 +102,9 @@ def find_changes(lines: DataFrame) -> DataFrame:
     gained, sources = F.col("gained"), F.col("sources")
     change = F.when(sources == 0, "removed").when(sources == gained, "added")
     return (
-        _edges(find_intervals(lines), "host")
+        find_intervals(lines)
+        .unpivot("host", ["valid_from", "valid_to"], "edge", "run_ts")
+        .dropna(subset="run_ts")
         .groupBy("host", "run_ts")
         .agg(F.sum(step).alias("gained"))
         .withColumn("sources", F.sum(gained).over(Window.partitionBy("host").orderBy("run_ts")))
@@ -139,18 +145,26 @@ def rank_hosts(lines: DataFrame, top: int) -> DataFrame:
     """Per run, the ``top`` hosts by the number of sources that list them, ties by name.
 
     A null host stands for "any host". It counts the run's sources in the same pass and always
-    ranks first. Spark applies the rank limit before the shuffle, so no task sees a whole run.
+    ranks first. No task sees a whole run: Spark applies a small rank limit before the shuffle, and
+    for a large one each share of the hosts is ranked first.
     """
     count = F.col("source_count")
     ranking = Window.partitionBy("run_ts").orderBy(count.desc(), F.asc_nulls_first("host"))
     download = ["run_ts", "source"]
-    return (
+    counts = (
         listings(lines, *download)
         .groupingSets([[*download, "host"], download], *download, "host")
         .agg(F.lit(True).alias("lists"))
         .groupBy("run_ts", "host")
         .agg(F.count("*").alias("source_count"))
-        .withColumn("place", F.row_number().over(ranking))
+    )
+    settings = lines.sparkSession.conf
+    if top + 1 >= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        share = F.pmod(F.xxhash64("host"), F.lit(RANKING_SHARES))
+        heat = F.row_number().over(ranking.partitionBy("run_ts", share))
+        counts = counts.withColumn("place", heat).where(F.col("place") <= top + 1)
+    return (
+        counts.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top + 1)
         .select(
             "run_ts",
@@ -200,7 +214,31 @@ def feed_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_lead(read_table(spark, data_dir, FEED_LINES))
 
 
-def _edges(intervals: DataFrame, owner: str) -> DataFrame:
-    """One row for the run at which an interval begins, and one for that at which it ends."""
-    edges = intervals.unpivot(owner, ["valid_from", "valid_to"], "edge", "run_ts")
-    return edges.where(F.col("run_ts").isNotNull())
+def _edges(lines: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per source and host, each ``snapshot_no`` that ``is_start`` of a listing or follows its end.
+
+    The last of these may lie one beyond the source's snapshots. Listings are merged into one bit
+    word per 64 snapshots before the shuffle, and an edge is a bit that differs from the one before.
+    """
+    place, number = ["source", "run_ts"], F.col("snapshot_no")
+    # The top bit of a word also concerns the next word, whose lowest bit it precedes.
+    words = F.sequence(F.shiftright(number, 6), F.shiftright(number + 1, 6))
+
+    def bits(position: Column) -> Column:
+        is_inside = F.shiftright(position, 6) == F.col("word")
+        return F.bit_or(F.when(is_inside, bit(position)).otherwise(0))
+
+    def has(word: str) -> Column:
+        return F.bit_get(word, "offset") == 1
+
+    return (
+        skew_join(listings(lines, *place), downloads, place, keys_from=lines)
+        .withColumn("word", F.explode(words))
+        .groupBy("source", "host", "word")
+        .agg(bits(number).alias("listed"), bits(number).bitwiseXOR(bits(number + 1)).alias("edges"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(F.bin("edges")) - 1)))
+        .where(has("edges"))
+        .withColumn("snapshot_no", 64 * F.col("word") + F.col("offset"))
+        .withColumn("is_start", has("listed"))
+        .select("source", "host", "snapshot_no", "is_start")
+    )

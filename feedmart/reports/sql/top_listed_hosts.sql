@@ -1,5 +1,7 @@
 WITH {{archived_lines}},
-per_host AS (SELECT run_ts, host, count(DISTINCT source) AS source_count FROM listings GROUP BY ALL),
+per_host AS (
+    SELECT run_ts, host, count(DISTINCT source) AS source_count FROM listings GROUP BY ALL
+),
 per_run AS (SELECT run_ts, count(DISTINCT source) AS sources FROM listings GROUP BY ALL),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY run_ts ORDER BY source_count DESC, host) AS place

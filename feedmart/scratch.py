@@ -42,7 +42,23 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     column, and has a measured size for choosing joins. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    parent = f"{shared_folder(spark)}/work"
-    folder = Files(spark, parent).new_temporary_folder(parent)
+    folder = _work_folder(spark)
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`materialize` into sorted buckets, which joins on ``key`` need not shuffle."""
+    spark, name = rows.sparkSession, f"feedmart_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=_work_folder(spark))
+    stored = spark.table(name)
+    # The DataFrame has read the layout, and the files of an external table outlive its entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _work_folder(spark: SparkSession) -> str:
+    parent = f"{shared_folder(spark)}/work"
+    return Files(spark, parent).new_temporary_folder(parent)

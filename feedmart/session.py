@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run has more distinct stages than the default cache holds, and replays repeat them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams never forget a line, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Noting the Python line of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +38,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings. Work on other threads is not affected."""
+    side = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if side.conf.isModifiable(name):
+            side.conf.set(name, value)
+    return side
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads for independent Spark actions, so that a small table does not idle the cluster.
 

@@ -16,20 +16,24 @@ from feedmart.model import (
     ADS,
     BLOCKLISTS,
     IP_MAPPING,
+    LAKE,
     LAKE_AUDIT,
     MALWARE,
+    STAMP,
     URL_MAPPING,
     WAREHOUSE_AUDIT,
     Table,
 )
-from feedmart.operators.frames import union_labelled
+from feedmart.operators.constraints import ConstraintError
+from feedmart.operators.frames import union_all, union_labelled
+from feedmart.operators.incremental import high_watermark
 from feedmart.scratch import output_folder
 from feedmart.session import JobPool
+from feedmart.sources.changes import follow
 from feedmart.sources.store import Store
 
-# The stamp of a load from a data folder when none is given. It is fixed, not the present time,
-# so that loading the same folder again gives the same tables.
-DEFAULT_RUN_TS = datetime(2024, 3, 8, 2, tzinfo=UTC)
+# The stamp of a dry run. It is fixed, so that dry runs of the same folder can be compared.
+DRY_RUN_TS = datetime(2024, 3, 8, 2, tzinfo=UTC)
 
 # Lake and warehouse share table names, so a flat folder uses these instead.
 FLAT_NAMES = {
@@ -86,11 +90,14 @@ def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Follow a table of a flat data folder as a stream: files added to it are picked up."""
+    """Follow the files added to a table of a flat folder, or the changes to a store's lake."""
     path = flat_path(data_dir, table)
     files = Files(spark, path)
     if not files.exists(path):
-        raise FileNotFoundError(f"{path} does not exist; streams read from flat data folders")
+        store = Store(spark, str(data_dir))
+        if table.schema != LAKE or not store.has(table):
+            raise FileNotFoundError(f"{path} does not exist, and no such lake table is published")
+        path = follow(store, table)
     if not files.is_folder(path):
         # A file stream needs a folder or a pattern; this pattern matches just the one file.
         folder, _, name = path.rpartition("/")
@@ -119,3 +126,34 @@ def open_store(
     with JobPool(spark) as pool:
         list(pool.map(adopt, tables))
     return store
+
+
+def run_stamp(run_ts: datetime | None, location: str | None) -> datetime:
+    """The stamp that a job was given; or else the present time, unless it is a dry run."""
+    return run_ts or (datetime.now(UTC) if location else DRY_RUN_TS)
+
+
+def refuse_backdating(store: Store, run_ts: datetime, tables: Iterable[Table]) -> None:
+    """Fail if one of the tables has a later stamp.
+
+    The latest stamp marks the live entries. After a load under an older one, the hosts that it saw
+    would count as delisted, and exports would leave them out.
+    """
+    stamps = [store.read(table).select(STAMP) for table in tables if store.has(table)]
+    newest = high_watermark(union_all(stamps)) if stamps else None
+    if newest and newest > run_ts:
+        raise ConstraintError(f"{store.root} holds a run of {newest}, which is later than {run_ts}")
+
+
+def open_run(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[Table],
+    location: str | None,
+    run_ts: datetime | None,
+) -> tuple[Store, datetime]:
+    """:func:`open_store` and :func:`run_stamp`. Only a dry run may be older than the store."""
+    store, run_ts = open_store(spark, data_dir, tables, location), run_stamp(run_ts, location)
+    if location:
+        refuse_backdating(store, run_ts, BLOCKLISTS.data_tables)
+    return store, run_ts

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from feedmart.model import FEED_MANIFEST, FEED_RESPONSES
 from feedmart.operators.records import HTTP_OK
 from feedmart.sources.store import Store
+from feedmart.sources.transfers import read_transfer
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A lost task downloads all of its feeds again, so it gets no more than about this many.
 FEEDS_PER_TASK = 2000
 TIMEOUT_SECONDS = 60
+REQUEST_HEADERS = {"User-Agent": "feedmart", "Accept-Encoding": "gzip, deflate"}
 TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
 
 Transport = Callable[[str], tuple[int | None, str | None]]
@@ -37,24 +39,19 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 
 def http_get(source: str) -> tuple[int, str | None]:
     """Request an ``http``, ``https`` or ``file`` address and return its status and text."""
-    request = Request(source, headers={"User-Agent": "feedmart"})
+    request = Request(source, headers=REQUEST_HEADERS)
     try:
         with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
-            charset = response.headers.get_content_charset()
-            return response.status or HTTP_OK, decode(response.read(), charset)
+            headers, content = response.headers, response.read()
+            text = read_transfer(content, headers["Content-Type"], headers["Content-Encoding"])
+            if text is None:
+                raise OSError(f"the transfer from {source} is broken")
+            return response.status or HTTP_OK, text
     except HTTPError as refusal:
         refusal.close()
         return refusal.code, None
 
 
-def decode(content: bytes, charset: str | None) -> str:
-    """Text in the charset that the server names, else in UTF-8. A byte-order mark is kept."""
-    try:
-        return content.decode(charset or "utf-8", errors="replace")
-    except LookupError:
-        return content.decode("utf-8", errors="replace")
-
-
 @dataclass(frozen=True)
 class Fetcher:
     """How feeds are requested.

@@ -51,6 +51,15 @@ class Store:
         """True if the table has been created."""
         return self.folder(table).current() is not None
 
+    def names(self, schema: str) -> set[str]:
+        """The names of all tables that a schema holds, whoever declared them."""
+        pointers = self.files.paths(f"{self.root}/{schema}/*/{POINTERS}")
+        return {path.split("/")[-2] for path in pointers}
+
+    def stored_columns(self, table: Table) -> list[str]:
+        """The columns in the files of a table that has been written, declared or not."""
+        return self.spark.read.parquet(self.folder(table).published().path).columns
+
     def create(self, tables: Iterable[Table]) -> None:
         """Create the schemas and tables that are missing. Existing rows are never touched."""
         with JobPool(self.spark) as pool:

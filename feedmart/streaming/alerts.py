@@ -24,11 +24,11 @@ from feedmart.operators.coincidence import coinciding
 from feedmart.operators.frames import cached
 from feedmart.operators.listings import listings
 from feedmart.operators.records import listed_feeds, route
-from feedmart.operators.skew import skew_join
-from feedmart.scratch import output_folder
+from feedmart.operators.skew import is_small, skew_join
+from feedmart.scratch import bucketed, output_folder
 from feedmart.sources.dataset import read_table, stream_table
 from feedmart.sources.store import Store
-from feedmart.streaming.memory import Arrival, DayLog
+from feedmart.streaming.memory import Arrival, HourLog
 from feedmart.streaming.tables import LiveTables, StreamJob, merge_greatest
 
 MALVERTISING_GAP = timedelta(hours=1)
@@ -61,15 +61,15 @@ SIGHTINGS = Table(MONITORING, "sightings", (*MATCHES.fields, Field("landed_at",
 def new_hosts_job(store: Store, lines: DataFrame, url_mapping: DataFrame) -> StreamJob:
     """Keep one row for each listed host that the url mapping lacks, with its first listing."""
     tables = LiveTables(store, NEW_HOSTS.name, {NEW_HOSTS: _merge_earliest})
-    mapped = url_mapping.select(F.col("url").alias("host"))
+    mapped = url_mapping.select(F.col("url").alias("host")).dropna()
+    if not is_small(mapped):
+        # Sorted into buckets once, the mapping is never shuffled for a batch.
+        mapped = bucketed(mapped, "host")
 
     def handle(batch: DataFrame, _: int) -> None:
         # Choosing among sources takes a sort, so a feed's daily repeats are merged before it.
         per_source = batch.groupBy("host", "first_source").agg(F.min("run_ts").alias("first_run"))
-        with cached(_earliest(per_source)) as hosts:
-            # In this order, a small batch is broadcast and the large mapping is only scanned.
-            known = skew_join(mapped, hosts.select("host"), ["host"], "left_semi").distinct()
-            tables.apply({NEW_HOSTS: hosts.join(known, "host", "left_anti")})
+        tables.apply({NEW_HOSTS: _earliest(per_source).join(mapped, "host", "left_anti")})
 
     stream = listings(lines, "run_ts", F.col("source").alias("first_source"))
     return StreamJob(tables, stream, handle)
@@ -111,12 +111,12 @@ def malvertising_job(store: Store, manifest: DataFrame, lines: DataFrame) -> Str
     its own landing times, however long ago those were, and recounts only the alerts that it hit.
     """
     tables = LiveTables(store, MALVERTISING.name, {MALVERTISING: merge_greatest})
-    sighted, matched = DayLog(tables, SIGHTINGS, "landed_at"), DayLog(tables, MATCHES, "run_ts")
+    sighted, matched = HourLog(tables, SIGHTINGS, "landed_at"), HourLog(tables, MATCHES, "run_ts")
     feeds = listed_feeds(manifest).select("table_name", "source")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrival = sighted.append(route(batch, feeds), batch_id)
-        if not arrival.days:
+        if not arrival.hours:
             return
         nearby = sighted.around(arrival, MALVERTISING_GAP)
         with (

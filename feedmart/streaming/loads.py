@@ -21,6 +21,7 @@ from feedmart.operators.star import keyed, lake_values
 from feedmart.plans.lake import describe_rejects, lake_rows
 from feedmart.plans.warehouse import warehouse_rows
 from feedmart.scratch import output_folder
+from feedmart.sources.changes import announce
 from feedmart.sources.dataset import open_store, read_table, stream_table
 from feedmart.sources.store import Store
 from feedmart.streaming.tables import LiveTables, StreamJob, merge_greatest
@@ -50,6 +51,8 @@ def lake_job(
             changes = {lake: accepted(records, lake).select(lake.columns) for lake in model.lakes}
             changes[REJECTED_RECORDS] = describe_rejects(records.where(too_long), model.lakes)
             tables.apply(changes)
+            for lake in model.lakes:
+                announce(store, lake, changes[lake])
 
     return StreamJob(tables, lines.select("source", "run_ts", "status", "line"), handle)
 

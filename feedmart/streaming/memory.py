@@ -1,8 +1,8 @@
 """What a stream remembers of earlier batches.
 
 A row counts however late it comes, so no watermark could ever trim Spark's own stream state, and
-every executor would have to hold its share for good. Rows are filed by day in Parquet instead, and
-a batch reads back only the days that it touches.
+every executor would have to hold its share for good. Rows are filed by hour in Parquet instead,
+and a batch reads back only the hours that it touches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import floor_div
-from feedmart.functions.measures import MICROS_PER_DAY, instant
+from feedmart.functions.measures import MICROS_PER_HOUR, instant
 from feedmart.model import BIGINT, Table
 from feedmart.operators.frames import cached, local_rows
 from feedmart.operators.skew import skew_join
@@ -26,10 +26,10 @@ from feedmart.streaming.tables import LiveTables
 
 
 class Arrival(NamedTuple):
-    """What one batch filed: its UTC days, counted from 1970, and its first and last instant."""
+    """What one batch filed: its UTC hours, counted from 1970, and its first and last instant."""
 
     batch_id: int
-    days: list[int]
+    hours: list[int]
     first: datetime | None
     last: datetime | None
 
@@ -39,8 +39,8 @@ class Arrival(NamedTuple):
         return F.col("batch") == self.batch_id
 
 
-class DayLog:
-    """Rows of a ``table``, each with its ``batch``, filed under the day of their ``time`` column.
+class HourLog:
+    """Rows of a ``table``, each with its ``batch``, filed under the hour of their ``time`` column.
 
     A batch that runs again files its rows again, so readers must not mind exact repeats.
     """
@@ -54,37 +54,38 @@ class DayLog:
     def append(self, rows: DataFrame, batch_id: int) -> Arrival:
         """File the rows of a batch."""
         seen, micros = Observation(), F.unix_micros(self._time)
-        dated = rows.select(
+        timed = rows.select(
             *self._table.columns,
             F.lit(batch_id).cast("long").alias("batch"),
-            floor_div(micros, MICROS_PER_DAY).alias("day"),
+            floor_div(micros, MICROS_PER_HOUR).alias("hour"),
         )
-        observed = dated.observe(
+        observed = timed.observe(
             seen,
-            F.to_json(F.collect_set("day")).alias("days"),
+            F.to_json(F.collect_set("hour")).alias("hours"),
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
         )
-        observed.write.mode("append").partitionBy("day").parquet(self._folder)
-        days, first, last = (seen.get[name] for name in ("days", "first", "last"))
-        return Arrival(batch_id, json.loads(days), instant(first), instant(last))
+        observed.write.mode("append").partitionBy("hour").parquet(self._folder)
+        hours, first, last = (seen.get[name] for name in ("hours", "first", "last"))
+        return Arrival(batch_id, json.loads(hours), instant(first), instant(last))
 
     def around(self, arrival: Arrival, gap: timedelta) -> DataFrame:
         """At least all rows within ``gap`` of a row that arrived. Some row must have arrived."""
-        reach = math.ceil(gap / timedelta(days=1))
-        rows = self._read(day + step for day in arrival.days for step in range(-reach, reach + 1))
+        reach = math.ceil(gap / timedelta(hours=1))
+        steps = range(-reach, reach + 1)
+        rows = self._read(hour + step for hour in arrival.hours for step in steps)
         return rows.where(F.col(self._time).between(arrival.first - gap, arrival.last + gap))
 
     @contextmanager
     def groups_of(self, arrival: Arrival, key: Sequence[str]) -> Iterator[DataFrame]:
         """All rows that share their ``key``, which includes the time, with a row that arrived."""
-        rows = self._read(arrival.days)
+        rows = self._read(arrival.hours)
         with cached(rows.where(arrival.is_new).select(*key).distinct()) as keys:
             yield skew_join(rows, keys, key, "left_semi")
 
-    def _read(self, days: Iterable[int]) -> DataFrame:
+    def _read(self, hours: Iterable[int]) -> DataFrame:
         spark, schema = self._store.spark, self._table.struct.add("batch", BIGINT)
-        folders = (f"{self._folder}/day={day}" for day in sorted(set(days)))
+        folders = (f"{self._folder}/hour={hour}" for hour in sorted(set(hours)))
         present = [folder for folder in folders if self._store.files.exists(folder)]
         if not present:
             return local_rows(spark, [], schema)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from ipaddress import IPv4Address, collapse_addresses
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.model import FEED_LINES, FEED_RESPONSES, MALWARE
+from feedmart.model import FEED_LINES, FEED_MANIFEST, FEED_RESPONSES, LAKE_AUDIT, MALWARE
 from feedmart.operators.bloom import build_filter, probe_filter
 from feedmart.operators.records import is_ok
-from feedmart.plans import archive, exports
+from feedmart.plans import archive, etl, exports, lake
+from feedmart.plans.audit import TIMING_COLUMNS
 from feedmart.scratch import materialize
 from feedmart.sources.dataset import read_table
+from feedmart.sources.store import Store
 from feedmart.sources.versions import VersionedFolder
-from tests.support import assert_rows, day, setting, sql_rows, tuples, write_folder
+from tests.support import assert_rows, day, frame, setting, sql_rows, tuples, write_folder
 
 
 def published_files(spark, location):
@@ -74,38 +78,53 @@ def test_a_filter_of_many_shards_is_small_and_selective(spark):
     assert shards.agg(F.sum(F.size("bits")) * 8).first()[0] < 2.2 * 100_000
 
 
-def test_the_archive_takes_one_try_per_source_and_takes_it_once(spark, tmp_path):
-    tries = [
-        ("retried", 200, "first"),
-        ("retried", 200, "b\r\n\na\na"),
-        ("retried", 500, "error page"),
-        ("failed", 404, "error page"),
-        ("failed", None, None),
-        ("empty", 200, "\n"),
-        ("silent", None, None),
-    ]
-    responses = [(number, *answer, day(1), None) for number, answer in enumerate(tries)]
-    data_dir = write_folder(tmp_path / "data", {FEED_RESPONSES: responses})
-    location = str(tmp_path / "archive")
+def test_firewall_ranges_are_the_fewest_blocks_and_replace_the_last_export(spark, tmp_path):
+    random, location = Random(0), str(tmp_path / "export")
+    numbers = {0, 2**32 - 1, *range(2**24 - 3, 2**24 + 2**16 + 300)}
+    numbers |= {2**31 + random.randrange(2000) for _ in range(6000)}
+    addresses = [IPv4Address(number) for number in numbers]
+    exports.export_firewall_ranges(spark, live(tmp_path / "before", ["192.0.2.1"]), location)
 
-    for run in (1, 2, 2):
-        lines = archive.archive_downloads(spark, data_dir, location, day(run))
+    data_dir = live(tmp_path / "data", [*map(str, addresses), "9.9.9.09", "9.9.9.256", "9.9.9.9\n"])
+    blocks = exports.export_firewall_ranges(spark, data_dir, location)
 
-    assert lines.schema == FEED_LINES.struct
-    assert tuples(lines.orderBy("source", "line_no").select("source", "status", "line")) == [
-        ("empty", 200, " "),
-        ("failed", 404, " "),
-        *(("retried", 200, line) for line in ("b\r", "a", "a")),
-    ]
-    assert read_table(spark, location, FEED_LINES).count() == 2 * 5
+    expected = list(collapse_addresses(addresses))
+    assert_rows(blocks, [(str(b), int(b[0]), b.num_addresses, b.num_addresses) for b in expected])
+    text = "".join(file.read_text() for file in published_files(spark, location))
+    assert text.split() == list(map(str, expected))
 
 
-def test_archived_lines_give_back_the_bodies(spark, sample_dir):
-    responses = sorted(tuples(read_table(spark, sample_dir, FEED_RESPONSES).where(is_ok())))
-    bodies = {source: (body or "").split("\n") for _, source, _, body, _, _ in responses}
+def test_the_archive_takes_every_try_once_and_a_replay_equals_the_direct_load(spark, tmp_path):
+    failure = (0, "retried", 503, "error page", day(1), None)
+    later = [("retried", 200, "b\r\n\na\na"), *[("retried", 200, "c")] * 2, ("empty", 200, "")]
+    later.append(("silent", None, None))
+    tries = [(number, *answer, day(1.5), None) for number, answer in enumerate(later)]
+    for responses in ([failure], tries, tries):
+        archive.add_to_archive(frame(spark, FEED_RESPONSES, responses), day(1), str(tmp_path))
+
+    lines = read_table(spark, str(tmp_path), FEED_LINES)
+    assert tuples(lines.orderBy("source", "line_no").select("source", "status", "line")) == [
+        ("empty", 200, ""),
+        ("retried", 503, None),
+        *(("retried", 200, line) for line in ("b\r", "", "a", "a", "c", "c")),
+    ]
+    feeds = [(0, MALWARE.name, "retried"), (1, MALWARE.name, "empty")]
+    manifest = frame(spark, FEED_MANIFEST, feeds)
+    direct, replayed = (Store(spark, str(tmp_path / name)) for name in ("direct", "replayed"))
+    lake.load_responses(direct, manifest, frame(spark, FEED_RESPONSES, tries), day(1))
+    etl.replay(replayed, manifest, lines)
+    for table in (MALWARE.lake, LAKE_AUDIT):
+        ours, theirs = (store.read(table).drop(*TIMING_COLUMNS) for store in (replayed, direct))
+        assert_rows(ours, tuples(theirs))
+
+
+def test_archived_lines_give_back_the_bodies(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("feedmart.operators.records.PIECE_LENGTH", 40)
+    responses = read_table(spark, sample_dir, FEED_RESPONSES).where(is_ok())
+    bodies = sorted(tuples(responses.select("source", "response_id", "body")))
     lines = archive.archive_downloads(spark, sample_dir).where(is_ok())
     assert tuples(lines.orderBy("source", "line_no").select("source", "line")) == [
         (source, line)
-        for source in sorted(bodies)
-        for line in list(filter(None, bodies[source])) or [" "]
+        for source, _, body in bodies
+        for line in ([None] if body is None else body.split("\n"))
     ]

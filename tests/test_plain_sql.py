@@ -41,7 +41,7 @@ def results(request, spark):
     paths = large_data_paths(spark) if request.param == "odd_dir" else nullcontext()
 
     def run(name):
-        return JOBS[name](spark, folder).drop(*TIMING_COLUMNS).toArrow()
+        return JOBS[name](spark, folder).drop(*TIMING_COLUMNS, "load_min", "table_min").toArrow()
 
     with paths, JobPool(spark, threads=4) as pool:
         return folder, {name: pool.submit(run, name) for name in selected}

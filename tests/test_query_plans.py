@@ -11,9 +11,10 @@ from feedmart.jobs import all_jobs
 from feedmart.model import BLOCKLISTS, IP_MAPPING
 from feedmart.operators.star import delta, loaded
 from feedmart.reports import downloads, history, parsing
+from feedmart.scratch import bucketed
 from feedmart.session import JobPool
 from feedmart.sources.dataset import read_tables
-from tests.support import day, physical_plan, setting
+from tests.support import bag, day, physical_plan, setting
 
 
 @pytest.fixture(autouse=True)
@@ -32,7 +33,7 @@ def test_a_warehouse_load_pushes_its_watermark_down_and_needs_no_join(tables, ta
     plan = physical_plan(loaded(target, tables, day(8)))
     assert plan.count("GreaterThanOrEqual(etl_timestamp") == len(target.lakes)
     assert plan.count("Exchange") == 1 + target.is_repetitive
-    assert "Join" not in plan
+    assert "Join" not in plan and "Sort" not in plan
 
 
 def test_a_mapping_load_reads_only_its_own_lake_column(tables):
@@ -56,6 +57,22 @@ def test_a_ranking_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_a_long_ranking_is_made_in_two_stages_with_the_same_result(spark, sample_dir):
+    long = history.top_listed_hosts(spark, sample_dir, top=1000)
+    assert re.search(r"hashpartitioning\(run_ts#\d+, _w", physical_plan(long))
+    assert bag(long.where("position <= 100")) == bag(history.top_listed_hosts(spark, sample_dir))
+
+
+def test_listings_are_merged_before_churn_shuffles_them(spark, sample_dir):
+    assert "partial_bit_or" in physical_plan(history.feed_churn(spark, sample_dir))
+
+
+def test_a_bucketed_table_is_joined_without_a_shuffle_of_its_own(spark, as_if_large):
+    joined = spark.range(9).join(bucketed(spark.range(5), "id"), "id", "left_anti")
+    assert physical_plan(joined).count("Exchange") == 1
+    assert joined.count() == 4
+
+
 def test_no_report_depends_on_a_broadcast_a_cross_join_or_python(spark, odd_dir):
     reports = [job for job in all_jobs().values() if job.__module__.startswith("feedmart.reports")]
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), JobPool(spark, 4) as pool:

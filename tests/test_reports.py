@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from feedmart.model import ADS, FEED_LINES, LAKE, LAKE_AUDIT, LAKE_STAGE, STAMP
+from feedmart.model import (
+    ADS,
+    FEED_LINES,
+    LAKE,
+    LAKE_AUDIT,
+    LAKE_STAGE,
+    MALWARE,
+    STAMP,
+    URL_MAPPING,
+)
 from feedmart.reports import history, parsing, runs
 from feedmart.reports.downloads import compare_with_archive
-from tests.support import archived, assert_rows, day, downloads, frame
+from feedmart.reports.lookups import screen_lookups
+from tests.support import archived, assert_rows, day, downloads, frame, key
 
 
 def audit_of(spark, counts):
@@ -109,6 +119,26 @@ def test_downloads_are_suspect_if_unlike_the_latest_archived_one(spark):
     assert_rows(found.select("source", "finding"), [(name, name) for name in today if name != "ok"])
 
 
+def test_an_error_page_is_suspect_even_beside_a_good_retry(spark):
+    _, responses = downloads(spark, *((ADS.name, "s", 200, body) for body in ("# Oops", "a\nb")))
+    found = compare_with_archive(responses, frame(spark, FEED_LINES, archived("s", 1, "ab")), 2)
+    assert_rows(found, [(0, "s", 2, 0, 0, "emptied")])
+
+
+def test_lookups_are_hit_by_parent_domains_and_count_once(spark):
+    names = {"Ads.example.": ADS, "bad.ads.example": MALWARE, "example": MALWARE}
+    stored = {
+        URL_MAPPING.table: [(key(url), url, None) for url in (*names, "unlisted.example")],
+        ADS.fact.table: [(key(""), key(url), None) for url in names if names[url] == ADS],
+        MALWARE.fact.table: [(key(url), None) for url in names if names[url] == MALWARE],
+    }
+    hosts = ["ads.example", "x" * 300 + ".BAD.ads.example.", "roads.example", "unlisted.example"]
+    log = [("c", day(1 + n / 24), host) for n, host in enumerate([*hosts, None, hosts[1]])]
+    lookups = frame(spark, "client STRING, time TIMESTAMP, host STRING", log)
+    screened = screen_lookups(lookups, {t: frame(spark, t, rows) for t, rows in stored.items()})
+    assert_rows(screened, [("c", day(1).date(), 2, 1, 3, log[1][1])])
+
+
 def test_the_careful_parser_keeps_aliases_and_skips_what_blocks_nothing(spark):
     hosts = "\N{BYTE ORDER MARK}# title\n::1 a b # c\nbare # note\nnot-an-address d"
     rules = " ||e^$image\n@@||f^\n! ||g^"

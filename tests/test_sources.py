@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import subprocess
 import sys
+import zlib
 from urllib.error import HTTPError
 
 import pytest
@@ -14,9 +16,10 @@ from pyspark import cloudpickle
 from feedmart.model import ADS, FEED_MANIFEST, MALWARE, URL_MAPPING
 from feedmart.reports.downloads import describe_downloads
 from feedmart.sources.dataset import flat_path, read_table
-from feedmart.sources.fetch import Fetcher, decode, http_get, land_feeds
+from feedmart.sources.fetch import Fetcher, http_get, land_feeds
 from feedmart.sources.manifest import read_manifest, read_targets
 from feedmart.sources.text import read_feed_folder
+from feedmart.sources.transfers import decode, read_transfer
 from tests.support import assert_rows, bag, frame
 
 
@@ -125,3 +128,21 @@ def test_feed_files_are_cut_at_line_feeds_only_and_traced_to_their_source(spark,
     index = frame(spark, "file_name STRING, source STRING", [(n, n.upper()) for n in contents])
     of_a = [("A", line) for line in ("\ufeffone\r", "lone\rreturn", " ", "last")]
     assert_rows(read_feed_folder(str(tmp_path), index), of_a + [("B", "same")] * 2)
+
+
+@pytest.mark.parametrize(
+    ("content", "content_type", "encoding", "text"),
+    [
+        (gzip.compress("é\r".encode("utf-16-le")), 'text/plain; Charset="UTF-16LE"', "GZIP", "é\r"),
+        (zlib.compress(gzip.compress(b"a")), None, "gzip, deflate", "a"),
+        (zlib.compress(b"\xc3\xa9", wbits=-15), "text/plain; charset=nonsense", "deflate", "é"),
+        (b"\xc3\xa9", "text/plain; charset=us-ascii", None, "\ufffd\ufffd"),
+        (gzip.compress(b"cut off")[:-1], None, "gzip", None),
+        (b"", None, "gzip", None),
+        (b"a", None, "br", None),
+        (None, None, None, None),
+    ],
+    ids=range(8),
+)
+def test_transfers_are_read_by_their_headers(content, content_type, encoding, text):
+    assert read_transfer(content, content_type, encoding) == text

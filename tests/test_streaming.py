@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -19,9 +20,11 @@ from feedmart.model import (
     REJECTED_RECORDS,
     STAMP,
 )
-from feedmart.operators.incremental import upsert_latest
+from feedmart.plans import lake, warehouse
 from feedmart.sources.dataset import flat_path, stream_table
+from feedmart.sources.store import Store
 from feedmart.streaming import alerts, intake, loads
+from feedmart.streaming.memory import HourLog
 from feedmart.streaming.tables import LiveTables
 from tests.odd_rows import odd_tables
 from tests.support import (
@@ -29,10 +32,10 @@ from tests.support import (
     arrow_table,
     assert_rows,
     assert_same_rows,
-    bag,
     day,
-    fill,
+    downloads,
     frame,
+    key,
     run_sql,
     write_folder,
 )
@@ -89,21 +92,28 @@ def test_a_batch_without_matches_raises_no_alert(spark, tmp_path, lines):
     assert alerts.stream_malvertising_alerts(spark, write_folder(tmp_path, contents)).isEmpty()
 
 
-def test_changes_to_a_large_table_wait_beside_it_until_a_rewrite_pays(spark, store, monkeypatch):
-    monkeypatch.setattr("feedmart.streaming.tables.FOLD_SHARE", 1e9)
-    monkeypatch.setattr("feedmart.streaming.tables.MAX_WAITING_BATCHES", 2)
-    table = MALWARE.lake
-    fill(store, {table: [("a", day(2))]})
-    live = LiveTables(store, "lake", {table: upsert_latest})
+def test_every_batch_is_published_and_reaches_both_kinds_of_warehouse_load(spark, store, tmp_path):
+    data_dir, follower = str(tmp_path / "data"), Store(spark, str(tmp_path / "follower"))
+    manifest, responses = downloads(spark, (MALWARE.name, "hosts", 200, "c"))
+
+    for run, host in enumerate("abc", start=1):
+        if host == "c":
+            lake.load_responses(store, manifest, responses, day(run))
+        else:
+            deliver(data_dir, FEED_LINES, archived("hosts", run, host))
+            loads.lake_job(store, manifest, stream_table(spark, data_dir, FEED_LINES)).catch_up()
+        warehouse.load_targets(store, day(run), [MALWARE.fact])
+        loads.stream_warehouse_load(spark, store.root, follower.root)
+        for reader in (store, follower):
+            assert_rows(reader.read(MALWARE.fact.table).drop(STAMP), zip(map(key, "abc"[:run])))
 
-    for row in (("a", day(1)), ("b", day(1))):
-        live.apply({table: frame(spark, table, [row])})
-    assert_rows(store.read(table), [("a", day(2))])
-    assert_rows(live.read(table), [("a", day(2)), ("b", day(1))])
 
-    live.apply({table: frame(spark, table, [("b", day(3))])})
-    assert_rows(store.read(table), [("a", day(2)), ("b", day(3))])
-    assert bag(live.read(table)) == bag(store.read(table))
+def test_a_batch_reads_back_only_the_hours_around_it(spark, store):
+    log = HourLog(LiveTables(store, "alerts", {}), alerts.SIGHTINGS, "landed_at")
+    for batch in range(6):
+        sighting = ("host", day(1), ADS.name, "source", day(1) + timedelta(hours=batch))
+        arrival = log.append(frame(spark, alerts.SIGHTINGS, [sighting]), batch)
+    assert len(log.around(arrival, alerts.MALVERTISING_GAP).inputFiles()) == 2
 
 
 def test_a_running_stream_picks_up_new_files_and_sets_rejects_aside(spark, store, tmp_path):
@@ -120,5 +130,5 @@ def test_a_running_stream_picks_up_new_files_and_sets_rejects_aside(spark, store
     finally:
         query.stop()
 
-    assert_rows(job.tables.read(MALWARE.lake), [("a", day(2)), ("b", day(1))])
-    assert_rows(job.tables.read(REJECTED_RECORDS).select(STAMP, "source"), [(day(1), "hosts")])
+    assert_rows(store.read(MALWARE.lake), [("a", day(2)), ("b", day(1))])
+    assert_rows(store.read(REJECTED_RECORDS).select(STAMP, "source"), [(day(1), "hosts")])

@@ -3,9 +3,11 @@
 1. Every text is sketched where it is read. Exact copies then travel as one representative.
 2. Representatives that share a band bucket, directly or over others, form a neighbourhood. Each
    is linked to its buckets' first members only, so a bucket of any size costs a row per member.
-3. A neighbourhood is cut into blocks of bounded size. A task compares the bags of one or two blocks
+3. A common passage can crowd many unrelated texts into one neighbourhood. Such a crowd is regrouped
+   by its members' rarest shingles, which parts no similar pair (prefix filtering).
+4. A neighbourhood is cut into blocks of bounded size. A task compares the bags of one or two blocks
    exactly, and returns a spanning forest of their links, never the pairs.
-4. Every block first meets its neighbourhood's anchor. Members that join the anchor's class need
+5. Every block first meets its neighbourhood's anchor. Members that join the anchor's class need
    not meet each other, so a huge group of near copies costs linear work. Only the others are then
    compared with all blocks, which keeps the result whole.
 """
@@ -17,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.columns import total
@@ -29,6 +31,8 @@ from feedmart.scratch import materialize
 # A block holds about this many documents or shingles, whichever is reached first.
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1 << 20
+# Beyond this many blocks, regrouping costs less than pairing them. The classes are the same.
+CROWDED_BLOCKS = 8
 
 TILE = ("hood", "first", "second")
 
@@ -67,7 +71,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     buckets = sketches.join(representatives, ["doc_id", "digest"], "left_semi").select(
         F.col("doc_id").alias("node"), F.explode("keys").alias("key")
     )
-    members = materialize(_neighbourhoods(buckets).join(representatives, "node").drop("node"))
+    hoods = _neighbourhoods(buckets, _firsts(buckets, "key", "node"))
+    members = materialize(hoods.join(representatives, "node").drop("node"))
     elements = text_function(partial(_elements, likeness), "array<long>")
     bags = materialize(
         texts.select("*", _digest())
@@ -127,13 +132,12 @@ def _firsts(rows: DataFrame, key: str, member: str) -> DataFrame:
     return ends.where(F.col("first") < F.col("last")).drop("last")
 
 
-def _neighbourhoods(buckets: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another: ``node``, its ``hood`` and ``is_anchor``.
+def _neighbourhoods(buckets: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The nodes that share a bucket which has a leader: ``node``, its ``hood`` and ``is_anchor``.
 
     The anchor is the node that leads the most others in buckets, so it lies in the densest part.
     """
-    leaders = _firsts(buckets, "key", "node").toDF("key", "leader")
-    followers = lookup_join(buckets, leaders, "key").where("node != leader")
+    followers = lookup_join(buckets, leaders.toDF("key", "leader"), "key").where("node != leader")
     stars = materialize(followers.select("node", "leader").distinct())
     roots = connected_components(stars).toDF("node", "hood")
     led = stars.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("led"))
@@ -150,10 +154,43 @@ def _blocks(among: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(among) / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES))
 
 
+def _large_hoods(bags: DataFrame) -> DataFrame:
+    layout = bags.groupBy("hood").agg(_blocks(F.lit(True)).alias("blocks"))
+    return materialize(layout.where(F.col("blocks") > 1))
+
+
+def _regrouped(bags: DataFrame, threshold: float) -> DataFrame:
+    """The bags that can have a link, in new neighbourhoods of those that share a rare element.
+
+    Two similar bags share at least t of the larger and 2t / (1 + t) of the smaller. So their rarest
+    common element is among the first 1 - t of the one and (1 - t) / (1 + t) of the other.
+    """
+
+    def among_rarest(shared: float) -> Column:
+        return F.col("rank") <= F.col("shingles") - F.floor(shared * F.col("shingles")) + 1
+
+    held = bags.selectExpr("doc_id AS node", "shingles", "explode(elements) AS key")
+    holders = held.groupBy("key").count().where(F.col("count") > 1)
+    rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "key")
+    buckets = materialize(
+        lookup_join(held, holders, "key", "left")
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(F.col("count").isNotNull() & among_rarest(threshold))
+        .select("node", "key", among_rarest(2 * threshold / (1 + threshold)).alias("may_lead"))
+    )
+    hoods = _neighbourhoods(buckets, buckets.where("may_lead").groupBy("key").agg(F.min("node")))
+    members = hoods.withColumnRenamed("node", "doc_id")
+    return lookup_join(bags.drop("hood", "is_anchor"), members, "doc_id")
+
+
 def _verified_links(bags: DataFrame, threshold: float) -> DataFrame:
     """Links that connect exactly what the similar pairs within each neighbourhood connect."""
-    layout = bags.groupBy("hood").agg(_blocks(F.lit(True)).alias("blocks"))
-    large = materialize(layout.where(F.col("blocks") > 1))
+    large = _large_hoods(bags)
+    crowded = large.where(F.col("blocks") > CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        crowd, rest = (lookup_join(bags, crowded, "hood", how) for how in ("left_semi", "anti"))
+        bags = materialize(rest.unionByName(_regrouped(crowd, threshold)))
+        large = _large_hoods(bags)
     blocks = F.coalesce("blocks", F.lit(1))
     own, every = F.pmod(F.xxhash64("doc_id"), blocks), F.sequence(F.lit(0), blocks - 1)
     alone = (

@@ -67,9 +67,11 @@ def test_overlaps_are_exact_for_rare_and_common_elements(monkeypatch):
         assert shared[a, b] == shared[b, a] == len(sets[a] & sets[b])
 
 
+@pytest.mark.parametrize("crowded_blocks", [1, 100])
 def test_classes_equal_those_of_all_pairs_when_groups_span_many_blocks(
-    spark, as_if_large, monkeypatch
+    spark, as_if_large, monkeypatch, crowded_blocks
 ):
+    monkeypatch.setattr("feedmart.llm.near_duplicates.CROWDED_BLOCKS", crowded_blocks)
     monkeypatch.setattr("feedmart.llm.near_duplicates.BLOCK_DOCUMENTS", 8)
     monkeypatch.setattr("feedmart.llm.rows.BROADCAST_ROWS", 0)
     random = Random(1)
@@ -83,7 +85,7 @@ def test_classes_equal_those_of_all_pairs_when_groups_span_many_blocks(
     assert_rows(find_near_duplicates(texts(spark, docs)), brute_force(docs))
 
 
-def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
+def test_neither_near_copies_nor_a_common_passage_need_pairs_of_blocks(spark, monkeypatch):
     monkeypatch.setattr("feedmart.llm.near_duplicates.BLOCK_DOCUMENTS", 20)
     compare, dealt = near_duplicates._compare, []
 
@@ -93,9 +95,11 @@ def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatc
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
     random = Random(2)
-    original = words(random, 300)
-    docs = texts(spark, [(n, " ".join(edited(random, original, 1))) for n in range(400)])
-    assert_rows(find_near_duplicates(docs), [(n, 0) for n in range(400)])
+    original, passage = words(random, 300), prose(random, 100)
+    copies = [" ".join(edited(random, original, 1)) for _ in range(400)]
+    quoting = [f"{passage} {prose(random, random.randint(18, 60))}" for _ in range(400)]
+    classes = find_near_duplicates(texts(spark, enumerate(copies + quoting)))
+    assert_rows(classes, [(n, 0 if n < 400 else n) for n in range(800)])
     assert sum(dealt) < 440
 
 

@@ -12,6 +12,8 @@ from feedmart.session import JobPool
 from tests.support import assert_same_rows, large_data_paths, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
+# No statement can say how long a job takes.
+MEASURED = {*TIMING_COLUMNS, "load_min", "table_min"}
 
 # These have no single right answer. Their own tests hold them to bounds, round trips or accuracy.
 TESTED_OTHERWISE = {
@@ -41,7 +43,7 @@ def results(request, spark):
     paths = large_data_paths(spark) if request.param == "odd_dir" else nullcontext()
 
     def run(name):
-        return JOBS[name](spark, folder).drop(*TIMING_COLUMNS, "load_min", "table_min").toArrow()
+        return JOBS[name](spark, folder).toArrow()
 
     with paths, JobPool(spark, threads=4) as pool:
         return folder, {name: pool.submit(run, name) for name in selected}
@@ -50,7 +52,9 @@ def results(request, spark):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_the_rows_of_its_sql(results, name):
     folder, outcomes = results
-    assert_same_rows(outcomes[name].result(), run_sql(plain_sql(JOBS[name]), folder))
+    actual, expected = outcomes[name].result(), run_sql(plain_sql(JOBS[name]), folder)
+    timed = MEASURED.intersection(actual.column_names).difference(expected.column_names)
+    assert_same_rows(actual.drop_columns(list(timed)), expected)
 
 
 def test_no_job_goes_untested():

@@ -17,8 +17,10 @@ from feedmart.llm.rows import text_function, with_fields
 
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
-# A further stretch belongs to the article if it has this share of the text of the longest.
+# A further stretch belongs to the article if it has this share of the weight of the heaviest.
 MIN_SHARE = 0.5
+# Readers often write more than the author did, so text under a headline counts this many times.
+HEADLINE_FACTOR = 3
 
 
 class Stretch(NamedTuple):
@@ -28,8 +30,9 @@ class Stretch(NamedTuple):
     peak: int
 
     @property
-    def length(self) -> int:
-        return sum(len(line.text) for line in self.lines)
+    def weight(self) -> int:
+        factor = HEADLINE_FACTOR if any(line.is_headline for line in self.lines[:-1]) else 1
+        return factor * sum(len(line.text) for line in self.lines)
 
 
 def extract_main_text(
@@ -56,20 +59,20 @@ def main_blocks(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARAC
     """The blocks of a page's article, in page order.
 
     If the markup names an article or a main part, only the stretches within it compete. The
-    longest is kept however low it is (the first of equals), and so are those in boxes of the same
-    class. Any other must be nearly as long, and reach ``surge`` characters in ``window`` lines.
+    heaviest is kept however low it is (the first of equals), and so are those in boxes of the same
+    class. Any other must be nearly as heavy, and reach ``surge`` characters in ``window`` lines.
     """
     stretches = list(_stretches(page_lines(page, gap=window), window))
     if not stretches:
         return []
     marking = max(stretch.lines[0].marking for stretch in stretches)
     stretches = [stretch for stretch in stretches if stretch.lines[0].marking == marking]
-    longest = max(stretches, key=lambda stretch: stretch.length)
-    box, min_length = longest.lines[-1].box, MIN_SHARE * longest.length
+    heaviest = max(stretches, key=lambda stretch: stretch.weight)
+    box, min_weight = heaviest.lines[-1].box, MIN_SHARE * heaviest.weight
 
     def belongs(stretch: Stretch) -> bool:
-        surges = stretch.peak >= surge and stretch.length >= min_length
-        return stretch is longest or surges or bool(box) and stretch.lines[0].box == box
+        surges = stretch.peak >= surge and stretch.weight >= min_weight
+        return stretch is heaviest or surges or bool(box) and stretch.lines[0].box == box
 
     return [line.text for stretch in stretches if belongs(stretch) for line in stretch.lines]
 

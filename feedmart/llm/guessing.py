@@ -81,7 +81,8 @@ class Guesser:
     def __init__(self, words: Iterable[str] = ()):
         ordered = dict.fromkeys(word.translate(LOWER_CASE) for word in (*COMMON_WORDS, *words))
         self._ranks = {word: rank for rank, word in enumerate(ordered, start=1)}
-        self._longest = max(map(len, self._ranks))
+        # For the first letters of every word, the length of the longest one that begins so.
+        self._reach = {word[:MIN_LENGTH]: len(word) for word in sorted(ordered, key=len)}
 
     def bits(self, value: str) -> float:
         """The binary logarithm of the number of guesses that find ``value``."""
@@ -118,7 +119,9 @@ class Guesser:
             yield from _walks(value, start)
 
     def _words(self, value: str, lowered: str, spelled: str, start: int) -> Iterator[Segment]:
-        for end in range(start + MIN_LENGTH, min(start + self._longest, len(value)) + 1):
+        heads = (form[start : start + MIN_LENGTH] for form in (lowered, spelled))
+        reach = max(self._reach.get(head, 0) for head in heads)
+        for end in range(start + MIN_LENGTH, min(start + reach, len(value)) + 1):
             word = lowered[start:end] if lowered[start:end] in self._ranks else spelled[start:end]
             if word in self._ranks:
                 typed = value[start:end]
@@ -129,7 +132,7 @@ class Guesser:
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         for period in range(1, min(MAX_PERIOD, len(value) // 2) + 1):
-            for match in re.finditer(rf"(.{{{period}}})\1+", value):
+            for match in re.finditer(rf"(.{{{period}}})\1++", value):
                 unit = match[1]
                 # A unit that is itself a repeat has been found under its shorter period.
                 if unit not in (unit + unit)[1:-1]:

@@ -27,24 +27,25 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 
 # HTML elements by their part in a page.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-BOXES = set("article body center div main section td".split())
+BOXES = set("article body center div main td".split())
 BLOCKS = BOXES | set(
     """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary table th tr ul""".split()
+    form h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre section summary table th tr ul""".split()
 )
 FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p".split())
 
 # Words by which a class, id or role calls its element page furniture.
 FURNITURE_NAMES = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsense adslot advert advertisement advertising adverts alert aside banner
+    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo rail
+    recommended related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar trending widget""".split()
 )
-# A name such as "has-sidebar" describes a layout, not a sidebar.
-LAYOUT_PREFIXES = ("has", "no", "with", "without")
+# Names such as "has-sidebar" and "tag-cookies" describe the content, and are no furniture.
+DESCRIPTIVE = {"category", "has", "no", "tag", "with", "without"}
 
 # How plainly the markup says that text is the page's content.
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
@@ -57,6 +58,7 @@ class Line(NamedTuple):
     text: str = ""
     marking: int = UNMARKED
     box: str = ""
+    is_headline: bool = False
 
 
 class _Element(NamedTuple):
@@ -64,6 +66,7 @@ class _Element(NamedTuple):
     hidden: bool = False
     linked: bool = False
     prose: bool = False
+    is_box: bool = False
     marking: int = UNMARKED
     box: str = ""
     first_line: int = 0
@@ -129,13 +132,16 @@ class _Reader:
         values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
         is_main = name == "main" or values.get("role") == "main"
         marking = IN_ARTICLE if name == "article" else IN_MAIN if is_main else UNMARKED
+        # A plain section is a part of a text, while one with attributes is a part of the layout.
+        is_box = name in BOXES or (name == "section" and bool(values))
         return _Element(
             name=name,
             hidden=not is_main and (parent.hidden or _is_furniture(name, values, parent.marking)),
             linked=parent.linked or (name == "a" and "href" in values),
             prose=name in PROSE if name in BLOCKS else parent.prose,
             marking=max(marking, parent.marking),
-            box=values.get("class", "") if name in BOXES else parent.box,
+            is_box=is_box,
+            box=values.get("class", "") if is_box else parent.box,
             first_line=len(self._lines),
             texts_before=self._texts,
         )
@@ -148,7 +154,7 @@ class _Reader:
         outside = self._stack[-1].marking
         if element.hidden and element.name in BLOCKS:
             self._leave_empty_line()
-        elif element.name in BOXES and (outside != IN_ARTICLE or element.name == "article"):
+        elif element.is_box and (outside != IN_ARTICLE or element.name == "article"):
             # A box around a single block is only a paragraph by another name.
             if element.marking > outside or self._texts - element.texts_before > 1:
                 self._borders.update((element.first_line, len(self._lines)))
@@ -162,7 +168,7 @@ class _Reader:
         if self._linked > MAX_LINK_SHARE * len(text) and not is_content:
             self._leave_empty_line()
         elif text:
-            self._lines.append(Line(text, element.marking, element.box))
+            self._lines.append(Line(text, element.marking, element.box, self._open["h1"] > 0))
             self._texts += 1
         self._pieces, self._linked = [], 0
 
@@ -182,7 +188,7 @@ def _is_furniture(name: str, attributes: dict[str, str], marking: int) -> bool:
         return True
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = [part.lower() for part in NAME_PART.findall(label)]
-        if parts and parts[0] not in LAYOUT_PREFIXES:
+        if parts and DESCRIPTIVE.isdisjoint(parts):
             if ({parts[0], parts[-1]} - allowed) & FURNITURE_NAMES:
                 return True
     return False

@@ -45,7 +45,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def text_function(compute: Callable[[list[str]], Iterable], returns: str) -> Callable[..., Column]:
     """A column function that hands whole texts to ``compute``, which gives one result for each.
 
-    Null arrives as the empty text. Arrow batches are cut into slices, which bounds working memory.
+    Null arrives as the empty text, and bytes that are no UTF-8 as U+FFFD. Arrow batches are cut
+    into slices, which bounds working memory.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
@@ -53,7 +54,8 @@ def text_function(compute: Callable[[list[str]], Iterable], returns: str) -> Cal
         parts = [pa.array(list(compute(part)), arrow_type) for part in _slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
-    return F.arrow_udf(apply, returns)
+    function = F.arrow_udf(apply, returns)
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ Detection" (2008). A host like ``localhost`` counts in every similarity, but har
 meeting.
 
 Twins cut the work further. Sources with equal sets are compared through one *leader*, and hosts
-with equal sources stand in as one host with a *weight*.
+with equal sources stand in as one host with a *weight*. Both are numbered as they are stored, so
+meetings and comparisons shuffle exact integers and not names.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ class SetIndex:
     """Host sets prepared for comparison at one threshold.
 
     Attributes:
-        sources: each ``source`` with its number of ``hosts``, its ``leader``, and the number of
-            ``twins`` that the leader stands for.
+        sources: each ``source`` with its ``id``, its number of ``hosts``, its ``leader``, and the
+            number of ``twins`` that the leader stands for.
         members: for each leader, the weighted hosts that it shares with any other source, with
             their ``frequency``. ``remaining`` is the weight in this tier and all later ones.
     """
@@ -65,7 +66,7 @@ class SetIndex:
 
     def similar_pairs(self) -> DataFrame:
         """All pairs of sources at or above the threshold, with their sizes and ``shared_hosts``."""
-        between = materialize(self._compare(_meetings(*self._prefixes())))
+        between = self._named(self._compare(_meetings(*self._prefixes())))
         return pair_twins(between, self.sources, ["hosts"], shared_hosts=F.col("hosts"))
 
     def families(self) -> DataFrame:
@@ -84,11 +85,20 @@ class SetIndex:
         else:
             everyone = larger.toDF(*smaller.columns)
             known = connected_components(self._links(skew_join(everyone, anchors, ["host"])))
-            links = known.union(self._links(_meetings_of_strangers(smaller, larger, known)))
-        roots = connected_components(links).withColumnRenamed("node", "leader")
+            links = self._links(_meetings_of_strangers(smaller, larger, known)).union(known)
+        roots = connected_components(self._named(links)).withColumnRenamed("node", "leader")
         joined = skew_join(self.sources, roots, ["leader"], "left")
         return joined.select("source", F.coalesce("root", "leader").alias("family"))
 
+    def _named(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of source ids, with the sources themselves in their place."""
+        named = stored = materialize(pairs)
+        for side in ("source_a", "source_b"):
+            names = self.sources.select(F.col("id").alias(side), F.col("source").alias("name"))
+            named = skew_join(named, names, [side], keys_from=stored)
+            named = named.drop(side).withColumnRenamed("name", side)
+        return named
+
     def _reaches(self, shared: Column, hosts_a: Column, hosts_b: Column) -> Column:
         """Whole-number test of ``shared / (hosts_a + hosts_b - shared) >= threshold``."""
         either = hosts_a + hosts_b - shared
@@ -132,7 +142,13 @@ class SetIndex:
 
 def _describe_sources(pairs: DataFrame) -> DataFrame:
     sets = with_leaders(measured(fingerprints(pairs, "source", "host")), FINGERPRINT)
-    return materialize(sets.select("source", "leader", "twins", F.col("members").alias("hosts")))
+    described = sets.select("source", "leader", "twins", F.col("members").alias("hosts"))
+    return _numbered(described)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give each row an ``id``. It is written at once, since a rerun task could give others."""
+    return materialize(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _weighted(pairs: DataFrame) -> DataFrame:
@@ -143,7 +159,8 @@ def _weighted(pairs: DataFrame) -> DataFrame:
     hosts = representatives(shared, "host").select(
         "host", F.col("twins").alias("weight"), frequency.alias("frequency"), tier.alias("tier")
     )
-    return materialize(skew_join(pairs, measured(hosts), ["host"]))
+    joined = skew_join(pairs, _numbered(hosts), ["host"])
+    return materialize(joined.drop("host").withColumnRenamed("id", "host"))
 
 
 def _with_remaining(weighted: DataFrame, sources: DataFrame) -> DataFrame:
@@ -155,7 +172,8 @@ def _with_remaining(weighted: DataFrame, sources: DataFrame) -> DataFrame:
         .select("source", "tier", F.sum("weight").over(last_first).alias("remaining"))
         .join(sources.where(is_leader()).drop("leader"), "source")
     )
-    return materialize(skew_join(weighted, tiers, ["source", "tier"]).drop("tier"))
+    members = skew_join(weighted, tiers, ["source", "tier"]).drop("source", "tier")
+    return materialize(members.withColumnRenamed("id", "source"))
 
 
 def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:

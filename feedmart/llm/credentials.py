@@ -41,7 +41,7 @@ CONTEXTS = tuple(
     )
 )
 # Values that only say where the secret comes from: variables, templates, calls and lookups.
-REFERENCE = re.compile(r"\$\{?[A-Za-z_]+\}?$|\$[{(]|\{\{|%\(|[<{%].*[>}%]$|[A-Za-z_.]+[(\[]")
+INDIRECTION = re.compile(r"\$\{?[A-Za-z_]+\}?$|\$[{(]|\{\{|%\(|[<{%].*[>}%]$|[A-Za-z_.]+[(\[]")
 
 # Most texts hold none of these, and plain searches are far cheaper than the patterns.
 CUES = tuple(cue.encode() for cue in (*NAMES, "akia", "bearer", "authorization", "://"))
@@ -129,5 +129,5 @@ def _base_spans(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
 def _context_spans(text: str) -> Iterator[tuple[int, int]]:
     for context in CONTEXTS:
         for match in context.finditer(text):
-            if not REFERENCE.match(match[match.lastindex]):
+            if not INDIRECTION.match(match[match.lastindex]):
                 yield match.span(match.lastindex)

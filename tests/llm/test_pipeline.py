@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from collections import Counter
+from functools import partial
 from random import Random
 
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from feedmart.llm import queries
+from feedmart.llm.__main__ import main
+from feedmart.llm.bags import band_keys, shingle_bag
+from feedmart.llm.credentials import findings
+from feedmart.llm.extraction import main_blocks
+from feedmart.llm.guessing import Guesser
+from feedmart.llm.language import spectrum
+from feedmart.llm.quality import measure
+from feedmart.llm.toxicity import ToxicityModel
 from feedmart.scratch import materialize
 from tests.llm.prose import prose, with_clutter
 from tests.support import frame, physical_plan, tuples
@@ -65,3 +77,23 @@ def test_an_empty_table_gives_an_empty_mix(spark, tmp_path):
 )
 def test_these_queries_run_no_python_on_executors(spark, sample_dir, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian", physical_plan(query(spark, sample_dir)))
+
+
+def test_the_command_line_writes_a_whole_result(spark, sample_dir, tmp_path):
+    main(["page_texts", sample_dir, str(tmp_path / "texts")])
+    pages = queries.read(spark, sample_dir, "pages")
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == pages.count()
+
+
+def test_tasks_run_where_the_package_is_not_installed(tmp_path):
+    tasks = (
+        ToxicityModel().judge,
+        main_blocks,
+        measure,
+        spectrum,
+        partial(findings, guesser=Guesser()),
+        lambda text: band_keys([shingle_bag(text, 5)], 2, 2),
+    )
+    script = "import pickle, sys\nfor task in pickle.load(sys.stdin.buffer): task('<p>fool pwd=x')"
+    command = [sys.executable, "-I", "-c", script]
+    subprocess.run(command, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)

@@ -24,6 +24,7 @@ from feedmart.plans.relational import export_tables
 from feedmart.plans.warehouse import Orphans
 from feedmart.session import build_session
 from feedmart.sources.database import Database
+from feedmart.sources.dataset import refuse_backdating
 from feedmart.sources.fetch import land_feeds
 from feedmart.sources.manifest import read_manifest, read_targets
 from feedmart.sources.store import Store
@@ -149,6 +150,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the warehouse from the lake as it is."""
     store, targets = Store(spark, options.store), _targets(spark, options)
+    refuse_backdating(store, options.run_ts, options.model.data_tables)
     warehouse.load_targets(store, options.run_ts, targets, _orphans(options))
 
 

@@ -1,7 +1,7 @@
 """Clustering hosts by the pattern that their names were made from.
 
 A name, but for its top-level domain, is cut into tokens. Words that far more names share than
-chance explains are mined from the data, with no word list. A host's family is its name with those
+chance explains are mined from the data, with no word list. A host's pattern is its name with those
 keywords kept and every other token replaced by its look, such as ``login.{word}-verify`` for a
 phishing campaign or ``{random}`` for generated names.
 """
@@ -21,6 +21,8 @@ from feedmart.sources.dataset import read_table
 # A word before a final number, any other run between marks, or a mark.
 TOKEN = r"[a-z]++(?=[0-9]++(?![^.-]))|[^.-]+|[.-]"
 WORD = r"\p{L}{3,}"
+# All of a pattern before the last label that varies.
+LEADING_LABELS = r"\A.*\.(?=[^.]*\{)"
 
 # A keyword is in this many names, and in this many times more than is usual for its length. What
 # is usual is pulled towards one name, as if this many further words were each in just one.
@@ -64,32 +66,51 @@ def find_keywords(tokens: DataFrame) -> DataFrame:
     return judged.where(names >= needed).select("token")
 
 
+def name_patterns(hosts: DataFrame) -> DataFrame:
+    """Each distinct non-empty ``url`` with the ``pattern`` of its name or of its ``fault``."""
+    tokens = materialize(split_names(hosts))
+    keywords = measured(find_keywords(tokens).withColumn("keyword", F.col("token")))
+    part = F.coalesce("keyword", _look(F.col("token"))).alias("part")
+    parts = F.sort_array(F.collect_list(F.struct("place", part)))["part"]
+    pattern = F.coalesce(F.concat(F.lit("{"), "fault", F.lit("}")), F.array_join(parts, ""))
+    spelled = skew_join(tokens, keywords, ["token"], "left")
+    return spelled.groupBy("url", "fault").agg(pattern.alias("pattern"))
+
+
+def find_families(named: DataFrame) -> DataFrame:
+    """Each ``pattern`` with its ``family`` and that family's size.
+
+    Leading labels stay in the family if they mostly go with this one pattern. Those that stand
+    before any kind of name, such as ``cdn``, would only split families, and are dropped.
+    """
+    pattern, lead, hosts = F.col("pattern"), F.col("lead"), F.col("hosts")
+    counted = named.groupBy(pattern, F.regexp_extract(pattern, LEADING_LABELS, 0).alias("lead"))
+    patterns = materialize(counted.agg(F.count("*").alias("hosts")))
+    leads = measured(patterns.groupBy(lead).agg(F.sum(hosts).alias("led")))
+    is_typical = (hosts >= MIN_NAMES) & (2 * hosts > F.col("led"))
+    family = F.when(is_typical, pattern).otherwise(F.substr(pattern, F.length(lead) + 1))
+    members = materialize(skew_join(patterns, leads, ["lead"]).withColumn("family", family))
+    sizes = measured(members.groupBy("family").agg(F.sum(hosts).alias("family_size")))
+    return skew_join(members, sizes, ["family"]).select(pattern, "family", "family_size")
+
+
 def cluster_names(hosts: DataFrame) -> DataFrame:
     """Each distinct non-empty ``url`` with its ``family``, that family's ``kind`` and its size.
 
-    The kind is ``campaign`` for a name with a keyword, ``generated`` for random letters,
-    ``address``, ``malformed`` or ``plain``.
+    The kind is ``campaign`` for a keyword that is more than a shared parent domain, ``generated``
+    for random letters, ``address``, ``malformed`` or ``plain``.
     """
-    tokens = materialize(split_names(hosts))
-    keywords = measured(find_keywords(tokens).withColumn("keyword", F.col("token")))
-    part, fault = F.coalesce("keyword", _look(F.col("token"))), F.col("fault")
-    parts = F.sort_array(F.collect_list(F.struct("place", part.alias("part"))))["part"]
-    family = F.coalesce(F.concat(F.lit("{"), fault, F.lit("}")), F.array_join(parts, ""))
+    named, fault, family = materialize(name_patterns(hosts)), F.col("fault"), F.col("family")
+    own_labels = F.regexp_extract(family, r"\A.*\}[^.]*", 0)
     kind = (
         F.when(fault == "address", "address")
         .when(fault.isNotNull(), "malformed")
-        .when(F.count("keyword") > 0, "campaign")
-        .when(F.bool_or(part == "{random}"), "generated")
+        .when(F.regexp_replace(own_labels, r"\{[a-z]+\}|[.-]", "") != "", "campaign")
+        .when(family.contains("{random}"), "generated")
         .otherwise("plain")
     )
-    members = materialize(
-        skew_join(tokens, keywords, ["token"], "left")
-        .groupBy("url", "fault")
-        .agg(family.alias("family"), kind.alias("kind"))
-        .drop("fault")
-    )
-    sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
-    return skew_join(members, measured(sizes), ["family"]).select(*members.columns, "family_size")
+    members = skew_join(named, measured(find_families(named)), ["pattern"])
+    return members.select("url", family, kind.alias("kind"), "family_size")
 
 
 def malware_name_families(spark: SparkSession, data_dir: str) -> DataFrame:

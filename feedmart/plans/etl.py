@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +67,17 @@ def run(
         refuse_backdating(store, run_ts, model.data_tables)
     log.info("run %s starts in %s", run_ts.isoformat(), store.root)
     store.create(model.tables)
+    targets = model.targets if targets is None else targets
+    load_warehouse = partial(warehouse.load_targets, store, run_ts, targets, orphans)
     if strict_feeds:
         if stray := manifest.where(~is_declared(model)).first():
             raise ConstraintError(f"{stray.source} is listed under no known table")
         inspections = lake.load_responses_strictly(store, manifest, responses, run_ts, model)
         if faults := {t.full_name: found for t, found in inspections.items() if not found.passed}:
             raise ConstraintError(f"some feeds are faulty: {faults}")
+        load_warehouse()
     else:
-        lake.load_responses(store, manifest, responses, run_ts, model)
-    targets = model.targets if targets is None else targets
-    warehouse.load_targets(store, run_ts, targets, orphans)
+        lake.load_responses(store, manifest, responses, run_ts, model, then=load_warehouse)
     log.info("run %s is complete", run_ts.isoformat())
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import Future, wait
 from datetime import UTC, datetime
 from enum import Enum
 
@@ -62,11 +63,20 @@ def load_targets(
     if rebuild:
         tables |= {target.table: tables[target.table].limit(0) for target in targets}
 
-    completed = []
     with JobPool(store.spark) as pool:
         staged = [pool.submit(_stage, store, target, tables, run_ts) for target in targets]
-    if orphans is Orphans.REFUSE or not any(future.exception() for future in staged):
-        _check_references(store, targets, [future.result()[0] for future in staged], orphans)
+        drafts = (future.result()[0] for future in staged)
+        checked = pool.submit(_check_references, store, targets, drafts, orphans)
+        # Only a check that can refuse the tables has to end before they are published.
+        if orphans is Orphans.REFUSE:
+            checked.result()
+        wait(staged)
+        _publish(store, staged, run_ts)
+    checked.result()
+
+
+def _publish(store: Store, staged: Sequence[Future], run_ts: datetime) -> None:
+    completed = []
     try:
         for future in staged:
             draft, step = future.result()
@@ -106,7 +116,7 @@ def _repeats_keys(draft: Draft, size: int) -> bool:
 
 
 def _check_references(
-    store: Store, targets: Sequence[Target], drafts: Sequence[Draft], orphans: Orphans
+    store: Store, targets: Sequence[Target], drafts: Iterable[Draft], orphans: Orphans
 ) -> None:
     """Check the new facts against the mappings that will be beside them, where there are any."""
     if orphans is Orphans.IGNORE:

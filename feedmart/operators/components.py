@@ -1,78 +1,82 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
-of any length takes few passes, and the number of links never grows. Between passes each task also
-merges the links within each batch that it holds, which finishes small graphs at once.
+of any length takes few passes, and the number of links never grows. For the small-star step each
+task merges all links of its share of the nodes, so a pass moves the links in a single shuffle.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.skew import measured, skew_join
+from feedmart.operators.skew import skew_join
 from feedmart.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds about this many nodes in memory, then writes their stars and starts afresh.
+NODES_AT_ONCE = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges in two columns, ``(node, root)``: each node with the smallest of its component.
 
-    The smallest nodes themselves get no row.
+    The smallest nodes themselves get no row. Repeated edges and loops change nothing.
     """
     a, b = edges.columns
-    links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    while True:
-        # Merging depends on the order of rows, so a task that runs again may give other links.
-        # They are written before any shuffle, which could mix the output of both attempts.
-        links = materialize(links.distinct().mapInArrow(_merge_batches, links.schema)).distinct()
-        if _is_settled(links):
-            return links
-        links = _small_star(measured(_large_star(links)))
+    links = _merged(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")))
+    while not (onward := materialize(_unsettled(links))).isEmpty():
+        # A merge leaves a node one link, so not even a hub is a hot key here.
+        links = _merged(_large_star(links, onward).repartition("node").sortWithinPartitions("node"))
+    return links
 
 
-def _smallest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have several roots or are a ``root`` too, each with its ``smallest`` root."""
+    roles = links.union(links.select("root", F.lit(None))).toDF("root", "above")
+    seen = roles.groupBy("root").agg(F.min("above").alias("smallest"), F.count("*").alias("roles"))
+    return seen.where(F.col("smallest").isNotNull() & (F.col("roles") > 1)).drop("roles")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, onward: DataFrame) -> DataFrame:
     """Point every node past its root, to that root's smallest neighbour."""
-    onward = _smallest_roots(links).withColumnRenamed("node", "root")
     joined = skew_join(links, onward, ["root"], "left")
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point every node, and all of its roots, to the smallest of these roots."""
-    smallest = _smallest_roots(links)
-    others = skew_join(links, smallest, ["node"]).where(F.col("root") != F.col("smallest"))
-    return smallest.union(others.select("root", "smallest")).toDF("node", "root")
+def _merged(links: DataFrame) -> DataFrame:
+    # Merging depends on the order of rows, so a task that runs again may give other links. They
+    # are written before any shuffle, which could mix the output of both attempts.
+    return materialize(links.mapInArrow(partial(_stars, NODES_AT_ONCE), links.schema))
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """True if the links form stars: no node has two roots or is a root itself."""
-    as_node = F.count_if(F.col("role") == "node")
-    roles = links.unpivot([], ["node", "root"], "role", "member").groupBy("member")
-    return roles.agg(((as_node > 0) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+def _stars(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by stars that connect the same nodes. A run of one node is never parted."""
 
+    def stars() -> pa.RecordBatch:
+        roots = [_find(parents, node) for node in parents]
+        return pa.RecordBatch.from_pydict({"node": list(parents), "root": roots}, batch.schema)
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of each batch by stars that connect the same nodes."""
+    parents, previous = {}, None
     for batch in batches:
-        parents = {}
-        for a, b in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
-            low, high = sorted((_find(parents, a), _find(parents, b)))
+        for node, root in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
+            if len(parents) >= at_once and node != previous:
+                yield stars()
+                parents.clear()
+            low, high = sorted((_find(parents, node), _find(parents, root)))
             if low != high:
                 parents[high] = low
-        roots = [_find(parents, node) for node in parents]
-        yield pa.RecordBatch.from_pydict({"node": list(parents), "root": roots}, batch.schema)
+            previous = node
+    if parents:
+        yield stars()
 
 
 def _find(parents: dict, node):

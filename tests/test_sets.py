@@ -82,7 +82,9 @@ def test_a_threshold_must_be_a_share(spark, threshold):
         SetIndex.build(pairs_of(spark, {}), threshold)
 
 
-def test_components_follow_long_chains_that_no_batch_holds_whole(spark):
+@pytest.mark.parametrize("at_once", [8, 1000])
+def test_components_follow_long_chains_that_no_batch_holds_whole(spark, monkeypatch, at_once):
+    monkeypatch.setattr("feedmart.operators.components.NODES_AT_ONCE", at_once)
     random = Random(0)
     chain = random.sample(range(200), 200)
     tangle = [(random.randrange(200, 300), random.randrange(200, 300)) for _ in range(70)]
@@ -94,6 +96,13 @@ def test_components_follow_long_chains_that_no_batch_holds_whole(spark):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_a_hub_with_more_links_than_a_task_holds_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr("feedmart.operators.components.NODES_AT_ONCE", 1)
+    edges = [(hub, spoke) for spoke in range(20) for hub in (98, 99)]
+    found = connected_components(frame(spark, "a INT, b INT", edges))
+    assert_rows(found, [(node, 0) for node in (*range(1, 20), 98, 99)])
+
+
 @pytest.mark.parametrize("shortlist", [2, 16])
 def test_greedy_cover_picks_like_a_recount_after_every_pick(spark, monkeypatch, shortlist):
     monkeypatch.setattr("feedmart.operators.cover.SHORTLIST", shortlist)

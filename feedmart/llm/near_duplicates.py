@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.columns import total
 from feedmart.llm.bags import band_keys, elements_of, linked_groups, shingle_bag
-from feedmart.llm.rows import broadcast_if_few, lookup_join, text_function, unused_name
+from feedmart.llm.rows import (
+    broadcast_if_few,
+    lookup_join,
+    stored_lookup_join,
+    text_function,
+    unused_name,
+)
 from feedmart.operators.components import connected_components
 from feedmart.scratch import materialize
 
@@ -35,6 +41,7 @@ BLOCK_SHINGLES = 1 << 20
 CROWDED_BLOCKS = 8
 
 TILE = ("hood", "first", "second")
+CARRIED = ("doc_id", "hood", "first", "shingles")
 
 
 @dataclass(frozen=True)
@@ -62,28 +69,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Rows without id are left out. Repeated rows give one row; if an id has several texts, that with
     the smallest MD5 digest stands for it. Other columns are ignored. An empty table stays empty.
     """
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    keys = text_function(partial(_band_keys, likeness), "array<long>")
-    sketches = materialize(texts.select("doc_id", _digest(), keys("text").alias("keys")))
-    documents = _with_representatives(sketches)
-    representatives = documents.where(F.col("doc_id") == F.col("node")).dropna(subset="digest")
-
-    buckets = sketches.join(representatives, ["doc_id", "digest"], "left_semi").select(
-        F.col("doc_id").alias("node"), F.explode("keys").alias("key")
-    )
-    hoods = _neighbourhoods(buckets, _firsts(buckets, "key", "node"))
-    members = materialize(hoods.join(representatives, "node").drop("node"))
-    elements = text_function(partial(_elements, likeness), "array<long>")
-    bags = materialize(
-        texts.select("*", _digest())
-        .join(broadcast_if_few(members), ["doc_id", "digest"])
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", "hood", "is_anchor", elements("text").alias("elements"))
-        .withColumn("shingles", F.size("elements"))
-    )
-    classes = connected_components(_verified_links(bags, likeness.threshold))
-    classed = lookup_join(documents, classes, "node", "left")
-    return classed.select("doc_id", F.coalesce("root", "node").alias("class_id"))
+    return _classes(_one_row_per_id(docs.select("doc_id", "text")), likeness)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -91,18 +77,50 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     It is a row of the smallest id. Rows without id are not compared, and all stay.
     """
-    classes = find_near_duplicates(docs, likeness)
-    losers = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    kept = docs.join(broadcast_if_few(materialize(losers)), "doc_id", "left_anti")
+    docs = _one_row_per_id(docs)
+    losers = _classes(docs, likeness).where(F.col("doc_id") != F.col("class_id"))
+    return docs.join(broadcast_if_few(materialize(losers.select("doc_id"))), "doc_id", "left_anti")
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share an id, that with the smallest digest. Rows without id all stay."""
     counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
     repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
     if repeated.isEmpty():
-        return kept
+        return docs
     # Only the rows of repeated ids are shuffled, and at most one of them per id and task.
     row, repeated = unused_name(docs, "_row"), broadcast_if_few(repeated)
     first = F.min_by(F.struct("*"), F.struct(F.col("text").isNull(), _digest())).alias(row)
-    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
-    return kept.join(repeated, "doc_id", "left_anti").union(once.select(f"{row}.*"))
+    once = materialize(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first))
+    return docs.join(repeated, "doc_id", "left_anti").union(once.select(f"{row}.*"))
+
+
+def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """:func:`find_near_duplicates` for rows of which no two have the same id."""
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    keys = text_function(partial(_band_keys, likeness), "array<long>")
+    sketches = materialize(texts.select("doc_id", _digest(), keys("text").alias("keys")))
+    representatives = materialize(
+        sketches.dropna(subset="digest")
+        .groupBy("digest")
+        .agg(F.min("doc_id"), F.any_value("keys"), F.count("*"))
+        .toDF("digest", "node", "keys", "copies")
+    )
+    members = _neighbourhoods(representatives.select("node", F.explode("keys").alias("key")))
+    elements = text_function(partial(_elements, likeness), "array<long>")
+    bags = materialize(
+        texts.join(broadcast_if_few(members), "doc_id")
+        .select(*members.columns, elements("text").alias("elements"))
+        .withColumn("shingles", F.size("elements"))
+    )
+    roots = connected_components(_verified_links(bags, likeness.threshold))
+    shared = (
+        representatives.join(broadcast_if_few(roots), "node", "left")
+        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+        .select("digest", F.coalesce("root", "node").alias("root"))
+    )
+    classed = lookup_join(sketches.drop("keys"), shared, "digest", "left")
+    return classed.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
 
 def _digest() -> Column:
@@ -118,34 +136,24 @@ def _elements(likeness: Likeness, texts: list[str]) -> list[np.ndarray]:
     return [elements_of(shingle_bag(text, likeness.shingle_words)) for text in texts]
 
 
-def _with_representatives(sketches: DataFrame) -> DataFrame:
-    """Per id: its ``digest``, and in ``node`` the smallest id with the same text."""
-    documents = materialize(sketches.groupBy("doc_id").agg(F.min("digest").alias("digest")))
-    firsts = _firsts(documents.dropna(), "digest", "doc_id")
-    joined = lookup_join(documents, firsts, "digest", "left")
-    return joined.select("doc_id", "digest", F.coalesce("first", "doc_id").alias("node"))
-
-
-def _firsts(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """Each key that has several members, with the ``first`` of them."""
-    ends = rows.groupBy(key).agg(F.min(member).alias("first"), F.max(member).alias("last"))
-    return ends.where(F.col("first") < F.col("last")).drop("last")
-
+def _neighbourhoods(buckets: DataFrame, candidate: Column | str = "node") -> DataFrame:
+    """The ``doc_id`` and ``hood`` of each node that shares a bucket with another.
 
-def _neighbourhoods(buckets: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The nodes that share a bucket which has a leader: ``node``, its ``hood`` and ``is_anchor``.
-
-    The anchor is the node that leads the most others in buckets, so it lies in the densest part.
+    A bucket's smallest ``candidate`` leads it, and one without a candidate links nothing. ``led``
+    adds up the buckets that a node leads, so it is greatest in the densest part.
     """
-    followers = lookup_join(buckets, leaders.toDF("key", "leader"), "key").where("node != leader")
-    stars = materialize(followers.select("node", "leader").distinct())
-    roots = connected_components(stars).toDF("node", "hood")
-    led = stars.groupBy(F.col("leader").alias("node")).agg(F.count("*").alias("led"))
-    hood = F.coalesce("hood", "node")
-    nodes = materialize(roots.join(led, "node", "full").withColumn("hood", hood))
-    anchors = nodes.groupBy("hood").agg(F.max(F.struct("led", "node"))["node"].alias("node"))
-    marked = nodes.join(anchors.select("node", F.lit(True).alias("is_anchor")), "node", "left")
-    return marked.select("node", "hood", F.col("is_anchor").isNotNull().alias("is_anchor"))
+    leaders = materialize(
+        buckets.groupBy("key")
+        .agg(F.min(candidate).alias("leader"), F.count("*").alias("led"))
+        .where(F.col("leader").isNotNull() & (F.col("led") > 1))
+    )
+    followers = stored_lookup_join(buckets, leaders.drop("led"), "key").where("node != leader")
+    roots = connected_components(followers.select("node", "leader"))
+    ends = roots.select(F.explode(F.array("node", "root")), "root", F.lit(0))
+    roles = ends.union(leaders.select("leader", "leader", "led")).toDF("doc_id", "hood", "led")
+    return materialize(
+        roles.groupBy("doc_id").agg(F.min("hood").alias("hood"), F.sum("led").alias("led"))
+    )
 
 
 def _blocks(among: Column) -> Column:
@@ -155,7 +163,9 @@ def _blocks(among: Column) -> Column:
 
 
 def _large_hoods(bags: DataFrame) -> DataFrame:
-    layout = bags.groupBy("hood").agg(_blocks(F.lit(True)).alias("blocks"))
+    """The neighbourhoods of several ``blocks``, with the member that leads most as ``anchor``."""
+    anchor = F.max(F.struct("led", "doc_id"))["doc_id"].alias("anchor")
+    layout = bags.groupBy("hood").agg(_blocks(F.lit(True)).alias("blocks"), anchor)
     return materialize(layout.where(F.col("blocks") > 1))
 
 
@@ -178,9 +188,8 @@ def _regrouped(bags: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("count").isNotNull() & among_rarest(threshold))
         .select("node", "key", among_rarest(2 * threshold / (1 + threshold)).alias("may_lead"))
     )
-    hoods = _neighbourhoods(buckets, buckets.where("may_lead").groupBy("key").agg(F.min("node")))
-    members = hoods.withColumnRenamed("node", "doc_id")
-    return lookup_join(bags.drop("hood", "is_anchor"), members, "doc_id")
+    members = _neighbourhoods(buckets, F.when(F.col("may_lead"), F.col("node")))
+    return bags.drop("hood", "led").join(broadcast_if_few(members), "doc_id")
 
 
 def _verified_links(bags: DataFrame, threshold: float) -> DataFrame:
@@ -188,28 +197,28 @@ def _verified_links(bags: DataFrame, threshold: float) -> DataFrame:
     large = _large_hoods(bags)
     crowded = large.where(F.col("blocks") > CROWDED_BLOCKS)
     if not crowded.isEmpty():
-        crowd, rest = (lookup_join(bags, crowded, "hood", how) for how in ("left_semi", "anti"))
+        crowd, rest = (stored_lookup_join(bags, crowded, "hood", how) for how in ("semi", "anti"))
         bags = materialize(rest.unionByName(_regrouped(crowd, threshold)))
         large = _large_hoods(bags)
     blocks = F.coalesce("blocks", F.lit(1))
-    own, every = F.pmod(F.xxhash64("doc_id"), blocks), F.sequence(F.lit(0), blocks - 1)
-    alone = (
-        bags.join(broadcast_if_few(large), "hood", "left")
-        .withColumn("first", F.explode(F.when(F.col("is_anchor"), every).otherwise(F.array(own))))
-        .withColumn("second", F.col("first"))
+    own = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), blocks)
+    every = F.sequence(F.lit(0), blocks - 1)
+    bags = stored_lookup_join(bags, large, "hood", "left").withColumn(
+        "is_anchor", F.col("doc_id").eqNullSafe(F.col("anchor"))
     )
+    seats = F.when(F.col("is_anchor"), every).otherwise(F.array(own))
+    alone = bags.withColumn("first", F.explode(seats)).withColumn("second", F.col("first"))
     found = materialize(_compare(alone, threshold))
     if not large.isEmpty():
-        core = found.groupBy("doc_id").agg(F.bool_or("in_core").alias("in_core"))
-        split = bags.join(broadcast_if_few(large), "hood", "left_semi")
-        found = found.union(materialize(_compare(_across_blocks(split, core), threshold)))
+        # The anchor sat in every block, and counts in its own.
+        members = stored_lookup_join(found, large, "hood").where(F.col("first") == own)
+        found = found.union(materialize(_compare(_across_blocks(bags, members), threshold)))
     return found.where("doc_id != root").select("doc_id", "root")
 
 
-def _across_blocks(bags: DataFrame, core: DataFrame) -> DataFrame:
-    """Deal the bags to all pairs of blocks, except those of two blocks of the anchor's class."""
+def _across_blocks(bags: DataFrame, members: DataFrame) -> DataFrame:
+    """Deal the members' bags to all pairs of blocks, except two blocks of the anchor's class."""
     in_core, outer, inner = F.col("in_core"), F.col("outer"), F.col("inner")
-    members = materialize(bags.select("doc_id", "hood", "shingles").join(core, "doc_id"))
     layout = members.groupBy("hood").agg(
         _blocks(~in_core).alias("outer"), _blocks(in_core).alias("inner")
     )
@@ -232,11 +241,13 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
     """Per member of a tile: the ``root`` of its class there, and whether the anchor is in it."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        order = np.argsort(ids)
-        roots = linked_groups([tile["elements"][row].values.to_numpy() for row in order], threshold)
-        in_core = np.isin(roots, roots[tile["is_anchor"].to_numpy()[order]])
-        return pa.table({"doc_id": ids[order], "root": ids[order][roots], "in_core": in_core})
-
-    members = tiles.select(*TILE, F.col("doc_id").cast("long"), "is_anchor", "elements")
-    return members.groupBy(*TILE).applyInArrow(compare, "doc_id long, root long, in_core boolean")
+        tile = tile.sort_by("doc_id")
+        roots = linked_groups([bag.values.to_numpy() for bag in tile["elements"]], threshold)
+        in_core = np.isin(roots, roots[tile["is_anchor"].to_numpy()])
+        carried = {name: tile[name] for name in CARRIED}
+        return pa.table({**carried, "root": tile["doc_id"].take(roots), "in_core": in_core})
+
+    numbers = (F.col(name).cast("long") for name in (*CARRIED, "second"))
+    schema = ", ".join(f"{name} long" for name in (*CARRIED, "root")) + ", in_core boolean"
+    members = tiles.select(*numbers, "is_anchor", "elements")
+    return members.groupBy(*TILE).applyInArrow(compare, schema)

@@ -65,7 +65,13 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Store a lookup of fixed width, and broadcast it if it has few rows. Else split hot keys."""
-    lookup = materialize(lookup)
+    return stored_lookup_join(rows, materialize(lookup), key, how)
+
+
+def stored_lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join` for a lookup that is stored already."""
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return skew_join(rows, lookup, [key], how)

@@ -103,6 +103,14 @@ def test_neither_near_copies_nor_a_common_passage_need_pairs_of_blocks(spark, mo
     assert sum(dealt) < 440
 
 
+def test_regrouping_keeps_a_first_document_that_leads_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr("feedmart.llm.near_duplicates.CROWDED_BLOCKS", 1)
+    monkeypatch.setattr("feedmart.llm.near_duplicates.BLOCK_DOCUMENTS", 1)
+    longer = words(Random(4), 204)
+    docs = [(1, " ".join(longer)), (2, " ".join(longer[:174]))]
+    assert_rows(find_near_duplicates(texts(spark, docs)), [(1, 1), (2, 1)])
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(Random(3), 60_000)
     stay = [(1, None), (2, None), (3, ""), (5, "Two words"), (7, long_text), (9, "a b c d e f g h")]

@@ -87,6 +87,10 @@ class Table:
     def struct(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    def widened(self, *columns: str) -> Table:
+        """The same table with further text columns, which may be null."""
+        return replace(self, fields=(*self.fields, *map(Field, columns)))
+
 
 @dataclass(frozen=True)
 class Target:
@@ -279,6 +283,12 @@ REJECTED_RECORDS = Table(
     (STAMP_FIELD, Field("table_name"), Field("source"), Field("record")),
     (STAMP, "table_name", "source", "record"),
 )
+APPLIED_MIGRATIONS = Table(
+    LAKE,
+    "applied_migrations",
+    (Field("number", INT), Field("table_name"), Field("column"), Field("applied_at", TIMESTAMP)),
+    ("number", "table_name", "applied_at"),
+)
 ORPHAN_KEYS = Table(
     QUALITY,
     "orphan_keys",

@@ -7,24 +7,14 @@ whole, and is recorded only afterwards, so one that stopped is simply applied ag
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.lines import inline_comment
-from feedmart.model import (
-    ADS,
-    BLOCKLISTS,
-    FEED_LINES,
-    FEED_MANIFEST,
-    INT,
-    LAKE,
-    TIMESTAMP,
-    Field,
-    Table,
-)
+from feedmart.model import ADS, APPLIED_MIGRATIONS, BLOCKLISTS, FEED_LINES, FEED_MANIFEST, Table
 from feedmart.operators.frames import local_rows, union_labelled
 from feedmart.operators.records import bind_records, delivered, listed_feeds, route, tokenize
 from feedmart.operators.skew import skew_join
@@ -32,13 +22,6 @@ from feedmart.scratch import materialize
 from feedmart.sources.dataset import open_store, read_tables
 from feedmart.sources.store import Store
 
-APPLIED_MIGRATIONS = Table(
-    LAKE,
-    "applied_migrations",
-    (Field("number", INT), Field("column"), Field("applied_at", TIMESTAMP)),
-    ("number", "applied_at"),
-)
-
 
 @dataclass(frozen=True)
 class Migration:
@@ -58,8 +41,7 @@ MIGRATIONS = (
 
 def migrated(lake: Table, migrations: Sequence[Migration] = MIGRATIONS) -> Table:
     """A lake table's declaration after the migrations."""
-    added = (Field(migration.column) for migration in migrations if lake in migration.lakes)
-    return replace(lake, fields=(*lake.fields, *added))
+    return lake.widened(*(migration.column for migration in migrations if lake in migration.lakes))
 
 
 def migrate(
@@ -67,18 +49,21 @@ def migrate(
     manifest: DataFrame,
     lines: DataFrame,
     migrations: Sequence[Migration] = MIGRATIONS,
+    refill: bool = False,
 ) -> list[int]:
     """Apply the pending migrations from one pass over the archive, and return their numbers.
 
     A row's line is the last loaded one that gave exactly its fields; without one its new columns
-    are null. Loads write the declared columns only, so a load makes the migrations pending again.
+    are null. Later loads keep these values and leave them null for new records. To ``refill`` is to
+    apply all migrations again, which fills those too.
     """
     store.create([APPLIED_MIGRATIONS])
     recorded = {row.number for row in store.read(APPLIED_MIGRATIONS).select("number").collect()}
 
     def is_applied(migration: Migration) -> bool:
         stored = (store.stored_columns(lake) for lake in migration.lakes)
-        return migration.number in recorded and all(migration.column in own for own in stored)
+        is_recorded = migration.number in recorded and not refill
+        return is_recorded and all(migration.column in own for own in stored)
 
     ordered = sorted(migrations, key=lambda migration: migration.number)
     done = next((n for n, migration in enumerate(ordered) if not is_applied(migration)), None)
@@ -94,7 +79,8 @@ def migrate(
             after = migrated(lake, ordered[: place + 1])
             contents[after] = skew_join(rows, values, lake.key, "left")
         store.replace(contents)
-        entry = [(migration.number, migration.column, datetime.now(UTC))]
+        now = datetime.now(UTC)
+        entry = [(migration.number, lake.name, migration.column, now) for lake in migration.lakes]
         entries = local_rows(store.spark, entry, APPLIED_MIGRATIONS.struct)
         store.append({APPLIED_MIGRATIONS: entries})
     return [migration.number for migration in ordered[done:]]

@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.files import Files
-from feedmart.model import Table
+from feedmart.model import APPLIED_MIGRATIONS, Table
 from feedmart.operators.constraints import conform
 from feedmart.operators.frames import Tables
+from feedmart.operators.skew import skew_join
 from feedmart.session import JobPool
 from feedmart.sources.versions import POINTERS, Version, VersionedFolder
 
@@ -80,7 +82,15 @@ class Store:
         return {table: self.read(table) for table in tables}
 
     def stage(self, table: Table, rows: DataFrame) -> Draft:
-        """Write the table's next contents without showing them to readers."""
+        """Write the table's next contents without showing them to readers.
+
+        Columns that a migration added keep their values by key, even if ``table`` lacks them.
+        """
+        rows = conform(rows, table)
+        if added := self._undeclared_columns(table):
+            stored = self.read(table.widened(*added)).groupBy(*table.key)
+            values = stored.agg(*(F.max(column).alias(column) for column in added))
+            rows = skew_join(rows, values, table.key, "left").select(*table.columns, *added)
         return self._write(table, self.folder(table).draft(), rows)
 
     def publish(self, draft: Draft) -> None:
@@ -105,6 +115,13 @@ class Store:
         """The name under which SQL finds the table."""
         return f"{self._catalog_schema(table)}.`{table.name}`"
 
+    def _undeclared_columns(self, table: Table) -> list[str]:
+        if table.schema != APPLIED_MIGRATIONS.schema or not self.has(APPLIED_MIGRATIONS):
+            return []
+        applied = self.read(APPLIED_MIGRATIONS).where(F.col("table_name") == table.name)
+        added = sorted(set(applied.select("number", "column").collect()))
+        return [column for _, column in added if column not in table.columns]
+
     def _stage_and_publish(self, stage: Callable[..., Draft], contents: Tables) -> None:
         with JobPool(self.spark) as pool:
             drafts = list(pool.map(stage, contents.keys(), contents.values()))
@@ -117,10 +134,10 @@ class Store:
         version = folder.draft(extend=True)
         if len(version.paths) > MAX_APPENDS or not version.paths[0].startswith(f"{folder.root}/"):
             return self.stage(table, self.read(table).unionByName(conform(rows, table)))
-        return self._write(table, version, rows)
+        return self._write(table, version, conform(rows, table))
 
     def _write(self, table: Table, version: Version, rows: DataFrame) -> Draft:
-        conform(rows, table).write.parquet(version.path)
+        rows.write.parquet(version.path)
         return Draft(table, version, self._scan(table, version))
 
     def _catalog_schema(self, table: Table) -> str:

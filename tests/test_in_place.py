@@ -66,14 +66,17 @@ def test_the_minutes_of_a_tables_feeds_follow_their_records_and_add_up(spark, st
     assert (minutes["large"], minutes["failed"]) == (1.5, 0)
 
 
-def test_migrations_are_applied_once_in_order_and_again_after_a_load(spark, store):
-    manifest, responses = downloads(spark, (ADS.name, "hosts", 200, ":: a"))
-    lines = frame(spark, FEED_LINES, archived("hosts", 1, [":: a #why"]))
+def test_migrations_are_applied_once_in_order_and_outlast_a_load(spark, store):
+    manifest, responses = downloads(spark, (ADS.name, "hosts", 200, ":: a\n:: b"))
+    lines = frame(spark, FEED_LINES, archived("hosts", 1, [":: a #why", ":: b #new"]))
     fill(store, {ADS.lake: [("::", "a", day(1))]})
 
     assert migrations.migrate(store, manifest, lines, migrations.MIGRATIONS[:1]) == [1]
     assert migrations.migrate(store, manifest, lines) == [2]
     assert migrations.migrate(store, manifest, lines) == []
     lake.load_responses(store, manifest, responses, day(2))
-    assert migrations.migrate(store, manifest, lines) == [1, 2]
-    assert_rows(store.read(migrations.migrated(ADS.lake)), [("::", "a", day(2), "hosts", "why")])
+    assert migrations.migrate(store, manifest, lines) == []
+    wide, known = migrations.migrated(ADS.lake), ("::", "a", day(2), "hosts", "why")
+    assert_rows(store.read(wide), [known, ("::", "b", day(2), None, None)])
+    assert migrations.migrate(store, manifest, lines, refill=True) == [1, 2]
+    assert_rows(store.read(wide), [known, ("::", "b", day(2), "hosts", "new")])

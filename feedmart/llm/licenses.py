@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from feedmart.functions.columns import once
 from feedmart.llm.license_texts import ALL_RIGHTS_RESERVED, TERMS, known_licenses
 from feedmart.llm.rows import lookup_join
-from feedmart.operators.frames import local_rows
 
 # At the start of a line, after any comment marks: a copyright statement, or a list number.
 PREAMBLE = (
@@ -42,8 +40,9 @@ SPELLINGS = {
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """Common licences and notices as ``license_id``, ``terms`` and ``text``."""
-    schema = DataType.fromDDL("license_id string, terms string, text string")
-    return local_rows(spark, known_licenses(), schema)
+    entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in known_licenses()))
+    listed = spark.range(1, numPartitions=1).select(F.inline(entries))
+    return listed.toDF("license_id", "terms", "text")
 
 
 def canonical_lines(text: Column) -> Column:

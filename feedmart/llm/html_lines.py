@@ -24,6 +24,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+FORM_TAG = re.compile(r"</?form[\s>]|\Z", re.IGNORECASE)
+STORY_TAG = re.compile(r"<(?:article|h1)[\s>]", re.IGNORECASE)
 
 # HTML elements by their part in a page.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -81,12 +83,21 @@ def page_lines(page: str, gap: int) -> list[Line]:
         position = tag.end()
         if tag["closing"]:
             reader.close(tag["name"].lower())
-        elif tag["name"]:
+        elif tag["name"] and not _wraps_page(tag):
             reader.open(tag["name"].lower(), tag["attributes"])
     reader.add_text(page[position:])
     return reader.finish(gap)
 
 
+def _wraps_page(tag: re.Match) -> bool:
+    """True for a form around most of the page and its story, as some web frameworks write."""
+    if tag["name"].lower() != "form":
+        return False
+    page, start = tag.string, tag.end()
+    end = FORM_TAG.search(page, start).start()
+    return 2 * (end - start) > len(page) and bool(STORY_TAG.search(page, start, end))
+
+
 class _Reader:
     """Follows the open elements. Missing and stray end tags are forgiven."""
 

@@ -7,17 +7,17 @@ begins and dive to nothing where it ends. What lies between the two points is ke
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feedmart.llm.html_lines import Line, page_lines
+from feedmart.llm.html_lines import IN_MAIN, UNMARKED, Line, page_lines
 from feedmart.llm.rows import text_function, with_fields
 
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
-# A further stretch belongs to the article if it has this share of the weight of the heaviest.
+# A stretch that no markup ties to the article still joins it with this share of the top weight.
 MIN_SHARE = 0.5
 # Readers often write more than the author did, so text under a headline counts this many times.
 HEADLINE_FACTOR = 3
@@ -58,23 +58,60 @@ def extract_main_text(
 def main_blocks(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> list[str]:
     """The blocks of a page's article, in page order.
 
-    If the markup names an article or a main part, only the stretches within it compete. The
-    heaviest is kept however low it is (the first of equals), and so are those in boxes of the same
-    class. Any other must be nearly as heavy, and reach ``surge`` characters in ``window`` lines.
+    If the markup names an article or a main part, that is the container. Otherwise it is the
+    nearest box around the heaviest stretch (the first of equals), its headline and a further
+    surge, which is ``surge`` characters in ``window`` lines.
+
+    Kept whatever their weight are the heaviest stretch, its headline, boxes of its class, every
+    surge in the container, every surge that reads as a further section, and the prose in between.
+    Any other surge may as well be a discussion or a notice, and must be nearly as heavy.
     """
     stretches = list(_stretches(page_lines(page, gap=window), window))
     if not stretches:
         return []
-    marking = max(stretch.lines[0].marking for stretch in stretches)
-    stretches = [stretch for stretch in stretches if stretch.lines[0].marking == marking]
-    heaviest = max(stretches, key=lambda stretch: stretch.weight)
-    box, min_weight = heaviest.lines[-1].box, MIN_SHARE * heaviest.weight
+    return [line.text for n in sorted(_article(stretches, surge)) for line in stretches[n].lines]
 
-    def belongs(stretch: Stretch) -> bool:
-        surges = stretch.peak >= surge and stretch.weight >= min_weight
-        return stretch is heaviest or surges or bool(box) and stretch.lines[0].box == box
 
-    return [line.text for stretch in stretches if belongs(stretch) for line in stretch.lines]
+def _article(stretches: list[Stretch], surge: int) -> set[int]:
+    """The positions of the stretches that make up the article."""
+    marking = max(stretch.lines[0].marking for stretch in stretches)
+    candidates = {n: one for n, one in enumerate(stretches) if one.lines[0].marking == marking}
+    core = max(candidates, key=lambda n: stretches[n].weight)
+    last, min_weight = stretches[core].lines[-1], MIN_SHARE * stretches[core].weight
+    surging = {n for n, stretch in candidates.items() if stretch.peak >= surge}
+    headline = _headline(stretches, core, min(marking, IN_MAIN))
+    tied = _container(stretches, core, headline, surging) if marking == UNMARKED else {*candidates}
+    tied |= {n for n, stretch in candidates.items() if _is_section(stretch, last)}
+    kept = {core, headline} | {n for n in surging if n in tied or stretches[n].weight >= min_weight}
+    kept |= {n for n in candidates if last.box and stretches[n].lines[0].box == last.box}
+    between = range(min(kept), max(kept))
+    return kept | {n for n in between if n in tied or stretches[n].lines[0].marking != UNMARKED}
+
+
+def _headline(stretches: list[Stretch], core: int, marking: int) -> int:
+    """The last stretch up to ``core`` that has a headline so marked, or else ``core`` itself."""
+    for n in range(core, -1, -1):
+        if any(line.is_headline and line.marking >= marking for line in stretches[n].lines):
+            return n
+    return core
+
+
+def _container(stretches: list[Stretch], core: int, headline: int, surging: set[int]) -> set[int]:
+    """The other stretches in the nearest box around ``core``, ``headline`` and a further surge."""
+    joints = [min(line.shared for line in stretch.lines) for stretch in stretches]
+    shared = dict(enumerate(accumulate(joints[core + 1 :], min), core + 1))
+    shared.update(zip(reversed(range(core)), accumulate(joints[core:0:-1], min), strict=True))
+    nearest = max((shared[n] for n in surging - {core, headline}), default=1)
+    depth = max(min(nearest, shared.get(headline, nearest)), 1)
+    return {n for n in shared if shared[n] >= depth}
+
+
+def _is_section(stretch: Stretch, known: Line) -> bool:
+    """True if it has a heading, or paragraphs that no class or nesting parts from ``known``."""
+    return stretch.lines[0].is_heading or any(
+        line.is_prose and line.depth <= known.depth and line.box in ("", known.box)
+        for line in stretch.lines
+    )
 
 
 def _stretches(lines: list[Line], window: int) -> Iterator[Stretch]:

@@ -35,7 +35,9 @@ BLOCKS = BOXES | set(
     form h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre section summary table th tr ul""".split()
 )
 FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
-PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"blockquote", "p"}
+CONTAINERS = (BOXES | {"section"}) - {"body"}
 
 # Words by which a class, id or role calls its element page furniture.
 FURNITURE_NAMES = set(
@@ -55,12 +57,19 @@ MAX_LINK_SHARE = 0.6
 
 
 class Line(NamedTuple):
-    """The text of a block, how it is marked as content, and the class of the box around it."""
+    """The text of a block, how it is marked as content, and the class of the box around it.
+
+    ``depth`` counts the containers around it, and ``shared`` those that hold the text before too.
+    """
 
     text: str = ""
     marking: int = UNMARKED
     box: str = ""
     is_headline: bool = False
+    is_heading: bool = False
+    is_prose: bool = False
+    depth: int = 0
+    shared: int = 0
 
 
 class _Element(NamedTuple):
@@ -71,6 +80,7 @@ class _Element(NamedTuple):
     is_box: bool = False
     marking: int = UNMARKED
     box: str = ""
+    depth: int = 0
     first_line: int = 0
     texts_before: int = 0
 
@@ -104,7 +114,7 @@ class _Reader:
     def __init__(self):
         self._stack, self._open = [_Element()], Counter()
         self._lines, self._borders, self._texts = [], set(), 0
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._shared = [], 0, 0
 
     def add_text(self, source: str) -> None:
         if source and not self._stack[-1].hidden:
@@ -153,6 +163,7 @@ class _Reader:
             marking=max(marking, parent.marking),
             is_box=is_box,
             box=values.get("class", "") if is_box else parent.box,
+            depth=parent.depth + (name in CONTAINERS),
             first_line=len(self._lines),
             texts_before=self._texts,
         )
@@ -162,6 +173,7 @@ class _Reader:
             self._end_line()
         element = self._stack.pop()
         self._open[element.name] -= 1
+        self._shared = min(self._shared, self._stack[-1].depth)
         outside = self._stack[-1].marking
         if element.hidden and element.name in BLOCKS:
             self._leave_empty_line()
@@ -179,8 +191,18 @@ class _Reader:
         if self._linked > MAX_LINK_SHARE * len(text) and not is_content:
             self._leave_empty_line()
         elif text:
-            self._lines.append(Line(text, element.marking, element.box, self._open["h1"] > 0))
-            self._texts += 1
+            line = Line(
+                text,
+                element.marking,
+                element.box,
+                is_headline=self._open["h1"] > 0,
+                is_heading=any(map(self._open.get, HEADINGS)),
+                is_prose=element.prose,
+                depth=element.depth,
+                shared=self._shared,
+            )
+            self._lines.append(line)
+            self._texts, self._shared = self._texts + 1, element.depth
         self._pieces, self._linked = [], 0
 
     def _leave_empty_line(self) -> None:
@@ -189,8 +211,8 @@ class _Reader:
 
 
 def _is_furniture(name: str, attributes: dict[str, str], marking: int) -> bool:
-    # The header of an article holds its headline; that of the page holds the site's name.
-    allowed = {"header"} if marking == IN_ARTICLE else set()
+    # The header of the content holds its headline; that of the page holds the site's name.
+    allowed = {"header"} if marking != UNMARKED else set()
     if name in FURNITURE and name not in allowed:
         return True
     if not attributes or name in ("html", "body"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 
 # The published wording of short licences, and of the standard headers of long ones.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -75,6 +76,17 @@ MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pub
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+AGPL_OPENING = """The GNU Affero General Public License is a free, copyleft license for software and
+other kinds of works, specifically designed to ensure cooperation with the community in the case of
+network server software."""
+
+CC_OPENING = """By exercising the Licensed Rights (defined below), You accept and agree to be bound
+by the terms and conditions of this Creative Commons {} 4.0 International Public License ("Public
+License"). To the extent this Public License may be interpreted as a contract, You are granted the
+Licensed Rights in consideration of Your acceptance of these terms and conditions, and the Licensor
+grants You such rights in consideration of benefits the Licensor receives from making the Licensed
+Material available under these terms and conditions."""
+
 FULL_TEXTS = {
     "MIT": MIT,
     "ISC": f"{ISC_GRANT}, {ISC_CONDITION}\n\n{ISC_DISCLAIMER}",
@@ -84,9 +96,26 @@ FULL_TEXTS = {
     "Apache-2.0": APACHE_HEADER,
     "GPL-2.0": GPL_HEADER.format(version=2),
     "GPL-3.0": GPL_HEADER.format(version=3),
+    "AGPL-3.0": GPL_HEADER.format(version=3).replace("GNU", "GNU Affero"),
+    "LGPL-3.0": GPL_HEADER.format(version=3).replace("GNU", "GNU Lesser"),
     "MPL-2.0": MPL_HEADER,
 }
 
+# Paragraphs that name their licence, and so identify it whatever stands around them.
+NAMING_PARAGRAPHS = {
+    "Apache-2.0": [APACHE_HEADER.rsplit("\n\n", rest)[0] for rest in (1, 2)],
+    "AGPL-3.0": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", AGPL_OPENING],
+    "CC-BY-4.0": [CC_OPENING.format("Attribution")],
+    "CC-BY-SA-4.0": [CC_OPENING.format("Attribution-ShareAlike")],
+    "CC-BY-NC-4.0": [CC_OPENING.format("Attribution-NonCommercial")],
+    "CC-BY-NC-SA-4.0": [CC_OPENING.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-ND-4.0": [CC_OPENING.format("Attribution-NoDerivatives")],
+}
+
+# Copies often stop here, without the advice on how to apply the licence.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+CLOSING_LINES = {"Unlicense": "For more information, please refer to <https://unlicense.org/>"}
+
 # Each licence's kind of terms, and what notices call it besides its identifier.
 LICENSES = {
     "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal"),
@@ -130,4 +159,19 @@ def known_licenses() -> Iterator[tuple[str, str, str]]:
             texts += [f"{subject} {verb} under {name}" for verb in NOTICE_VERBS for name in names]
         if license_id in FULL_TEXTS:
             texts += [f"{title}\n\n{FULL_TEXTS[license_id]}" for title in ("", *names)]
+        texts += [*NAMING_PARAGRAPHS.get(license_id, ()), *_entire_texts(license_id)]
         yield from ((license_id, terms, text) for text in texts)
+
+
+def _entire_texts(license_id: str) -> Iterator[str]:
+    """The licence's packaged text, if it has one, with each of its customary endings."""
+    file = resources.files(__package__) / f"license_files/{license_id}.txt"
+    if not file.is_file():
+        return
+    text = file.read_text(encoding="utf-8")
+    yield text
+    body, end, _ = text.partition(END_OF_TERMS)
+    if end:
+        yield from (body, body + end)
+    if license_id in CLOSING_LINES:
+        yield f"{text}\n{CLOSING_LINES[license_id]}"

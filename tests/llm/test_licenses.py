@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+from importlib import resources
 from random import Random
 
 from feedmart.llm import queries
@@ -40,6 +41,28 @@ def test_whole_texts_paragraphs_and_lines_are_looked_up(spark):
     ]
 
 
+def test_a_header_is_found_above_code(spark):
+    names = ["Apache-2.0", "AGPL-3.0", "LGPL-3.0"]
+    headers = [textwrap.indent(FULL_TEXTS[name], "# ", lambda line: True) for name in names]
+    docs = texts(spark, enumerate(f"{header}\n\nimport os\n" for header in headers))
+    found = scan_licenses(docs).selectExpr("doc_id", "array_join(licenses, ',')", "whole_text")
+    assert_rows(found, [(n, name, False) for n, name in enumerate(names)])
+
+
+def test_long_licences_are_known_by_their_entire_text_or_their_opening(spark):
+    folder = resources.files("feedmart.llm") / "license_files"
+    names = "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0 Unlicense".split()
+    entire = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    cases = [(text, name, True) for name, text in entire.items()]
+    cases += [(entire["Apache-2.0"].split("APPENDIX")[0], "Apache-2.0", True)]
+    # These two altered licences are made up for the test.
+    cases += [(entire["CC-BY-SA-4.0"].replace("-ShareAlike", ""), "CC-BY-4.0", False)]
+    cases += [(entire["Unlicense"].replace("any purpose", "study"), "", False)]
+    docs = texts(spark, enumerate(text for text, _, _ in cases))
+    found = scan_licenses(docs).selectExpr("doc_id", "array_join(licenses, ',')", "whole_text")
+    assert_rows(found, [(n, name, whole) for n, (_, name, whole) in enumerate(cases)])
+
+
 def test_odd_rows_and_an_own_catalogue(spark):
     entries = [("A", "copyleft", "Share it"), ("B", None, "share it!"), ("C", None, None)]
     catalogue = frame(spark, "license_id STRING, terms STRING, text STRING", entries)

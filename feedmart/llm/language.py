@@ -20,6 +20,8 @@ from feedmart.llm.training import labelled_sample
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+# Decision values grow with the root of a text's n-grams up to about this many, some ten words.
+SHORT_TEXT_GRAMS = 160
 
 # Maps ASCII digits, punctuation and control characters to a space, and any other byte to itself.
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -51,6 +53,12 @@ class LanguageModel:
             else:
                 yield UNDETERMINED, 0.0
 
+    def resemblances(self, texts: list[str]) -> np.ndarray:
+        """Each text's largest decision value: near 1 in a known language, also for a short text."""
+        spectra = [spectrum(text) for text in texts]
+        fullness = np.minimum([len(grams) / SHORT_TEXT_GRAMS for grams in spectra], 1)
+        return self.decisions(spectra).max(axis=1) / np.sqrt(fullness)
+
 
 def spectrum(text: str) -> np.ndarray:
     """The buckets of the n-grams in a text's lower-case words. There is always at least one."""
@@ -115,11 +123,16 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """Drop the documents without a letter, and those whose language scores under ``min_score``.
 
+    The score is the likeliest language's probability. With so few languages that this could never
+    be under ``min_score``, it is that language's own decision value.
+
     A model without languages has no ground to doubt a text, so it drops only the former.
     """
     with_letters = docs.where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
         return with_letters
+    if len(model.languages) * min_score <= 1:
+        return with_letters.where(text_function(model.resemblances, "double")("text") >= min_score)
     return with_letters.where(_prediction(model)["score"] >= min_score)
 
 

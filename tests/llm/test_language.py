@@ -73,6 +73,17 @@ def test_letterless_and_foreign_texts_are_rejected(spark, model):
     assert_rows(keep_identified(docs, model), [known])
 
 
+@pytest.mark.parametrize("languages", [["north"], ["north", "south"]])
+def test_a_model_of_few_languages_rejects_foreign_texts_and_junk(spark, examples, languages):
+    model = fit_languages(examples.where(examples.lang.isin(languages)), max_rows=120, landmarks=24)
+    random = Random(3)
+    known = [(1, prose(random, count, name)) for name in languages for count in (1, 3, 40, 5000)]
+    # The foreign texts and the junk are made up for the test.
+    others = [prose(random, 40, "east"), "これは別の言語で書かれた文章です", "xq zzkj wvq qqx jjk"]
+    docs = texts(spark, known + [(2, text) for text in others])
+    assert_rows(keep_identified(docs, model), known)
+
+
 def test_empty_tables_give_a_model_without_languages(spark):
     model, docs = fit_languages(frame(spark, SCHEMA, [])), texts(spark, [(1, "a"), (2, "")])
     assert_rows(identify_language(docs, model), [(1, "a", "und", 0), (2, "", "und", 0)])

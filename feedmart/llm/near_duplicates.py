@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -66,10 +67,15 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     and one with too few words for a shingle is a single shingle. Blank texts are therefore copies
     of each other, while a null text is in a class of its own.
 
-    Rows without id are left out. Repeated rows give one row; if an id has several texts, that with
-    the smallest MD5 digest stands for it. Other columns are ignored. An empty table stays empty.
+    Rows without id are left out. Rows with the same id and text give one row, and each distinct
+    text of an id is a document of its own. Other columns are ignored. An empty table stays empty.
     """
-    return _classes(_one_row_per_id(docs.select("doc_id", "text")), likeness)
+    return mark_near_duplicates(docs, likeness).drop("kept")
+
+
+def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """:func:`find_near_duplicates` with ``kept``, which is true for one document of each class."""
+    return _verdicts(*_split_repeats(docs.select("doc_id", "text")), likeness).drop("node")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -77,22 +83,56 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     It is a row of the smallest id. Rows without id are not compared, and all stay.
     """
-    docs = _one_row_per_id(docs)
-    losers = _classes(docs, likeness).where(F.col("doc_id") != F.col("class_id"))
-    return docs.join(broadcast_if_few(materialize(losers.select("doc_id"))), "doc_id", "left_anti")
+    single, variants = _split_repeats(docs)
+    losers = _verdicts(single, variants, likeness).where(~F.col("kept"))
+    losers = broadcast_if_few(materialize(losers.select("node")))
+    kept = single.join(losers.toDF("doc_id"), "doc_id", "left_anti")
+    if variants is None:
+        return kept
+    return kept.union(variants.join(losers, "node", "left_anti").select("row.*"))
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share an id, that with the smallest digest. Rows without id all stay."""
-    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
-    repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
+def _split_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that share no id and, if ids repeat, a ``row`` for each distinct text of those.
+
+    Each of the latter is numbered with a ``node`` that no other row has as its node or id.
+    """
+    repeated = materialize(_repeated_ids(docs))
     if repeated.isEmpty():
-        return docs
-    # Only the rows of repeated ids are shuffled, and at most one of them per id and task.
-    row, repeated = unused_name(docs, "_row"), broadcast_if_few(repeated)
-    first = F.min_by(F.struct("*"), F.struct(F.col("text").isNull(), _digest())).alias(row)
-    once = materialize(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first))
-    return docs.join(repeated, "doc_id", "left_anti").union(once.select(f"{row}.*"))
+        return docs, None
+    repeated = broadcast_if_few(repeated)
+    single = docs.join(repeated, "doc_id", "left_anti")
+    # Only the rows of repeated ids are shuffled, and at most one of them per id, text and task.
+    distinct = materialize(
+        docs.join(repeated, "doc_id", "left_semi")
+        .select("doc_id", _digest(), F.struct("*").alias("row"))
+        .groupBy("doc_id", "digest")
+        .agg(F.any_value("row").alias("row"))
+    )
+    for seed in count():
+        variants = distinct.select(F.xxhash64(F.lit(seed), "doc_id", "digest").alias("node"), "row")
+        if _repeated_ids(single.select("doc_id").union(variants.select("node"))).isEmpty():
+            return single, variants
+
+
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    return counts.where(F.col("count") > 1).select("doc_id")
+
+
+def _verdicts(single: DataFrame, variants: DataFrame | None, likeness: Likeness) -> DataFrame:
+    """The ``node``, ``doc_id``, ``class_id`` and ``kept`` of the rows of :func:`_split_repeats`."""
+    if variants is None:
+        classes = _classes(single, likeness)
+        return classes.selectExpr("doc_id AS node", "*", "doc_id = class_id AS kept")
+    texts = single.select("doc_id", "text").union(variants.select("node", "row.text"))
+    classes = _classes(texts, likeness).toDF("node", "root")
+    named = lookup_join(classes, variants.select("node", "row.doc_id"), "node", "left")
+    members = materialize(named.withColumn("doc_id", F.coalesce("doc_id", "node")))
+    firsts = members.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    return lookup_join(members, firsts, "root").selectExpr(
+        "node", "doc_id", "first.doc_id AS class_id", "node = first.node AS kept"
+    )
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -21,7 +21,7 @@ from feedmart.llm.guessing import vocabulary_words
 from feedmart.llm.language import fit_languages, identify_language
 from feedmart.llm.licenses import scan_licenses
 from feedmart.llm.mixing import mix_sources
-from feedmart.llm.near_duplicates import find_near_duplicates
+from feedmart.llm.near_duplicates import mark_near_duplicates
 from feedmart.llm.pseudonyms import pseudonymize
 from feedmart.llm.quality import assess_quality, fit_quality
 from feedmart.llm.toxicity import fit_toxicity, score_toxicity
@@ -147,8 +147,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
-    classes = find_near_duplicates(read(spark, data_dir, "documents"))
-    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return mark_near_duplicates(read(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def test_regrouping_keeps_a_first_document_that_leads_no_bucket(spark, monkeypat
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(Random(3), 60_000)
     stay = [(1, None), (2, None), (3, ""), (5, "Two words"), (7, long_text), (9, "a b c d e f g h")]
-    stay += [(11, "a"), (None, "same"), (None, "same")]
+    stay += [(11, "a"), (11, "b"), (11, None), (None, "same"), (None, "same")]
     go = [(4, " \n"), (6, "two\tWORDS"), (8, f"{long_text} more"), (10, "a b c d e f g h i")]
     go += [(1, None), (5, "Two words"), (11, "b"), (11, None)]
     docs = with_clutter(texts(spark, go + stay), "class_id", "node", "count")
@@ -123,6 +123,18 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert_rows(kept.select("doc_id", "text"), stay)
 
 
+def test_every_distinct_text_of_a_repeated_id_is_compared(spark, tmp_path):
+    a, b, c, d = (prose(Random(seed), 200) for seed in range(4))
+    rows = [(1, a), (5, f"{a} x"), (5, b), (5, b), (5, c), (7, f"{b} x"), (8, c)]
+    docs = texts(spark, [*rows, (9, d), (9, d.upper())])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = [(1, 1, True), (5, 5, True), (5, 5, True), (9, 9, True)]
+    dropped = [(5, 1, False), (7, 5, False), (8, 5, False), (9, 9, False)]
+    assert_rows(queries.duplicate_classes(spark, str(tmp_path)), kept + dropped)
+    left = drop_near_duplicates(docs).selectExpr("doc_id", "lower(text)")
+    assert_rows(left, [(1, a), (5, b), (5, c), (9, d)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(texts(spark, [])).isEmpty()
 

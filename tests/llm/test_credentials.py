@@ -103,7 +103,7 @@ def test_odd_rows_are_scanned_and_redacted(spark):
 def test_the_query_digests_only_the_fixed_kinds(spark, tmp_path):
     rows = [(1, f"secret={HEX} pwd=k9!Tq#2vLx"), (2, None)]
     texts(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:7:39,hex:7:39"
+    base = "assign:0:39,hex:7:39"
     assert_rows(
         queries.secret_scan(spark, str(tmp_path)).drop("max_bits"),
         [
@@ -111,3 +111,15 @@ def test_the_query_digests_only_the_fixed_kinds(spark, tmp_path):
             (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
         ],
     )
+
+
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    rows = [(1, '😀 API_KEY" : "changeme" token=short'), (2, "pwd=token=k9Tq2vLx")]
+    texts(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        queries.secret_scan(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans"),
+        [
+            (1, hashlib.sha256(b"assign:2:22").hexdigest(), "assign:2:22"),
+            (2, hashlib.sha256(b"assign:4:18").hexdigest(), "assign:4:18,credential:4:18"),
+        ],
+    )

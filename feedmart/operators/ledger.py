@@ -22,7 +22,7 @@ from feedmart.operators.counting import line_bits, line_word
 from feedmart.operators.frames import Tables, union_all, union_labelled
 from feedmart.operators.incremental import stamped
 from feedmart.operators.skew import measured, skew_join
-from feedmart.scratch import materialize
+from feedmart.scratch import DENSE_CODEC, materialize
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,8 @@ class Ledger:
                 count(~too_long).alias("accepted"),
                 count(too_long).alias("rejected"),
             )
-            .observe(seen, *totals)
+            .observe(seen, *totals),
+            codec=DENSE_CODEC,
         )
         return cls(lakes, entries, seen.get)
 

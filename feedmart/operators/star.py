@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.keys import key_name
-from feedmart.model import BLOCKLISTS, STAMP, Model, Target
+from feedmart.functions.keys import KEY_LENGTH, key_name, mapping_columns, pack_key, unpack_key
+from feedmart.model import BLOCKLISTS, STAMP, Model, Table, Target
 from feedmart.operators.frames import Tables, union_all, union_labelled
 from feedmart.operators.incremental import (
     delete_matching,
@@ -45,13 +45,28 @@ def cleared(target: Target, tables: Tables) -> DataFrame:
     return delete_matching(tables[target.table], delta(target, tables), target.table.key)
 
 
+def packed(rows: DataFrame, table: Table, value: str | None = None) -> DataFrame:
+    """The rows with the table's hash keys in the short form of :func:`pack_key`, for a shuffle."""
+    return rows.withColumns({key: pack_key(F.col(key), value) for key in _hash_keys(table)})
+
+
+def unpacked(rows: DataFrame, table: Table, value: str | None = None) -> DataFrame:
+    """Undo :func:`packed`."""
+    return rows.withColumns({key: unpack_key(F.col(key), value) for key in _hash_keys(table)})
+
+
 def loaded(target: Target, tables: Tables, run_ts: datetime, by_key: bool = False) -> DataFrame:
     """The target after a load, with ``clash``: its delta restamped, and every other row kept.
 
     Rows are matched whole, which needs no sort. Only ``by_key`` also replaces a differing value.
     """
-    stored, batch = tables[target.table], stamped(delta(target, tables), run_ts)
-    return upsert_unique(stored, batch, target.table.key) if by_key else restamp(stored, batch)
+    table = target.table
+    stored, batch = tables[table], stamped(delta(target, tables), run_ts)
+    if by_key:
+        return upsert_unique(stored, batch, table.key)
+    value = target.columns[0] if target.derive is mapping_columns else None
+    merged = restamp(packed(stored, table, value), packed(batch, table, value))
+    return unpacked(merged, table, value)
 
 
 def compare_keys(target: Target, lake_rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -112,3 +127,7 @@ def side_by_side(tables: Tables, model: Model = BLOCKLISTS) -> DataFrame:
         shaped[fact.table.name] = tables[fact.table].withColumn("value", F.lit(None).cast("string"))
     keys = [key_name(column) for column in model.value_columns]
     return union_labelled(shaped).fillna("", keys).select("table_name", *keys, "value", STAMP)
+
+
+def _hash_keys(table: Table) -> list[str]:
+    return [column for column in table.key if table.limits.get(column) == KEY_LENGTH]

@@ -32,10 +32,10 @@ from feedmart.operators.constraints import ConstraintError
 from feedmart.operators.frames import Tables, union_labelled
 from feedmart.operators.listings import run_stamps
 from feedmart.operators.records import archive_records, is_declared, listed_feeds
-from feedmart.operators.star import look_up, spell_out
+from feedmart.operators.star import look_up, packed, spell_out, unpacked
 from feedmart.plans import lake, warehouse
 from feedmart.plans.warehouse import Orphans
-from feedmart.scratch import materialize, output_folder
+from feedmart.scratch import DENSE_CODEC, materialize, output_folder
 from feedmart.session import JobPool
 from feedmart.sources.dataset import open_run, read_table, refuse_backdating, table_paths
 from feedmart.sources.store import Store
@@ -98,8 +98,10 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
 
     feeds = listed_feeds(manifest, model)
     records = archive_records(lines.where(F.col("run_ts") >= F.lit(pending[0])), feeds, model)
-    records = records.withColumn("run", F.unix_micros("run_ts"))
-    by_run = materialize(records.drop("run_ts", "status", "landed_at"), "run")
+    # A load tells feeds apart by position, and names the source of rejected records only.
+    source = F.when(F.col("too_long"), F.col("source"))
+    records = records.withColumns({"run": F.unix_micros("run_ts"), "source": source})
+    by_run = materialize(records.drop("run_ts", "status", "landed_at"), "run", codec=DENSE_CODEC)
 
     def prepare(run_ts: datetime) -> lake.LakeLoad:
         of_run = by_run.where(F.col("run") == F.unix_micros(F.lit(run_ts)))
@@ -152,13 +154,14 @@ def rows_per_run(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def record_stamps(store: Store, model: Model = BLOCKLISTS) -> DataFrame:
     """Every lake record with its stamp in the lake, in its fact and in each of its mappings."""
-    tables = store.read_all(model.warehouse)
+    tables = {table: packed(store.read(table), table) for table in model.warehouse}
 
     def trace(kind: RecordType) -> DataFrame:
-        records = store.read(kind.lake).select("*", *fact_columns(*kind.lake.key))
+        table = kind.fact.table
+        records = packed(store.read(kind.lake).select("*", *fact_columns(*kind.lake.key)), table)
         facts = look_up(kind.fact, tables).drop(*kind.lake.key).withColumnRenamed(STAMP, "fact_ts")
-        keys = list(kind.fact.table.key)
-        return records.withColumnRenamed(STAMP, "lake_ts").join(facts, keys, "left")
+        traced = records.withColumnRenamed(STAMP, "lake_ts").join(facts, list(table.key), "left")
+        return unpacked(traced, table)
 
     return union_labelled({kind.name: trace(kind) for kind in model.record_types})
 

@@ -102,17 +102,18 @@ def _stage(
             seen, F.count("*").alias("size"), F.count_if(is_broken).alias("broken")
         )
         draft = store.stage(table, rows.drop("clash"))
-        if by_key or not _repeats_keys(draft, seen.get["size"]):
+        if by_key or not _may_repeat_keys(draft, seen.get["size"]):
             break
     if broken := seen.get["broken"]:
         raise ConstraintError(f"{table.full_name}: {broken} keys are repeated or null")
     return draft, audit.Step(table.name, started_at, datetime.now(UTC), seen.get["size"])
 
 
-def _repeats_keys(draft: Draft, size: int) -> bool:
+def _may_repeat_keys(draft: Draft, size: int) -> bool:
+    """Compare short digests of the keys. A false alarm only costs the exact merge by key."""
     key = draft.table.key
     has_values = set(draft.table.columns) != {*key, STAMP}
-    return has_values and draft.rows.select(*key).distinct().count() < size
+    return has_values and draft.rows.select(F.xxhash64(*key)).distinct().count() < size
 
 
 def _check_references(

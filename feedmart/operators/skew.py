@@ -61,9 +61,17 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return HotKeys()
-    per_salt = ROWS_PER_SALT * PROBE_FRACTION
     probe = rows.select(F.xxhash64(*on).alias("key")).sample(PROBE_FRACTION, seed=0)
-    busy = probe.groupBy("key").count().where(F.col("count") > per_salt)
+    return _busiest(probe.groupBy("key").count(), ROWS_PER_SALT * PROBE_FRACTION)
+
+
+def counted_hot_keys(counts: DataFrame, on: Sequence[str]) -> HotKeys:
+    """:func:`find_hot_keys` without a probe, from each key and its ``count`` of rows."""
+    return _busiest(counts.select(F.xxhash64(*on).alias("key"), "count"), ROWS_PER_SALT)
+
+
+def _busiest(counts: DataFrame, per_salt: float) -> HotKeys:
+    busy = counts.where(F.col("count") > per_salt)
     busiest = busy.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
     if not busiest:
         return HotKeys()

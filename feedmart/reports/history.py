@@ -12,6 +12,7 @@ from feedmart.functions.measures import MICROS_PER_HOUR, micros_between
 from feedmart.model import BIGINT, FEED_LINES, HISTORY, TIMESTAMP, Field, Table
 from feedmart.operators.frames import union_all
 from feedmart.operators.listings import latest_snapshots, listings, snapshots
+from feedmart.operators.shares import by_feed_section
 from feedmart.operators.skew import measured, skew_join
 from feedmart.scratch import output_folder
 from feedmart.sources.dataset import read_table
@@ -217,8 +218,9 @@ def feed_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def _edges(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     """Per source and host, each ``snapshot_no`` that ``is_start`` of a listing or follows its end.
 
-    The last of these may lie one beyond the source's snapshots. Listings are merged into one bit
-    word per 64 snapshots before the shuffle, and an edge is a bit that differs from the one before.
+    The last of these may lie one beyond the source's snapshots. Listings are dealt out by feed
+    and merged into one bit word per 64 snapshots before the shuffle by host. An edge is a bit that
+    differs from the one before.
     """
     place, number = ["source", "run_ts"], F.col("snapshot_no")
     # The top bit of a word also concerns the next word, whose lowest bit it precedes.
@@ -231,8 +233,9 @@ def _edges(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     def has(word: str) -> Column:
         return F.bit_get(word, "offset") == 1
 
+    numbered = skew_join(listings(lines, *place, "line_no"), downloads, place, keys_from=lines)
     return (
-        skew_join(listings(lines, *place), downloads, place, keys_from=lines)
+        by_feed_section(numbered)
         .withColumn("word", F.explode(words))
         .groupBy("source", "host", "word")
         .agg(bits(number).alias("listed"), bits(number).bitwiseXOR(bits(number + 1)).alias("edges"))

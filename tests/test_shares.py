@@ -21,3 +21,10 @@ def test_churn_merges_listings_in_even_shares(spark):
     churn = history.measure_churn(moving_host(spark))
     assert re.search(MERGED_IN_SHARES, physical_plan(churn))
     assert_rows(churn.select("hosts", "added", "removed"), [(1, 1, 0), (1, 0, 0), (0, 0, 1)])
+
+
+def test_intervals_are_merged_in_even_shares_and_reach_across_them(spark, monkeypatch):
+    monkeypatch.setattr(history, "measured", lambda rows: rows)
+    intervals = history.find_intervals(moving_host(spark))
+    assert re.search(MERGED_IN_SHARES, physical_plan(intervals))
+    assert_rows(intervals, [("hosts", "a", day(1), day(3), 2)])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feedmart.functions.lines import inline_comment
 from feedmart.model import ADS, APPLIED_MIGRATIONS, BLOCKLISTS, FEED_LINES, FEED_MANIFEST, Table
 from feedmart.operators.frames import local_rows, union_labelled
 from feedmart.operators.records import bind_records, delivered, listed_feeds, route, tokenize
+from feedmart.operators.shares import by_feed_section
 from feedmart.operators.skew import skew_join
 from feedmart.scratch import materialize
 from feedmart.sources.dataset import open_store, read_tables
@@ -106,7 +108,19 @@ def _origins(manifest: DataFrame, lines: DataFrame, migrations: Sequence[Migrati
     """Per table and distinct record, the ``values`` that the migrations take from its last line."""
     source, line = F.col("source"), F.col("line")
     values = F.struct(*(step.value(source, line).alias(step.column) for step in migrations))
-    tokens = tokenize(delivered(lines, "line").withColumn("values", values))
+    tokens = tokenize(_last_deliveries(lines).withColumn("values", values))
     records = bind_records(route(tokens, listed_feeds(manifest), keys_from=lines))
     last = F.max_by("values", F.struct("run_ts", "last_pos", "line_no"))
     return records.groupBy("table_name", *BLOCKLISTS.value_columns).agg(last.alias("values"))
+
+
+def _last_deliveries(lines: DataFrame) -> DataFrame:
+    """Each distinct ``line`` of a ``source``, with the ``run_ts`` and ``line_no`` it had last."""
+    # Run and line as one number, nulls first: unlike a struct, it lets Spark aggregate by hashing.
+    run = F.coalesce(F.unix_micros("run_ts"), F.lit(-(2**62))).cast("decimal(19)")
+    turn = run * F.lit(Decimal(2**64)) + F.coalesce("line_no", F.lit(-(2**63)))
+    return (
+        by_feed_section(delivered(lines, "line"))
+        .groupBy("source", "line")
+        .agg(F.max("run_ts").alias("run_ts"), F.max_by("line_no", turn).alias("line_no"))
+    )

@@ -21,9 +21,13 @@ from feedmart.functions.columns import floor_div
 from feedmart.functions.measures import MICROS_PER_HOUR, instant
 from feedmart.model import BIGINT, Table
 from feedmart.operators.frames import cached, local_rows
+from feedmart.operators.shares import in_even_shares
 from feedmart.operators.skew import skew_join
 from feedmart.streaming.tables import LiveTables
 
+# The rows of one hour are dealt into this many shares, each of which Spark can split further.
+SHARES_PER_HOUR = 16
+
 
 class Arrival(NamedTuple):
     """What one batch filed: its UTC hours, counted from 1970, and its first and last instant."""
@@ -52,14 +56,15 @@ class HourLog:
         self._folder = f"{tables.folder}/{table.name}"
 
     def append(self, rows: DataFrame, batch_id: int) -> Arrival:
-        """File the rows of a batch."""
+        """File the rows of a batch. A task sorts what it files, so they are evened out first."""
         seen, micros = Observation(), F.unix_micros(self._time)
         timed = rows.select(
             *self._table.columns,
             F.lit(batch_id).cast("long").alias("batch"),
             floor_div(micros, MICROS_PER_HOUR).alias("hour"),
         )
-        observed = timed.observe(
+        share = F.pmod(F.xxhash64(*self._table.columns), F.lit(SHARES_PER_HOUR))
+        observed = in_even_shares(timed, "hour", share).observe(
             seen,
             F.to_json(F.collect_set("hour")).alias("hours"),
             F.min(micros).alias("first"),

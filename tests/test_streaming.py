@@ -116,6 +116,16 @@ def test_a_batch_reads_back_only_the_hours_around_it(spark, store):
     assert len(log.around(arrival, alerts.MALVERTISING_GAP).inputFiles()) == 2
 
 
+def test_a_batch_is_filed_in_even_shares_however_it_was_read(spark, store):
+    log = HourLog(LiveTables(store, "alerts", {}), alerts.SIGHTINGS, "landed_at")
+    sightings = [(f"host{n}", day(1), ADS.name, "source", day(1)) for n in range(40)]
+    arrival = log.append(frame(spark, alerts.SIGHTINGS, sightings).repartition(5), 0)
+    filed = log.around(arrival, alerts.MALVERTISING_GAP)
+    assert len(filed.inputFiles()) == 1
+    assert_rows(filed.drop("batch"), sightings)
+    assert log.append(filed.where("host = ''"), 1).hours == []
+
+
 def test_a_running_stream_picks_up_new_files_and_sets_rejects_aside(spark, store, tmp_path):
     data_dir = str(tmp_path / "data")
     deliver(data_dir, FEED_LINES, archived("hosts", 2, ["a"]))

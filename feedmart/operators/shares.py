@@ -6,12 +6,20 @@ them where they are read takes gigabytes, and merges little if the task sees a f
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.skew import is_small
+
 # A section of a feed has 65,536 line numbers.
 SECTION_BITS = 16
 
+# The rows that one task should sort, and the most that a shuffle partition should hash for a join.
+ROWS_PER_SORT = 250_000
+MAX_HASHED_ROWS = 1_000_000
+
 
 def in_even_shares(rows: DataFrame, *together: Column | str) -> DataFrame:
     """Shuffle into partitions of Spark's advisory size. Rows alike in ``together`` mostly meet.
@@ -26,3 +34,26 @@ def in_even_shares(rows: DataFrame, *together: Column | str) -> DataFrame:
 def by_feed_section(lines: DataFrame) -> DataFrame:
     """Even shares in which the downloads of a feed meet; those of a long feed, in sections."""
     return in_even_shares(lines, "source", F.shiftright("line_no", SECTION_BITS))
+
+
+def in_sortable_shares(rows: DataFrame, count: int, *together: str) -> DataFrame:
+    """Shuffle ``count`` rows for a window over ``together``, into more partitions as they grow.
+
+    Spark sizes partitions by compressed bytes, and never makes more than the session's number.
+    """
+    if count <= ROWS_PER_SORT:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(count / ROWS_PER_SORT), cores), *together)
+
+
+def hashed_in_shares(lookup: DataFrame) -> DataFrame:
+    """Have a shuffle join hash each share of a measured ``lookup``, and stream the other side past.
+
+    By default Spark sorts both sides, however much larger the other one is. That stays so for a
+    lookup whose shares are large themselves, because a sort can spill and a hash table cannot.
+    """
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if is_small(lookup) or lookup.count() > partitions * MAX_HASHED_ROWS:
+        return lookup
+    return lookup.hint("shuffle_hash")

@@ -12,7 +12,7 @@ from feedmart.functions.measures import MICROS_PER_HOUR, micros_between
 from feedmart.model import BIGINT, FEED_LINES, HISTORY, TIMESTAMP, Field, Table
 from feedmart.operators.frames import union_all
 from feedmart.operators.listings import latest_snapshots, listings, snapshots
-from feedmart.operators.shares import by_feed_section
+from feedmart.operators.shares import by_feed_section, hashed_in_shares, in_sortable_shares
 from feedmart.operators.skew import measured, skew_join
 from feedmart.scratch import output_folder
 from feedmart.sources.dataset import read_table
@@ -45,8 +45,9 @@ def find_intervals(lines: DataFrame) -> DataFrame:
     downloads = measured(snapshots(lines))
     is_start, number = F.col("is_start"), F.col("snapshot_no")
     in_order = Window.partitionBy("source", "host").orderBy(number)
-    edges = skew_join(measured(_edges(lines, downloads)), downloads, SNAPSHOT, "left")
-    spans = edges.select(
+    edges = measured(_edges(lines, downloads))
+    dated = skew_join(edges, hashed_in_shares(downloads), SNAPSHOT, "left")
+    spans = in_sortable_shares(dated, edges.count(), "source", "host").select(
         "source",
         "host",
         F.col("run_ts").alias("valid_from"),
@@ -233,7 +234,8 @@ def _edges(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     def has(word: str) -> Column:
         return F.bit_get(word, "offset") == 1
 
-    numbered = skew_join(listings(lines, *place, "line_no"), downloads, place, keys_from=lines)
+    listed = listings(lines, *place, "line_no")
+    numbered = skew_join(listed, hashed_in_shares(downloads), place, keys_from=lines)
     return (
         by_feed_section(numbered)
         .withColumn("word", F.explode(words))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from feedmart.model import FEED_LINES
+from feedmart.operators import shares
 from feedmart.reports import history
 from tests.support import archived, assert_rows, day, frame, physical_plan
 
@@ -28,3 +32,41 @@ def test_intervals_are_merged_in_even_shares_and_reach_across_them(spark, monkey
     intervals = history.find_intervals(moving_host(spark))
     assert re.search(MERGED_IN_SHARES, physical_plan(intervals))
     assert_rows(intervals, [("hosts", "a", day(1), day(3), 2)])
+
+
+@pytest.mark.parametrize(
+    ("report", "columns", "expected"),
+    [
+        (history.find_intervals, ["valid_from", "valid_to", "snapshots"], [(day(1), day(3), 2)]),
+        (history.measure_churn, ["hosts", "added", "removed"], [(1, 1, 0), (1, 0, 0), (0, 0, 1)]),
+        (history.find_changes, ["run_ts", "change"], [(day(1), "added"), (day(3), "removed")]),
+    ],
+)
+def test_listings_are_not_sorted_to_meet_their_snapshots(
+    spark, as_if_large, monkeypatch, report, columns, expected
+):
+    monkeypatch.setattr(history, "measured", lambda rows: rows)
+    rows = report(moving_host(spark))
+    plan = physical_plan(rows)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_rows(rows.select(columns), expected)
+
+
+def test_snapshots_that_are_too_many_to_hash_get_a_join_that_can_spill(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(shares, "MAX_HASHED_ROWS", 0)
+    intervals = history.find_intervals(moving_host(spark))
+    assert "SortMergeJoin" in physical_plan(intervals)
+    assert_rows(intervals, [("hosts", "a", day(1), day(3), 2)])
+
+
+@pytest.mark.parametrize("size", [100, 1000])
+def test_a_task_pairs_no_more_intervals_when_the_feed_is_longer(spark, monkeypatch, size):
+    monkeypatch.setattr(shares, "ROWS_PER_SORT", 50)
+    hosts = [f"host{number}" for number in range(size)]
+    lines = frame(spark, FEED_LINES, [*archived("hosts", 1, hosts), *archived("hosts", 2, "#")])
+    intervals = history.find_intervals(lines)
+    per_task = intervals.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 50
+    assert_rows(intervals, [("hosts", host, day(1), day(2), 1) for host in hosts])

@@ -32,10 +32,11 @@ from feedmart.operators.constraints import ConstraintError
 from feedmart.operators.frames import Tables, union_labelled
 from feedmart.operators.listings import run_stamps
 from feedmart.operators.records import archive_records, is_declared, listed_feeds
+from feedmart.operators.shares import hashed_in_shares, in_even_shares
 from feedmart.operators.star import look_up, packed, spell_out, unpacked
 from feedmart.plans import lake, warehouse
 from feedmart.plans.warehouse import Orphans
-from feedmart.scratch import DENSE_CODEC, materialize, output_folder
+from feedmart.scratch import DENSE_CODEC, MAX_OPEN_FILES, materialize, output_folder
 from feedmart.session import JobPool
 from feedmart.sources.dataset import open_run, read_table, refuse_backdating, table_paths
 from feedmart.sources.store import Store
@@ -97,10 +98,14 @@ def replay(store: Store, manifest: DataFrame, lines: DataFrame, model: Model = B
         raise ValueError(f"{store.root} has runs after {pending[0]}; replay into a new store")
 
     feeds = listed_feeds(manifest, model)
-    records = archive_records(lines.where(F.col("run_ts") >= F.lit(pending[0])), feeds, model)
+    unfinished = lines.where(F.col("run_ts") >= F.lit(pending[0]))
+    records = archive_records(unfinished, hashed_in_shares(feeds), model)
     # A load tells feeds apart by position, and names the source of rejected records only.
     source = F.when(F.col("too_long"), F.col("source"))
     records = records.withColumns({"run": F.unix_micros("run_ts"), "source": source})
+    if len(pending) > MAX_OPEN_FILES:
+        # A task that met all of these runs would have to sort its records to file them.
+        records = in_even_shares(records, "run")
     by_run = materialize(records.drop("run_ts", "status", "landed_at"), "run", codec=DENSE_CODEC)
 
     def prepare(run_ts: datetime) -> lake.LakeLoad:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # For Parquet files that every run writes anew. Snappy, the default, cannot compress hash keys.
 DENSE_CODEC = "zstd"
 
+# A task fills this many folders at once; beyond that, Spark sorts its remaining rows by folder.
+# The open files share the buffer that Parquet gives a single file by default.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 16
+ROW_GROUP_BYTES = 128 * 2**20 // MAX_OPEN_FILES
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """True if all tasks run in this application's own JVM."""
@@ -46,7 +54,13 @@ def materialize(rows: DataFrame, *partition_by: str, codec: str | None = None) -
     """
     spark = rows.sparkSession
     folder = _work_folder(spark)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder, compression=codec)
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
+        with _several_open_files(spark):
+            writer.parquet(folder, compression=codec)
+    else:
+        writer.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,6 +76,18 @@ def bucketed(rows: DataFrame, key: str) -> DataFrame:
     return stored
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes pass rows straight to their files, instead of sorting them first."""
+    usual = spark.conf.get(OPEN_FILES_SETTING)
+    # Spark starts to sort on reaching the setting, not on exceeding it.
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, usual)
+
+
 def _work_folder(spark: SparkSession) -> str:
     parent = f"{shared_folder(spark)}/work"
     return Files(spark, parent).new_temporary_folder(parent)

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -121,6 +122,30 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class ExecutedPlan(NamedTuple):
+    """The ``tree`` of operators that an action ended with, and the ``details`` of its operators."""
+
+    tree: str
+    details: str
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[ExecutedPlan]]:
+    """A list that holds, once the block has ended, the plans of all actions that ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_action() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    plans, first = [], last_action() + 1
+    yield plans
+    for action in range(first, last_action() + 1):
+        text = history.execution(action).get().physicalPlanDescription()
+        tree, _, details = text.partition("\n\n")
+        plans.append(ExecutedPlan(tree.split("\n+- == Initial Plan ==")[0], details))
+
+
 def write_folder(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) -> str:
     """Write a flat data folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

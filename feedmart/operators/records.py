stream_malvertising_alerts: stop rereading a batch to plan its joins

Symptom: A batch read its sightings back three times and its matches three times, and parsed its lines twice if the manifest was too large to broadcast.
Evidence: 5.5 million lines cost 21,382,018 rows read in 38 stages, 20 of them scans. Each shuffle join scanned its input just to find hot keys, and the first batch joined its matches to their own keys.
Fix: Hot hosts come from the aggregation that finds contested hosts, hot feeds are left to Spark's adaptive skew join where it is on, and matches with nothing filed before them skip the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1037 -> 938 s, shuffle 5.18 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.59 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5817 -> 4186 s, shuffle 57.74 -> 57.67 GB, spill 0.00 -> 0.00 GB, read 35.65 -> 25.76 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 974 -> 945 s, shuffle 5.18 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.59 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,7 +11,7 @@ from feedmart.functions.columns import choose, once
 from feedmart.functions.lines import bind_fields, listed_address, listed_host
 from feedmart.model import BLOCKLISTS, Model, Table
 from feedmart.operators.constraints import screen_lengths
-from feedmart.operators.skew import skew_join
+from feedmart.operators.skew import HotKeys, skew_join
 
 HTTP_OK = 200
 
@@ -75,9 +75,14 @@ def listed_feeds(manifest: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
     )
 
 
-def route(downloads: DataFrame, feeds: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def route(
+    downloads: DataFrame,
+    feeds: DataFrame,
+    keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Send bodies or lines to every table that their source is listed under."""
-    return skew_join(downloads, feeds, ["source"], keys_from=keys_from)
+    return skew_join(downloads, feeds, ["source"], keys_from=keys_from, hot=hot)
 
 
 def tokenize(lines: DataFrame) -> DataFrame:

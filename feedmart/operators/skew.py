@@ -21,6 +21,7 @@ ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 500
 PROBE_FRACTION = 0.01
+ADAPTIVE_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 # Where both sides of a join have many rows for a key, one side is cut into blocks of this size.
 ROWS_PER_BLOCK = 500
@@ -65,11 +66,26 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     return _busiest(probe.groupBy("key").count(), ROWS_PER_SALT * PROBE_FRACTION)
 
 
+def is_hot(count: Column) -> Column:
+    """True if a key with that many rows is too large for one task."""
+    return count > ROWS_PER_SALT
+
+
 def counted_hot_keys(counts: DataFrame, on: Sequence[str]) -> HotKeys:
     """:func:`find_hot_keys` without a probe, from each key and its ``count`` of rows."""
     return _busiest(counts.select(F.xxhash64(*on).alias("key"), "count"), ROWS_PER_SALT)
 
 
+def left_to_spark(batch: DataFrame) -> HotKeys | None:
+    """The ``hot`` keys for joining a stream's batch, which a probe would compute again in full.
+
+    No key needs salt if Spark splits the join's large partitions by their shuffled size. In a
+    session that does not, the keys stay unknown, and :func:`skew_join` probes for them.
+    """
+    conf = batch.sparkSession.conf
+    return HotKeys() if all(conf.get(name) == "true" for name in ADAPTIVE_SKEW_SETTINGS) else None
+
+
 def _busiest(counts: DataFrame, per_salt: float) -> HotKeys:
     busy = counts.where(F.col("count") > per_salt)
     busiest = busy.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
@@ -107,16 +123,19 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if its size allows; otherwise the hot keys are salted. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to compute, name a
-    table with the same spread of keys in ``keys_from``, and hot keys are looked for there.
+    table with the same spread of keys in ``keys_from``, and hot keys are looked for there. If the
+    ``hot`` keys are given, nothing is read to find them.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    hot = find_hot_keys(rows if keys_from is None else keys_from, on)
+    if hot is None:
+        hot = find_hot_keys(rows if keys_from is None else keys_from, on)
     return salted_join(rows, lookup, on, how, hot)
 
 

@@ -24,7 +24,8 @@ from feedmart.operators.coincidence import coinciding
 from feedmart.operators.frames import cached
 from feedmart.operators.listings import listings
 from feedmart.operators.records import listed_feeds, route
-from feedmart.operators.skew import is_small, skew_join
+from feedmart.operators.shares import hashed_in_shares
+from feedmart.operators.skew import counted_hot_keys, is_hot, is_small, left_to_spark, skew_join
 from feedmart.scratch import bucketed, output_folder
 from feedmart.sources.dataset import read_table, stream_table
 from feedmart.sources.store import Store
@@ -112,16 +113,16 @@ def malvertising_job(store: Store, manifest: DataFrame, lines: DataFrame) -> Str
     """
     tables = LiveTables(store, MALVERTISING.name, {MALVERTISING: merge_greatest})
     sighted, matched = HourLog(tables, SIGHTINGS, "landed_at"), HourLog(tables, MATCHES, "run_ts")
-    feeds = listed_feeds(manifest).select("table_name", "source")
+    feeds = hashed_in_shares(listed_feeds(manifest).select("table_name", "source"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrival = sighted.append(route(batch, feeds), batch_id)
+        arrival = sighted.append(route(batch, feeds, hot=left_to_spark(batch)), batch_id)
         if not arrival.hours:
             return
         nearby = sighted.around(arrival, MALVERTISING_GAP)
         with (
             cached(_contested_hosts(nearby, arrival)) as hosts,
-            cached(skew_join(nearby.drop("batch"), hosts, ["host"], "left_semi")) as relevant,
+            cached(_contested_sightings(nearby.drop("batch"), hosts)) as relevant,
         ):
             found = matched.append(malvertising_matches(relevant), batch_id)
         with matched.groups_of(found, MALVERTISING.key) as touched:
@@ -131,10 +132,20 @@ def malvertising_job(store: Store, manifest: DataFrame, lines: DataFrame) -> Str
 
 
 def _contested_hosts(sightings: DataFrame, arrival: Arrival) -> DataFrame:
-    """The hosts that have sightings on both sides, at least one of them new."""
+    """The hosts that are ``contested``: sighted on both sides, at least once by the new batch.
+
+    Each has its ``count`` of sightings. Hot hosts are listed even if they are not contested, so
+    that a join can spread them without reading the sightings once more.
+    """
     is_malware = F.col("table_name") == MALWARE.name
     contested = F.bool_or(arrival.is_new) & F.bool_or(is_malware) & F.bool_or(~is_malware)
-    return sightings.groupBy("host").agg(contested.alias("contested")).where("contested")
+    hosts = sightings.groupBy("host").agg(contested.alias("contested"), F.count("*").alias("count"))
+    return hosts.where(F.col("contested") | is_hot(F.col("count")))
+
+
+def _contested_sightings(sightings: DataFrame, hosts: DataFrame) -> DataFrame:
+    contested, hot = hosts.where("contested").select("host"), counted_hot_keys(hosts, ["host"])
+    return skew_join(sightings, contested, ["host"], "left_semi", hot=hot)
 
 
 def _count_sides(matches: DataFrame) -> DataFrame:

@@ -30,12 +30,16 @@ SHARES_PER_HOUR = 16
 
 
 class Arrival(NamedTuple):
-    """What one batch filed: its UTC hours, counted from 1970, and its first and last instant."""
+    """What one batch filed: its UTC hours, counted from 1970, and its first and last instant.
+
+    It ``is_alone`` if nothing had been filed before it.
+    """
 
     batch_id: int
     hours: list[int]
     first: datetime | None
     last: datetime | None
+    is_alone: bool
 
     @property
     def is_new(self) -> Column:
@@ -70,9 +74,10 @@ class HourLog:
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
         )
+        is_alone = not self._store.files.exists(self._folder)
         observed.write.mode("append").partitionBy("hour").parquet(self._folder)
         hours, first, last = (seen.get[name] for name in ("hours", "first", "last"))
-        return Arrival(batch_id, json.loads(hours), instant(first), instant(last))
+        return Arrival(batch_id, json.loads(hours), instant(first), instant(last), is_alone)
 
     def around(self, arrival: Arrival, gap: timedelta) -> DataFrame:
         """At least all rows within ``gap`` of a row that arrived. Some row must have arrived."""
@@ -85,8 +90,11 @@ class HourLog:
     def groups_of(self, arrival: Arrival, key: Sequence[str]) -> Iterator[DataFrame]:
         """All rows that share their ``key``, which includes the time, with a row that arrived."""
         rows = self._read(arrival.hours)
-        with cached(rows.where(arrival.is_new).select(*key).distinct()) as keys:
-            yield skew_join(rows, keys, key, "left_semi")
+        if arrival.is_alone:
+            yield rows.dropna(subset=list(key))
+        else:
+            with cached(rows.where(arrival.is_new).select(*key).distinct()) as keys:
+                yield skew_join(rows, keys, key, "left_semi")
 
     def _read(self, hours: Iterable[int]) -> DataFrame:
         spark, schema = self._store.spark, self._table.struct.add("batch", BIGINT)

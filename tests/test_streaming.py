@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -21,7 +22,7 @@ from feedmart.model import (
     STAMP,
 )
 from feedmart.plans import lake, warehouse
-from feedmart.sources.dataset import flat_path, stream_table
+from feedmart.sources.dataset import flat_path, read_table, stream_table
 from feedmart.sources.store import Store
 from feedmart.streaming import alerts, intake, loads
 from feedmart.streaming.memory import HourLog
@@ -34,9 +35,11 @@ from tests.support import (
     assert_same_rows,
     day,
     downloads,
+    executed_plans,
     frame,
     key,
     run_sql,
+    setting,
     write_folder,
 )
 
@@ -92,6 +95,67 @@ def test_a_batch_without_matches_raises_no_alert(spark, tmp_path, lines):
     assert alerts.stream_malvertising_alerts(spark, write_folder(tmp_path, contents)).isEmpty()
 
 
+def run_batch(spark, job):
+    """Hand a job over stored lines all of them as one batch, and return the plans that it runs."""
+    with executed_plans(spark) as plans:
+        job.handle(job.stream, 0)
+    return plans
+
+
+@pytest.fixture
+def alert_plans(spark, store, tmp_path, as_if_large):
+    """Run a batch with a contested host and a hot one, verify its alert and give its plans."""
+    # The unreadable, redelivered and sourceless lines are made up for the test.
+    lines = [
+        *archived("ads", 1, ["a", "a", None, *["hot"] * 9]),
+        *archived("threats", 1, ["a", "b"]) * 2,
+        *archived(None, 1, ["b"]),
+    ]
+    data_dir = write_folder(tmp_path / "data", {FEED_LINES: lines})
+    manifest = frame(spark, FEED_MANIFEST, [(0, ADS.name, "ads"), (1, MALWARE.name, "threats")])
+    job = alerts.malvertising_job(store, manifest, read_table(spark, data_dir, FEED_LINES))
+
+    def run():
+        plans = run_batch(spark, job)
+        assert_rows(store.read(alerts.MALVERTISING), [("a", day(1), 1, 1)])
+        return plans
+
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        yield run
+
+
+def reading(plans, path):
+    """The plans that scan files under a path."""
+    return [plan for plan in plans if re.search(f"Location: .*{path}", plan.details)]
+
+
+def test_alerts_read_nothing_just_to_find_hot_keys(alert_plans):
+    plans = alert_plans()
+    assert len(reading(plans, "feed_lines.parquet")) == 1
+    assert len(reading(plans, "matches/hour=")) == 1
+    uncached = [plan for plan in reading(plans, "sightings/hour=") if "InMemory" not in plan.tree]
+    assert not uncached
+
+
+def test_a_hot_host_is_spread_even_if_it_raises_no_alert(spark, alert_plans):
+    (hot,) = spark.sql("SELECT xxhash64('hot')").first()
+    assert any(str(hot) in plan.details for plan in alert_plans())
+
+
+def test_a_batch_is_still_probed_if_spark_does_not_split_skewed_joins(spark, alert_plans):
+    with setting(spark, "spark.sql.adaptive.skewJoin.enabled", "false"):
+        assert len(reading(alert_plans(), "feed_lines.parquet")) == 2
+
+
+def test_a_batch_touches_its_own_groups_and_none_with_a_null_key(spark, store):
+    log = HourLog(LiveTables(store, "alerts", {}), alerts.MATCHES, "run_ts")
+    a, b, nameless = ((host, day(1), ADS.name, "source") for host in ("a", "b", None))
+    for batch, (rows, expected) in enumerate([([a, b, nameless], [a, b]), ([a, nameless], [a, a])]):
+        arrival = log.append(frame(spark, alerts.MATCHES, rows), batch)
+        with log.groups_of(arrival, alerts.MALVERTISING.key) as touched:
+            assert_rows(touched.drop("batch"), expected)
+
+
 def test_every_batch_is_published_and_reaches_both_kinds_of_warehouse_load(spark, store, tmp_path):
     data_dir, follower = str(tmp_path / "data"), Store(spark, str(tmp_path / "follower"))
     manifest, responses = downloads(spark, (MALWARE.name, "hosts", 200, "c"))

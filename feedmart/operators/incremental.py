stream_lake_upsert: merge a large batch into the lake in one pass

Symptom: Every large batch scanned each lake table four times, and read its own lines twice if the manifest was too large to broadcast.
Evidence: A semi join and an anti join each probed, scanned and shuffled the table and rebuilt the batch's keys; 5.5 million lines cost 8,045,794 rows read in 31 stages, 19 of them scans.
Fix: One probe, then one shuffle merges table and batch. Small batches and tables with hot keys keep their joins, and hot feeds are left to Spark's adaptive skew join where it is on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 458 s, shuffle 1.63 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.26 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 2270 -> 1860 s, shuffle 14.75 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 13.22 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 634 -> 451 s, shuffle 1.63 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.26 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 545 -> 545 MB.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.columns import any_of
 from feedmart.functions.measures import instant
 from feedmart.model import STAMP
-from feedmart.operators.skew import skew_join
+from feedmart.operators.skew import find_hot_keys, is_small, skew_join
 
 
 def stamped(rows: DataFrame, run_ts: datetime | None) -> DataFrame:
@@ -78,9 +79,17 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     """Upsert for rows that arrive out of order: each key of the batch keeps its latest stamp.
 
     Applying a batch twice, or batches in any order, gives the same table.
+
+    A large batch is merged with the table in one pass. Joins serve a small batch, for which the
+    table need not be shuffled, and a table with hot keys, which they spread over several tasks.
     """
-    keys = batch.select(*key).distinct()
-    touched, others = (skew_join(target, keys, key, how) for how in ("left_semi", "left_anti"))
+    keys, hot = batch.select(*key).distinct(), None
+    if not is_small(keys):
+        hot = find_hot_keys(target, key)
+        if not hot.hashes:
+            return _merge_latest(target, keep_greatest(batch, key), key)
+    touched = skew_join(target, keys, key, "left_semi", hot=hot)
+    others = skew_join(target, keys, key, "left_anti", hot=hot)
     return others.unionByName(keep_greatest(touched.unionByName(batch), key)).select(target.columns)
 
 
@@ -90,6 +99,20 @@ def keep_greatest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.max(column).alias(column) for column in others))
 
 
+def _merge_latest(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`upsert_latest` in one shuffle of the table, for a batch with one row per key."""
+    same_key, arrived, touched = Window.partitionBy(*key), F.col("arrived"), F.col("touched")
+    has_null = any_of(F.col(column).isNull() for column in key)
+    is_touched = F.bool_or(arrived).over(same_key) & ~has_null
+    latest = {
+        column: F.when(is_touched, F.max(column).over(same_key)).otherwise(F.col(column))
+        for column in target.columns
+        if column not in key
+    }
+    merged = _stacked(target, batch).withColumns({**latest, "touched": is_touched})
+    return merged.where(arrived | ~touched).select(target.columns)
+
+
 def _stacked(target: DataFrame, batch: DataFrame) -> DataFrame:
     stored = target.withColumn("arrived", F.lit(False))
     return stored.unionByName(batch.withColumn("arrived", F.lit(True)))

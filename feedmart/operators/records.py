@@ -135,9 +135,11 @@ def response_records(
     return screen_lengths(bind_records(tokenize(split_bodies(bodies)), model), field_limits(model))
 
 
-def archive_records(lines: DataFrame, feeds: DataFrame, model: Model = BLOCKLISTS) -> DataFrame:
+def archive_records(
+    lines: DataFrame, feeds: DataFrame, model: Model = BLOCKLISTS, hot: HotKeys | None = None
+) -> DataFrame:
     """The records in archived lines, with the line's and the feed's columns and ``too_long``."""
-    routed = route(tokenize(delivered(lines, "line")), feeds, lines)
+    routed = route(tokenize(delivered(lines, "line")), feeds, lines, hot)
     return screen_lengths(bind_records(routed, model), field_limits(model))
 
 

@@ -17,6 +17,8 @@ from feedmart.model import (
 from feedmart.operators.frames import Tables, cached, union_labelled
 from feedmart.operators.incremental import keep_greatest, since, upsert_latest
 from feedmart.operators.records import accepted, archive_records, listed_feeds
+from feedmart.operators.shares import hashed_in_shares
+from feedmart.operators.skew import left_to_spark
 from feedmart.operators.star import keyed, lake_values
 from feedmart.plans.lake import describe_rejects, lake_rows
 from feedmart.plans.warehouse import warehouse_rows
@@ -33,7 +35,7 @@ def lake_job(
     """Upsert the records in a stream of feed lines, each stamped with the latest run to hold it."""
     merges = {REJECTED_RECORDS: lambda stored, rejects, _: stored.unionByName(rejects).distinct()}
     tables = LiveTables(store, "lake", merges | dict.fromkeys(model.lakes, upsert_latest))
-    feeds = listed_feeds(manifest, model).select("table_name", "source")
+    feeds = hashed_in_shares(listed_feeds(manifest, model).select("table_name", "source"))
 
     def handle(batch: DataFrame, _: int) -> None:
         # Accepted records are merged across feeds and runs; rejected ones keep their origin.
@@ -43,7 +45,7 @@ def lake_job(
             F.when(too_long, F.col("run_ts")).alias("rejected_in"),
         )
         distinct = (
-            archive_records(batch, feeds, model)
+            archive_records(batch, feeds, model, hot=left_to_spark(batch))
             .groupBy("table_name", *model.value_columns, too_long, *origin)
             .agg(F.max("run_ts").alias(STAMP))
         )

@@ -15,7 +15,7 @@ from feedmart.operators.incremental import (
     upsert_latest,
     upsert_unique,
 )
-from tests.support import assert_rows, day, frame, tuples
+from tests.support import assert_rows, day, frame, physical_plan, setting, tuples
 
 KEY = ADS.lake.key
 
@@ -77,3 +77,24 @@ def test_latest_upsert_ignores_the_order_and_repetition_of_batches(ads):
         for batch in batches:
             rows = tuples(upsert_latest(ads(*rows), ads(*batch), KEY))
         assert_rows(ads(*rows), [("", "a", day(2)), ("", "b", day(3)), *stored[2:]])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("copies", [2, 9], ids=["no hot key", "hot keys"])
+def test_latest_upsert_keeps_nulls_and_repeats_at_any_size(
+    spark, ads, as_if_large, broadcast_limit, copies
+):
+    kept = [("", "old", day(1))] * copies + [("", "old", None), *[(None, "a", day(9))] * copies]
+    replaced = [("", "a", day(1))] * copies + [("", "a", day(5)), ("", "b", None)]
+    arrived = [("", "b", day(2)), ("", "new", None), (None, "a", day(3)), (None, None, None)]
+    batch = [*arrived * 2, ("", "a", day(2)), (None, "a", day(2))]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        merged = upsert_latest(ads(*kept, *replaced), ads(*batch), KEY)
+        assert_rows(merged, [*kept, *arrived, ("", "a", day(5))])
+        assert_rows(upsert_latest(ads(*kept), ads(), KEY), kept)
+        assert_rows(upsert_latest(ads(), ads(*arrived), KEY), arrived)
+
+
+def test_latest_upsert_spreads_a_hot_key_instead_of_gathering_it(ads, as_if_large):
+    plan = physical_plan(upsert_latest(ads(*[("", "a", day(1))] * 9), ads(("", "b", day(2))), KEY))
+    assert "_salt" in plan and "Window" not in plan

@@ -22,7 +22,7 @@ from feedmart.model import (
     STAMP,
 )
 from feedmart.plans import lake, warehouse
-from feedmart.sources.dataset import flat_path, read_table, stream_table
+from feedmart.sources.dataset import flat_path, open_store, read_table, stream_table
 from feedmart.sources.store import Store
 from feedmart.streaming import alerts, intake, loads
 from feedmart.streaming.memory import HourLog
@@ -156,6 +156,24 @@ def test_a_batch_touches_its_own_groups_and_none_with_a_null_key(spark, store):
             assert_rows(touched.drop("batch"), expected)
 
 
+def test_a_large_batch_reads_its_lines_once_and_merges_the_lake_in_one_scan(
+    spark, tmp_path, as_if_large
+):
+    contents = {FEED_LINES: archived("hosts", 2, "ab"), MALWARE.lake: [("b", day(3)), ("c", None)]}
+    data_dir = write_folder(tmp_path, contents)
+    store = open_store(spark, data_dir, BLOCKLISTS.lakes)
+    manifest = frame(spark, FEED_MANIFEST, [(0, MALWARE.name, "hosts")])
+    job = loads.lake_job(store, manifest, read_table(spark, data_dir, FEED_LINES))
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plans = run_batch(spark, job)
+
+    assert_rows(store.read(MALWARE.lake), [("a", day(2)), ("b", day(3)), ("c", None)])
+    probe, merge = reading(plans, "lake_malware.parquet")
+    assert "Sample" in probe.tree and "Window" in merge.tree
+    assert "LeftSemi" not in merge.tree and "LeftAnti" not in merge.tree
+    assert all("InMemory" in plan.details for plan in reading(plans, "feed_lines.parquet"))
+
+
 def test_every_batch_is_published_and_reaches_both_kinds_of_warehouse_load(spark, store, tmp_path):
     data_dir, follower = str(tmp_path / "data"), Store(spark, str(tmp_path / "follower"))
     manifest, responses = downloads(spark, (MALWARE.name, "hosts", 200, "c"))
